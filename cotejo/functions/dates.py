@@ -67,7 +67,7 @@ def day_stamp(day: Column) -> Column:
 
 def month_label(day: Column) -> Column:
     """A date's month as ``01_Enero``."""
-    return F.element_at(F.lit(list(MONTH_LABELS)), F.month(day))
+    return F.get(F.lit(list(MONTH_LABELS)), F.month(day) - 1)
 
 
 def days_spanned(first: Column | str, last: Column | str) -> Column:

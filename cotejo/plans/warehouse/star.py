@@ -14,6 +14,8 @@ from cotejo.operators.frames import within_dates
 from cotejo.schemas import REPORT_KIND, REPORT_NUMBER
 from cotejo.sources.tables import read_table
 
+_MOST_DAYS_NAMED = 1000
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -46,9 +48,12 @@ class Warehouse:
         return self._with_days(self.days.join(dates.toDF("fecha"), "fecha", "left_semi"))
 
     def _with_days(self, days: DataFrame) -> Warehouse:
-        """Facts carry no date, so the range of the days' ids is what lets the scan skip files and row groups."""
-        lowest, highest = (days.agg(bound("tie_id")).scalar() for bound in (F.min, F.max))
-        return replace(self, days=days, facts=self.facts.where(F.col("tie_id").between(lowest, highest)))
+        """Facts carry no date. Naming the ids of a few days lets their scan skip partitions and row groups."""
+        ids = [row.tie_id for row in days.select("tie_id").take(_MOST_DAYS_NAMED + 1)]
+        if len(ids) > _MOST_DAYS_NAMED:
+            return replace(self, days=days)
+        named = f"tie_id BETWEEN {min(ids)} AND {max(ids)} AND tie_id IN ({', '.join(map(str, ids))})" if ids else "false"
+        return replace(self, days=days, facts=self.facts.where(named))
 
     def loaded_before(self, moment: date | datetime) -> Warehouse:
         """The warehouse as it stood at a past moment."""

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cotejo import definitions
+from cotejo.operators.frames import literal_table
 from cotejo.schemas import TABLE_SCHEMAS
 
 
@@ -20,6 +26,40 @@ def sample_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame."""
+    names = StructType.fromDDL(schema).names
+    return literal_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
+def write_rows(path: Path, table: str, rows: list[dict]) -> None:
+    """Write rows of an input table as one Parquet file; columns not given are null."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[table]))), path)
+
+
+def write_tables(folder: Path, rows: Mapping[str, list[dict]]) -> str:
+    """Write all input tables to a folder; tables not given are empty."""
+    for name in TABLE_SCHEMAS:
+        write_rows(folder / f"{name}.parquet", name, rows.get(name, []))
+    return str(folder)
+
+
+def delimited_rows(path: Path | str) -> list[dict[str, str]]:
+    """The rows of a pipe-delimited file or folder, read without Spark."""
+    csv.field_size_limit(2**30)
+    rows = []
+    for part in sorted(Path(path).glob("*.csv")) if Path(path).is_dir() else [Path(path)]:
+        with part.open(encoding="utf-8", newline="") as text:
+            rows += csv.DictReader(text, delimiter="|")
+    return rows
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_statement(data_dir: str, statement: str) -> pa.Table:
     """Run SQL in DuckDB over the tables in a folder."""
     with duckdb.connect() as connection:
