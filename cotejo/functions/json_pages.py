@@ -41,19 +41,15 @@ def page_records(body: Column, fields: Collection[str]) -> Column:
     return F.from_json(exact, "array<map<string, string>>", _STRICT_JSON)
 
 
-def record_fields(record: Column, fields: Collection[str]) -> Column:
-    """A generator of one row with a text column per lower-case field name.
+def record_entries(record: Column) -> Column:
+    """A generator of one row with a record's lower-cased ``names`` and its ``texts``, for :func:`field_text`."""
+    names = F.reverse(F.transform(F.map_keys(record), F.lower)).alias("names")
+    return F.inline(F.array(F.struct(names, F.reverse(F.map_values(record)).alias("texts"))))
 
-    Names match in any case and the last match wins; an absent field is null.
-    """
-    names = F.reverse(F.transform(F.map_keys(record), F.lower))
-    backwards = F.struct(names.alias("names"), F.reverse(F.map_values(record)).alias("values"))
-
-    def pick(entries: Column) -> Column:
-        names, values = entries["names"], entries["values"]
-        return F.struct(*[F.get(values, F.array_position(names, name).cast("int") - 1).alias(name) for name in fields])
 
-    return F.inline(F.transform(F.array(backwards), pick))
+def field_text(name: str) -> Column:
+    """The text of a field in :func:`record_entries`. Of several spellings the last wins; an absent field is null."""
+    return F.expr(f"get(texts, int(array_position(names, '{name}')) - 1) AS `{name}`")
 
 
 def page_field_kinds(body: Column) -> Column:

@@ -11,11 +11,12 @@ so that a short series borrows from the others and a long one stands on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.functions.hashing import row_hash
-from cotejo.operators.gaussian import mahalanobis, moments
+from cotejo.operators.frames import literal_table
+from cotejo.operators.gaussian import Gaussians
 from cotejo.operators.ranking import with_global_rank
 from cotejo.plans.warehouse.report import read_report
 from cotejo.runtime import fresh_folder, stage
@@ -26,11 +27,10 @@ FLOWS = ("rend_abon", "aporte", "retiro", "anulac")
 # A squared distance beyond this keeps a row out of training. Under the model about 1 row in 10**8 has one.
 WILD_DISTANCE = 65.0
 
-# Deviations of about this much, 2% on a logarithmic scale, are never surprising.
-_NOISE = 0.02
+# Deviations of about 2% are never surprising.
+_GAUSSIANS = Gaussians(width=len(MEASURES), noise=0.02)
 _PRIOR_ROWS = 10.0
-_REFITS = 1
-_WIDTH = len(MEASURES)
+_MODEL_SCHEMA = "series bigint, moments array<double>"
 
 
 def with_features(report: DataFrame) -> DataFrame:
@@ -41,27 +41,19 @@ def with_features(report: DataFrame) -> DataFrame:
     return report.select(*IDENTITY, row_hash(SHARE_CLASS).alias("series"), features.alias("features"))
 
 
-def _fit_of(model: Column) -> Column:
-    return mahalanobis(F.col("features"), model, _WIDTH, _NOISE)
-
-
-def _overall_model(rows: DataFrame) -> Column:
-    """The moments of all rows as a constant, scaled to the weight of the prior."""
-    overall = moments(rows.withColumn("series", F.lit(0)), "series", "features", _WIDTH).first()
-    sums = overall.moments if overall else [1.0] + [0.0] * (_WIDTH * (_WIDTH + 3) // 2)
-    return F.expr(f"array({', '.join(f'{value * _PRIOR_ROWS / sums[0]!r}D' for value in sums)})")
+def _overall_model(rows: DataFrame, near: list[float] | None = None) -> list[float]:
+    """The moments of all rows, or of those near an earlier model, scaled to the weight of the prior."""
+    overall = _GAUSSIANS.moments(rows, F.lit(0), "features", near, WILD_DISTANCE).first()
+    sums = overall.moments if overall else [1.0] + [0.0] * (len(MEASURES) * (len(MEASURES) + 3) // 2)
+    return [value * _PRIOR_ROWS / sums[0] for value in sums]
 
 
 def fit(rows: DataFrame, path: str) -> None:
     """Store one model per ``series`` of feature rows, and one with a null series for all others."""
-    prior = _overall_model(rows)
-    for _ in range(_REFITS):
-        prior = _overall_model(rows.where(_fit_of(prior)["distance"] <= WILD_DISTANCE))
-    ordinary = rows.where(_fit_of(prior)["distance"] <= WILD_DISTANCE)
-    mixed = F.zip_with("moments", prior, lambda own, borrowed: own + borrowed)
-    models = moments(ordinary, "series", "features", _WIDTH).withColumn("moments", mixed)
-    fallback = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("bigint"), prior)
-    models.union(fallback).write.parquet(path)
+    prior = _overall_model(rows, near=_overall_model(rows))
+    own = _GAUSSIANS.moments(rows, F.col("series"), "features", prior, WILD_DISTANCE)
+    mixed = own.select("group", F.zip_with("moments", F.lit(prior), lambda own, borrowed: own + borrowed))
+    literal_table(rows.sparkSession, [{"moments": prior}], _MODEL_SCHEMA).union(mixed).write.parquet(path)
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:
@@ -70,9 +62,10 @@ def score(rows: DataFrame, path: str) -> DataFrame:
     ``anomaly_score`` is the distance per measure present, so about 1 for an ordinary row. ``suspect_measure`` is the
     measure that fits the others worst.
     """
-    models = rows.sparkSession.read.schema("series bigint, moments array<double>").parquet(path)
+    models = rows.sparkSession.read.schema(_MODEL_SCHEMA).parquet(path)
     fallback = models.where("series IS NULL").select("moments").scalar()
-    fitted = rows.join(models, "series", "left").withColumn("fit", _fit_of(F.coalesce("moments", fallback)))
+    distance = _GAUSSIANS.mahalanobis(F.col("features"), F.coalesce("moments", fallback))
+    fitted = rows.join(models, "series", "left").withColumn("fit", distance)
     return fitted.select(
         *IDENTITY,
         F.expr("round(sqrt(greatest(fit.distance, 0) / greatest(fit.observed, 1)), 6)").alias("anomaly_score"),

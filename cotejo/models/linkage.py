@@ -16,32 +16,33 @@ import json
 import math
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
 from itertools import accumulate, product
+from operator import le
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cotejo.functions.hashing import row_hash
 from cotejo.functions.text import fold_name
-from cotejo.operators.frames import join_matching_nulls, latest_per_key, parse_columns
-from cotejo.operators.reconcile import pair_unique_rows
+from cotejo.operators.frames import join_matching_nulls, parse_columns
+from cotejo.operators.reconcile import compare_counts, pair_unique_rows
 from cotejo.plans.warehouse.report import read_report
 from cotejo.runtime import run_together, stage
 from cotejo.schemas import COUNT_KEY, IDENTITY, INSTITUTION, PORTAL_FIELDS, REPORT_NAMES
 from cotejo.sources.tables import read_table
 
 
-def _order_of_magnitude(step: float) -> Callable[[Column], Column]:
-    return lambda value: F.floor(F.asinh(value) / step)
+def _log_bucket(width: float) -> Callable[[Column], Column]:
+    return lambda value: F.floor(F.asinh(value) / width)
 
 
 # The fields compared, each with the key that is equal when two values roughly agree.
 ROUGH_KEYS = {
     "nombre_entidad": fold_name,
-    "vlr_unid": _order_of_magnitude(0.0001),
-    "vlr_fondo": _order_of_magnitude(0.001),
-    "num_inver": _order_of_magnitude(0.1),
+    "vlr_unid": _log_bucket(0.0001),
+    "vlr_fondo": _log_bucket(0.001),
+    "num_inver": _log_bucket(0.1),
 }
 LEVELS = NONE, ROUGH, EXACT = range(3)
 
@@ -54,89 +55,120 @@ FAULTS = {
     "date_and_fund": COUNT_KEY,
 }
 
+# For each field, the weights of its levels.
+Weights = dict[str, list[float]]
 
-@dataclass(frozen=True)
-class LinkModel:
-    """For each field, the weights of its three levels. Better agreement never weighs less."""
 
-    weights: dict[str, tuple[float, ...]]
+class Pattern(NamedTuple):
+    """A way for two rows to agree: all of the identity but one fault, and each field at least at some level."""
 
-    def patterns(self, min_weight: float) -> list[dict]:
-        """Every fault with every choice of levels that weighs at least ``min_weight``, the most convincing last."""
-        patterns = [
-            {"fault": fault, "levels": levels, "weight": sum(each[level] for each, level in zip(self.weights.values(), levels))}
-            for fault, levels in product(range(len(FAULTS)), product(LEVELS, repeat=len(self.weights)))
-        ]
-        heavy = [pattern for pattern in patterns if pattern["weight"] >= min_weight]
-        return sorted(heavy, key=lambda pattern: (pattern["weight"], pattern["levels"], -pattern["fault"]))
+    weight: float
+    levels: tuple[int, ...]
+    fault: int
 
 
-def _level(field: str, one: Column, other: Column) -> Column:
-    rough_key = ROUGH_KEYS[field]
-    differing = one != other
-    roughly = rough_key(F.when(differing, one)) == rough_key(F.when(differing, other))
-    return F.when(one == other, EXACT).when(roughly, ROUGH).otherwise(NONE)
+def comparison_keys(rows: DataFrame) -> DataFrame:
+    """Replace each compared field by the hashes ``<field>_rough`` and ``<field>_exact``, null if it is."""
+    keys = {
+        f"{field}_{level}": F.when(F.isnotnull(field), F.xxhash64(key))
+        for field, rough_key in ROUGH_KEYS.items()
+        for level, key in {"rough": rough_key(F.col(field)), "exact": F.col(field)}.items()
+    }
+    return rows.withColumns(keys).drop(*ROUGH_KEYS)
 
 
-def learn_drift(left: DataFrame, right: DataFrame) -> LinkModel:
-    """Estimate the weights from the rows that match by identity. Only a histogram of levels is collected."""
-    pairs = pair_unique_rows(left, right, IDENTITY, list(ROUGH_KEYS))
-    shuffled = Window.partitionBy("codigo_neg", *INSTITUTION, F.trunc("fecha_corte", "month")).orderBy(row_hash(IDENTITY))
-    decoys = {f"decoy_{field}": F.lag(f"left_{field}").over(shuffled) for field in ROUGH_KEYS}
-    compared = pairs.withColumns({**decoys, "has_decoy": F.row_number().over(shuffled) > 1})
+def learn_weights(left: DataFrame, right: DataFrame) -> Weights:
+    """Learn from the comparison keys of rows that match by identity. Better agreement never weighs less.
 
-    def levels(partner: str) -> Column:
-        each = [_level(field, F.col(f"{partner}_{field}"), F.col(f"right_{field}")) for field in ROUGH_KEYS]
-        return F.array(*each).alias(partner)
+    A near miss is the neighbour in a shuffle of one institution's fund and month, which holds one row per day and
+    share class. Only the histogram of levels is collected.
+    """
+    keys = [name for name in left.columns if name not in IDENTITY]
+    month = Window.partitionBy("codigo_neg", *INSTITUTION, F.trunc("fecha_corte", "month")).orderBy(row_hash(IDENTITY))
+    pairs = pair_unique_rows(left, right, IDENTITY, keys).withColumns(
+        {**{f"near_{key}": F.lag(f"left_{key}").over(month) for key in keys}, "has_near": F.row_number().over(month) > 1}
+    )
+
+    def levels(other: str) -> Column:
+        tests = [
+            f"CASE WHEN {other}_{field}_exact = right_{field}_exact THEN {EXACT} "
+            f"WHEN {other}_{field}_rough = right_{field}_rough THEN {ROUGH} ELSE {NONE} END"
+            for field in ROUGH_KEYS
+        ]
+        return F.expr(f"array({', '.join(tests)}) AS {other}_levels")
 
     partners, near_misses = Counter(), Counter()
-    for own, decoy, has_decoy, count in compared.groupBy(levels("left"), levels("decoy"), "has_decoy").count().collect():
+    for own, near, has_near, count in pairs.groupBy(levels("left"), levels("near"), "has_near").count().collect():
         partners.update(dict.fromkeys(zip(ROUGH_KEYS, own), count))
-        near_misses.update(dict.fromkeys(zip(ROUGH_KEYS, decoy), count * has_decoy))
+        near_misses.update(dict.fromkeys(zip(ROUGH_KEYS, near), count * has_near))
 
     def share(seen: Counter, field: str, level: int) -> float:
         return (seen[field, level] + 1) / sum(seen[field, each] + 1 for each in LEVELS)
 
-    def weights(field: str) -> tuple[float, ...]:
+    def weights(field: str) -> list[float]:
         best_first = [math.log(share(partners, field, n) / share(near_misses, field, n)) for n in reversed(LEVELS)]
-        return tuple(accumulate(best_first, min))[::-1]
+        return list(accumulate(best_first, min))[::-1]
+
+    return {field: weights(field) for field in ROUGH_KEYS}
+
 
-    return LinkModel({field: weights(field) for field in ROUGH_KEYS})
+def heavy_patterns(weights: Weights, min_weight: float) -> list[Pattern]:
+    """The patterns that weigh at least ``min_weight``, the most convincing first."""
+    patterns = [
+        Pattern(sum(weights[field][level] for field, level in zip(ROUGH_KEYS, levels)), levels, fault)
+        for levels in product(reversed(LEVELS), repeat=len(ROUGH_KEYS))
+        for fault in range(len(FAULTS))
+    ]
+    return sorted((each for each in patterns if each.weight >= min_weight), key=lambda each: -each.weight)
 
 
-def _lookup_keys(rows: DataFrame, patterns: list[dict]) -> DataFrame:
-    """Each row once per ``pattern`` for which it has the values, with the ``key`` that a partner would share."""
+def _loosest(patterns: list[Pattern]) -> list[Pattern]:
+    """The patterns that no other one relaxes. Two rows that agree in any pattern agree in one of these."""
+    choices = {pattern.levels for pattern in patterns}
+    return [each for each in patterns if not any(all(map(le, other, each.levels)) for other in choices - {each.levels})]
+
+
+def _as_column(patterns: list[Pattern]) -> Column:
+    rules = json.dumps([pattern._asdict() for pattern in patterns])
+    return F.from_json(F.lit(rules), "array<struct<weight: double, levels: array<int>, fault: int>>")
+
+
+def _lookups(rows: DataFrame, owner: str, patterns: list[Pattern]) -> DataFrame:
+    """For each row and each ``pattern`` that it has the values for, the ``key`` that a partner would share."""
     identity_keys = [row_hash([name for name in IDENTITY if name not in loose]) for loose in FAULTS.values()]
-    keyed = rows.withColumn("_identity", F.array(*identity_keys))
-    for field, rough_key in ROUGH_KEYS.items():
-        by_level = F.when(F.isnotnull(field), F.array(F.lit(0), F.xxhash64(rough_key(F.col(field))), F.xxhash64(field)))
-        keyed = keyed.withColumn(f"_{field}", by_level.otherwise(F.array(F.lit(0))))
-    table = F.from_json(F.lit(json.dumps(patterns)), "array<struct<fault: int, levels: array<int>, weight: double>>")
-    parts = [f"get(_{field}, rule.levels[{place}])" for place, field in enumerate(ROUGH_KEYS)]
+    parts = [
+        f"CASE rule.levels[{place}] WHEN {EXACT} THEN {field}_exact WHEN {ROUGH} THEN {field}_rough ELSE 0 END"
+        for place, field in enumerate(ROUGH_KEYS)
+    ]
     return (
-        keyed.select("*", F.posexplode(table).alias("pattern", "rule"))
+        rows.withColumn("identity_keys", F.array(*identity_keys))
+        .select("*", F.posexplode(_as_column(patterns)).alias("pattern", "rule"))
         .where(" AND ".join(f"{part} IS NOT NULL" for part in parts))
-        .selectExpr(
-            *rows.columns,
-            "pattern",
-            "rule.fault",
-            "rule.weight",
-            f"xxhash64(_identity[rule.fault], {', '.join(parts)}) AS key",
-        )
+        .selectExpr(owner, "pattern", f"xxhash64(identity_keys[rule.fault], {', '.join(parts)}) AS key")
     )
 
 
-def best_partners(records: DataFrame, rows: DataFrame, model: LinkModel, min_weight: float) -> DataFrame:
-    """For each ``registro_id`` that has one: its best ``partner`` in ``rows``, and how many ``candidates`` tie."""
-    patterns = model.patterns(min_weight)
-    groups = (
-        _lookup_keys(rows, patterns)
-        .groupBy("pattern", "key")
-        .agg(F.count("*").alias("candidates"), F.min(row_hash(IDENTITY)).alias("partner"))
+def best_partners(records: DataFrame, rows: DataFrame, patterns: list[Pattern]) -> DataFrame:
+    """For each ``registro_id`` that has one: its best ``partner`` among ``rows``, and how many ``candidates`` tie.
+
+    Most unmatched rows have no partner at all. The few loosest patterns weed those out before all are tried.
+    Whatever is looked up is staged first, because Spark's size estimates overlook that lookups multiply rows.
+    """
+    lookup, screen = ["pattern", "key"], _loosest(patterns)
+    sought, offered = _lookups(records, "registro_id", screen), _lookups(rows, "partner", screen)
+    shared = stage(compare_counts(offered, sought, lookup).where("left_count > 0 AND right_count > 0"), "keys")
+
+    def linkable(side: DataFrame, owner: str, lookups: DataFrame) -> DataFrame:
+        owners = lookups.join(shared, lookup, "left_semi").select(owner).distinct()
+        return _lookups(side.join(owners, owner, "left_semi"), owner, patterns)
+
+    offers = linkable(rows, "partner", offered).groupBy(*lookup)
+    groups = stage(offers.agg(F.min("partner").alias("partner"), F.count("*").alias("candidates")), "groups")
+    hits = linkable(records, "registro_id", sought).join(groups.hint("merge"), lookup)
+    return hits.groupBy("registro_id").agg(
+        F.get(_as_column(patterns), F.min("pattern")).alias("rule"),
+        *[F.min_by(name, "pattern").alias(name) for name in ("partner", "candidates")],
     )
-    hits = _lookup_keys(records, patterns).join(groups, ["pattern", "key"])
-    best = hits.select("registro_id", "pattern", "fault", "weight", "candidates", "partner")
-    return latest_per_key(best, ["registro_id"], ["pattern"])
 
 
 def link_records(report: DataFrame, raw: DataFrame, min_weight: float = 1.0) -> DataFrame:
@@ -145,30 +177,34 @@ def link_records(report: DataFrame, raw: DataFrame, min_weight: float = 1.0) ->
     Partners are sought among the report rows that the portal lacks. ``link_probability`` takes a candidate that
     differs in one part of its identity to be as likely as not beforehand, and shares the odds among ties.
     """
-    columns = [*IDENTITY, *ROUGH_KEYS]
-    typed = parse_columns(raw, PORTAL_FIELDS).withColumnsRenamed(REPORT_NAMES).select("registro_id", *columns)
-    spark = raw.sparkSession
-    left, right = run_together(spark, [lambda: stage(report.select(*columns), "left"), lambda: stage(typed, "right")])
+    spark, columns = raw.sparkSession, [*IDENTITY, *ROUGH_KEYS]
+    typed = parse_columns(raw, PORTAL_FIELDS).withColumnsRenamed(REPORT_NAMES)
+    left, right = run_together(
+        spark,
+        [
+            lambda: stage(comparison_keys(report.select(*columns)), "left"),
+            lambda: stage(comparison_keys(typed.select("registro_id", *columns)), "right"),
+        ],
+    )
 
     def unmatched(own: DataFrame, other: DataFrame) -> DataFrame:
         known = other.select(*IDENTITY).distinct()
         return stage(join_matching_nulls(own, known, IDENTITY, "left_anti").distinct(), "unmatched")
 
-    model, rows, records = run_together(
-        spark, [lambda: learn_drift(left, right), lambda: unmatched(left, right), lambda: unmatched(right, left)]
+    weights, rows, records = run_together(
+        spark, [lambda: learn_weights(left, right), lambda: unmatched(left, right), lambda: unmatched(right, left)]
     )
-    partners = rows.select(
-        row_hash(IDENTITY).alias("partner"), *[F.col(name).alias(f"linked_{name}") for name in IDENTITY]
-    ).distinct()
-    links = best_partners(records, rows, model, min_weight).join(partners, "partner")
+    rows = rows.withColumn("partner", row_hash(IDENTITY))
+    partners = rows.selectExpr("partner", *[f"{name} AS linked_{name}" for name in IDENTITY]).distinct()
+    links = best_partners(records, rows, heavy_patterns(weights, min_weight)).join(partners, "partner")
     return records.join(links, "registro_id", "left").select(
         "registro_id",
         *IDENTITY,
         F.expr("fecha_corte IS NULL OR codigo_neg IS NULL").alias("quarantined"),
         *partners.columns[1:],
-        F.get(F.lit(list(FAULTS)), "fault").alias("differs_in"),
-        F.col("weight").alias("link_weight"),
-        F.expr("1 / (candidates + exp(-weight))").alias("link_probability"),
+        F.get(F.lit(list(FAULTS)), "rule.fault").alias("differs_in"),
+        F.col("rule.weight").alias("link_weight"),
+        F.expr("1 / (candidates + exp(-rule.weight))").alias("link_probability"),
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
     )
 

@@ -9,12 +9,14 @@ million weekdays of the years 1 to 9999, whatever the data, so it is broadcast a
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotejo.functions.dates import date_literal
-from cotejo.operators.frames import within_dates
+from cotejo.operators.frames import literal_table
 
 FRIDAY = 4
 
@@ -23,8 +25,7 @@ _LAST_WEEKDAY = (date.max - date.min).days // 7 * 5 + FRIDAY
 
 
 def _weekdays_before(day: Column) -> Column:
-    days = F.datediff(day, date_literal(date.min))
-    return F.floor(days / 7) * 5 + F.least(F.pmod(days, F.lit(7)), F.lit(5))
+    return F.floor(F.datediff(day, date_literal(date.min)) / 7) * 5 + F.least(F.weekday(day), F.lit(5))
 
 
 def _weekday_at(number: Column) -> Column:
@@ -37,46 +38,27 @@ def _clip(number: Column, low: int, high: int) -> Column:
 
 
 class BusinessCalendar:
-    """Mondays to Fridays, except the dates of a holiday table.
+    """Mondays to Fridays, except the dates of a holiday table, which is read once.
 
     Repeated holidays and those on weekends change nothing. In years that the table does not cover, only
-    weekends are closed. Each method adds one column; null in gives null out, as does a result outside the
-    years 1 to 9999.
+    weekends are closed. Each ``with_`` method adds one column; null in gives null out, as does a result outside
+    the years 1 to 9999.
     """
 
     def __init__(self, holidays: DataFrame, column: str = "fecha"):
         self.spark = holidays.sparkSession
-        on_weekdays = within_dates(holidays, column, date.min, date.max).where(F.weekday(column) <= FRIDAY)
-        self._closed = on_weekdays.agg(F.sort_array(F.collect_set(_weekdays_before(F.col(column)))).alias("closed"))
-        self._first, self._last, self._holiday_count = self._closed.selectExpr(
-            "coalesce(array_min(closed) - 1, 0)", "coalesce(array_max(closed) + 1, 0)", "size(closed)"
-        ).first()
-        self._weekdays = self._list_weekdays()
-
-    def _list_weekdays(self) -> DataFrame:
-        """Each weekday from just before the first holiday to just after the last, with the holidays before it."""
-        stretches = self._closed.selectExpr(f"array_prepend(closed, {self._first}L) AS starts").selectExpr(
-            "starts", "posexplode(starts) AS (passed, start)"
-        )
-        weekdays = stretches.selectExpr(
-            "passed", "start", f"explode(sequence(start, coalesce(get(starts, passed + 1) - 1, {self._last}))) AS number"
-        )
-        holiday = (F.col("passed") > 0) & (F.col("number") == F.col("start"))
-        return weekdays.select(
-            F.col("number").alias("_weekday"),
-            holiday.alias("_holiday"),
-            (F.col("passed") - holiday.cast("int")).alias("_holidays_before"),
-        )
+        on_weekdays = holidays.where(f"weekday(`{column}`) <= {FRIDAY} AND year(`{column}`) BETWEEN 1 AND 9999")
+        self.holidays = sorted(day for (day,) in on_weekdays.select(column).distinct().collect())
+        self._closed = [int(np.busday_count(date.min, day)) for day in self.holidays]
+        self._first, self._last = (self._closed[0] - 1, self._closed[-1] + 1) if self._closed else (0, 0)
 
-    def _look_up(self, rows: DataFrame, name: str, weekday: Column, value: Column) -> DataFrame:
-        found = rows.join(
-            F.broadcast(self._weekdays), F.col("_weekday") == _clip(weekday, self._first, self._last), "left"
-        )
-        return found.select(*rows.columns, value.alias(name))
+    def shift(self, day: date, offset: int) -> date:
+        """:meth:`with_shift` for a single date, such as the date of a run."""
+        return np.busday_offset(day, offset, roll="forward", holidays=self.holidays).item()
 
     def with_flag(self, rows: DataFrame, name: str, day: Column) -> DataFrame:
         """Add whether ``day`` is a business day."""
-        is_open = F.when(day.isNotNull(), (F.weekday(day) <= FRIDAY) & ~F.col("_holiday"))
+        is_open = (F.weekday(day) <= FRIDAY) & ~F.col("_holiday")
         return self._look_up(rows, name, _weekdays_before(day), is_open)
 
     def with_ordinal(self, rows: DataFrame, name: str, day: Column) -> DataFrame:
@@ -86,9 +68,8 @@ class BusinessCalendar:
 
     def with_day(self, rows: DataFrame, name: str, ordinal: Column) -> DataFrame:
         """Add the business day that has the given ordinal."""
-        listed = _clip(ordinal, self._first, self._last - self._holiday_count)
-        open_days = F.broadcast(self._weekdays.where(~F.col("_holiday")))
-        found = rows.join(open_days, F.col("_weekday") - F.col("_holidays_before") == listed, "left")
+        listed = _clip(ordinal, self._first, self._last - len(self._closed))
+        found = rows.join(self._weekdays.where("NOT _holiday"), F.expr("_weekday - _holidays_before") == listed, "left")
         return found.select(*rows.columns, _weekday_at(ordinal + F.col("_holidays_before")).alias(name))
 
     def with_shift(self, rows: DataFrame, name: str, day: Column, offset: Column | int) -> DataFrame:
@@ -102,14 +83,33 @@ class BusinessCalendar:
     def with_count(self, rows: DataFrame, name: str, start: Column, stop: Column) -> DataFrame:
         """Add the business days from ``start``, included, to ``stop``, excluded; negative if they are inverted."""
         numbered = self.with_ordinal(self.with_ordinal(rows, "_start", start), "_stop", stop)
-        return numbered.select(*rows.columns, (F.col("_stop") - F.col("_start")).cast("int").alias(name))
+        return numbered.select(*rows.columns, F.expr("int(_stop - _start)").alias(name))
 
     def with_next_open(self, rows: DataFrame, name: str, day: Column, weekday: int) -> DataFrame:
         """Add the first business day strictly after ``day`` that falls on ``weekday`` (Monday is 0)."""
-        closed = self._closed.selectExpr(f"posexplode(filter(closed, day -> day % 5 = {weekday:d})) AS (place, _closed)")
-        closed_weeks_in_a_row = Window.partitionBy(F.col("_closed") - 5 * F.col("place"))
-        detours = closed.select("_closed", (F.max("_closed").over(closed_weeks_in_a_row) + 5).alias("_reopens"))
+        reopens = {}
+        for closed in reversed(self._closed):
+            reopens[closed] = reopens.get(closed + 5, closed + 5)
+        detours = [{"_closed": closed, "_reopens": later} for closed, later in reopens.items()]
         following = _weekdays_before(F.date_add(day, 1))
         candidate = following + F.pmod(weekday - following, F.lit(5))
-        found = rows.join(F.broadcast(detours), F.col("_closed") == candidate, "left")
+        listed = F.broadcast(literal_table(self.spark, detours, "_closed bigint, _reopens bigint"))
+        found = rows.join(listed, F.col("_closed") == candidate, "left")
         return found.select(*rows.columns, _weekday_at(F.coalesce("_reopens", candidate)).alias(name))
+
+    @cached_property
+    def _weekdays(self) -> DataFrame:
+        """Each weekday from just before the first holiday to just after the last, with the holidays before it."""
+        bounds = zip([self._first, *self._closed], [*self._closed, self._last + 1])
+        stretches = [{"passed": passed, "start": start, "stop": stop} for passed, (start, stop) in enumerate(bounds)]
+        weekdays = (
+            literal_table(self.spark, stretches, "passed int, start bigint, stop bigint")
+            .selectExpr("*", "explode(sequence(start, stop - 1)) AS _weekday")
+            .selectExpr("*", "passed > 0 AND _weekday = start AS _holiday")
+            .selectExpr("_weekday", "_holiday", "passed - int(_holiday) AS _holidays_before")
+        )
+        return F.broadcast(weekdays)
+
+    def _look_up(self, rows: DataFrame, name: str, weekday: Column, value: Column) -> DataFrame:
+        found = rows.join(self._weekdays, F.col("_weekday") == _clip(weekday, self._first, self._last), "left")
+        return found.select(*rows.columns, value.alias(name))

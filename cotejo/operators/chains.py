@@ -19,7 +19,8 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     """Walk from every ``node`` along ``parent`` to a root, a node whose parent is null.
 
     Returns ``node``, ``root``, ``depth`` and ``total``, the sum of ``weight`` from the root through the node
-    (null if any of them is). Nodes that lead to a loop or to an unknown parent are left out.
+    (null if any of them is). Nodes that lead to a loop or to an unknown parent are left out. ``nodes`` is read in
+    every pass, so stage it if it is costly.
     """
     state = nodes.selectExpr(
         "node",

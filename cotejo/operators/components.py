@@ -31,7 +31,7 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         hooks = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, parent)")
         forest = hooks.groupBy("node").agg(F.min("parent").alias("parent"), F.lit(0).alias("weight"))
-        merges = trace_to_roots(forest).where("depth > 0")
+        merges = trace_to_roots(stage(forest, "forest")).where("depth > 0")
         labelled = _follow(labelled, "component", merges)
         edges = _ordered(_follow(_follow(edges, "low", merges), "high", merges))
     return labelled

@@ -61,7 +61,8 @@ def join_matching_nulls(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which a null key equals a null key.
 
-    ``also`` is a further condition on the pair of rows.
+    ``also`` is a further condition on the pair of rows. Unless it broadcasts, Spark shuffles both sides afresh for
+    such a join, even one that was just aggregated by the keys. That is what lets it split a hot key.
     """
     aliases = {key: f"_other_{key}" for key in keys}
     conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -1,65 +1,93 @@
 """Multivariate normal models of a feature vector, kept as moment matrices.
 
-The moment matrix of some rows is the sum of ``z zᵀ``, where ``z`` is 1 followed by the features. It holds their
-count, sums and sums of products, so it merges by addition and gives mean and covariance. Only its upper triangle
-is stored, as an array.
+The moment matrix of some rows is the sum of the outer products of ``z`` with itself, where ``z`` is 1 followed by
+the features. It holds their count, sums and sums of products, so it merges by addition and gives their mean and
+covariance. Only its upper triangle is stored, as an array.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Tasks receive this code with their closure, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def moments(rows: DataFrame, group: str, features: str, width: int) -> DataFrame:
-    """The ``moments`` of the complete feature vectors of each value of the integer column ``group``.
 
-    Tasks multiply their own batches, and the partial matrices are then summed cell by cell, so a group's rows are
-    never brought together.
+@dataclass(frozen=True)
+class Gaussians:
+    """Models of vectors of ``width`` features.
+
+    ``noise`` is a standard deviation added to every feature, so that exact relations leave a model invertible.
     """
 
-    def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        upper = np.triu_indices(width + 1)
-        for batch in batches:
-            batch = batch.sort_by(group)
-            values = batch[features].flatten().to_numpy().reshape(-1, width)
-            groups, starts = np.unique(batch[group].to_numpy(), return_index=True)
-            blocks = np.split(np.insert(values, 0, 1.0, axis=1), starts[1:])
-            yield pa.record_batch({group: groups, "moments": [(block.T @ block)[upper] for block in blocks]})
+    width: int
+    noise: float
 
-    complete = rows.select(F.col(group).cast("bigint"), features).where(F.size(F.array_compact(features)) == width)
-    partials = complete.mapInArrow(partial_moments, f"`{group}` bigint, moments array<double>")
-    total = Summarizer.sum(array_to_vector("moments"))
-    return partials.groupBy(group).agg(vector_to_array(total).alias("moments"))
+    def moments(
+        self, rows: DataFrame, group: Column, features: str, near: Sequence[float] | None = None, limit: float = np.inf
+    ) -> DataFrame:
+        """The ``moments`` of the complete vectors in each ``group``, an integer.
 
+        With ``near``, only vectors within the squared distance ``limit`` of that model count. Tasks multiply their
+        own batches and the partial matrices are summed cell by cell, so a group's rows are never brought together.
+        """
 
-def mahalanobis(features: Column, model: Column, width: int, noise: float) -> Column:
-    """How far each feature vector lies from the model that a moment matrix describes.
+        def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            upper = np.triu_indices(self.width + 1)
+            for batch in batches:
+                batch = batch.sort_by("group")
+                values = self._matrix(batch[features])
+                usable = ~np.isnan(values).any(axis=1)
+                if near is not None:
+                    (mean,), (precision,) = self._fit(np.array([near]), np.ones((1, self.width), bool))
+                    usable &= ((values - mean) @ precision * (values - mean)).sum(axis=1) <= limit
+                if usable.any():
+                    groups, starts = np.unique(batch["group"].to_numpy()[usable], return_index=True)
+                    blocks = np.split(np.insert(values[usable], 0, 1.0, axis=1), starts[1:])
+                    yield pa.record_batch({"group": groups, "moments": [(z.T @ z)[upper] for z in blocks]})
 
-    The result is a struct of the squared Mahalanobis ``distance``, the number of features ``observed``, and the
-    index of the ``culprit``: the feature that the others predict worst. Null features are marginalised out.
-    ``noise`` is a standard deviation added to every feature, so that exact relations leave the model invertible.
-    """
+        partials = rows.select(group.cast("bigint").alias("group"), features).mapInArrow(
+            partial_moments, "group bigint, moments array<double>"
+        )
+        cells = partials.select("group", F.posexplode("moments")).groupBy("group", "pos").agg(F.sum("col").alias("sum"))
+        return cells.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("moments"))
+
+    def mahalanobis(self, features: Column, model: Column) -> Column:
+        """How far each vector lies from the model beside it. Null features are marginalised out.
+
+        The result is a struct of the squared ``distance``, the number of features ``observed``, and the index of the
+        ``culprit``: the feature that the others predict worst.
+        """
+
+        def measure(vectors: pa.Array, models: pa.Array) -> pa.Array:
+            values = self._matrix(vectors)
+            seen = ~np.isnan(values)
+            mean, precision = self._fit(self._matrix(models), seen)
+            offset = np.where(seen, values - mean, 0.0)
+            pull = np.einsum("nij,nj->ni", precision, offset)
+            culprit = np.argmax(pull**2 / np.einsum("nii->ni", precision), axis=1)
+            parts = [(offset * pull).sum(axis=1), seen.sum(axis=1, dtype=np.int32), culprit.astype(np.int32)]
+            return pa.StructArray.from_arrays(parts, ["distance", "observed", "culprit"])
+
+        return F.arrow_udf(measure, "distance double, observed int, culprit int")(features, model)
+
+    @staticmethod
+    def _matrix(lists: pa.Array) -> np.ndarray:
+        return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
-    def measure(vectors: pa.Array, models: pa.Array) -> pa.Array:
-        values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-        cell = np.zeros((width + 1, width + 1), dtype=int)
-        cell[np.triu_indices(width + 1)] = np.arange((width + 1) * (width + 2) // 2)
-        sums = models.flatten().to_numpy().reshape(len(values), -1)[:, np.maximum(cell, cell.T)]
-        mean = sums[:, 0, 1:] / sums[:, 0, :1]
-        covariance = sums[:, 1:, 1:] / sums[:, :1, :1] - mean[:, :, None] * mean[:, None, :]
-        seen = ~np.isnan(values)
-        precision = np.linalg.inv(covariance * (seen[:, :, None] & seen[:, None, :]) + noise**2 * np.eye(width))
-        offset = np.where(seen, values - mean, 0.0)
-        pull = np.einsum("nij,nj->ni", precision, offset)
-        culprit = np.argmax(pull**2 / np.einsum("nii->ni", precision), axis=1)
-        parts = [(offset * pull).sum(axis=1), seen.sum(axis=1, dtype=np.int32), culprit.astype(np.int32)]
-        return pa.StructArray.from_arrays(parts, ["distance", "observed", "culprit"])
-
-    return F.arrow_udf(measure, "distance double, observed int, culprit int")(features, model)
+    def _fit(self, triangles: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mean of each model, and the inverse covariance among the features that ``seen`` marks for it."""
+        cell = np.zeros((self.width + 1, self.width + 1), dtype=int)
+        cell[np.triu_indices(self.width + 1)] = np.arange(triangles.shape[1])
+        averages = (triangles / triangles[:, :1])[:, np.maximum(cell, cell.T)]
+        mean = averages[:, 0, 1:]
+        covariance = (averages[:, 1:, 1:] - mean[:, :, None] * mean[:, None, :]) * (seen[:, :, None] & seen[:, None, :])
+        return mean, np.linalg.inv(covariance + self.noise**2 * np.eye(self.width))

@@ -56,9 +56,10 @@ def missing_days(rows: DataFrame, series: Sequence[str], day: str) -> DataFrame:
     return spells(rows, series, day).select(*series, skipped, *COVERAGE)
 
 
-def observed_days(rows: DataFrame, day: str) -> DataFrame:
-    """The days (``fecha``) on which any series has a row. The calendar bounds their number, so they are broadcast."""
-    return F.broadcast(rows.select(F.col(day).alias("fecha")).where(F.isnotnull("fecha")).distinct())
+def observed_days(rows: DataFrame, series: Sequence[str], day: str, min_series: int = 1) -> DataFrame:
+    """The days (``fecha``) on which enough series have a row. The calendar bounds them, so they are broadcast."""
+    reporting = series_days(rows, series, day).groupBy(F.col(day).alias("fecha")).count()
+    return F.broadcast(reporting.where(F.col("count") >= min_series).select("fecha"))
 
 
 def month_masks(rows: DataFrame, series: Sequence[str], day: str) -> DataFrame:
@@ -68,23 +69,22 @@ def month_masks(rows: DataFrame, series: Sequence[str], day: str) -> DataFrame:
     if this one has. ``fecha_minima`` and ``fecha_maxima`` bound the series. Both lists built here have one entry
     per calendar month.
     """
-    month = F.trunc(day, "month").alias("month")
-    mask = F.expr(f"bit_or(shiftleft(1L, dayofmonth(`{day}`)))")
-    dated = rows.where(F.isnotnull(day))
-    all_months = dated.groupBy(month).agg(mask.alias("observed")).agg(F.collect_list(F.struct("month", "observed")))
-    per_series = (
-        dated.groupBy(*series, month)
-        .agg(mask.alias("present"), F.min(day).alias("first"), F.max(day).alias("last"))
-        .groupBy(*series)
-        .agg(
-            F.min("first").alias("fecha_minima"),
-            F.max("last").alias("fecha_maxima"),
-            F.map_from_entries(F.collect_list(F.struct("month", "present"))).alias("own_months"),
-        )
+    masks = (
+        rows.where(F.isnotnull(day))
+        .groupBy(*series, F.trunc(day, "month").alias("month"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, dayofmonth(`{day}`))) AS present"))
+    )
+    observed = masks.groupBy("month").agg(F.bit_or("present").alias("observed"))
+    all_months = observed.agg(F.collect_list(F.struct("month", "observed"))).scalar()
+    lowest_bit, highest_bit = "bit_count((present & -present) - 1)", "(length(bin(present)) - 1)"
+    per_series = masks.groupBy(*series).agg(
+        F.expr(f"min(date_add(month, {lowest_bit} - 1)) AS fecha_minima"),
+        F.expr(f"max(date_add(month, {highest_bit} - 1)) AS fecha_maxima"),
+        F.expr("map_from_entries(collect_list(struct(month, present))) AS own_months"),
     )
-    sheets = per_series.withColumn("all_months", all_months.scalar()).select("*", F.inline("all_months"))
-    present = F.coalesce(F.try_element_at("own_months", "month"), F.lit(0))
-    return sheets.select(*series, "fecha_minima", "fecha_maxima", "month", "observed", present.alias("present"))
+    sheets = per_series.withColumn("all_months", all_months).select("*", F.inline("all_months"))
+    present = "coalesce(own_months[month], 0) AS present"
+    return sheets.selectExpr(*series, "fecha_minima", "fecha_maxima", "month", "observed", present)
 
 
 def completeness(rows: DataFrame, group: str, series: Sequence[str], day: str) -> DataFrame:

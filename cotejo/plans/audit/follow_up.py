@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cotejo.functions.dates import date_literal
 from cotejo.operators.reconcile import compare_counts
-from cotejo.plans.calendars.schedule import DAILY, FULL, AuditScope, read_calendar, scopes_of
+from cotejo.plans.calendars.schedule import DAILY, FULL, AuditScope, read_calendar, scope_of
 from cotejo.plans.reconciliation.counts import COUNTS_SCHEMA
 from cotejo.plans.reconciliation.sides import read_sides
 from cotejo.runtime import fresh_folder, run_together, stage
@@ -70,8 +70,8 @@ def findings_ledger(
         return stage(_counts_in(spark, data_dir, scope, scope.run_date).where("diferencia <> 0"), "findings")
 
     ledger = ledger_table(spark, output_dir or fresh_folder(spark, "ledger"))
-    due = [day for day in run_dates if not ledger.has_reached(day.isoformat())]
-    scopes = scopes_of(due, read_calendar(spark, data_dir), FULL)
+    calendar = read_calendar(spark, data_dir)
+    scopes = [scope_of(day, calendar, FULL) for day in sorted(run_dates) if not ledger.has_reached(day.isoformat())]
     for scope, findings in zip(scopes, run_together(spark, [partial(audit, scope) for scope in scopes])):
         merge_findings(ledger, findings, scope.run_date)
     return ledger.read()
@@ -93,7 +93,8 @@ def dated_folder_rerun(
         surplus = _counts_in(spark, data_dir, scope, as_of).where("diferencia > 0")
         write_run(surplus, output_dir, REPORT_NUMBER, scope.run_date)
 
-    scopes = scopes_of(run_dates, read_calendar(spark, data_dir), DAILY)
+    calendar = read_calendar(spark, data_dir)
+    scopes = [scope_of(day, calendar, DAILY) for day in run_dates]
     run_together(spark, [partial(file_run, scope, scope.run_date) for scope in scopes])
     file_run(scopes[-1], as_of=None)
     return read_runs(spark, output_dir, REPORT_NUMBER, COUNTS_SCHEMA)

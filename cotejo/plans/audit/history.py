@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.operators.business_days import BusinessCalendar
-from cotejo.operators.frames import literal_table, within_dates
+from cotejo.operators.frames import literal_table
 from cotejo.operators.periods import Period, periods_between
 from cotejo.operators.reconcile import FINDING_FIGURES, compare_counts, key_findings, total_findings
 from cotejo.plans.audit.inputs import AuditSources
@@ -37,7 +37,7 @@ class YearlyAudit:
         self.sources = sources
         self.folder = f"{run_folder(output_dir, REPORT_NUMBER, run_date)}/years"
         scope = scope_of(run_date, sources.calendar, FULL)
-        self.years = periods_between(sources.spark, scope.fecha_inicio, scope.fecha_fin)
+        self.years = periods_between(scope.fecha_inicio, scope.fecha_fin)
 
     def pending(self) -> list[Period]:
         """The years that are not finished."""
@@ -71,8 +71,8 @@ class YearlyAudit:
         return f"{self._path(year)}/_FINISHED"
 
     def _audit(self, year: Period) -> None:
-        left = self.sources.report(*year, IDENTITY)
-        right = within_dates(portal_side(self.sources.records(*year), IDENTITY), "fecha_corte", *year)
+        left = self.sources.report(*year).identities()
+        right = portal_side(self.sources.records(*year), IDENTITY, *year)
         where_differing = [f"if(diferencia <> 0, {name}, NULL) AS {name}" for name in IDENTITY[1:]]
         findings = (
             compare_counts(left, right, IDENTITY)

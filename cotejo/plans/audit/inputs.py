@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,23 +15,61 @@ from cotejo.operators.periods import Unit
 from cotejo.plans.calendars.schedule import read_calendar
 from cotejo.plans.warehouse.report import REPORT_TYPES, build_report
 from cotejo.plans.warehouse.star import Warehouse
-from cotejo.schemas import PORTAL_FIELDS
+from cotejo.runtime import stage
+from cotejo.schemas import IDENTITY, PORTAL_FIELDS
 from cotejo.sources.jdbc import Database
 from cotejo.sources.paging import Pager
 from cotejo.sources.portal import fetch_slices
 from cotejo.sources.tables import read_table
 
 
+class ReportSource(Protocol):
+    """The fund report for some range of dates."""
+
+    def identities(self) -> DataFrame:
+        """The identity of every row."""
+
+    def rows(self, filings: DataFrame | None = None) -> DataFrame:
+        """Full rows: all of them, or at least those of the given cut-off dates and institutions."""
+
+
+@dataclass(frozen=True)
+class PivotedReport:
+    """The report as built from the warehouse's facts, pivoting no more of them than is asked for."""
+
+    warehouse: Warehouse
+
+    def identities(self) -> DataFrame:
+        return build_report(self.warehouse, IDENTITY)
+
+    def rows(self, filings: DataFrame | None = None) -> DataFrame:
+        return build_report(self.warehouse if filings is None else self.warehouse.of_filings(filings))
+
+
+@dataclass(frozen=True)
+class FinishedReport:
+    """The report as a table that has its 31 columns already."""
+
+    table: DataFrame
+
+    def identities(self) -> DataFrame:
+        return self.table.select(*IDENTITY)
+
+    def rows(self, filings: DataFrame | None = None) -> DataFrame:
+        return self.table
+
+
 @dataclass(frozen=True)
 class AuditSources:
-    """The calendar, and a reader for each side that is only called once a run knows its range of dates.
+    """The calendar, and a reader for each side that is called once a run knows its first and last date.
 
-    ``report(start, end, columns)`` gives those columns of the fund report in the range. ``records(start, end)``
-    gives the portal's text records in the range, and may give others too.
+    ``report`` gives the fund report in that range. ``records`` gives the portal's text records in it, and may give
+    others too. Both give a snapshot, so that a run's figures and details agree even if a source changes meanwhile:
+    Parquet tables are listed once, and live sources are copied to the shared folder.
     """
 
     calendar: BusinessCalendar
-    report: Callable[[date, date, Sequence[str]], DataFrame]
+    report: Callable[[date, date], ReportSource]
     records: Callable[[date, date], DataFrame]
 
     @property
@@ -43,19 +82,23 @@ class AuditSources:
         """Both sides and the holidays from the Parquet tables in a folder."""
         return cls(
             read_calendar(spark, data_dir),
-            lambda start, end, columns: build_report(Warehouse.read(spark, data_dir).between(start, end), columns),
+            lambda start, end: PivotedReport(Warehouse.read(spark, data_dir).between(start, end)),
             lambda start, end: read_table(spark, data_dir, "registros_api"),
         )
 
     def with_database(self, database: Database, table: str, unit: Unit = "year") -> AuditSources:
         """Take the left side from a table or view of the finished report in a SQL database instead."""
 
-        def report(start: date, end: date, columns: Sequence[str]) -> DataFrame:
-            rows = database.read_slices(self.spark, table, "fecha_corte", start, end, unit)
-            return cast_columns(rows, {name: REPORT_TYPES[name] for name in columns})
+        def report(start: date, end: date) -> ReportSource:
+            extract = database.read_slices(self.spark, table, "fecha_corte", start, end, unit)
+            return FinishedReport(stage(cast_columns(extract, REPORT_TYPES), "report"))
 
         return replace(self, report=report)
 
     def with_portal(self, pager: Pager, unit: Unit = "year") -> AuditSources:
         """Take the right side from the live portal instead."""
-        return replace(self, records=lambda start, end: fetch_slices(self.spark, pager, PORTAL_FIELDS, start, end, unit))
+
+        def records(start: date, end: date) -> DataFrame:
+            return stage(fetch_slices(self.spark, pager, PORTAL_FIELDS, start, end, unit), "records")
+
+        return replace(self, records=records)

@@ -13,6 +13,7 @@ A run's folder, such as ``F-523/2024/01_Enero/12``, holds these pipe-delimited o
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from functools import partial
@@ -22,12 +23,10 @@ from pyspark.sql import functions as F
 
 from cotejo.functions.dates import date_literal
 from cotejo.operators.frames import literal_table
-from cotejo.operators.reconcile import compare_counts, differing_identities, key_findings, total_findings
-from cotejo.plans.audit.inputs import AuditSources
+from cotejo.operators.reconcile import key_findings, total_findings
+from cotejo.plans.audit.inputs import AuditSources, FinishedReport, ReportSource
 from cotejo.plans.audit.summary import (
-    MISMATCHED_KEYS,
-    MISSING_LEFT,
-    MISSING_RIGHT,
+    SUMMARY_LABELS,
     ClosingNotice,
     SummaryLine,
     closing_notice,
@@ -36,10 +35,14 @@ from cotejo.plans.audit.summary import (
 )
 from cotejo.plans.calendars.schedule import DAILY, FULL, SKIP, AuditScope, scope_of
 from cotejo.plans.portal.records import possibly_between, type_records, unreadable_records
-from cotejo.plans.reconciliation.missing import absent_from_portal, absent_from_warehouse
-from cotejo.plans.reconciliation.sides import portal_side
+from cotejo.plans.reconciliation.missing import (
+    absent_from_portal,
+    absent_from_warehouse,
+    filings_to_open,
+    stage_differences,
+)
+from cotejo.plans.reconciliation.sides import Sides, portal_side
 from cotejo.plans.series.gaps import find_gaps
-from cotejo.plans.warehouse.report import REPORT_COLUMNS
 from cotejo.runtime import fresh_folder, run_together, stage
 from cotejo.schemas import COUNT_KEY, IDENTITY, REPORT_NUMBER
 from cotejo.sources.dated_folders import write_run
@@ -81,23 +84,21 @@ def run_audit(
     if scope.run_mode == SKIP:
         return AuditOutcome(scope)
 
-    # Each source is read exactly once, so that figures and details agree even if it changes meanwhile.
-    start, end = scope.fecha_inicio, scope.fecha_fin
     scope_row = literal_table(spark, [scope._asdict()], _SCOPE_SCHEMA)
-    folder, report, raw = run_together(
+    folder, (report, identities), raw = run_together(
         spark,
         [
             lambda: write_run(scope_row, output_dir, REPORT_NUMBER, run_date),
-            lambda: stage(sources.report(start, end, REPORT_COLUMNS), "report"),
-            lambda: stage(possibly_between(sources.records(start, end), start, end), "records"),
+            lambda: _read_report(sources, scope),
+            lambda: _read_records(sources, scope),
         ],
     )
     stamp = run_time or datetime.combine(run_date, RUN_HOUR)
     (figures, lines), gap_rows, _ = run_together(
         spark,
         [
-            lambda: _write_findings(report, raw, folder),
-            lambda: _write_gaps(report, stamp, folder) if scope.run_mode == FULL else None,
+            lambda: _write_findings(report, identities, raw, folder),
+            lambda: _write_gaps(identities, stamp, folder) if scope.run_mode == FULL else None,
             lambda: write_delimited(unreadable_records(raw), f"{folder}/quarantine"),
         ],
     )
@@ -107,37 +108,64 @@ def run_audit(
     return outcome
 
 
-def _write_findings(report: DataFrame, raw: DataFrame, folder: str) -> tuple[dict[str, int], list[SummaryLine]]:
+def _read_report(sources: AuditSources, scope: AuditScope) -> tuple[ReportSource, DataFrame]:
+    """The report and its identities. A daily window is stored whole; of all history, only the identities are."""
+    report = sources.report(scope.fecha_inicio, scope.fecha_fin)
+    if scope.run_mode == FULL:
+        return report, stage(report.identities(), "identities")
+    window = FinishedReport(stage(report.rows(), "report"))
+    return window, window.identities()
+
+
+def _read_records(sources: AuditSources, scope: AuditScope) -> DataFrame:
+    """A daily window is picked out once. All history is as cheap to read from the source as from a copy."""
+    start, end = scope.fecha_inicio, scope.fecha_fin
+    raw = possibly_between(sources.records(start, end), start, end)
+    return raw if scope.run_mode == FULL else stage(raw, "records")
+
+
+def _write_findings(
+    report: ReportSource, identities: DataFrame, raw: DataFrame, folder: str
+) -> tuple[dict[str, int], list[SummaryLine]]:
     """Reconcile the sides and write the details. Returns the run's figures and the lines of its summary."""
-    identities = stage(compare_counts(report, portal_side(raw, IDENTITY), IDENTITY), "identities")
-    keys = key_findings(identities, COUNT_KEY)
-    surplus = keys.where("left_rows > right_rows").selectExpr(
-        *COUNT_KEY, "left_rows AS left_count", "right_rows AS right_count", "left_rows - right_rows AS diferencia"
-    )
-    totals, differences, surplus_path = run_together(
-        report.sparkSession,
-        [
-            total_findings(keys).first,
-            lambda: stage(differing_identities(identities, COUNT_KEY), "differences"),
-            lambda: write_delimited_if_any(surplus, f"{folder}/surplus"),
-        ],
-    )
+    spark, sides = raw.sparkSession, Sides(identities, portal_side(raw, IDENTITY))
+    differences, left_rows = run_together(spark, [lambda: stage_differences(sides), identities.count])
+    figures = total_findings(key_findings(differences, COUNT_KEY)).first().asDict()
+    # So far only differing identities are counted. The others have as many rows on the right as on the left.
+    figures.update(left_rows=left_rows, right_rows=figures["right_rows"] + left_rows - figures["left_rows"])
+
+    def write_surplus() -> str | None:
+        return write_delimited_if_any(stage(_surplus(identities, differences), "surplus"), f"{folder}/surplus")
+
+    def write_missing(figure: str, name: str, rows: Callable[[], DataFrame]) -> str | None:
+        if not figures[figure]:
+            return None
+        write_delimited(rows(), f"{folder}/{name}")
+        return f"{folder}/{name}"
 
-    def detail(label: str, count: int, rows: DataFrame, name: str) -> SummaryLine:
-        if not count:
-            return SummaryLine(label, count, None)
-        write_delimited(rows, f"{folder}/{name}")
-        return SummaryLine(label, count, f"{folder}/{name}")
+    def not_in_warehouse() -> DataFrame:
+        return absent_from_warehouse(type_records(raw), differences)
 
-    not_left, not_right = absent_from_warehouse(type_records(raw), differences), absent_from_portal(report, differences)
-    missing = run_together(
-        report.sparkSession,
+    def not_in_portal() -> DataFrame:
+        return absent_from_portal(report.rows(filings_to_open(differences)), differences)
+
+    paths = run_together(
+        spark,
         [
-            lambda: detail(MISSING_LEFT, totals.missing_left, not_left, "missing_in_warehouse"),
-            lambda: detail(MISSING_RIGHT, totals.missing_right, not_right, "missing_in_open_data"),
+            write_surplus,
+            lambda: write_missing("missing_left", "missing_in_warehouse", not_in_warehouse),
+            lambda: write_missing("missing_right", "missing_in_open_data", not_in_portal),
         ],
     )
-    return totals.asDict(), [SummaryLine(MISMATCHED_KEYS, totals.mismatched_keys, surplus_path), *missing]
+    lines = [SummaryLine(label, figures[name], path) for (name, label), path in zip(SUMMARY_LABELS.items(), paths)]
+    return figures, lines
+
+
+def _surplus(left: DataFrame, differences: DataFrame) -> DataFrame:
+    """The counts of the keys with more rows on the left. The right's follow from the difference."""
+    larger = differences.where("key_difference > 0").selectExpr(*COUNT_KEY, "key_difference AS diferencia").distinct()
+    counted = left.join(larger, list(COUNT_KEY)).groupBy(*COUNT_KEY, "diferencia").count()
+    return counted.selectExpr(*COUNT_KEY, "count AS left_count", "count - diferencia AS right_count", "diferencia")
 
 
 def _write_gaps(report: DataFrame, run_time: datetime, folder: str) -> int:

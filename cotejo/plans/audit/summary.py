@@ -17,9 +17,11 @@ SUMMARY_FILE = "Summary.txt"
 
 # The summary's header and the labels of its three lines.
 SUMMARY_HEADER = ("Observacion", "Cantidad", "Ruta")
-MISMATCHED_KEYS = "Cantidad de dias con Diferencia"
-MISSING_LEFT = "No Registrados en TeraData"
-MISSING_RIGHT = "No Registrados en Datos Abiertos"
+SUMMARY_LABELS = {
+    "mismatched_keys": "Cantidad de dias con Diferencia",
+    "missing_left": "No Registrados en TeraData",
+    "missing_right": "No Registrados en Datos Abiertos",
+}
 
 
 class SummaryLine(NamedTuple):
@@ -54,7 +56,7 @@ def read_summary(spark: SparkSession, folder: str) -> DataFrame:
 def closing_notice(spark: SparkSession, folder: str) -> ClosingNotice:
     """The notice for a finished run, from what its summary really holds."""
     lines = read_summary(spark, folder).collect()
-    if all(line.cantidad == 0 for line in lines if line.observacion == MISMATCHED_KEYS):
+    if all(line.cantidad == 0 for line in lines if line.observacion == SUMMARY_LABELS["mismatched_keys"]):
         return ClosingNotice(clean=True)
     figures = tuple(f"{line.observacion}: {line.cantidad}" for line in lines)
     return ClosingNotice(False, figures, tuple(line.ruta for line in lines if line.ruta))

@@ -6,8 +6,7 @@ that allowance, together with the closed days before it. On Friday it audits all
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cotejo.functions.dates import date_literal
 from cotejo.operators.business_days import FRIDAY, BusinessCalendar
-from cotejo.operators.frames import literal_table
 from cotejo.sources.tables import read_table
 
 ALLOWANCE = 2
@@ -58,16 +56,11 @@ def with_daily_window(
     return numbered.select(*runs.columns, F.date_add("_covered", 1).alias(start), end)
 
 
-def plan_audits(runs: DataFrame, calendar: BusinessCalendar, mode: str | None = None) -> DataFrame:
-    """Add to each ``run_date`` its ``run_mode``, its daily window and the range that it audits.
-
-    ``mode`` overrides the calendar, say to make up for a full audit that fell on a holiday.
-    """
-    if mode not in (None, DAILY, FULL):
-        raise ValueError(f"The mode must be {DAILY!r} or {FULL!r}, not {mode!r}.")
+def plan_audits(runs: DataFrame, calendar: BusinessCalendar) -> DataFrame:
+    """Add to each ``run_date`` its ``run_mode``, its daily window and the range that it audits."""
     flagged = calendar.with_flag(runs, "_open", F.col("run_date"))
-    by_calendar = F.when(~F.col("_open"), SKIP).when(F.weekday("run_date") == FULL_AUDIT_WEEKDAY, FULL).otherwise(DAILY)
-    planned = flagged.select(*runs.columns, (F.lit(mode) if mode else by_calendar).alias("run_mode"))
+    mode = F.when(~F.col("_open"), SKIP).when(F.weekday("run_date") == FULL_AUDIT_WEEKDAY, FULL).otherwise(DAILY)
+    planned = flagged.select(*runs.columns, mode.alias("run_mode"))
     run_mode = F.col("run_mode")
     first_day = F.when(run_mode == DAILY, F.col("window_start")).when(run_mode == FULL, date_literal(HISTORY_START))
     return with_daily_window(planned, calendar, "window_start", "window_end").withColumns(
@@ -75,15 +68,19 @@ def plan_audits(runs: DataFrame, calendar: BusinessCalendar, mode: str | None =
     )
 
 
-def scopes_of(run_dates: Iterable[date], calendar: BusinessCalendar, mode: str | None = None) -> list[AuditScope]:
-    """The scopes of a few runs, by date, as plain values that readers can push down to their sources."""
-    runs = literal_table(calendar.spark, [{"run_date": day} for day in run_dates], "run_date date")
-    return sorted(AuditScope(*row) for row in plan_audits(runs, calendar, mode).select(*AuditScope._fields).collect())
-
-
 def scope_of(run_date: date, calendar: BusinessCalendar, mode: str | None = None) -> AuditScope:
-    """The scope of one run."""
-    return scopes_of([run_date], calendar, mode)[0]
+    """:func:`plan_audits` for one run, as plain dates that readers can push down to their sources.
+
+    ``mode`` overrides the calendar, say to make up for a full audit that fell on a holiday.
+    """
+    if mode is None:
+        if calendar.shift(run_date, 0) != run_date:
+            return AuditScope(run_date, SKIP, None, None)
+        mode = FULL if run_date.weekday() == FULL_AUDIT_WEEKDAY else DAILY
+    first_days = {DAILY: calendar.shift(run_date, -ALLOWANCE - 1) + timedelta(days=1), FULL: HISTORY_START}
+    if mode not in first_days:
+        raise ValueError(f"The mode must be {DAILY!r} or {FULL!r}, not {mode!r}.")
+    return AuditScope(run_date, mode, first_days[mode], calendar.shift(run_date, -ALLOWANCE))
 
 
 def audit_scope(spark: SparkSession, data_dir: str) -> DataFrame:

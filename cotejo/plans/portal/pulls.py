@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotejo.functions.json_pages import page_field_kinds, page_records, page_size, record_fields
+from cotejo.functions.json_pages import field_text, page_field_kinds, page_records, page_size, record_entries
 from cotejo.operators.chains import mark_reached
 from cotejo.operators.frames import latest_per_key
 from cotejo.runtime import fresh_folder, stage
@@ -34,7 +34,8 @@ def response_size() -> Column:
 def unpack_records(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per record of good responses: ``keep``, the ``record_index`` and the portal's fields as text."""
     records = F.posexplode(page_records(F.col("cuerpo"), PORTAL_FIELDS)).alias("record_index", "record")
-    return pages.select(*keep, records).select(*keep, "record_index", record_fields(F.col("record"), PORTAL_FIELDS))
+    entries = pages.select(*keep, records).select(*keep, "record_index", record_entries(F.col("record")))
+    return entries.select(*keep, "record_index", *map(field_text, PORTAL_FIELDS))
 
 
 @dataclass(frozen=True)
@@ -92,10 +93,15 @@ class Pulls:
 
     def records(self) -> DataFrame:
         """The text records of the pages reached, each with its ``posicion`` in its pull."""
-        reached = self.offsets.where("reached AND size > 0").join(self.health(), "consulta_id")
-        pages = self.responses.join(reached.select("pagina_id", "complete"), "pagina_id")
+        reached = self.offsets.where("reached AND size > 0")
+        ended = self.offsets.where("reached AND size = 0").selectExpr("consulta_id", "true AS complete")
+        pages = self.responses.join(reached, "pagina_id", "left_semi").join(ended, "consulta_id", "left")
         return unpack_records(pages, [*PAGE_KEY, "complete", "recibido_en"]).selectExpr(
-            "consulta_id", "desplazamiento + record_index AS posicion", "complete", "recibido_en", *PORTAL_FIELDS
+            "consulta_id",
+            "desplazamiento + record_index AS posicion",
+            "complete IS TRUE AS complete",
+            "recibido_en",
+            *PORTAL_FIELDS,
         )
 
 
@@ -105,7 +111,8 @@ def profile_fields(responses: DataFrame) -> DataFrame:
     Records are first counted by shape, their list of names and types, of which a portal has few.
     """
     good = responses.where(response_size().isNotNull())
-    shapes = good.select(F.explode(page_field_kinds(F.col("cuerpo"))).alias("shape")).groupBy("shape").count()
+    records = good.select(F.explode(page_field_kinds(F.col("cuerpo"))).alias("shape"))
+    shapes = stage(records.groupBy("shape").count(), "shapes")
     fields = shapes.selectExpr(
         "count", "transform(shape, field -> lower(field.name)) AS names", "posexplode(shape) AS (place, field)"
     ).selectExpr(

@@ -17,10 +17,10 @@ from cotejo.operators.reconcile import (
 )
 from cotejo.plans.portal.records import VERSION_ORDER, read_records, with_lookup_columns
 from cotejo.plans.reconciliation.sides import PORTAL_NAMES, Sides, portal_side, read_sides
-from cotejo.plans.warehouse.report import REGISTRY_KEY, coded_lines, read_report, registered_funds
+from cotejo.plans.warehouse.report import REGISTRY_KEY, build_report, coded_lines, read_report, registered_funds
 from cotejo.plans.warehouse.star import Warehouse
 from cotejo.runtime import stage
-from cotejo.schemas import COUNT_KEY, IDENTITY, OWN_LINE, REPORT_NAMES
+from cotejo.schemas import COUNT_KEY, IDENTITY, INSTITUTION, OWN_LINE, REPORT_NAMES
 from cotejo.sources.tables import read_table
 
 # Causes of a missing row, in the order tried: each applies if no report row agrees with it on these columns.
@@ -36,6 +36,11 @@ def stage_differences(sides: Sides) -> DataFrame:
     return stage(differing_identities(compare_counts(*sides, IDENTITY), COUNT_KEY), "differences")
 
 
+def filings_to_open(differences: DataFrame) -> DataFrame:
+    """The dates and institutions that :func:`absent_from_portal` needs in full; usually a small share of all."""
+    return differences.where("kind = 'left_only' AND NOT hidden").select("fecha_corte", *INSTITUTION)
+
+
 def absent_from_portal(report: DataFrame, differences: DataFrame) -> DataFrame:
     """The report rows that the portal lacks, on dates and funds where the warehouse has more rows."""
     return with_lookup_columns(rows_only_on("left", report, differences, IDENTITY), "codigo_neg")
@@ -89,10 +94,10 @@ def pair_miscoded(sides: Sides) -> DataFrame:
     return nearby.join(right, ["codigo_neg", "vlr_fondo", "right_date"]).select(*left.columns, *right.columns[2:])
 
 
-def consolidate(report: DataFrame, reported: DataFrame, records: DataFrame) -> DataFrame:
-    """The report, plus the newest portal record of each identity that ``reported``, the report's own, lacks."""
+def consolidate(report: DataFrame, records: DataFrame, differences: DataFrame) -> DataFrame:
+    """The report, plus the newest portal record of each identity that only the portal has."""
     funds = records.withColumnsRenamed(REPORT_NAMES).where(f"codigo_neg <> {OWN_LINE}")
-    unreported = join_matching_nulls(funds, reported.select(*IDENTITY).distinct(), IDENTITY, "left_anti")
+    unreported = rows_only_on("right", funds, differences, IDENTITY, include_hidden=True)
     additions = latest_per_key(unreported, IDENTITY, VERSION_ORDER).drop(*VERSION_ORDER)
     both = union_by_name([report.withColumn("side", F.lit("left")), additions.withColumn("side", F.lit("right"))])
     return both.select(*[name for name in both.columns if name != "side"], "side")
@@ -107,7 +112,8 @@ def missing_in_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_in_open_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """In full, the report's rows that the portal lacks, on the dates and funds where the warehouse has more rows."""
     differences = stage_differences(read_sides(spark, data_dir, IDENTITY))
-    return absent_from_portal(read_report(spark, data_dir), differences)
+    report = build_report(Warehouse.read(spark, data_dir).of_filings(filings_to_open(differences)))
+    return absent_from_portal(report, differences)
 
 
 def missing_row_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,5 +133,5 @@ def miscoded_row_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidated_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One history from both sources: the warehouse report, completed with the portal's rows that it lacks."""
-    report, reported = read_report(spark, data_dir), read_report(spark, data_dir, IDENTITY)
-    return consolidate(report, reported, read_records(spark, data_dir))
+    differences = stage_differences(read_sides(spark, data_dir, IDENTITY))
+    return consolidate(read_report(spark, data_dir), read_records(spark, data_dir), differences)

@@ -27,10 +27,14 @@ class Sides(NamedTuple):
     right: DataFrame
 
 
-def portal_side(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Text records as a right side: typed, with the given columns under the report's names."""
+def portal_side(raw: DataFrame, columns: Sequence[str], start: date | None = None, end: date | None = None) -> DataFrame:
+    """Text records as a right side: typed, in a range of dates, with the given columns under the report's names."""
+    if start and end and start.year == end.year:
+        # Every readable date spells out its year, and Parquet can test for that without parsing anything.
+        raw = raw.where(F.col("fecha_corte").contains(f"{start.year:04d}"))
     fields = [PORTAL_NAMES.get(name, name) for name in dict.fromkeys([*COUNT_KEY, *columns])]
-    return type_records(raw.select(*fields)).withColumnsRenamed(REPORT_NAMES).select(*columns)
+    typed = within_dates(type_records(raw.select(*fields)), "fecha_corte", start, end)
+    return typed.withColumnsRenamed(REPORT_NAMES).select(*columns)
 
 
 def read_sides(
@@ -48,5 +52,4 @@ def read_sides(
     warehouse, raw = Warehouse.read(spark, data_dir), read_table(spark, data_dir, "registros_api")
     if as_of is not None:
         warehouse, raw = warehouse.loaded_before(as_of), raw.where(F.col("publicado_en") < wall_clock(as_of))
-    left = build_report(warehouse.between(start, end), columns)
-    return Sides(left, within_dates(portal_side(raw, columns), "fecha_corte", start, end))
+    return Sides(build_report(warehouse.between(start, end), columns), portal_side(raw, columns, start, end))

@@ -23,13 +23,13 @@ FUND = ("codigo_neg",)
 def find_gaps(report: DataFrame, run_time: datetime) -> DataFrame:
     """The days that a fund skipped while some other fund reported, stamped with the time of the run."""
     skipped = series.missing_days(report, FUND, "fecha_corte")
-    gaps = skipped.join(series.observed_days(report, "fecha_corte"), "fecha", "left_semi")
+    gaps = skipped.join(series.observed_days(report, FUND, "fecha_corte"), "fecha", "left_semi")
     return gaps.select(*skipped.columns, wall_clock(run_time).alias("fecha_proceso"))
 
 
 def find_calendar_gaps(sides: Sides, calendar: BusinessCalendar) -> DataFrame:
     """All days that a fund skipped on the left, with the number of rows that the right has for them."""
-    observed = series.observed_days(sides.left, "fecha_corte").withColumn("observed", F.lit(True))
+    observed = series.observed_days(sides.left, FUND, "fecha_corte").withColumn("observed", F.lit(True))
     published = sides.right.groupBy(*FUND, F.col("fecha_corte").alias("fecha")).count()
     skipped = series.missing_days(sides.left, FUND, "fecha_corte")
     described = skipped.join(observed, "fecha", "left").join(published, [*FUND, "fecha"], "left")

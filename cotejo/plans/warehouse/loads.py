@@ -14,8 +14,8 @@ from cotejo.plans.warehouse.star import Warehouse
 
 DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# The inverse of the rank error of the quantiles.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size takes about 50 KB, and its ranks are off by less than 0.2%.
+SKETCH_SIZE = 2048
 
 
 def find_late_filings(warehouse: Warehouse, calendar: BusinessCalendar) -> DataFrame:
@@ -35,14 +35,17 @@ def find_late_filings(warehouse: Warehouse, calendar: BusinessCalendar) -> DataF
 
 
 def estimate_load_delays(warehouse: Warehouse) -> DataFrame:
-    """Delay quantiles from mergeable summaries, whose size does not depend on an institution's share of facts."""
+    """Delay quantiles from one sketch per institution. Merged, the same sketches give the overall row."""
     delays = warehouse.facts.join(warehouse.days.where("fecha IS NOT NULL"), "tie_id").select(
         "ent_id", wall_seconds(F.col("fecha"), F.col("cargado_en")).alias("delay")
     )
-    quantiles = F.percentile_approx("delay", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
-    return delays.rollup("ent_id").agg(
-        F.count("*").alias("fact_count"),
-        *[quantiles[place].alias(name) for place, name in enumerate(DELAY_QUANTILES)],
+    sketches = delays.groupBy("ent_id").agg(
+        F.count("*").alias("facts"), F.kll_sketch_agg_bigint("delay", SKETCH_SIZE).alias("sketch")
+    )
+    merged = F.kll_merge_agg_bigint("sketch", SKETCH_SIZE)
+    return sketches.rollup("ent_id").agg(
+        F.sum("facts").alias("fact_count"),
+        *[F.kll_sketch_get_quantile_bigint(merged, F.lit(rank)).alias(name) for name, rank in DELAY_QUANTILES.items()],
     )
 
 

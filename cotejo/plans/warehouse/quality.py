@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotejo.operators.frames import union_by_name
 from cotejo.operators.pivot import pivot_counts
 from cotejo.plans.warehouse.report import LINE_KEY
 from cotejo.plans.warehouse.star import Warehouse
@@ -19,13 +18,14 @@ def find_orphans(warehouse: Warehouse) -> DataFrame:
         "tiempo": (warehouse.days, "tie_id"),
         "entidades": (warehouse.institutions, "ent_id"),
     }
-    listed = union_by_name(
-        table.select(F.lit(name).alias("dimension"), F.col(key).alias("missing_id"))
-        for name, (table, key) in dimensions.items()
-    )
-    ids = [F.col(key).alias(name) for name, (_, key) in dimensions.items()]
-    used = (
-        warehouse.facts.unpivot(["valor", "cargado_en"], ids, "dimension", "missing_id")
+    facts = warehouse.facts
+    for name, (table, key) in dimensions.items():
+        facts = facts.join(table.selectExpr(key, f"true AS in_{name}"), key, "left")
+    orphans = facts.where(" OR ".join(f"in_{name} IS NULL" for name in dimensions))
+    unlisted = [F.when(F.isnull(f"in_{name}"), F.col(key)).alias(name) for name, (_, key) in dimensions.items()]
+    return (
+        orphans.unpivot(["valor", "cargado_en"], unlisted, "dimension", "missing_id")
+        .where("missing_id IS NOT NULL")
         .groupBy("dimension", "missing_id")
         .agg(
             F.count("*").alias("fact_count"),
@@ -34,7 +34,6 @@ def find_orphans(warehouse: Warehouse) -> DataFrame:
             F.max("cargado_en").alias("last_loaded"),
         )
     )
-    return used.join(listed, ["dimension", "missing_id"], "left_anti")
 
 
 def find_defective_lines(warehouse: Warehouse) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.operators.components import with_component
+from cotejo.operators.frames import join_matching_nulls
 from cotejo.plans.warehouse.report import REGISTRY_KEY, coded_lines, registered_funds
 from cotejo.plans.warehouse.star import Warehouse
 from cotejo.runtime import stage
@@ -75,7 +76,7 @@ def group_by_shared_funds(registry: DataFrame) -> DataFrame:
     listings = registry.dropna(subset=list(INSTITUTION)).selectExpr(f"{_AS_NODE} AS node", "codigo_patrimonio AS fund")
     holdings = listings.where(f"fund <> {OWN_LINE}")
     first_holders = holdings.groupBy("fund").agg(F.min("node").alias("first_holder"))
-    links = holdings.join(first_holders, "fund").select("node", "first_holder")
+    links = join_matching_nulls(holdings, first_holders, ["fund"]).select("node", "first_holder")
     # Each fund counts at its first holder, so that a plain sum gives a group's distinct funds.
     institutions = (
         listings.selectExpr("node", "0L AS funds")
@@ -85,7 +86,7 @@ def group_by_shared_funds(registry: DataFrame) -> DataFrame:
     )
     members = stage(with_component(institutions, links), "members")
     groups = members.groupBy("component").agg(F.count("*").alias("group_size"), F.sum("funds").alias("group_funds"))
-    return members.join(groups, "component").selectExpr(
+    return join_matching_nulls(members, groups, ["component"]).selectExpr(
         *_from_node("node", *INSTITUTION),
         *_from_node("component", "group_type", "group_code"),
         "group_size",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cotejo.functions.dates import wall_clock
 from cotejo.operators.frames import within_dates
-from cotejo.schemas import REPORT_KIND, REPORT_NUMBER
+from cotejo.schemas import INSTITUTION, REPORT_KIND, REPORT_NUMBER
 from cotejo.sources.tables import read_table
 
 _MOST_DAYS_NAMED = 1000
@@ -30,6 +30,7 @@ class Warehouse:
     days: DataFrame
     institutions: DataFrame
     registry: DataFrame
+    filings: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Warehouse:
@@ -47,12 +48,18 @@ class Warehouse:
         """Only the cut-off dates in a one-column table."""
         return self._with_days(self.days.join(dates.toDF("fecha"), "fecha", "left_semi"))
 
+    def of_filings(self, filings: DataFrame) -> Warehouse:
+        """Only the lines filed for the cut-off dates and institutions that occur together in ``filings``."""
+        return replace(self, filings=filings)
+
     def _with_days(self, days: DataFrame) -> Warehouse:
         """Facts carry no date. Naming the ids of a few days lets their scan skip partitions and row groups."""
         ids = [row.tie_id for row in days.select("tie_id").take(_MOST_DAYS_NAMED + 1)]
         if len(ids) > _MOST_DAYS_NAMED:
             return replace(self, days=days)
-        named = f"tie_id BETWEEN {min(ids)} AND {max(ids)} AND tie_id IN ({', '.join(map(str, ids))})" if ids else "false"
+        if not ids:
+            return replace(self, days=days, facts=self.facts.where("false"))
+        named = f"tie_id BETWEEN {min(ids)} AND {max(ids)} AND tie_id IN ({', '.join(map(str, ids))})"
         return replace(self, days=days, facts=self.facts.where(named))
 
     def loaded_before(self, moment: date | datetime) -> Warehouse:
@@ -72,4 +79,5 @@ class Warehouse:
 
     def line_facts(self, attributes: Collection[int] | None = None) -> DataFrame:
         """:meth:`report_facts` with their institution: the whole star join."""
-        return self.report_facts(attributes).join(self.institutions, "ent_id")
+        facts = self.report_facts(attributes).join(self.institutions, "ent_id")
+        return facts if self.filings is None else facts.join(self.filings, ["fecha_corte", *INSTITUTION], "left_semi")

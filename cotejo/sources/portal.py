@@ -29,7 +29,7 @@ def fetch_slices(
     """
     pager.page(start, end, 0, 1)
     fields = list(fields)
-    slices = [tuple(period) for period in periods_between(spark, start, end, unit)]
+    slices = [tuple(period) for period in periods_between(start, end, unit)]
     field_texts = paging.field_texts
 
     def fetch_slice(first: date, last: date) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.functions.dates import days_spanned
-from cotejo.operators.frames import latest_per_key
+from cotejo.operators.frames import latest_per_key, union_by_name
 from cotejo.plans.portal.records import VERSION_ORDER, type_records
 from cotejo.runtime import fresh_folder
 from cotejo.schemas import PORTAL_IDENTITY
@@ -18,14 +18,26 @@ _SPELLS_SCHEMA = "codigo_negocio bigint, fecha_inicio date, fecha_fin date, cale
 
 
 def track_current_records(raw: DataFrame, path: str) -> UpsertStream:
-    """Keep at ``path`` the newest version of each identity in a stream of text records."""
+    """Keep at ``path`` the newest version of each identity in a stream of text records.
+
+    Copies do not change which record is newest, so full rows go straight to a partial aggregation. Only the count
+    of versions needs each id once. A stream drops duplicates without combining them first, so ids are thinned out
+    per input partition before they meet, lest a record that is delivered endlessly flood one task.
+    """
+    records = type_records(raw)
+    versions = (
+        records.select(*PORTAL_IDENTITY, F.col("registro_id").alias("version"), F.spark_partition_id().alias("origin"))
+        .dropDuplicates(["version", "origin"])
+        .drop("origin")
+        .dropDuplicates(["version"])
+    )
     newest = latest_per_key(
-        type_records(raw).dropDuplicates(["registro_id"]),
+        union_by_name([records, versions]),
         PORTAL_IDENTITY,
         VERSION_ORDER,
-        version_count=F.count("*"),
+        version_count=F.count("version"),
         first_published=F.min("publicado_en"),
-    )
+    ).drop("version")
     return UpsertStream(newest, StoredTable(raw.sparkSession, path, newest.schema, PORTAL_IDENTITY))
 
 

@@ -82,10 +82,10 @@ def test_live_sources_give_the_figures_of_the_tables(spark, sources, awkward, tm
 
 
 def test_a_restart_keeps_finished_years_and_replaces_a_half_written_one(sources, awkward, tmp_path):
-    def failing_in_2020(start, end, columns):
+    def failing_in_2020(start, end):
         if start.year == 2020:
             raise ConnectionError("the warehouse went away")
-        return sources.report(start, end, columns)
+        return sources.report(start, end)
 
     stopped = YearlyAudit(replace(sources, report=failing_in_2020), FRIDAY, str(tmp_path))
     with pytest.raises(ConnectionError):

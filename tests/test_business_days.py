@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cotejo.operators.business_days import BusinessCalendar
 from cotejo.operators.holidays import holidays_of
-from cotejo.operators.periods import periods_between
-from cotejo.plans.calendars.schedule import FULL, plan_audits, scope_of, scopes_of
+from cotejo.operators.periods import periods_between, split_ranges
+from cotejo.plans.calendars.schedule import FULL, AuditScope, plan_audits, scope_of
 from tests.support import bag, table_of
 
 DAYS = [date(2023, 11, 20) + timedelta(offset) for offset in range(110)]
@@ -87,7 +87,12 @@ def test_scopes_of_worked_examples(statutory):
         (date(2024, 3, 29), "skip", None, None),
         (date(2024, 4, 3), "daily", date(2024, 3, 28), date(2024, 4, 1)),
     ]
-    assert scopes_of([scope[0] for scope in scopes], statutory) == scopes
+    assert [scope_of(scope[0], statutory) for scope in scopes] == scopes
+
+
+def test_one_scope_is_a_row_of_the_plan(spark, statutory):
+    plan = plan_audits(table_of(spark, "run_date date", zip(DAYS)), statutory)
+    assert bag(plan.select(*AuditScope._fields)) == bag(scope_of(day, statutory) for day in DAYS)
 
 
 def test_a_forced_mode_makes_up_for_a_holiday_friday(statutory):
@@ -108,4 +113,7 @@ def test_periods_tile_any_range(spark, unit, label):
         days = [start + timedelta(offset) for offset in range(length)]
         groups = [list(group) for _, group in groupby(days, lambda day: day.strftime(label))]
         expected = [(group[0], group[-1]) for group in groups]
-        assert periods_between(spark, start, start + timedelta(length - 1), unit) == expected
+        end = start + timedelta(length - 1)
+        assert periods_between(start, end, unit) == expected
+        ranges = table_of(spark, "a date, b date", [(start, end), (start, None)])
+        assert bag(split_ranges(ranges, F.col("a"), F.col("b"), unit).drop("a", "b")) == bag(expected)

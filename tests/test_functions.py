@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cotejo.functions import dates
 from cotejo.functions.hashing import row_hash, uniform_draw
-from cotejo.functions.json_pages import page_field_kinds, page_records, page_size, record_fields
+from cotejo.functions.json_pages import field_text, page_field_kinds, page_records, page_size, record_entries
 from cotejo.functions.labels import count_verdict, decode
 from cotejo.functions.parsing import exact_integer, parse_as
 from cotejo.functions.text import fold_name
@@ -129,8 +129,8 @@ def test_only_a_whole_array_of_objects_is_a_page(check):
 
 def test_fields_match_in_any_case_and_keep_their_text(spark):
     body = '[{"A": "x", "a": " y\\n", "b": 12345678901.250, "c": 1}, {"a": null, "B": [1, true]}, {"b": "\\"b\\":1.50"}]'
-    records = table_of(spark, "body string", [(body,)]).select(F.explode(page_records(F.col("body"), "ab")).alias("record"))
-    fields = [tuple(row) for row in records.select(record_fields(F.col("record"), "ab")).collect()]
+    records = table_of(spark, "body string", [(body,)]).select(F.explode(page_records(F.col("body"), ["a", "b"])))
+    fields = records.select(record_entries(F.col("col"))).select(field_text("a"), field_text("b")).collect()
     assert fields == [(" y\n", "12345678901.250"), (None, "[1,true]"), (None, '"b":1.50')]
 
 

@@ -14,7 +14,7 @@ from cotejo.operators import frames, reconcile, series
 from cotejo.operators.bloom import BloomTable
 from cotejo.operators.chains import mark_reached, trace_to_roots
 from cotejo.operators.components import with_component
-from cotejo.operators.gaussian import mahalanobis, moments
+from cotejo.operators.gaussian import Gaussians
 from cotejo.operators.pivot import pivot_sums
 from cotejo.operators.ranking import with_global_rank
 from cotejo.operators.sessions import merge_sessions, session_pieces
@@ -86,7 +86,7 @@ def test_gaps_of_a_worked_example(spark):
     assert bag(coverage) == bag([(10, 3, 5, 2), (20, 4, 5, 1), (30, 1, 1, 0)])
     missing = series.missing_days(rows, ["fund"], "day")
     assert bag(missing.select("fund", F.dayofmonth("fecha"))) == bag([(10, 3), (10, 4), (20, 4)])
-    observed = missing.join(series.observed_days(rows, "day"), "fecha")
+    observed = missing.join(series.observed_days(rows, ["fund"], "day"), "fecha")
     assert bag(observed.select("fund", F.dayofmonth("fecha"))) == bag([(10, 3)])
 
 
@@ -173,10 +173,11 @@ def test_sessions_agree_with_a_scan(spark):
 def test_mahalanobis_agrees_with_numpy_and_marginalises_nulls(spark):
     points = np.random.default_rng(4).normal(size=(500, 3)) @ np.array([[1, 2, 0], [0, 1, 1], [0, 0, 3]]) + 5
     rows = table_of(spark, "id int, x array<double>", [(0, point) for point in [*points.tolist(), [None, 9e9, 9e9]]])
-    model = F.lit(moments(rows.repartition(4), "id", "x", 3).first().moments)
+    gaussians = Gaussians(width=3, noise=0.1)
+    model = F.lit(gaussians.moments(rows.repartition(4), F.col("id"), "x").first().moments)
     for vector in ([1.0, 2.0, 3.0], [None, 2.0, 3.0]):
         seen = [place for place, value in enumerate(vector) if value is not None]
         offset = np.array(vector, dtype=float)[seen] - points[:, seen].mean(axis=0)
         expected = offset @ np.linalg.solve(np.cov(points[:, seen].T, bias=True) + 0.01 * np.eye(len(seen)), offset)
-        fit = table_of(spark, "x array<double>", [(vector,)]).select(mahalanobis(F.col("x"), model, 3, 0.1)).first()[0]
+        fit = table_of(spark, "x array<double>", [(vector,)]).select(gaussians.mahalanobis(F.col("x"), model)).first()[0]
         assert (fit.distance, fit.observed) == (pytest.approx(expected), len(seen))
