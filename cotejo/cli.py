@@ -47,7 +47,8 @@ def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     if options.output_dir and "output_dir" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} writes no files of its own; use --save to keep its result.")
-    result = job(build_session(), options.data_dir, **({"output_dir": options.output_dir} if options.output_dir else {}))
+    outputs = {"output_dir": options.output_dir} if options.output_dir else {}
+    result = job(build_session(), options.data_dir, **outputs)
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -35,9 +35,9 @@ _MODEL_SCHEMA = "series bigint, moments array<double>"
 
 def with_features(report: DataFrame) -> DataFrame:
     """Each report row's identity, ``series`` and ``features``: one number per measure, null if that is."""
-    size = "greatest(abs(double(precio_cierre)), abs(double(vlr_fondo)), 1)"
-    scaled = [f"asinh(100 * double({name}) / {size})" if name in FLOWS else f"asinh(double({name}))" for name in MEASURES]
-    features = F.expr(f"array({', '.join(scaled)})")
+    size = F.greatest(F.abs("precio_cierre"), F.abs("vlr_fondo"), F.lit(1)).cast("double")
+    percent_of_fund = {name: 100 * F.col(name).cast("double") / size for name in FLOWS}
+    features = F.array(*[F.asinh(percent_of_fund.get(name, name)) for name in MEASURES])
     return report.select(*IDENTITY, row_hash(SHARE_CLASS).alias("series"), features.alias("features"))
 
 

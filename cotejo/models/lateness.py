@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.functions.dates import date_literal
 from cotejo.operators.business_days import BusinessCalendar
-from cotejo.operators.frames import literal_table, union_by_name
+from cotejo.operators.frames import literal_table
 from cotejo.plans.calendars.schedule import read_calendar, with_audit_date
 from cotejo.plans.portal.records import read_records
 from cotejo.runtime import fresh_folder, stage
@@ -67,7 +67,7 @@ def fit(filings: DataFrame, path: str) -> None:
     share, weight = _prior(counts)
     own_share = (F.col("late") + weight * share) / (F.col("filings") + weight)
 
-    def rate(late: str, filings: str):
+    def rate(late: str, filings: str) -> Column:
         return (F.expr(late) + _INSTITUTION_WEIGHT * own_share) / (F.expr(filings) + _INSTITUTION_WEIGHT)
 
     rates = counts.select(
@@ -75,8 +75,8 @@ def fit(filings: DataFrame, path: str) -> None:
         rate("business_late", "business_filings").alias("business_day_rate"),
         rate("late - business_late", "filings - business_filings").alias("closed_day_rate"),
     )
-    unseen = literal_table(filings.sparkSession, [{"business_day_rate": share, "closed_day_rate": share}], _MODEL_SCHEMA)
-    union_by_name([rates, unseen]).write.parquet(path)
+    unseen = {"business_day_rate": share, "closed_day_rate": share}
+    rates.unionByName(literal_table(filings.sparkSession, [unseen], _MODEL_SCHEMA)).write.parquet(path)
 
 
 def score(filings: DataFrame, path: str) -> DataFrame:
@@ -84,7 +84,8 @@ def score(filings: DataFrame, path: str) -> DataFrame:
     model = filings.sparkSession.read.schema(_MODEL_SCHEMA).parquet(path)
     unseen = model.where("tipo_entidad IS NULL").select("business_day_rate").scalar()
     probability = F.coalesce(F.expr("if(es_habil, business_day_rate, closed_day_rate)"), unseen)
-    return filings.join(model, list(INSTITUTION), "left").select(*filings.columns, probability.alias("late_probability"))
+    rated = filings.join(model, list(INSTITUTION), "left")
+    return rated.select(*filings.columns, probability.alias("late_probability"))
 
 
 def late_publication_model(

@@ -85,8 +85,10 @@ def learn_weights(left: DataFrame, right: DataFrame) -> Weights:
     """
     keys = [name for name in left.columns if name not in IDENTITY]
     month = Window.partitionBy("codigo_neg", *INSTITUTION, F.trunc("fecha_corte", "month")).orderBy(row_hash(IDENTITY))
-    pairs = pair_unique_rows(left, right, IDENTITY, keys).withColumns(
-        {**{f"near_{key}": F.lag(f"left_{key}").over(month) for key in keys}, "has_near": F.row_number().over(month) > 1}
+    pairs = (
+        pair_unique_rows(left, right, IDENTITY, keys)
+        .withColumns({f"near_{key}": F.lag(f"left_{key}").over(month) for key in keys})
+        .withColumn("has_near", F.row_number().over(month) > 1)
     )
 
     def levels(other: str) -> Column:

@@ -17,9 +17,9 @@ from cotejo.functions.dates import date_literal
 from cotejo.functions.parsing import parse_as
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType | str) -> DataFrame:
     """A handful of rows as a table. Going through Arrow spares Spark from starting Python workers to read them."""
-    declared = StructType.fromDDL(schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(declared)), declared)
 
 

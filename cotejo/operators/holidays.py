@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotejo.functions.dates import easter_sunday
@@ -31,7 +31,7 @@ def holidays_of(years: DataFrame, column: str, rules: HolidayRules = COLOMBIA) -
     """One row per holiday (``fecha``) of the years in ``column``; ``rule_count`` rules fall on it."""
     year = F.col(column)
 
-    def on(month: int, day: int):
+    def on(month: int, day: int) -> Column:
         return F.make_date(year, F.lit(month), F.lit(day))
 
     dates = [

@@ -26,6 +26,7 @@ WITH located AS (
 SELECT formato, run_date, outcome,
        CASE WHEN outcome <> 'unreadable' THEN try_cast(fields[5] AS BIGINT) END AS mismatched_keys,
        CASE WHEN outcome = 'differences'
-            THEN array_to_string([fields[n - 1] || ': ' || fields[n]::HUGEINT FOR n IN [5, 8, 11]], '; ') END AS figures,
+            THEN array_to_string([fields[n - 1] || ': ' || fields[n]::HUGEINT FOR n IN [5, 8, 11]], '; ')
+       END AS figures,
        CASE WHEN outcome = 'differences' THEN len([n FOR n IN [6, 9, 12] IF fields[n] <> ''])::INT END AS attachments
 FROM judged

@@ -52,7 +52,8 @@ def merge_findings(ledger: StoredTable, counts: DataFrame, run_date: date) -> No
 
 
 def _counts_in(spark: SparkSession, data_dir: str, scope: AuditScope, as_of: date | None) -> DataFrame:
-    return compare_counts(*read_sides(spark, data_dir, COUNT_KEY, scope.fecha_inicio, scope.fecha_fin, as_of), COUNT_KEY)
+    sides = read_sides(spark, data_dir, COUNT_KEY, scope.fecha_inicio, scope.fecha_fin, as_of)
+    return compare_counts(*sides, COUNT_KEY)
 
 
 def findings_ledger(

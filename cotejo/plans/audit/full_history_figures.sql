@@ -5,7 +5,9 @@ WITH run AS (
     SELECT codigo_neg, dense_rank() OVER (ORDER BY fecha_corte) AS observed_day
     FROM fund_report JOIN run ON fecha_corte BETWEEN fecha_inicio AND fecha_fin
 ), gaps AS (
-    SELECT max(observed_day) - min(observed_day) + 1 - count(DISTINCT observed_day) AS days FROM filed GROUP BY codigo_neg
+    SELECT max(observed_day) - min(observed_day) + 1 - count(DISTINCT observed_day) AS days
+    FROM filed
+    GROUP BY codigo_neg
 )
 SELECT fecha_inicio, fecha_fin, coalesce(sum(COLUMNS(daily_figures.* EXCLUDE (fecha_corte))), 0)::BIGINT,
        (SELECT coalesce(sum(days), 0)::BIGINT FROM gaps) AS gap_rows

@@ -60,13 +60,15 @@ def derive_notices(summaries: DataFrame) -> DataFrame:
         plain_counts.alias("counts"),
         _field_values(F.col("content"), 3).alias("paths"),
     )
-    return parsed.selectExpr(
+    first_count = F.get("counts", 0)
+    differs = first_count != "0"
+    figures = F.zip_with("labels", "counts", lambda label, count: F.concat_ws(": ", label, count))
+    return parsed.select(
         *RUN_KEY,
-        "CASE WHEN counts IS NULL THEN 'unreadable' WHEN counts[0] = '0' THEN 'clean' ELSE 'differences' END AS outcome",
-        "try_cast(counts[0] AS bigint) AS mismatched_keys",
-        "if(counts[0] <> '0', array_join(zip_with(labels, counts, (label, n) -> label || ': ' || n), '; '), NULL) "
-        "AS figures",
-        "if(counts[0] <> '0', size(array_remove(paths, '')), NULL) AS attachments",
+        F.when(differs, "differences").when(~differs, "clean").otherwise("unreadable").alias("outcome"),
+        first_count.try_cast("bigint").alias("mismatched_keys"),
+        F.when(differs, F.array_join(figures, "; ")).alias("figures"),
+        F.when(differs, F.size(F.array_remove("paths", ""))).alias("attachments"),
     )
 
 

@@ -10,7 +10,8 @@ WITH versions AS (
     WHERE pagina_id IN (SELECT pagina_id FROM reached_pages WHERE complete)
 )
 SELECT * EXCLUDE (stored, tie_break),
-       CASE WHEN stored THEN 'kept' WHEN bool_or(stored) OVER same_row THEN 'updated' ELSE 'inserted' END AS merge_action
+       CASE WHEN stored THEN 'kept' WHEN bool_or(stored) OVER same_row THEN 'updated'
+            ELSE 'inserted' END AS merge_action
 FROM versions
 WINDOW same_row AS (PARTITION BY fecha_corte, codigo_negocio, tipo_entidad, codigo_entidad, tipo_participacion)
 QUALIFY row_number() OVER (same_row ORDER BY version_at DESC, stored DESC, tie_break DESC) = 1

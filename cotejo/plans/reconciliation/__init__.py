@@ -1,6 +1,13 @@
 """Comparisons of the two sides, from counts down to single figures."""
 
-from cotejo.plans.reconciliation.counts import count_verdicts, mismatch_streaks, reconcile_counts, surplus_report
+from cotejo.plans.reconciliation.counts import (
+    audit_totals,
+    count_verdicts,
+    flagged_rows,
+    mismatch_streaks,
+    reconcile_counts,
+    surplus_report,
+)
 from cotejo.plans.reconciliation.estimates import approx_missing_screen, approx_side_overlap, sampled_audit
 from cotejo.plans.reconciliation.identities import (
     duplicate_identities,
@@ -21,11 +28,13 @@ from cotejo.plans.reconciliation.values import control_totals, measure_differenc
 __all__ = [
     "approx_missing_screen",
     "approx_side_overlap",
+    "audit_totals",
     "consolidated_report",
     "control_totals",
     "count_verdicts",
     "duplicate_identities",
     "entity_scorecard",
+    "flagged_rows",
     "identity_differences",
     "measure_differences",
     "miscoded_row_pairs",

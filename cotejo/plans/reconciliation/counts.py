@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cotejo.functions.dates import day_first, day_key, days_spanned
 from cotejo.functions.labels import count_verdict, decode
-from cotejo.operators.reconcile import compare_counts
+from cotejo.operators.reconcile import Side, compare_counts, key_findings, stack_sides, total_findings
 from cotejo.operators.series import streaks
 from cotejo.plans.reconciliation.sides import read_sides
 from cotejo.runtime import fresh_folder, stage
-from cotejo.schemas import COUNT_KEY
+from cotejo.schemas import COUNT_KEY, IDENTITY, PUBLISHED_MEASURES
 from cotejo.sources.delimited import write_delimited_if_any
 
 # Labels of the mismatch flag.
@@ -74,9 +74,15 @@ def count_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tally_verdicts(read_counts(spark, data_dir))
 
 
-def surplus_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The dates and funds with more rows in the warehouse, written to ``<output_dir>/surplus`` if there are any."""
-    surplus = stage(read_counts(spark, data_dir).where("diferencia > 0"), "surplus")
+def surplus_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, larger_side: Side = "left"
+) -> DataFrame:
+    """The dates and funds with more rows in the warehouse, written to ``<output_dir>/surplus`` if there are any.
+
+    With ``larger_side="right"`` it is those with more rows in the portal.
+    """
+    larger = {"left": "diferencia > 0", "right": "diferencia < 0"}[larger_side]
+    surplus = stage(read_counts(spark, data_dir).where(larger), "surplus")
     write_delimited_if_any(surplus, f"{output_dir or fresh_folder(spark, 'findings')}/surplus")
     return surplus.withColumn("fecha_corte", day_first(F.col("fecha_corte")))
 
@@ -84,3 +90,20 @@ def surplus_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def mismatch_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily count differences condensed into incidents: runs of days on which a fund differs in one direction."""
     return find_streaks(read_counts(spark, data_dir))
+
+
+def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides' rows under every date and fund whose counts differ: what an analyst opens to explain a finding.
+
+    Unlike the lists of missing rows, this also shows differences that come from extra copies.
+    """
+    columns = [*IDENTITY, *PUBLISHED_MEASURES]
+    mismatches = stage(read_counts(spark, data_dir).where("diferencia <> 0"), "mismatches")
+    rows = stack_sides(*read_sides(spark, data_dir, columns), columns)
+    return rows.join(mismatches, list(COUNT_KEY)).select("side", *columns, "diferencia")
+
+
+def audit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit's figures over everything that the sources hold, in one row and without writing any file."""
+    identity_counts = compare_counts(*read_sides(spark, data_dir, IDENTITY), IDENTITY)
+    return total_findings(key_findings(identity_counts, COUNT_KEY))

@@ -69,7 +69,8 @@ def fingerprint(rows: DataFrame) -> DataFrame:
 
 def compare_fingerprints(left: DataFrame, right: DataFrame) -> DataFrame:
     """Two results of :func:`fingerprint` side by side."""
-    left, right = left.toDF(*SLICE_KEY, "left_rows", "left_digest"), right.toDF(*SLICE_KEY, "right_rows", "right_digest")
+    left = left.toDF(*SLICE_KEY, "left_rows", "left_digest")
+    right = right.toDF(*SLICE_KEY, "right_rows", "right_digest")
     return left.join(right, list(SLICE_KEY), "full").selectExpr(
         *SLICE_KEY,
         "coalesce(left_rows, 0) AS left_rows",

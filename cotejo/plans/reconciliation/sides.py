@@ -27,7 +27,9 @@ class Sides(NamedTuple):
     right: DataFrame
 
 
-def portal_side(raw: DataFrame, columns: Sequence[str], start: date | None = None, end: date | None = None) -> DataFrame:
+def portal_side(
+    raw: DataFrame, columns: Sequence[str], start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Text records as a right side: typed, in a range of dates, with the given columns under the report's names."""
     if start and end and start.year == end.year:
         # Every readable date spells out its year, and Parquet can test for that without parsing anything.

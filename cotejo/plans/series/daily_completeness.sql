@@ -2,9 +2,12 @@
 WITH funds AS (
     SELECT side, codigo_neg, min(fecha_corte) AS opened, max(fecha_corte) AS closed FROM both_sides GROUP BY ALL
 ), days AS (
-    SELECT side, unnest(generate_series(min(opened), max(closed), INTERVAL 1 DAY))::DATE AS fecha FROM funds GROUP BY side
+    SELECT side, unnest(generate_series(min(opened), max(closed), INTERVAL 1 DAY))::DATE AS fecha
+    FROM funds
+    GROUP BY side
 ), counted AS (
-    SELECT *, (SELECT count(*) FROM funds f WHERE f.side = d.side AND fecha BETWEEN opened AND closed) AS expected_funds,
+    SELECT *, (SELECT count(*) FROM funds f WHERE f.side = d.side AND fecha BETWEEN opened AND closed)
+               AS expected_funds,
            (SELECT count(DISTINCT codigo_neg) FROM both_sides b WHERE b.side = d.side AND fecha_corte = fecha)
                AS reporting_funds
     FROM days d

@@ -5,7 +5,9 @@ WITH classes AS (
     WHERE tipo_participa IS NOT NULL
     GROUP BY ALL
 ), filings AS (
-    SELECT codigo_neg, fecha_corte AS fecha, list_distinct(list(tipo_participa)) AS present FROM fund_report GROUP BY ALL
+    SELECT codigo_neg, fecha_corte AS fecha, list_distinct(list(tipo_participa)) AS present
+    FROM fund_report
+    GROUP BY ALL
 )
 SELECT codigo_neg, tipo_participa, fecha, fecha_minima, fecha_maxima, len(present) AS classes_present
 FROM classes JOIN filings USING (codigo_neg)

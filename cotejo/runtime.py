@@ -12,9 +12,16 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cotejo.sources import files
+
 T = TypeVar("T")
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -24,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cotejo-"))
     return context.getCheckpointDir()
@@ -40,10 +47,12 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
     The result survives lost executors and has no lineage. Unlike a cached or checkpointed frame it also
     has a known size, so Spark can decide on a broadcast before it shuffles the other side of a join.
+    It lasts as long as the application.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, label)
     rows.write.parquet(path)
+    files.discard_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

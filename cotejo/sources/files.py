@@ -47,3 +47,9 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def discard_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application just created removed when it ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)

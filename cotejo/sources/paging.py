@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from functools import partial
 from http.client import HTTPException
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -73,8 +74,6 @@ def field_texts(records: list[dict], fields: list[str]) -> list[list[str | None]
     """One list of texts per lower-case field name. Names match in any case; an absent field is ``None``."""
     if any(name != name.lower() for name in set().union(*records)):
         records = [{name.lower(): value for name, value in record.items()} for record in records]
+    as_json = partial(json.dumps, ensure_ascii=False)
     columns = ([record.get(name) for record in records] for name in fields)
-    return [
-        [value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False) for value in column]
-        for column in columns
-    ]
+    return [[text if text is None or isinstance(text, str) else as_json(text) for text in column] for column in columns]

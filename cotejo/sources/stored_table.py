@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cotejo.operators.frames import join_matching_nulls
+from cotejo.operators.frames import join_matching_nulls, literal_table
 from cotejo.sources import files
 
 # A change that is true in this column is no row of the table; it only retires the earlier rows of its key.
@@ -63,7 +63,8 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now; later upserts do not change the returned frame."""
-        return self._current_rows(self._last_commit().folders)
+        folders = self._last_commit().folders
+        return self._current_rows(folders) if folders else literal_table(self.spark, [], self.schema)
 
     def upsert(self, changes: DataFrame, progress: Progress = None) -> None:
         """Replace all rows of every key that occurs in ``changes`` by that key's rows in ``changes``."""

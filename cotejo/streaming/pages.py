@@ -14,8 +14,17 @@ from cotejo.sources.stored_table import RETIRED, StoredTable
 from cotejo.sources.tables import stream_table
 from cotejo.streaming.upserts import UpsertStream
 
-_PAGE = "consulta_id bigint, desplazamiento bigint"
-_RECORD = f"{_PAGE}, record_index int, pagina_id bigint"
+_RESPONSE = "consulta_id bigint, desplazamiento bigint, record_index int, pagina_id bigint"
+_RECORDS_SCHEMA = f"{_RESPONSE}, {PORTAL_TYPED_SCHEMA}"
+_QUARANTINE_SCHEMA = f"{_RESPONSE}, reason string, raw string"
+_PAGES_SCHEMA = "consulta_id bigint, desplazamiento bigint, recibido_en timestamp_ntz, pagina_id bigint"
+
+
+def _rejections(bad_responses: DataFrame, texts: DataFrame) -> DataFrame:
+    status = F.col("estado_http")
+    reason = F.when(status.isNull(), "no_answer").when(status == HTTP_OK, "malformed_body").otherwise("http_error")
+    responses = bad_responses.withColumns({"reason": reason, "raw": F.col("cuerpo")})
+    return union_by_name([responses, unreadable_records(texts).withColumn("raw", F.to_json(F.struct(*PORTAL_FIELDS)))])
 
 
 class PageIngest:
@@ -28,31 +37,24 @@ class PageIngest:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.records = StoredTable(spark, f"{path}/records", f"{_RECORD}, {PORTAL_TYPED_SCHEMA}", PAGE_KEY)
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", f"{_RECORD}, reason string, raw string", ["pagina_id"])
-        self.pages = StoredTable(spark, f"{path}/pages", f"{_PAGE}, recibido_en timestamp_ntz, pagina_id bigint", PAGE_KEY)
+        self.records = StoredTable(spark, f"{path}/records", _RECORDS_SCHEMA, PAGE_KEY)
+        self.quarantine = StoredTable(spark, f"{path}/quarantine", _QUARANTINE_SCHEMA, ["pagina_id"])
+        self.pages = StoredTable(spark, f"{path}/pages", _PAGES_SCHEMA, PAGE_KEY)
 
     def stream(self, responses: DataFrame) -> UpsertStream:
         """The stream that feeds the tables."""
         return UpsertStream(responses, self.records, self._changes)
 
     def _changes(self, responses: DataFrame) -> DataFrame:
-        """Update the two side tables and return the upsert for ``records``, which is committed last."""
+        """Update the two side tables and return the upsert for ``records``, which is committed last.
+
+        Both side upserts give the same tables if a stop makes them run again.
+        """
         sizes = stage(responses.select(*PAGE_KEY, *RESPONSE_ORDER, response_size().alias("size")), "sizes")
         winners = self._winners(sizes.where("size IS NOT NULL").drop("size"))
         bodies = responses.join(winners, "pagina_id", "left_semi")
         texts = stage(unpack_records(bodies, [*PAGE_KEY, "pagina_id"]), "records")
-        rejected = union_by_name(
-            [
-                responses.join(sizes.where("size IS NULL"), "pagina_id", "left_semi").selectExpr(
-                    "*",
-                    f"CASE WHEN estado_http = {HTTP_OK} THEN 'malformed_body' "
-                    "WHEN estado_http IS NULL THEN 'no_answer' ELSE 'http_error' END AS reason",
-                    "cuerpo AS raw",
-                ),
-                unreadable_records(texts).withColumn("raw", F.to_json(F.struct(*PORTAL_FIELDS))),
-            ]
-        )
+        rejected = _rejections(responses.join(sizes.where("size IS NULL"), "pagina_id", "left_semi"), texts)
         run_together(self.spark, [lambda: self.quarantine.upsert(rejected), lambda: self.pages.upsert(winners)])
         return union_by_name([type_records(texts), winners.withColumn(RETIRED, F.lit(True))])
 

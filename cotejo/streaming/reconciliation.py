@@ -13,6 +13,7 @@ from cotejo.plans.warehouse.report import read_report
 from cotejo.plans.warehouse.star import Warehouse
 from cotejo.runtime import fresh_folder
 from cotejo.schemas import ATTRIBUTES, COUNT_KEY, OWN_LINE
+from cotejo.sources import files
 from cotejo.sources.stored_table import RETIRED, StoredTable
 from cotejo.sources.tables import stream_table
 from cotejo.streaming.upserts import UpsertStream
@@ -24,24 +25,22 @@ PUBLICATION_HOURS = 72
 def track_count_differences(report: DataFrame, raw: DataFrame, path: str) -> UpsertStream:
     """Keep under ``path`` the open count differences between a report and a stream of text records.
 
-    The report is counted once, at the first start. Until the portal says otherwise all of it is missing, so every
-    one of its dates and funds begins as a finding.
+    The report is counted once, at the first start, and those counts enter the first batch as a second source. So
+    dates and funds that the portal never mentions are findings too, and no later batch reads the report again.
     """
-    spark = raw.sparkSession
-    expected = StoredTable(spark, f"{path}/expected", "fecha_corte date, codigo_neg bigint, left_count bigint", COUNT_KEY)
-    findings = StoredTable(spark, f"{path}/findings", COUNTS_SCHEMA, COUNT_KEY)
-    if not expected.exists:
-        expected.upsert(report.groupBy(*COUNT_KEY).agg(F.count("*").alias("left_count")))
-    left_counts = expected.read()
-    if not findings.exists:
-        findings.upsert(left_counts.selectExpr("*", "0 AS right_count", "left_count AS diferencia"))
-
-    def changes(right_counts: DataFrame) -> DataFrame:
-        both = right_counts.join(left_counts, list(COUNT_KEY), "left").fillna(0, ["left_count"])
-        return both.selectExpr("*", "left_count - right_count AS diferencia", f"left_count = right_count AS {RETIRED}")
-
-    published = portal_side(raw, COUNT_KEY).groupBy(*COUNT_KEY).agg(F.count("*").alias("right_count"))
-    return UpsertStream(published, findings, changes)
+    spark, counts_path = raw.sparkSession, f"{path}/report_counts"
+    left_counts = report.groupBy(*COUNT_KEY).agg(F.count("*").alias("left_count"), F.lit(0).alias("right_count"))
+    if not files.exists(spark, f"{counts_path}/_FINISHED"):
+        left_counts.write.mode("overwrite").parquet(counts_path)
+        files.publish_text(spark, f"{counts_path}/_FINISHED", "")
+    published = portal_side(raw, COUNT_KEY).selectExpr(*COUNT_KEY, "0 AS left_count", "1 AS right_count")
+    counts = (
+        published.unionByName(spark.readStream.schema(left_counts.schema).parquet(counts_path))
+        .groupBy(*COUNT_KEY)
+        .agg(F.sum("left_count").alias("left_count"), F.sum("right_count").alias("right_count"))
+        .selectExpr("*", "left_count - right_count AS diferencia", f"left_count = right_count AS {RETIRED}")
+    )
+    return UpsertStream(counts, StoredTable(spark, path, COUNTS_SCHEMA, COUNT_KEY))
 
 
 def track_timeouts(warehouse: Warehouse, raw: DataFrame, path: str, hours: int = PUBLICATION_HOURS) -> UpsertStream:
@@ -60,8 +59,9 @@ def track_timeouts(warehouse: Warehouse, raw: DataFrame, path: str, hours: int =
         .agg(F.min("cargado_en").alias("loaded_at"), F.min("publicado_en").alias("published_at"))
         .withColumn("outcome", F.expr("if(published_at IS NULL, 'never', 'late')"))
     )
-    in_order = F.expr(f"loaded_at IS NULL OR published_at <= loaded_at + INTERVAL {hours:d} HOURS")
-    return UpsertStream(alerts.withColumn(RETIRED, in_order), StoredTable(raw.sparkSession, path, alerts.schema, COUNT_KEY))
+    no_alert = F.expr(f"loaded_at IS NULL OR published_at <= loaded_at + INTERVAL {hours:d} HOURS")
+    table = StoredTable(raw.sparkSession, path, alerts.schema, COUNT_KEY)
+    return UpsertStream(alerts.withColumn(RETIRED, no_alert), table)
 
 
 def stream_reconcile_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

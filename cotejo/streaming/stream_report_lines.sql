@@ -1,6 +1,7 @@
 -- The report's lines with the number and last load time of their facts.
 WITH loads AS (
-    SELECT (fecha_corte, anno, nombre_mes, tipo_entidad, nombre_tipo_entidad, codigo_entidad, nombre_entidad, nivel4) AS line,
+    SELECT (fecha_corte, anno, nombre_mes, tipo_entidad, nombre_tipo_entidad, codigo_entidad, nombre_entidad, nivel4)
+               AS line,
            count(*) AS fact_count, max(cargado_en) AS last_loaded
     FROM line_facts
     GROUP BY ALL

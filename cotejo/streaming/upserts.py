@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cotejo.runtime import is_single_machine
 from cotejo.sources.stored_table import StoredTable
 
 # Rows come weeks late and none may be dropped, so there is no watermark and state has to live on disk.
@@ -49,11 +50,15 @@ class UpsertStream:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream with a Spark trigger, such as ``processingTime="5 minutes"``."""
+        spark, settings = self.source.sparkSession, dict(STATE_SETTINGS)
+        if is_single_machine(spark):
+            # State is never coalesced, and Spark's default of 200 stores would swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         writer = self.source.writeStream.outputMode("update").foreachBatch(self.apply_batch)
-        with _defaults(self.source.sparkSession, STATE_SETTINGS):
-            return (writer.trigger(**trigger) if trigger else writer).start(
-                checkpointLocation=f"{self.table.path}/checkpoint"
-            )
+        if trigger:
+            writer = writer.trigger(**trigger)
+        with _defaults(spark, settings):
+            return writer.start(checkpointLocation=f"{self.table.path}/checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the table."""

@@ -7,7 +7,6 @@ domains, so that repeats, ties, null keys and exact boundaries are common rather
 from __future__ import annotations
 
 import json
-import unicodedata
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from itertools import product
@@ -24,8 +23,9 @@ DAYS = [*_days(date(2015, 12, 30), 5), *_days(date(2019, 12, 30), 4), date(2020,
 FUNDS = [1, 10, 11, 12, 13, 5_000_000_000]
 CLASSES = [None, 99, 100, 399, 400, 650, 899]
 AMOUNTS = [None, *map(Decimal, ["0", "-3", "10", "10.000001", "20", "21", "4.9", "1234567890123.456789"])]
-NAMES = [None, "", "Ñandú S.A.", "ÑANDU  s.a. ", unicodedata.normalize("NFD", "Ñandú S.A."), 'a|"b"\\\r\n', "Øre\t", "Ore"]
+NAMES = [None, "", "Ñandú S.A.", "ÑANDU  s.a. ", "N\u0303andu\u0301 S.A.", 'a|"b"\\\r\n', "Øre\t", "Ore"]
 INSTITUTIONS = {1: (5, 7), 2: (5, 7), 3: (5, 7), 4: (5, 300), 5: (None, 7), 6: (-1, None), 7: (14, 2)}
+BAD_BODIES = [None, "", "{}", "[1]", "[{}, null]", "[[]]", "[{}] x", "[]]", "[{'a': 1}]", '[{"a": "b', "null", "[],[]"]
 HOLIDAYS = [date(2024, 1, day) for day in (1, 1, 6, 8, 19, 26)] + _days(date(2023, 12, 21), 6) + [date(2016, 1, 1)]
 
 
@@ -38,12 +38,24 @@ def _dimensions() -> dict[str, list[dict]]:
     days = [{"tie_id": place, "fecha": day, "anno": day.year, "nombre_mes": "mes"} for place, day in enumerate(DAYS)]
     days += [{"tie_id": 100}, {**days[-8], "tie_id": 101}, {**days[-9], "tie_id": -5, "nombre_mes": None}]
     cells = [
-        {"inm_id": line * 100 + code, "tipo_informe": kind, "nivel1": report, "nivel2": code or None, "nivel4": line or None}
+        {
+            "inm_id": line * 100 + code,
+            "tipo_informe": kind,
+            "nivel1": report,
+            "nivel2": code or None,
+            "nivel4": line or None,
+        }
         for line, (report, kind) in enumerate([(523, 77), (523, 77), (523, 77), (523, 12), (None, 77)])
         for code in range(20)
     ]
     institutions = [
-        {"ent_id": number, "tipo_entidad": kind, "codigo_entidad": code, "nombre_entidad": name, "nombre_tipo_entidad": name}
+        {
+            "ent_id": number,
+            "tipo_entidad": kind,
+            "codigo_entidad": code,
+            "nombre_entidad": name,
+            "nombre_tipo_entidad": name,
+        }
         for (number, (kind, code)), name in zip(INSTITUTIONS.items(), [NAMES[2], NAMES[2], None, *NAMES[4:]])
     ]
     return {"tiempo": days, "insumos": cells, "entidades": institutions}
@@ -51,7 +63,8 @@ def _dimensions() -> dict[str, list[dict]]:
 
 def _registry(random: Random) -> list[dict]:
     listed = [(*holder, fund) for holder, fund in product(dict.fromkeys(INSTITUTIONS.values()), [*FUNDS, None])]
-    handed_on = [(20, code, 1000 + place + step) for place, code in enumerate(random.sample(range(-20, 20), 40)) for step in (0, 1)]
+    successors = random.sample(range(-20, 20), 40)
+    handed_on = [(20, code, 1000 + place + step) for place, code in enumerate(successors) for step in (0, 1)]
     return [
         {
             "tipo_entidad": kind,
@@ -136,7 +149,6 @@ def _body(random: Random, records: list[dict], size: int) -> str:
 
 
 def _responses(random: Random, records: list[dict]) -> list[dict]:
-    bad_bodies = [None, "", "{}", "[1]", "[{}, null]", "[[]]", "[{}] x", "[]]", "[{'a': 1}]", '[{"a": "b', "null", "[],[]"]
     answers = []
     for pull in range(40):
         offset = random.choice([0] * 9 + [2])
@@ -144,11 +156,13 @@ def _responses(random: Random, records: list[dict]) -> list[dict]:
             if pull == 3 or random.random() < 0.93:
                 answers.append((pull, offset, 200, _body(random, records, size)))
             if random.random() < 0.3:
-                answers.append((pull, offset, *random.choice([(200, random.choice(bad_bodies)), (500, "[]"), (None, "[]")])))
+                failure = random.choice([(200, random.choice(BAD_BODIES)), (500, "[]"), (None, "[]")])
+                answers.append((pull, offset, *failure))
             if pull != 3 and random.random() < 0.3:
-                answers.append((pull, offset + random.choice([-1, 0, 1]), 200, _body(random, records, random.randrange(3))))
+                stray = offset + random.choice([-1, 0, 1])
+                answers.append((pull, stray, 200, _body(random, records, random.randrange(3))))
             offset += size
-    answers += [(40 + place, 0, 200, body) for place, body in enumerate([*bad_bodies, "[{}]"])]
+    answers += [(40 + place, 0, 200, body) for place, body in enumerate([*BAD_BODIES, "[{}]"])]
     return [
         {
             "pagina_id": number,

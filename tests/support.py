@@ -7,6 +7,7 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import product
 from pathlib import Path
 
 import duckdb
@@ -38,10 +39,11 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[table]))), path)
 
 
-def write_tables(folder: Path, rows: Mapping[str, list[dict]]) -> str:
-    """Write all input tables to a folder; tables not given are empty."""
-    for name in TABLE_SCHEMAS:
-        write_rows(folder / f"{name}.parquet", name, rows.get(name, []))
+def write_tables(folder: Path, rows: Mapping[str, list[dict]], parts: int = 1) -> str:
+    """Write all input tables to a folder, each as one file or as a folder of parts; tables not given are empty."""
+    for name, part in product(TABLE_SCHEMAS, range(parts)):
+        path = folder / f"{name}.parquet"
+        write_rows(path / f"{part}.parquet" if parts > 1 else path, name, rows.get(name, [])[part::parts])
     return str(folder)
 
 

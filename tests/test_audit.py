@@ -38,11 +38,14 @@ def test_a_full_run_writes_details_that_agree_with_its_figures(spark, sources, a
     surplus = f"""SELECT strftime(fecha_corte, '%d/%m/%Y'), COLUMNS('^(codigo_neg|.*_count|diferencia)$')::VARCHAR
                   FROM reconcile_counts WHERE diferencia > 0 AND {in_range}"""
     assert bag(row.values() for row in delimited_rows(keys["Ruta"])) == bag(run_sql(awkward, surplus))
-    missing = f"SELECT registro_id::VARCHAR, clave FROM missing_in_warehouse WHERE {in_range}"
-    assert bag((row["registro_id"], row["clave"]) for row in delimited_rows(not_left["Ruta"])) == bag(run_sql(awkward, missing))
-    unreadable = f"SELECT registro_id::VARCHAR FROM typed_records WHERE fecha_corte IS NULL OR (codigo_negocio IS NULL AND {in_range})"
-    assert bag((row["registro_id"],) for row in delimited_rows(folder / "quarantine")) == bag(run_sql(awkward, unreadable))
-    assert [row["fecha_proceso"] for row in delimited_rows(folder / "gaps")] == ["2024-01-12 09:15:00.000000"] * outcome.gap_rows
+    missing = run_sql(awkward, f"SELECT registro_id::VARCHAR, clave FROM missing_in_warehouse WHERE {in_range}")
+    assert bag((row["registro_id"], row["clave"]) for row in delimited_rows(not_left["Ruta"])) == bag(missing)
+    unreadable = f"""SELECT registro_id::VARCHAR FROM typed_records
+                     WHERE fecha_corte IS NULL OR (codigo_negocio IS NULL AND {in_range})"""
+    quarantined = delimited_rows(folder / "quarantine")
+    assert bag((row["registro_id"],) for row in quarantined) == bag(run_sql(awkward, unreadable))
+    stamps = [row["fecha_proceso"] for row in delimited_rows(folder / "gaps")]
+    assert stamps == ["2024-01-12 09:15:00.000000"] * outcome.gap_rows
 
     assert not outcome.notice.clean and len(outcome.notice.attachments) == 3
     figures = "; ".join(outcome.notice.figures)
@@ -62,7 +65,8 @@ def test_a_clean_rerun_replaces_its_own_day_only(spark, sources, empty, tmp_path
     rerun = run_audit(AuditSources.from_tables(spark, empty), THURSDAY, str(tmp_path))
     assert rerun.notice.clean and rerun.gap_rows is None
     assert [path.name for path in Path(rerun.folder).iterdir() if path.is_dir()] == ["quarantine"]
-    assert [(line["Cantidad"], line["Ruta"]) for line in delimited_rows(f"{rerun.folder}/Summary.txt")] == [("0", "")] * 3
+    summary = delimited_rows(f"{rerun.folder}/Summary.txt")
+    assert [(line["Cantidad"], line["Ruta"]) for line in summary] == [("0", "")] * 3
     assert file_times(other_day) == untouched
 
 
@@ -77,7 +81,8 @@ def test_live_sources_give_the_figures_of_the_tables(spark, sources, awkward, tm
     dated = """SELECT typed.fecha_corte AS day, raw.* EXCLUDE (publicado_en) FROM registros_api raw
                JOIN (SELECT DISTINCT * FROM typed_records) typed USING (registro_id) WHERE day IS NOT NULL"""
     portal = portal_of([(row.pop("day"), row) for row in run_sql(awkward, dated).to_pylist()], largest_page=40)
-    live = sources.with_database(database_of("informe", fund_report(spark, awkward)), "informe").with_portal(Pager(portal))
+    database = database_of("informe", fund_report(spark, awkward))
+    live = sources.with_database(database, "informe").with_portal(Pager(portal))
     assert run_audit(live, FRIDAY, str(tmp_path)) == run_audit(sources, FRIDAY, str(tmp_path))
 
 
@@ -108,10 +113,11 @@ def test_a_restart_keeps_finished_years_and_replaces_a_half_written_one(sources,
 def test_the_ledger_resolves_reopens_and_ignores_a_repeated_run(spark, tmp_path):
     ledger, cut_off = ledger_table(spark, str(tmp_path)), date(2024, 1, 1)
     first, second, third = (date(2024, 1, day) for day in (12, 19, 26))
-    runs = [(first, {10: 1, 20: 2, 30: 3}), (second, {10: 4, 20: 0, 40: 5}), (third, {10: 6, 20: -7}), (third, {10: 6, 20: -7})]
-    for run_date, differences in runs:
-        counts = [(cut_off, *difference) for difference in differences.items()]
-        merge_findings(ledger, table_of(spark, "fecha_corte date, codigo_neg bigint, diferencia bigint", counts), run_date)
+    runs = {first: {10: 1, 20: 2, 30: 3}, second: {10: 4, 20: 0, 40: 5}, third: {10: 6, 20: -7}}
+    for run_date in (first, second, third, third):
+        rows = [(cut_off, fund, difference) for fund, difference in runs[run_date].items()]
+        counts = table_of(spark, "fecha_corte date, codigo_neg bigint, diferencia bigint", rows)
+        merge_findings(ledger, counts, run_date)
     assert bag(ledger.read().drop("fecha_corte")) == bag(
         [
             (10, first, third, 3, 6, None),

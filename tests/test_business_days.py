@@ -71,7 +71,8 @@ def test_nulls_and_the_ends_of_the_calendar_give_null(spark):
 
 def test_statutory_holidays(spark):
     holidays = holidays_of(table_of(spark, "year int", [(2024,), (2024,), (2025,), (None,)]), "year").collect()
-    in_2024 = "01-01 01-08 03-25 03-28 03-29 05-01 05-13 06-03 06-10 07-01 07-20 08-07 08-19 10-14 11-04 11-11 12-08 12-25"
+    in_2024 = """01-01 01-08 03-25 03-28 03-29 05-01 05-13 06-03 06-10
+                 07-01 07-20 08-07 08-19 10-14 11-04 11-11 12-08 12-25"""
     assert sorted(f"{row.fecha:%m-%d}" for row in holidays if row.year == 2024) == in_2024.split()
     assert [(row.fecha, row.rule_count) for row in holidays if row.rule_count > 1] == [(date(2025, 6, 30), 2)]
 

@@ -4,7 +4,9 @@ from bisect import bisect_left, bisect_right
 from math import sqrt
 
 from cotejo.plans import reconciliation, warehouse
+from cotejo.plans.reconciliation.estimates import estimate_overlap, sketch_months
 from cotejo.plans.reconciliation.identities import compare_fingerprints, fingerprint
+from cotejo.plans.reconciliation.sides import Sides
 from cotejo.plans.warehouse.report import read_report
 from cotejo.schemas import IDENTITY
 from tests.support import bag, run_sql
@@ -26,10 +28,18 @@ def test_overlap_estimates(spark, data_dir):
         assert all(abs(estimate - true) <= 0.03 * true for estimate, true in zip(estimates[year][2:], truth[2:]))
 
 
+def test_an_empty_side_has_no_identities(spark, awkward):
+    rows = read_report(spark, awkward, IDENTITY)
+    overall = estimate_overlap(sketch_months(Sides(rows, rows.limit(0)))).where("anho IS NULL").first()
+    assert (overall.right_rows, overall.right_distinct) == (0, 0)
+    assert overall.union_distinct == overall.left_distinct > 0
+
+
 def test_load_delay_quantiles(spark, data_dir):
     exact = """
         SELECT ent_id, list_sort(list(trunc(epoch(cargado_en - fecha::TIMESTAMP))::BIGINT)) AS delays
-        FROM insumo_entidad JOIN tiempo USING (tie_id) WHERE fecha IS NOT NULL GROUP BY ROLLUP (1) HAVING count(*) > 0"""
+        FROM insumo_entidad JOIN tiempo USING (tie_id) WHERE fecha IS NOT NULL
+        GROUP BY ROLLUP (1) HAVING count(*) > 0"""
     delays_of = {row["ent_id"]: row["delays"] for row in run_sql(data_dir, exact).to_pylist()}
     rows = warehouse.approx_load_delay_quantiles(spark, data_dir).collect()
     assert bag(row[:2] for row in rows) == bag((ent_id, len(delays)) for ent_id, delays in delays_of.items())
@@ -41,14 +51,16 @@ def test_load_delay_quantiles(spark, data_dir):
 
 
 def test_the_screen_raises_no_false_alarm_and_overlooks_little(spark, data_dir):
-    truth = bag(run_sql(data_dir, f"SELECT DISTINCT {IDENTITY_SQL}, right_count FROM counted_rows WHERE left_count = 0"))
+    exact = f"SELECT DISTINCT {IDENTITY_SQL}, right_count FROM counted_rows WHERE left_count = 0"
+    truth = bag(run_sql(data_dir, exact))
     found = bag(reconciliation.approx_missing_screen(spark, data_dir))
     assert found <= truth
     assert len(truth - found) <= max(4, 0.03 * len(truth))
 
 
 def test_the_sample_is_exact_repeatable_and_a_tenth(spark, data_dir):
-    pairs = bag(run_sql(data_dir, "SELECT fecha_corte, codigo_neg, left_count, right_count, diferencia FROM reconcile_counts"))
+    exact = "SELECT fecha_corte, codigo_neg, left_count, right_count, diferencia FROM reconcile_counts"
+    pairs = bag(run_sql(data_dir, exact))
     drawn = bag(reconciliation.sampled_audit(spark, data_dir))
     assert drawn <= pairs and drawn == bag(reconciliation.sampled_audit(spark, data_dir))
     for counts in (len, lambda rows: sum(row[-1] != 0 for row in rows)):
@@ -70,4 +82,5 @@ def test_fingerprints_agree_exactly_where_identities_do(spark, data_dir):
 def test_pairs_of_copies_do_not_cancel_in_a_fingerprint(spark, awkward):
     rows = read_report(spark, awkward, IDENTITY)
     others = rows.withColumn("tipo_entidad", rows.tipo_entidad + 1)
-    assert not compare_fingerprints(fingerprint(rows.union(rows)), fingerprint(others.union(others))).where("agrees").count()
+    compared = compare_fingerprints(fingerprint(rows.union(rows)), fingerprint(others.union(others)))
+    assert {row.agrees for row in compared.collect()} == {False}

@@ -123,12 +123,14 @@ def test_hashes_tell_where_a_null_is(spark):
 
 
 def test_only_a_whole_array_of_objects_is_a_page(check):
-    broken = [None, "", "null", "{}", "[1]", "[null]", "[[]]", "[{},2]", "[]]", "[],[]", "[{}] x", "[{'a':1}]", '[{"a":NaN}]']
+    other_json = ["null", "{}", "[1]", "[null]", "[[]]", "[{},2]"]
+    broken = [*other_json, None, "", "[]]", "[],[]", "[{}] x", "[{'a':1}]", '[{"a":NaN}]']
     check(page_size, "string", {" []\n": 0, '[{},{"a":[{"b":1,"b":2}]}]': 2, **dict.fromkeys(broken)})
 
 
 def test_fields_match_in_any_case_and_keep_their_text(spark):
-    body = '[{"A": "x", "a": " y\\n", "b": 12345678901.250, "c": 1}, {"a": null, "B": [1, true]}, {"b": "\\"b\\":1.50"}]'
+    body = r"""[{"A": "x", "a": " y\n", "b": 12345678901.250, "c": 1},
+                {"a": null, "B": [1, true]}, {"b": "\"b\":1.50"}]"""
     records = table_of(spark, "body string", [(body,)]).select(F.explode(page_records(F.col("body"), ["a", "b"])))
     fields = records.select(record_entries(F.col("col"))).select(field_text("a"), field_text("b")).collect()
     assert fields == [(" y\n", "12345678901.250"), (None, "[1,true]"), (None, '"b":1.50')]

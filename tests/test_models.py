@@ -44,7 +44,8 @@ VOLUMES_SQL = """
 
 def test_lateness_labels_every_later_filing(spark, data_dir):
     scored = models.late_publication_model(spark, data_dir).collect()
-    assert bag(row[:4] for row in scored) == bag(row for row in bag(run_sql(data_dir, FILINGS_SQL)) if row[2] >= NEW_YEAR)
+    later_filings = [row for row in bag(run_sql(data_dir, FILINGS_SQL)) if row[2] >= NEW_YEAR]
+    assert bag(row[:4] for row in scored) == bag(later_filings)
     assert all(0 <= row.late_probability <= 1 for row in scored)
 
 
@@ -72,7 +73,8 @@ def test_lateness_does_not_peek_at_what_it_predicts(spark, awkward, tmp_path):
     for record in tables["registros_api"]:
         if "2024" in (record["fecha_corte"] or ""):
             record["publicado_en"] = record["publicado_en"].replace(year=2028)
-    before, after = (models.late_publication_model(spark, folder) for folder in (awkward, write_tables(tmp_path, tables)))
+    before = models.late_publication_model(spark, awkward)
+    after = models.late_publication_model(spark, write_tables(tmp_path, tables))
     assert bag(before.drop("is_late")) == bag(after.drop("is_late")) and bag(before) != bag(after)
 
 
@@ -91,7 +93,8 @@ def test_forecast_beats_the_monthly_mean_without_peeking(spark, sample):
 
 
 def assert_converged(rows, groups):
-    points, labels = np.array([[row[name] for name in SHARES] for row in rows]), np.array([row.cluster_id for row in rows])
+    points = np.array([[row[name] for name in SHARES] for row in rows])
+    labels = np.array([row.cluster_id for row in rows])
     assert set(labels) == set(range(min(groups, len(np.unique(points, axis=0)))))
     means = np.array([points[labels == label].mean(axis=0) for label in sorted(set(labels))])
     for point, label in zip(points, labels):
@@ -112,7 +115,8 @@ def test_clusters_have_converged_on_the_right_shares(spark, data_dir):
 
 @pytest.mark.parametrize("distinct", [1, 3, 4, 5, 200])
 def test_clusters_use_every_group_and_ignore_partitioning(spark, distinct):
-    points = [(0.0, 0.0, 0.0), (0.0, 0.0, 1.0), (1e-4, 0.0, 0.0), (0.0, 1e-4, 0.0), *np.random.default_rng(1).random((196, 3)).tolist()]
+    points = [(0.0, 0.0, 0.0), (0.0, 0.0, 1.0), (1e-4, 0.0, 0.0), (0.0, 1e-4, 0.0)]
+    points += np.random.default_rng(1).random((196, 3)).tolist()
     funds = [(number, *point) for number, point in enumerate(points[:distinct] + points[:1] * 500)]
     patterns = table_of(spark, "codigo_neg bigint, gap_share double, left_share double, right_share double", funds)
     rows = cluster_patterns(patterns, 4).collect()

@@ -25,8 +25,9 @@ KEY, IDENTITY = ["fund"], ["fund", "class"]
 
 @pytest.fixture(scope="module")
 def sides(spark):
-    left = {10: [101], 20: [101, 501], 40: [101, 501], 50: [101], 60: [101], 70: [101], 80: [101, 201], None: [None]}
-    right = {10: [101], 30: [101], 40: [101], 50: [501], 60: [101, 101], 70: [101, 601, 601], 80: [301], None: [None, 7]}
+    left = {10: [101], 20: [101, 501], 40: [101, 501], 50: [101], 60: [101], 70: [101], 80: [101, 201]}
+    right = {10: [101], 30: [101], 40: [101], 50: [501], 60: [101, 101], 70: [101, 601, 601], 80: [301]}
+    left[None], right[None] = [None], [None, 7]
     return [
         table_of(spark, "fund int, class int", [(fund, each) for fund, classes in side.items() for each in classes])
         for side in (left, right)
@@ -42,7 +43,10 @@ def test_counts_match_null_keys_and_negate_when_sides_swap(sides):
 
 def test_missing_rows_come_from_the_larger_side_unless_all_are_asked_for(sides):
     differences = reconcile.differing_identities(reconcile.compare_counts(*sides, IDENTITY), KEY)
-    listed = {"left": [(20, 101), (20, 501), (40, 501), (80, 101), (80, 201)], "right": [(30, 101), (70, 601), (70, 601), (None, 7)]}
+    listed = {
+        "left": [(20, 101), (20, 501), (40, 501), (80, 101), (80, 201)],
+        "right": [(30, 101), (70, 601), (70, 601), (None, 7)],
+    }
     hidden = {"left": [(50, 101)], "right": [(50, 501), (80, 301)]}
     for side, rows in zip(("left", "right"), sides):
         assert bag(reconcile.rows_only_on(side, rows, differences, IDENTITY)) == bag(listed[side])
@@ -73,7 +77,7 @@ def test_column_helpers(spark):
     rows = table_of(spark, "Fund string, DAY date", [("300", date(2024, 1, 1))])
     assert frames.lowercase_columns(rows).columns == ["fund", "day"]
     assert bag(frames.cast_columns(rows, {"fund": "int"})) == bag([(300,)])
-    assert bag(frames.union_by_name([rows, rows.select("DAY")])) == bag([("300", date(2024, 1, 1)), (None, date(2024, 1, 1))])
+    assert bag(frames.union_by_name([rows.select("DAY"), rows]).select("Fund")) == bag([("300",), (None,)])
     with pytest.raises(ValueError, match="fund"):
         frames.lowercase_columns(rows.toDF("Fund", "FUND"))
 
@@ -138,7 +142,8 @@ def test_components_of_paths_stars_and_lone_nodes(spark):
 @pytest.mark.parametrize("descending", [False, True])
 def test_global_rank_across_ranges_with_a_hot_value(spark, descending):
     random = Random(2)
-    values = [(random.choice([None, *range(30)]), random.choice([None, "a", "B", "é"])) for _ in range(400)] + [(7, "a")] * 200
+    values = [(random.choice([None, *range(30)]), random.choice([None, "a", "B", "é"])) for _ in range(400)]
+    values += [(7, "a")] * 200
 
     def key(row):
         return [(value is not None, value) for value in row]
@@ -152,14 +157,16 @@ def test_global_rank_across_ranges_with_a_hot_value(spark, descending):
 def test_bloom_table_has_no_false_alarms_and_overlooks_little(spark, tmp_path):
     keys = spark.range(60_000).withColumn("hash", F.xxhash64("id"))
     BloomTable.build(keys.where("id < 40000"), "hash", capacity=40_000).save(f"{tmp_path}/filter")
-    first, found = BloomTable.load(spark, f"{tmp_path}/filter").certainly_absent(keys, "hash").agg(F.min("id"), F.count("*")).first()
+    absent = BloomTable.load(spark, f"{tmp_path}/filter").certainly_absent(keys, "hash")
+    first, found = absent.agg(F.min("id"), F.count("*")).first()
     assert first >= 40_000 and found >= 0.995 * 20_000
     assert sum(part.stat().st_size for part in tmp_path.rglob("*.parquet")) < 2.5 * 40_000
 
 
 def test_sessions_agree_with_a_scan(spark):
     random, start = Random(3), datetime(2024, 1, 1)
-    times = sorted(start + timedelta(minutes=random.randrange(0, 9000, 15), microseconds=random.randrange(2)) for _ in range(400))
+    offsets = [timedelta(minutes=random.randrange(0, 9000, 15), microseconds=random.randrange(2)) for _ in range(400)]
+    times = sorted(start + offset for offset in offsets)
     sessions = [[times[0]]]
     for earlier, later in pairwise(times):
         if later - earlier > timedelta(minutes=30):
@@ -179,5 +186,6 @@ def test_mahalanobis_agrees_with_numpy_and_marginalises_nulls(spark):
         seen = [place for place, value in enumerate(vector) if value is not None]
         offset = np.array(vector, dtype=float)[seen] - points[:, seen].mean(axis=0)
         expected = offset @ np.linalg.solve(np.cov(points[:, seen].T, bias=True) + 0.01 * np.eye(len(seen)), offset)
-        fit = table_of(spark, "x array<double>", [(vector,)]).select(gaussians.mahalanobis(F.col("x"), model)).first()[0]
+        probe = table_of(spark, "x array<double>", [(vector,)])
+        fit = probe.select(gaussians.mahalanobis(F.col("x"), model)).first()[0]
         assert (fit.distance, fit.observed) == (pytest.approx(expected), len(seen))

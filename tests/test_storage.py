@@ -29,8 +29,10 @@ def test_awkward_text_survives_delimited_files(spark, tmp_path):
     rows += [("x" * 200_000, None, None, None), (None, None, None, None)]
     schema = "a string, b string, at timestamp_ntz, c string"
     write_delimited(table_of(spark, schema, rows), f"{tmp_path}/out")
-    assert bag(read_delimited(spark, f"{tmp_path}/out", schema)) == bag(tuple(value or None for value in row) for row in rows)
-    assert bag((row["a"], row["c"]) for row in delimited_rows(tmp_path / "out")) == bag((a or "", c or "") for a, _, _, c in rows)
+    read_back = read_delimited(spark, f"{tmp_path}/out", schema)
+    assert bag(read_back) == bag(tuple(value or None for value in row) for row in rows)
+    read_elsewhere = [(row["a"], row["c"]) for row in delimited_rows(tmp_path / "out")]
+    assert bag(read_elsewhere) == bag((a or "", c or "") for a, _, _, c in rows)
 
 
 def test_empty_outputs_have_a_header_or_are_skipped(spark, tmp_path):

@@ -44,10 +44,18 @@ def test_finding_files_hold_the_returned_rows(spark, awkward, empty, tmp_path):
     assert [part.read_text() for part in tmp_path.glob("none/*/*.csv")] == ["|".join(gaps.columns) + "\n"]
 
 
+def test_the_surplus_can_be_the_portals(spark, awkward):
+    surplus = reconciliation.surplus_report(spark, awkward, larger_side="right").drop("fecha_corte")
+    exact = "SELECT codigo_neg, left_count, right_count, diferencia FROM reconcile_counts WHERE diferencia < 0"
+    assert_same_table(surplus, run_sql(awkward, exact))
+
+
 def test_incomplete_pulls_are_reported_also_without_records(spark, awkward, tmp_path):
     portal.paged_json_scan(spark, awkward, str(tmp_path))
-    reported = [(int(row["consulta_id"]), int(row["record_count"])) for row in delimited_rows(tmp_path / "incomplete_pulls")]
-    assert bag(reported) == bag(run_sql(awkward, "SELECT consulta_id, record_count FROM pull_health WHERE NOT complete"))
+    written = delimited_rows(tmp_path / "incomplete_pulls")
+    reported = [(int(row["consulta_id"]), int(row["record_count"])) for row in written]
+    incomplete = run_sql(awkward, "SELECT consulta_id, record_count FROM pull_health WHERE NOT complete")
+    assert bag(reported) == bag(incomplete)
     assert any(records == 0 for _, records in reported)
 
 
@@ -60,7 +68,8 @@ def test_merging_the_same_pulls_again_changes_nothing(spark, awkward, tmp_path):
 def test_the_export_is_sorted_within_each_year_and_replaced_by_a_rerun(spark, sample, awkward, tmp_path):
     warehouse.fund_report_export(spark, sample, str(tmp_path))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert_matches_definition(warehouse.fund_report_export(spark, awkward, str(tmp_path)), awkward, "fund_report_export")
+        export = warehouse.fund_report_export(spark, awkward, str(tmp_path))
+    assert_matches_definition(export, awkward, "fund_report_export")
     parts = sorted((tmp_path / "fund_report/anho=2023").glob("*.parquet"))
     ranks = [rank for part in parts for rank in pq.read_table(part)["sort_rank"].to_pylist()]
     assert len(parts) > 1 and ranks == sorted(ranks)
@@ -68,7 +77,8 @@ def test_the_export_is_sorted_within_each_year_and_replaced_by_a_rerun(spark, sa
 
 def test_an_increment_can_empty_a_date_and_is_applied_once(spark, tmp_path):
     def fact(day, attribute, loaded):
-        return {"inm_id": attribute, "tie_id": day, "ent_id": 1, "valor": Decimal(7), "cargado_en": datetime(2024, 1, loaded)}
+        moment = datetime(2024, 1, loaded)
+        return {"inm_id": attribute, "tie_id": day, "ent_id": 1, "valor": Decimal(7), "cargado_en": moment}
 
     holder = {"tipo_entidad": 5, "codigo_entidad": 5}
     tables = {

@@ -7,8 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from cotejo import streaming
 from cotejo.sources.stored_table import StoredTable
+from cotejo.streaming.pages import PageIngest
+from cotejo.streaming.upserts import STATE_SETTINGS
 from tests.awkward_tables import awkward_rows
-from tests.support import assert_matches_definition, write_rows
+from tests.support import assert_matches_definition, bag, run_sql, write_rows
 
 STREAMED_TABLES = {
     "stream_current_records": ["registros_api"],
@@ -53,3 +55,21 @@ def test_shuffled_deliveries_with_crashes_between_them(spark, tmp_path, monkeypa
         assert_matches_definition(job(spark, str(data_dir), output_dir), str(data_dir), name)
 
     assert_matches_definition(job(spark, str(data_dir), output_dir), str(data_dir), name)
+
+
+def test_bad_responses_and_unreadable_records_are_quarantined(spark, awkward, tmp_path):
+    streaming.stream_page_ingest(spark, awkward, str(tmp_path))
+    quarantine = PageIngest(spark, str(tmp_path)).quarantine.read()
+    rejected = """
+        (SELECT pagina_id, NULL::INT FROM paginas_api ANTI JOIN good_responses USING (pagina_id))
+        UNION ALL
+        (SELECT pagina_id, record_index FROM page_texts ANTI JOIN page_records USING (pagina_id, record_index))"""
+    assert bag(quarantine.select("pagina_id", "record_index")) == bag(run_sql(awkward, rejected))
+    reasons = {row.reason for row in quarantine.collect()}
+    assert reasons >= {"no_answer", "http_error", "malformed_body", "unreadable_date", "unreadable_fund"}
+
+
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward, tmp_path):
+    streaming.stream_gap_spells(spark, awkward, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
