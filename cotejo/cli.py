@@ -8,15 +8,15 @@ import json
 import logging
 import os
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date, datetime
 from typing import get_args
 
 from cotejo.jobs import JOBS
 from cotejo.operators.periods import Unit
-from cotejo.plans.audit.inputs import AuditSources
+from cotejo.plans.audit.inputs import AuditSources, portal_reader, report_view_reader, star_schema_reader
 from cotejo.plans.audit.run import run_audit
-from cotejo.plans.calendars.schedule import DAILY, FULL
+from cotejo.plans.calendars.schedule import DAILY, FULL, statutory_calendar
 from cotejo.session import build_session
 from cotejo.sources.jdbc import Database
 from cotejo.sources.paging import HttpPortal, Pager
@@ -25,22 +25,32 @@ from cotejo.sources.paging import HttpPortal, Pager
 _JDBC_VARIABLES = {"user": "COTEJO_JDBC_USER", "password": "COTEJO_JDBC_PASSWORD"}
 
 
-def _audit(options: argparse.Namespace) -> None:
-    sources = AuditSources.from_tables(build_session(), options.data_dir)
-    if options.jdbc:
-        url, table = options.jdbc
-        login = {name: os.environ[variable] for name, variable in _JDBC_VARIABLES.items() if variable in os.environ}
-        sources = sources.with_database(Database(url, login), table, options.slice)
+def _sources(options: argparse.Namespace) -> AuditSources:
+    """Live sources where they are named, and the tables for the rest. Without tables, holidays are the statutory."""
+    if bool(options.jdbc) != bool(options.star_schema or options.report_view):
+        raise SystemExit("--jdbc goes together with --star-schema or --report-view.")
+    if not options.tables and not (options.jdbc and options.portal):
+        raise SystemExit("Give --tables, or both --jdbc and --portal.")
+    spark, live = build_session(), {}
+    login = {name: os.environ[variable] for name, variable in _JDBC_VARIABLES.items() if variable in os.environ}
+    if options.star_schema:
+        live["report"] = star_schema_reader(spark, Database(options.jdbc, login), options.star_schema, options.slice)
+    if options.report_view:
+        live["report"] = report_view_reader(spark, Database(options.jdbc, login), options.report_view, options.slice)
     if options.portal:
-        sources = sources.with_portal(Pager(HttpPortal(options.portal), options.page_size), options.slice)
-    now = datetime.now()
-    outcome = run_audit(sources, options.run_date or now.date(), options.output_dir, options.mode, now)
+        live["records"] = portal_reader(spark, Pager(HttpPortal(options.portal), options.page_size), options.slice)
+    if options.tables:
+        return replace(AuditSources.from_tables(spark, options.tables), **live)
+    return AuditSources(statutory_calendar(spark, options.run_date.year), **live)
+
+
+def _audit(options: argparse.Namespace) -> None:
+    outcome = run_audit(_sources(options), options.run_date, options.output_dir, options.mode, datetime.now())
     print(json.dumps({**asdict(outcome), "scope": outcome.scope._asdict()}, default=str, indent=2))
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name:30}{job.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name:30}{job.__doc__.splitlines()[0].replace('``', '')}" for name, job in JOBS.items()))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -61,11 +71,14 @@ def _parser() -> argparse.ArgumentParser:
 
     audit = commands.add_parser("audit", help="do what is due on a run date and print the outcome as JSON")
     audit.set_defaults(command=_audit)
-    audit.add_argument("data_dir", help="folder of the input tables")
     audit.add_argument("output_dir", help="folder under which runs are filed by date")
-    audit.add_argument("--run-date", type=date.fromisoformat, help="default: today")
+    audit.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     audit.add_argument("--mode", choices=[DAILY, FULL], help="default: by the calendar")
-    audit.add_argument("--jdbc", nargs=2, metavar=("URL", "TABLE"), help="read the report from a SQL database")
+    audit.add_argument("--tables", metavar="DIR", help="read the holidays, and any side that is not live, from here")
+    audit.add_argument("--jdbc", metavar="URL", help="read the warehouse from a SQL database")
+    layout = audit.add_mutually_exclusive_group()
+    layout.add_argument("--star-schema", metavar="SCHEMA", help="database schema of the five warehouse tables")
+    layout.add_argument("--report-view", metavar="VIEW", help="database table or view of the finished report")
     audit.add_argument("--portal", metavar="URL", help="read the records from the live portal")
     audit.add_argument("--page-size", type=int, default=50_000, help="records asked of the portal at a time")
     audit.add_argument("--slice", choices=get_args(Unit), default="month", help="dates per task of a live source")

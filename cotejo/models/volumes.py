@@ -26,7 +26,7 @@ _BACKTESTS = 2
 Candidate = tuple[int, float | None]
 CANDIDATES: tuple[Candidate, ...] = (
     (ACTIVE_DAYS, None),
-    *((days, quantile) for days in (5, 7, 14, ACTIVE_DAYS) for quantile in (0.5, 0.75)),
+    *((days, quantile) for days in (5, 7, 14) for quantile in (0.5, 0.75)),
 )
 
 

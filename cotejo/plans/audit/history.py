@@ -17,8 +17,8 @@ from cotejo.plans.calendars.schedule import FULL, read_calendar, scope_of, with_
 from cotejo.plans.reconciliation.sides import Sides, portal_side, read_sides
 from cotejo.runtime import fresh_folder, run_together
 from cotejo.schemas import COUNT_KEY, IDENTITY, REPORT_NUMBER
-from cotejo.sources import files
 from cotejo.sources.dated_folders import run_folder
+from cotejo.sources.write_once import WriteOnce
 
 _FINDINGS_SCHEMA = (
     "fecha_corte date, codigo_neg bigint, tipo_entidad int, codigo_entidad int, tipo_participa int, "
@@ -30,7 +30,7 @@ class YearlyAudit:
     """The full-history audit of one run date, done in calendar years that each stay done.
 
     A year's findings are its differing identities with their counts, and for each day one row without a fund
-    that totals the identities that agree. A ``_FINISHED`` file is added once they are all written.
+    that totals the identities that agree.
     """
 
     def __init__(self, sources: AuditSources, run_date: date, output_dir: str):
@@ -41,7 +41,7 @@ class YearlyAudit:
 
     def pending(self) -> list[Period]:
         """The years that are not finished."""
-        return [year for year in self.years if not files.exists(self.sources.spark, self._marker(year))]
+        return [year for year in self.years if not self._store(year).finished]
 
     def run(self, through_year: int | None = None, years_at_once: int = 5) -> None:
         """Audit the pending years, oldest first, optionally stopping after ``through_year``."""
@@ -52,7 +52,8 @@ class YearlyAudit:
         """The stored findings of all years, which must be finished."""
         if unfinished := self.pending():
             raise RuntimeError(f"The audit of {unfinished[0].start.year} is not finished.")
-        return self.sources.spark.read.schema(_FINDINGS_SCHEMA).parquet(*map(self._path, self.years))
+        folders = [self._store(year).folder for year in self.years]
+        return self.sources.spark.read.schema(_FINDINGS_SCHEMA).parquet(*folders)
 
     def figures(self) -> DataFrame:
         """One row per year, also for a year without data, computed from the stored findings."""
@@ -64,11 +65,8 @@ class YearlyAudit:
         totals = total_findings(key_findings(self.findings(), COUNT_KEY), F.year("fecha_corte").alias("anho"))
         return years.join(totals, "anho", "left").fillna(0, FINDING_FIGURES)
 
-    def _path(self, year: Period) -> str:
-        return f"{self.folder}/{year.start}_{year.end}"
-
-    def _marker(self, year: Period) -> str:
-        return f"{self._path(year)}/_FINISHED"
+    def _store(self, year: Period) -> WriteOnce:
+        return WriteOnce(self.sources.spark, f"{self.folder}/{year.start}_{year.end}")
 
     def _audit(self, year: Period) -> None:
         left = self.sources.report(*year).identities()
@@ -80,8 +78,7 @@ class YearlyAudit:
             .groupBy(*IDENTITY)
             .agg(F.sum("left_count").alias("left_count"), F.sum("right_count").alias("right_count"))
         )
-        findings.write.mode("overwrite").parquet(self._path(year))
-        files.publish_text(self.sources.spark, self._marker(year), "")
+        self._store(year).write(findings)
 
 
 def backfill_daily_figures(sides: Sides, calendar: BusinessCalendar) -> DataFrame:

@@ -1,22 +1,28 @@
-"""Where an audit gets its two sides from."""
+"""Where an audit gets its two sides from: Parquet tables, a SQL database or the live portal.
+
+A reader is called with the first and last cut-off date of a run. What it returns is a snapshot, so that the run's
+figures and details agree even if the source changes meanwhile: Parquet tables are listed once, and live sources are
+copied to the shared folder.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cotejo.operators.business_days import BusinessCalendar
 from cotejo.operators.frames import cast_columns
 from cotejo.operators.periods import Unit
 from cotejo.plans.calendars.schedule import read_calendar
 from cotejo.plans.warehouse.report import REPORT_TYPES, build_report
-from cotejo.plans.warehouse.star import Warehouse
+from cotejo.plans.warehouse.star import DIMENSION_TABLES, REPORT_CELLS, Warehouse
 from cotejo.runtime import stage
-from cotejo.schemas import IDENTITY, PORTAL_FIELDS
+from cotejo.schemas import IDENTITY, PORTAL_FIELDS, TABLE_SCHEMAS
 from cotejo.sources.jdbc import Database
 from cotejo.sources.paging import Pager
 from cotejo.sources.portal import fetch_slices
@@ -59,18 +65,54 @@ class FinishedReport:
         return self.table
 
 
+ReportReader = Callable[[date, date], ReportSource]
+
+# Gives the portal's text records in the range, and may give others too.
+RecordsReader = Callable[[date, date], DataFrame]
+
+
+def star_schema_reader(spark: SparkSession, database: Database, schema: str, unit: Unit = "year") -> ReportReader:
+    """Read the five warehouse tables from a database schema, the facts in calendar slices, and pivot them in Spark."""
+    dated_facts = (
+        f"(SELECT f.inm_id, f.tie_id, f.ent_id, f.valor, d.fecha FROM {schema}.insumo_entidad f "
+        f"JOIN {schema}.tiempo d ON d.tie_id = f.tie_id "
+        f"WHERE f.inm_id IN (SELECT inm_id FROM {schema}.insumos WHERE {REPORT_CELLS})) dated_facts"
+    )
+
+    def copy(table: str) -> DataFrame:
+        types = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(TABLE_SCHEMAS[table])}
+        rows = database.query(spark, f"SELECT {', '.join(types)} FROM {schema}.{table}")
+        return stage(cast_columns(rows, types), table)
+
+    def read(start: date, end: date) -> ReportSource:
+        facts = stage(database.read_slices(spark, dated_facts, "fecha", start, end, unit), "facts")
+        return PivotedReport(Warehouse(facts, *map(copy, DIMENSION_TABLES)))
+
+    return read
+
+
+def report_view_reader(spark: SparkSession, database: Database, view: str, unit: Unit = "year") -> ReportReader:
+    """Read a table or view of the finished report from a database, in calendar slices."""
+
+    def read(start: date, end: date) -> ReportSource:
+        extract = database.read_slices(spark, view, "fecha_corte", start, end, unit)
+        return FinishedReport(stage(cast_columns(extract, REPORT_TYPES), "report"))
+
+    return read
+
+
+def portal_reader(spark: SparkSession, pager: Pager, unit: Unit = "year") -> RecordsReader:
+    """Page through the live portal, in calendar slices."""
+    return lambda start, end: stage(fetch_slices(spark, pager, PORTAL_FIELDS, start, end, unit), "records")
+
+
 @dataclass(frozen=True)
 class AuditSources:
-    """The calendar, and a reader for each side that is called once a run knows its first and last date.
-
-    ``report`` gives the fund report in that range. ``records`` gives the portal's text records in it, and may give
-    others too. Both give a snapshot, so that a run's figures and details agree even if a source changes meanwhile:
-    Parquet tables are listed once, and live sources are copied to the shared folder.
-    """
+    """The calendar of an audit and the readers of its two sides."""
 
     calendar: BusinessCalendar
-    report: Callable[[date, date], ReportSource]
-    records: Callable[[date, date], DataFrame]
+    report: ReportReader
+    records: RecordsReader
 
     @property
     def spark(self) -> SparkSession:
@@ -85,20 +127,3 @@ class AuditSources:
             lambda start, end: PivotedReport(Warehouse.read(spark, data_dir).between(start, end)),
             lambda start, end: read_table(spark, data_dir, "registros_api"),
         )
-
-    def with_database(self, database: Database, table: str, unit: Unit = "year") -> AuditSources:
-        """Take the left side from a table or view of the finished report in a SQL database instead."""
-
-        def report(start: date, end: date) -> ReportSource:
-            extract = database.read_slices(self.spark, table, "fecha_corte", start, end, unit)
-            return FinishedReport(stage(cast_columns(extract, REPORT_TYPES), "report"))
-
-        return replace(self, report=report)
-
-    def with_portal(self, pager: Pager, unit: Unit = "year") -> AuditSources:
-        """Take the right side from the live portal instead."""
-
-        def records(start: date, end: date) -> DataFrame:
-            return stage(fetch_slices(self.spark, pager, PORTAL_FIELDS, start, end, unit), "records")
-
-        return replace(self, records=records)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cotejo.functions.dates import date_literal
 from cotejo.operators.business_days import FRIDAY, BusinessCalendar
+from cotejo.operators.holidays import holidays_of
 from cotejo.sources.tables import read_table
 
 ALLOWANCE = 2
@@ -36,6 +37,11 @@ def read_calendar(spark: SparkSession, data_dir: str) -> BusinessCalendar:
     return BusinessCalendar(read_table(spark, data_dir, "festivos"))
 
 
+def statutory_calendar(spark: SparkSession, year: int) -> BusinessCalendar:
+    """The calendar of the statutory holidays of a year and the two next to it, which is all that a run needs."""
+    return BusinessCalendar(holidays_of(spark.range(year - 1, year + 2).selectExpr("int(id) AS anho"), "anho"))
+
+
 def listed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct dates (``fecha``) of the warehouse's time dimension."""
     return read_table(spark, data_dir, "tiempo").select("fecha").dropna().distinct()

@@ -14,6 +14,10 @@ from cotejo.operators.frames import within_dates
 from cotejo.schemas import INSTITUTION, REPORT_KIND, REPORT_NUMBER
 from cotejo.sources.tables import read_table
 
+DIMENSION_TABLES = ("insumos", "tiempo", "entidades", "patrimonios_autonomos")
+REPORT_CELLS = f"nivel1 = {REPORT_NUMBER} AND tipo_informe = {REPORT_KIND}"
+
+# Beyond this many days, the join with the time dimension alone selects the facts.
 _MOST_DAYS_NAMED = 1000
 
 
@@ -35,8 +39,7 @@ class Warehouse:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Warehouse:
         """The warehouse tables in a folder."""
-        names = ("insumo_entidad", "insumos", "tiempo", "entidades", "patrimonios_autonomos")
-        return cls(*[read_table(spark, data_dir, name) for name in names])
+        return cls(*[read_table(spark, data_dir, name) for name in ("insumo_entidad", *DIMENSION_TABLES)])
 
     def between(self, start: date | None, end: date | None) -> Warehouse:
         """Only the cut-off dates from ``start`` through ``end``; ``None`` is open."""
@@ -72,7 +75,7 @@ class Warehouse:
 
     def report_facts(self, attributes: Collection[int] | None = None) -> DataFrame:
         """The fund report's facts, or those of some attributes, with their cell and day (``fecha_corte``)."""
-        cells = self.cells.where(f"nivel1 = {REPORT_NUMBER} AND tipo_informe = {REPORT_KIND}")
+        cells = self.cells.where(REPORT_CELLS)
         if attributes is not None:
             cells = cells.where(F.col("nivel2").isin(sorted(attributes)))
         return self.facts.join(cells, "inm_id").join(self.days.withColumnRenamed("fecha", "fecha_corte"), "tie_id")

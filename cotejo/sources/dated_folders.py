@@ -46,6 +46,6 @@ def write_run(rows: DataFrame, root: str, report: int, run_date: date) -> str:
 
 def read_runs(spark: SparkSession, root: str, report: int, schema: StructType | str) -> DataFrame:
     """What :func:`write_run` filed for a report on all days, each row with its ``run_date`` and ``folder``."""
-    rows = read_delimited(spark, f"{root}/F-{report}/*/*/*/*.csv", schema)
+    rows = read_delimited(spark, f"{root}/F-{report}", schema)
     run = run_of_file(F.col("_metadata.file_path"))
     return rows.select(run["run_date"].alias("run_date"), run["folder"].alias("folder"), "*")

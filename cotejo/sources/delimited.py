@@ -41,6 +41,6 @@ def write_delimited_if_any(rows: DataFrame, path: str) -> str | None:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read delimited files. A header or a value that does not fit the schema fails the job."""
+    """Read a file, or all under a folder. A header or a value that does not fit the schema fails the job."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path)
+    return reader.csv(path, recursiveFileLookup=True)

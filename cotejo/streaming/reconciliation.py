@@ -13,9 +13,9 @@ from cotejo.plans.warehouse.report import read_report
 from cotejo.plans.warehouse.star import Warehouse
 from cotejo.runtime import fresh_folder
 from cotejo.schemas import ATTRIBUTES, COUNT_KEY, OWN_LINE
-from cotejo.sources import files
 from cotejo.sources.stored_table import RETIRED, StoredTable
 from cotejo.sources.tables import stream_table
+from cotejo.sources.write_once import WriteOnce
 from cotejo.streaming.upserts import UpsertStream
 from cotejo.streaming.warehouse import stream_warehouse
 
@@ -28,14 +28,14 @@ def track_count_differences(report: DataFrame, raw: DataFrame, path: str) -> Ups
     The report is counted once, at the first start, and those counts enter the first batch as a second source. So
     dates and funds that the portal never mentions are findings too, and no later batch reads the report again.
     """
-    spark, counts_path = raw.sparkSession, f"{path}/report_counts"
+    spark = raw.sparkSession
     left_counts = report.groupBy(*COUNT_KEY).agg(F.count("*").alias("left_count"), F.lit(0).alias("right_count"))
-    if not files.exists(spark, f"{counts_path}/_FINISHED"):
-        left_counts.write.mode("overwrite").parquet(counts_path)
-        files.publish_text(spark, f"{counts_path}/_FINISHED", "")
+    stored = WriteOnce(spark, f"{path}/report_counts")
+    if not stored.finished:
+        stored.write(left_counts)
     published = portal_side(raw, COUNT_KEY).selectExpr(*COUNT_KEY, "0 AS left_count", "1 AS right_count")
     counts = (
-        published.unionByName(spark.readStream.schema(left_counts.schema).parquet(counts_path))
+        published.unionByName(spark.readStream.schema(left_counts.schema).parquet(stored.folder))
         .groupBy(*COUNT_KEY)
         .agg(F.sum("left_count").alias("left_count"), F.sum("right_count").alias("right_count"))
         .selectExpr("*", "left_count - right_count AS diferencia", f"left_count = right_count AS {RETIRED}")

@@ -50,7 +50,7 @@ def track_load_sessions(warehouse: Warehouse, path: str, gap: int = SESSION_GAP)
 
     def changes(facts: DataFrame) -> DataFrame:
         totals = {"fact_count": F.count("*"), "fecha_minima": F.min("fecha"), "fecha_maxima": F.max("fecha")}
-        pieces = session_pieces(facts, ["ent_id"], "cargado_en", gap, **totals)
+        pieces = session_pieces(facts.join(warehouse.days, "tie_id", "left"), ["ent_id"], "cargado_en", gap, **totals)
         if not table.exists:
             return merge_sessions(pieces, ["ent_id"], gap, combine)
         pieces = stage(pieces, "pieces")
@@ -63,8 +63,7 @@ def track_load_sessions(warehouse: Warehouse, path: str, gap: int = SESSION_GAP)
         merged = merge_sessions(pieces.unionByName(nearby), ["ent_id"], gap, combine)
         return union_by_name([merged, nearby.withColumn(RETIRED, F.lit(True))])
 
-    dated = warehouse.facts.join(warehouse.days, "tie_id", "left").select("ent_id", "cargado_en", "fecha")
-    return UpsertStream(dated, table, changes)
+    return UpsertStream(warehouse.facts.select("ent_id", "tie_id", "cargado_en"), table, changes)
 
 
 def stream_report_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

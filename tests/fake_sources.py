@@ -7,7 +7,7 @@ import os
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cotejo.sources.jdbc import Database
 from cotejo.sources.paging import PageSource
@@ -25,9 +25,10 @@ def portal_of(records: list[tuple[date, dict]], largest_page: int, broken_from:
     return answer
 
 
-def database_of(table: str, rows: DataFrame) -> Database:
-    """An in-memory Derby database inside the Spark process, with one table whose column names are upper-case."""
-    rows.sparkSession._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+def database_of(spark: SparkSession, **tables: DataFrame) -> Database:
+    """An in-memory Derby database inside the Spark process, whose tables have upper-case column names."""
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
-    rows.toDF(*[name.upper() for name in rows.columns]).write.jdbc(f"{url};create=true", table)
+    for table, rows in tables.items():
+        rows.toDF(*[name.upper() for name in rows.columns]).write.jdbc(f"{url};create=true", table)
     return Database(url)

@@ -1,20 +1,23 @@
 """What audit runs leave in their folders, and how they fail, rerun and resume."""
 
 import json
+import shutil
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from cotejo.cli import main
+from cotejo import cli
 from cotejo.plans.audit.follow_up import ledger_table, merge_findings
 from cotejo.plans.audit.history import YearlyAudit
-from cotejo.plans.audit.inputs import AuditSources
+from cotejo.plans.audit.inputs import AuditSources, portal_reader, report_view_reader, star_schema_reader
 from cotejo.plans.audit.notices import derive_notices, read_summary_files
 from cotejo.plans.audit.run import run_audit
 from cotejo.plans.warehouse import fund_report
+from cotejo.plans.warehouse.star import DIMENSION_TABLES
 from cotejo.sources.paging import Pager
+from cotejo.sources.tables import read_table
 from tests.fake_sources import database_of, portal_of
 from tests.support import assert_matches_definition, bag, delimited_rows, file_times, run_sql, table_of
 
@@ -77,13 +80,38 @@ def test_an_unreadable_source_fails_the_run_and_leaves_no_summary(spark, sources
     assert not list(tmp_path.rglob("Summary.txt"))
 
 
-def test_live_sources_give_the_figures_of_the_tables(spark, sources, awkward, tmp_path):
+@pytest.fixture(scope="module")
+def live_portal(awkward):
     dated = """SELECT typed.fecha_corte AS day, raw.* EXCLUDE (publicado_en) FROM registros_api raw
                JOIN (SELECT DISTINCT * FROM typed_records) typed USING (registro_id) WHERE day IS NOT NULL"""
-    portal = portal_of([(row.pop("day"), row) for row in run_sql(awkward, dated).to_pylist()], largest_page=40)
-    database = database_of("informe", fund_report(spark, awkward))
-    live = sources.with_database(database, "informe").with_portal(Pager(portal))
-    assert run_audit(live, FRIDAY, str(tmp_path)) == run_audit(sources, FRIDAY, str(tmp_path))
+    return portal_of([(row.pop("day"), row) for row in run_sql(awkward, dated).to_pylist()], largest_page=40)
+
+
+@pytest.fixture(scope="module")
+def database(spark, awkward):
+    star = {name: read_table(spark, awkward, name) for name in ("insumo_entidad", *DIMENSION_TABLES)}
+    return database_of(spark, informe=fund_report(spark, awkward), **star)
+
+
+@pytest.mark.parametrize(("reader", "name"), [(report_view_reader, "informe"), (star_schema_reader, "app")])
+def test_live_sources_give_the_findings_of_the_tables(spark, sources, database, live_portal, tmp_path, reader, name):
+    def run(chosen):
+        outcome = run_audit(chosen, FRIDAY, str(tmp_path))
+        return outcome, bag(row.values() for row in delimited_rows(f"{outcome.folder}/missing_in_open_data"))
+
+    live = AuditSources(sources.calendar, reader(spark, database, name), portal_reader(spark, Pager(live_portal)))
+    assert run(live) == run(sources)
+
+
+def test_the_command_line_needs_no_tables_for_live_sources(database, live_portal, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "HttpPortal", lambda url: live_portal)
+    warehouse = ["audit", str(tmp_path), "--run-date", "2024-01-11", "--jdbc", database.url, "--star-schema", "app"]
+    with pytest.raises(SystemExit, match="--portal"):
+        cli.main(warehouse)
+    cli.main([*warehouse, "--portal", "https://portal.invalid/funds.json"])
+    outcome = json.loads(capsys.readouterr().out)
+    assert (outcome["scope"]["fecha_inicio"], outcome["scope"]["fecha_fin"]) == ("2024-01-06", "2024-01-09")
+    assert outcome["left_rows"] > 0 and outcome["right_rows"] > 0
 
 
 def test_a_restart_keeps_finished_years_and_replaces_a_half_written_one(sources, awkward, tmp_path):
@@ -99,9 +127,8 @@ def test_a_restart_keeps_finished_years_and_replaces_a_half_written_one(sources,
         stopped.figures()
     years = Path(stopped.folder)
     finished = file_times(years)
-    (years / "2020-01-01_2020-12-31").mkdir()
-    leftover = next((years / "2019-01-01_2019-12-31").glob("*.parquet"))
-    (years / "2020-01-01_2020-12-31" / leftover.name).write_bytes(leftover.read_bytes())
+    stopped_attempt = years / "2020-01-01_2020-12-31" / "attempt-stopped"
+    shutil.copytree(next(years.glob("2019-*/attempt-*")), stopped_attempt)
 
     resumed = YearlyAudit(sources, FRIDAY, str(tmp_path))
     assert [year.start.year for year in resumed.pending()] == [2020, 2021, 2022, 2023, 2024]
@@ -129,10 +156,10 @@ def test_the_ledger_resolves_reopens_and_ignores_a_repeated_run(spark, tmp_path)
 
 
 def test_the_command_line_audits_lists_and_runs(spark, awkward, tmp_path, capsys):
-    assert main(["audit", awkward, f"{tmp_path}/runs", "--run-date", "2024-01-11"]) == 0
+    assert cli.main(["audit", f"{tmp_path}/runs", "--tables", awkward, "--run-date", "2024-01-11"]) == 0
     outcome = json.loads(capsys.readouterr().out)
     assert outcome["scope"]["run_mode"] == "daily" and Path(outcome["folder"], "Summary.txt").exists()
-    main(["list"])
+    cli.main(["list"])
     assert "series_gaps" in capsys.readouterr().out
-    main(["run", "series_gaps", awkward, "--output-dir", f"{tmp_path}/files", "--save", f"{tmp_path}/result"])
+    cli.main(["run", "series_gaps", awkward, "--output-dir", f"{tmp_path}/files", "--save", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == len(delimited_rows(tmp_path / "files/gaps")) > 0

@@ -77,7 +77,7 @@ def stored_rows():
 
 @pytest.fixture(scope="module")
 def database(spark, stored_rows):
-    return database_of("filings", table_of(spark, "dia date, nombre string, valor decimal(28,6)", stored_rows))
+    return database_of(spark, filings=table_of(spark, "dia date, nombre string, valor decimal(28,6)", stored_rows))
 
 
 def test_slices_return_each_row_once_and_unchanged(spark, database, stored_rows):
