@@ -8,7 +8,7 @@ import json
 import logging
 import os
 from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import replace
 from datetime import date, datetime
 from typing import get_args
 
@@ -46,7 +46,7 @@ def _sources(options: argparse.Namespace) -> AuditSources:
 
 def _audit(options: argparse.Namespace) -> None:
     outcome = run_audit(_sources(options), options.run_date, options.output_dir, options.mode, datetime.now())
-    print(json.dumps({**asdict(outcome), "scope": outcome.scope._asdict()}, default=str, indent=2))
+    print(json.dumps(outcome.as_dict(), default=str, indent=2))
 
 
 def _list(_: argparse.Namespace) -> None:

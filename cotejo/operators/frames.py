@@ -17,6 +17,11 @@ from cotejo.functions.dates import date_literal
 from cotejo.functions.parsing import parse_as
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under the name of its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType | str) -> DataFrame:
     """A handful of rows as a table. Going through Arrow spares Spark from starting Python workers to read them."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -78,5 +83,5 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     """
     payload = F.struct(*[name for name in rows.columns if name not in keys])
     latest = F.max_by(payload, F.struct(*order)).alias("_latest")
-    grouped = rows.groupBy(*keys).agg(latest, *[total.alias(name) for name, total in totals.items()])
+    grouped = rows.groupBy(*keys).agg(latest, *named(totals))
     return grouped.select(*keys, "_latest.*", *totals).select(*rows.columns, *totals)

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotejo.operators.frames import named
+
 
 def pivot_sums(
     facts: DataFrame,
@@ -29,7 +31,7 @@ def pivot_sums(
         F.expr(f"try_cast(try_sum(`{value}`) FILTER (WHERE `{attribute}` = {number:d}) AS {kind}) AS `{name}`")
         for name, number in columns.items()
     ]
-    return facts.groupBy(*keys).agg(*sums, *[total.alias(name) for name, total in totals.items()])
+    return facts.groupBy(*keys).agg(*sums, *named(totals))
 
 
 def pivot_counts(

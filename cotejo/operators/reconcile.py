@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotejo.operators.frames import join_matching_nulls
+from cotejo.operators.frames import join_matching_nulls, named
 
 Side = Literal["left", "right"]
 
@@ -90,10 +90,10 @@ def key_findings(identity_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def total_findings(findings: DataFrame, *groups: Column | str) -> DataFrame:
+def total_findings(findings: DataFrame, *groups: Column | str, **further: Column) -> DataFrame:
     """Sum the figures of :func:`key_findings` per group, or over everything; nothing sums to 0."""
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in FINDING_FIGURES]
-    return findings.groupBy(*groups).agg(*totals)
+    totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in FINDING_FIGURES}
+    return findings.groupBy(*groups).agg(*named({**totals, **further}))
 
 
 def pair_unique_rows(left: DataFrame, right: DataFrame, identity: Sequence[str], values: Sequence[str]) -> DataFrame:

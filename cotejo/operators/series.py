@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotejo.functions.dates import days_spanned, each_day
+from cotejo.operators.frames import named
 
 COVERAGE = ("fecha_minima", "fecha_maxima", "cantidad", "r_teoricos", "diferencia")
 
@@ -33,8 +34,7 @@ def _extent(day: str) -> dict[str, Column]:
 
 def coverage(rows: DataFrame, series: Sequence[str], day: str) -> DataFrame:
     """Per series: first and last day, days seen (``cantidad``), days spanned (``r_teoricos``) and the shortfall."""
-    extent = [figure.alias(name) for name, figure in _extent(day).items()]
-    return _with_shortfall(series_days(rows, series, day).groupBy(*series).agg(*extent))
+    return _with_shortfall(series_days(rows, series, day).groupBy(*series).agg(*named(_extent(day))))
 
 
 def spells(rows: DataFrame, series: Sequence[str], day: str) -> DataFrame:
@@ -135,4 +135,4 @@ def streaks(rows: DataFrame, series: Sequence[str], day: str, **totals: Column)
     anchor = F.date_sub(day, F.row_number().over(Window.partitionBy(*series).orderBy(day)))
     figures = {"fecha_inicio": F.min(day), "fecha_fin": F.max(day), **totals}
     grouped = rows.withColumn("_anchor", anchor).groupBy(*series, "_anchor")
-    return grouped.agg(*[figure.alias(name) for name, figure in figures.items()]).drop("_anchor")
+    return grouped.agg(*named(figures)).drop("_anchor")

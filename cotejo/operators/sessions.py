@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotejo.functions.dates import date_literal, wall_seconds
+from cotejo.operators.frames import named
 
 
 def session_pieces(events: DataFrame, keys: Sequence[str], time: str, gap: int, **totals: Column) -> DataFrame:
@@ -19,7 +20,7 @@ def session_pieces(events: DataFrame, keys: Sequence[str], time: str, gap: int,
     """
     slot = F.floor(wall_seconds(date_literal(date.min), F.col(time)) / gap).alias("_slot")
     figures = {"session_start": F.min(time), "session_end": F.max(time), **totals}
-    return events.groupBy(*keys, slot).agg(*[figure.alias(name) for name, figure in figures.items()]).drop("_slot")
+    return events.groupBy(*keys, slot).agg(*named(figures)).drop("_slot")
 
 
 def merge_sessions(

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, datetime, time, timedelta
 from functools import partial
 
@@ -23,37 +23,25 @@ from pyspark.sql import functions as F
 
 from cotejo.functions.dates import date_literal
 from cotejo.operators.frames import literal_table
-from cotejo.operators.reconcile import key_findings, total_findings
-from cotejo.plans.audit.inputs import AuditSources, FinishedReport, ReportSource
-from cotejo.plans.audit.summary import (
-    SUMMARY_LABELS,
-    ClosingNotice,
-    SummaryLine,
-    closing_notice,
-    read_summary,
-    write_summary,
-)
+from cotejo.plans.audit.findings import Figures, Findings
+from cotejo.plans.audit.inputs import AuditSources
+from cotejo.plans.audit.summary import ClosingNotice, closing_notice, read_summary, write_summary
 from cotejo.plans.calendars.schedule import DAILY, FULL, SKIP, AuditScope, scope_of
-from cotejo.plans.portal.records import possibly_between, type_records, unreadable_records
-from cotejo.plans.reconciliation.missing import (
-    absent_from_portal,
-    absent_from_warehouse,
-    filings_to_open,
-    stage_differences,
-)
-from cotejo.plans.reconciliation.sides import Sides, portal_side
-from cotejo.plans.series.gaps import find_gaps
 from cotejo.runtime import fresh_folder, run_together, stage
-from cotejo.schemas import COUNT_KEY, IDENTITY, REPORT_NUMBER
+from cotejo.schemas import REPORT_NUMBER
 from cotejo.sources.dated_folders import write_run
-from cotejo.sources.delimited import write_delimited, write_delimited_if_any
+from cotejo.sources.delimited import write_delimited
 
 log = logging.getLogger(__name__)
 
-# The time of day stamped on gap rows unless the caller gives one. No job reads the clock, so reruns repeat.
+# The time of day stamped on gap rows unless the caller gives one. Reruns then repeat exactly.
 RUN_HOUR = time(8)
 
 _SCOPE_SCHEMA = "run_date date, run_mode string, fecha_inicio date, fecha_fin date"
+_OUTCOME_SCHEMA = (
+    f"{_SCOPE_SCHEMA}, mismatched_keys bigint, missing_left bigint, missing_right bigint, gap_rows bigint, "
+    "clean boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -62,14 +50,17 @@ class AuditOutcome:
 
     scope: AuditScope
     folder: str | None = None
-    left_rows: int | None = None
-    right_rows: int | None = None
-    mismatched_keys: int | None = None
-    missing_left: int | None = None
-    missing_right: int | None = None
+    figures: Figures | None = None
     gap_rows: int | None = None
     notice: ClosingNotice | None = None
 
+    def as_dict(self) -> dict[str, object]:
+        """The outcome as one flat record."""
+        if self.figures is None:
+            return self.scope._asdict()
+        found = {"folder": self.folder, **self.figures._asdict(), "gap_rows": self.gap_rows, **asdict(self.notice)}
+        return {**self.scope._asdict(), **found}
+
 
 def run_audit(
     sources: AuditSources, run_date: date, output_dir: str, mode: str | None = None, run_time: datetime | None = None
@@ -85,98 +76,50 @@ def run_audit(
         return AuditOutcome(scope)
 
     scope_row = literal_table(spark, [scope._asdict()], _SCOPE_SCHEMA)
-    folder, (report, identities), raw = run_together(
-        spark,
-        [
-            lambda: write_run(scope_row, output_dir, REPORT_NUMBER, run_date),
-            lambda: _read_report(sources, scope),
-            lambda: _read_records(sources, scope),
-        ],
-    )
+    open_folder = partial(write_run, scope_row, output_dir, REPORT_NUMBER, run_date)
+    folder, findings = run_together(spark, [open_folder, partial(Findings.of, sources, scope)])
     stamp = run_time or datetime.combine(run_date, RUN_HOUR)
-    (figures, lines), gap_rows, _ = run_together(
+    (figures, paths), gap_rows, _ = run_together(
         spark,
         [
-            lambda: _write_findings(report, identities, raw, folder),
-            lambda: _write_gaps(identities, stamp, folder) if scope.run_mode == FULL else None,
-            lambda: write_delimited(unreadable_records(raw), f"{folder}/quarantine"),
+            lambda: _write_exceptions(findings, folder),
+            lambda: _write_gaps(findings.gaps(stamp), folder) if scope.run_mode == FULL else None,
+            lambda: write_delimited(findings.quarantine(), f"{folder}/quarantine"),
         ],
     )
-    write_summary(spark, folder, lines)
-    outcome = AuditOutcome(scope, folder, **figures, gap_rows=gap_rows, notice=closing_notice(spark, folder))
-    log.info("Audit finished: %s", outcome)
-    return outcome
-
-
-def _read_report(sources: AuditSources, scope: AuditScope) -> tuple[ReportSource, DataFrame]:
-    """The report and its identities. A daily window is stored whole; of all history, only the identities are."""
-    report = sources.report(scope.fecha_inicio, scope.fecha_fin)
-    if scope.run_mode == FULL:
-        return report, stage(report.identities(), "identities")
-    window = FinishedReport(stage(report.rows(), "report"))
-    return window, window.identities()
-
-
-def _read_records(sources: AuditSources, scope: AuditScope) -> DataFrame:
-    """A daily window is picked out once. All history is as cheap to read from the source as from a copy."""
-    start, end = scope.fecha_inicio, scope.fecha_fin
-    raw = possibly_between(sources.records(start, end), start, end)
-    return raw if scope.run_mode == FULL else stage(raw, "records")
-
-
-def _write_findings(
-    report: ReportSource, identities: DataFrame, raw: DataFrame, folder: str
-) -> tuple[dict[str, int], list[SummaryLine]]:
-    """Reconcile the sides and write the details. Returns the run's figures and the lines of its summary."""
-    spark, sides = raw.sparkSession, Sides(identities, portal_side(raw, IDENTITY))
-    differences, left_rows = run_together(spark, [lambda: stage_differences(sides), identities.count])
-    figures = total_findings(key_findings(differences, COUNT_KEY)).first().asDict()
-    # So far only differing identities are counted. The others have as many rows on the right as on the left.
-    figures.update(left_rows=left_rows, right_rows=figures["right_rows"] + left_rows - figures["left_rows"])
-
-    def write_surplus() -> str | None:
-        return write_delimited_if_any(stage(_surplus(identities, differences), "surplus"), f"{folder}/surplus")
-
-    def write_missing(figure: str, name: str, rows: Callable[[], DataFrame]) -> str | None:
-        if not figures[figure]:
-            return None
-        write_delimited(rows(), f"{folder}/{name}")
-        return f"{folder}/{name}"
+    write_summary(spark, folder, [figures.mismatched_keys, figures.missing_left, figures.missing_right], paths)
+    log.info("Audit finished in %s: %s", folder, figures)
+    return AuditOutcome(scope, folder, figures, gap_rows, closing_notice(spark, folder))
 
-    def not_in_warehouse() -> DataFrame:
-        return absent_from_warehouse(type_records(raw), differences)
 
-    def not_in_portal() -> DataFrame:
-        return absent_from_portal(report.rows(filings_to_open(differences)), differences)
-
-    paths = run_together(
-        spark,
-        [
-            write_surplus,
-            lambda: write_missing("missing_left", "missing_in_warehouse", not_in_warehouse),
-            lambda: write_missing("missing_right", "missing_in_open_data", not_in_portal),
-        ],
-    )
-    lines = [SummaryLine(label, figures[name], path) for (name, label), path in zip(SUMMARY_LABELS.items(), paths)]
-    return figures, lines
+def _write_exceptions(findings: Findings, folder: str) -> tuple[Figures, list[str | None]]:
+    """Write those of the three kinds of details that have rows. Returns the figures and each kind's path."""
 
+    def write(name: str, size: int, rows: Callable[[], DataFrame]) -> str | None:
+        if not size:
+            return None
+        write_delimited(rows(), f"{folder}/{name}")
+        return f"{folder}/{name}"
 
-def _surplus(left: DataFrame, differences: DataFrame) -> DataFrame:
-    """The counts of the keys with more rows on the left. The right's follow from the difference."""
-    larger = differences.where("key_difference > 0").selectExpr(*COUNT_KEY, "key_difference AS diferencia").distinct()
-    counted = left.join(larger, list(COUNT_KEY)).groupBy(*COUNT_KEY, "diferencia").count()
-    return counted.selectExpr(*COUNT_KEY, "count AS left_count", "count - diferencia AS right_count", "diferencia")
+    figures = findings.figures()
+    writes = [
+        partial(write, "surplus", figures.surplus_keys, findings.surplus),
+        partial(write, "missing_in_warehouse", figures.missing_left, findings.missing_in_warehouse),
+        partial(write, "missing_in_open_data", figures.missing_right, findings.missing_in_open_data),
+    ]
+    return figures, run_together(findings.differences.sparkSession, writes)
 
 
-def _write_gaps(report: DataFrame, run_time: datetime, folder: str) -> int:
-    gaps = stage(find_gaps(report, run_time), "gaps")
-    write_delimited(gaps, f"{folder}/gaps")
-    return gaps.count()
+def _write_gaps(gaps: DataFrame, folder: str) -> int:
+    staged = stage(gaps, "gaps")
+    write_delimited(staged, f"{folder}/gaps")
+    return staged.count()
 
 
 def _summary_with(spark: SparkSession, outcome: AuditOutcome, *figures: str) -> DataFrame:
-    bounds = {name: date_literal(getattr(outcome.scope, name)) for name in ("fecha_inicio", "fecha_fin")}
-    added = {**bounds, **{name: F.lit(getattr(outcome, name)).cast("bigint") for name in figures}}
+    run = outcome.as_dict()
+    added = {name: date_literal(run[name]) for name in ("fecha_inicio", "fecha_fin")}
+    added |= {name: F.lit(run[name]).cast("bigint") for name in figures}
     return read_summary(spark, outcome.folder).withColumns(added).select("observacion", "cantidad", *added, "ruta")
 
 
@@ -209,9 +152,4 @@ def scheduled_audit(
     output_dir = output_dir or fresh_folder(spark, "audits")
     days = [first_run + timedelta(days=offset) for offset in range((last_run - first_run).days + 1)]
     outcomes = run_together(spark, [partial(audit, day, output_dir) for day in days], at_once=7)
-    return literal_table(
-        spark,
-        [{**vars(run), **run.scope._asdict(), "clean": run.notice and run.notice.clean} for run in outcomes],
-        f"{_SCOPE_SCHEMA}, mismatched_keys bigint, missing_left bigint, missing_right bigint, gap_rows bigint, "
-        "clean boolean",
-    )
+    return literal_table(spark, [outcome.as_dict() for outcome in outcomes], _OUTCOME_SCHEMA)

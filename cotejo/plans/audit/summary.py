@@ -6,7 +6,6 @@ import csv
 import io
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,19 +16,7 @@ SUMMARY_FILE = "Summary.txt"
 
 # The summary's header and the labels of its three lines.
 SUMMARY_HEADER = ("Observacion", "Cantidad", "Ruta")
-SUMMARY_LABELS = {
-    "mismatched_keys": "Cantidad de dias con Diferencia",
-    "missing_left": "No Registrados en TeraData",
-    "missing_right": "No Registrados en Datos Abiertos",
-}
-
-
-class SummaryLine(NamedTuple):
-    """A figure of a run, and the path of its details if any were written."""
-
-    observacion: str
-    cantidad: int
-    ruta: str | None
+SUMMARY_LABELS = ("Cantidad de dias con Diferencia", "No Registrados en TeraData", "No Registrados en Datos Abiertos")
 
 
 @dataclass(frozen=True)
@@ -41,8 +28,9 @@ class ClosingNotice:
     attachments: tuple[str, ...] = ()
 
 
-def write_summary(spark: SparkSession, folder: str, lines: Sequence[SummaryLine]) -> None:
-    """Publish the summary as one pipe-delimited file. Its presence marks the run as finished."""
+def write_summary(spark: SparkSession, folder: str, counts: Sequence[int], paths: Sequence[str | None]) -> None:
+    """Publish each label's count and path of details as one file, whose presence marks the run as finished."""
+    lines = zip(SUMMARY_LABELS, counts, paths, strict=True)
     text = io.StringIO()
     csv.writer(text, delimiter="|", lineterminator="\n").writerows([SUMMARY_HEADER, *lines])
     files.publish_text(spark, f"{folder}/{SUMMARY_FILE}", text.getvalue())
@@ -54,9 +42,9 @@ def read_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closing_notice(spark: SparkSession, folder: str) -> ClosingNotice:
-    """The notice for a finished run, from what its summary really holds."""
+    """The notice for a finished run, from what its summary really holds. It is clean if no counts differ."""
     lines = read_summary(spark, folder).collect()
-    if all(line.cantidad == 0 for line in lines if line.observacion == SUMMARY_LABELS["mismatched_keys"]):
+    if lines[0].cantidad == 0:
         return ClosingNotice(clean=True)
     figures = tuple(f"{line.observacion}: {line.cantidad}" for line in lines)
     return ClosingNotice(False, figures, tuple(line.ruta for line in lines if line.ruta))

@@ -33,9 +33,9 @@ def test_a_full_run_writes_details_that_agree_with_its_figures(spark, sources, a
     outcome = run_audit(sources, FRIDAY, str(tmp_path), run_time=datetime(2024, 1, 12, 9, 15))
     folder = tmp_path / "F-523/2024/01_Enero/12"
     keys, not_left, not_right = delimited_rows(folder / "Summary.txt")
-    assert int(keys["Cantidad"]) == outcome.mismatched_keys > 0
-    assert len(delimited_rows(not_left["Ruta"])) == int(not_left["Cantidad"]) == outcome.missing_left > 0
-    assert len(delimited_rows(not_right["Ruta"])) == int(not_right["Cantidad"]) == outcome.missing_right > 0
+    assert int(keys["Cantidad"]) == outcome.figures.mismatched_keys > 0
+    assert len(delimited_rows(not_left["Ruta"])) == int(not_left["Cantidad"]) == outcome.figures.missing_left > 0
+    assert len(delimited_rows(not_right["Ruta"])) == int(not_right["Cantidad"]) == outcome.figures.missing_right > 0
 
     in_range = f"fecha_corte BETWEEN '{outcome.scope.fecha_inicio}' AND '{outcome.scope.fecha_fin}'"
     surplus = f"""SELECT strftime(fecha_corte, '%d/%m/%Y'), COLUMNS('^(codigo_neg|.*_count|diferencia)$')::VARCHAR
@@ -53,7 +53,7 @@ def test_a_full_run_writes_details_that_agree_with_its_figures(spark, sources, a
     assert not outcome.notice.clean and len(outcome.notice.attachments) == 3
     figures = "; ".join(outcome.notice.figures)
     notices = derive_notices(read_summary_files(spark, str(tmp_path)))
-    assert bag(notices) == bag([(523, FRIDAY, "differences", outcome.mismatched_keys, figures, 3)])
+    assert bag(notices) == bag([(523, FRIDAY, "differences", outcome.figures.mismatched_keys, figures, 3)])
 
 
 def test_a_skipped_day_writes_nothing(sources, tmp_path):
@@ -110,7 +110,7 @@ def test_the_command_line_needs_no_tables_for_live_sources(database, live_portal
         cli.main(warehouse)
     cli.main([*warehouse, "--portal", "https://portal.invalid/funds.json"])
     outcome = json.loads(capsys.readouterr().out)
-    assert (outcome["scope"]["fecha_inicio"], outcome["scope"]["fecha_fin"]) == ("2024-01-06", "2024-01-09")
+    assert (outcome["fecha_inicio"], outcome["fecha_fin"]) == ("2024-01-06", "2024-01-09")
     assert outcome["left_rows"] > 0 and outcome["right_rows"] > 0
 
 
@@ -158,7 +158,7 @@ def test_the_ledger_resolves_reopens_and_ignores_a_repeated_run(spark, tmp_path)
 def test_the_command_line_audits_lists_and_runs(spark, awkward, tmp_path, capsys):
     assert cli.main(["audit", f"{tmp_path}/runs", "--tables", awkward, "--run-date", "2024-01-11"]) == 0
     outcome = json.loads(capsys.readouterr().out)
-    assert outcome["scope"]["run_mode"] == "daily" and Path(outcome["folder"], "Summary.txt").exists()
+    assert outcome["run_mode"] == "daily" and Path(outcome["folder"], "Summary.txt").exists()
     cli.main(["list"])
     assert "series_gaps" in capsys.readouterr().out
     cli.main(["run", "series_gaps", awkward, "--output-dir", f"{tmp_path}/files", "--save", f"{tmp_path}/result"])
