@@ -51,7 +51,9 @@ def _overall_model(rows: DataFrame, near: list[float] | None = None) -> list[flo
 def fit(rows: DataFrame, path: str) -> None:
     """Store one model per ``series`` of feature rows, and one with a null series for all others."""
     prior = _overall_model(rows, near=_overall_model(rows))
-    own = _GAUSSIANS.moments(rows, F.col("series"), "features", prior, WILD_DISTANCE)
+    # Rebalancing brings a series' rows together, so that it yields few partial matrices, yet splits a huge series.
+    clustered = rows.select("series", "features").hint("rebalance", "series").sortWithinPartitions("series")
+    own = _GAUSSIANS.moments(clustered, F.col("series"), "features", prior, WILD_DISTANCE)
     mixed = own.select("group", F.zip_with("moments", F.lit(prior), lambda own, borrowed: own + borrowed))
     literal_table(rows.sparkSession, [{"moments": prior}], _MODEL_SCHEMA).union(mixed).write.parquet(path)
 

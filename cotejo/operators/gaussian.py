@@ -37,7 +37,8 @@ class Gaussians:
         """The ``moments`` of the complete vectors in each ``group``, an integer.
 
         With ``near``, only vectors within the squared distance ``limit`` of that model count. Tasks multiply their
-        own batches and the partial matrices are summed cell by cell, so a group's rows are never brought together.
+        own batches and the partial matrices are summed cell by cell, so a group may span any number of tasks. With
+        many groups, cluster the rows by group first.
         """
 
         def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

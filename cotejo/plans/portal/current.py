@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cotejo.operators.frames import join_matching_nulls, latest_per_key
 from cotejo.plans.portal.pulls import Pulls
 from cotejo.plans.portal.records import VERSION_ORDER, read_records, type_records
-from cotejo.runtime import fresh_folder, run_together
+from cotejo.runtime import fresh_folder, run_together, stage
 from cotejo.schemas import PORTAL_IDENTITY, PORTAL_TYPED_SCHEMA
 from cotejo.sources.stored_table import StoredTable
 from cotejo.sources.tables import read_table
@@ -35,8 +35,8 @@ def merge_pulls(table: StoredTable, pulls: Pulls) -> None:
     A record replaces a stored row only if it is strictly later, so merging the same pulls again changes nothing.
     """
     records = type_records(pulls.records().where("complete"))
-    newest = latest_per_key(records, PORTAL_IDENTITY, ["recibido_en", "consulta_id", "posicion"])
-    stored = table.read().select(*PORTAL_IDENTITY, F.col("version_at").alias("stored_at"))
+    newest = stage(latest_per_key(records, PORTAL_IDENTITY, ["recibido_en", "consulta_id", "posicion"]), "changes")
+    stored = table.lookup(newest).select(*PORTAL_IDENTITY, F.col("version_at").alias("stored_at"))
     changes = join_matching_nulls(newest, stored, PORTAL_IDENTITY, "left").where(
         "stored_at IS NULL OR recibido_en > stored_at"
     )

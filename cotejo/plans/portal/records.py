@@ -53,7 +53,10 @@ def type_records(raw: DataFrame) -> DataFrame:
 
 
 def possibly_between(raw: DataFrame, start: date, end: date) -> DataFrame:
-    """The text records that may belong to a range of dates: those dated within it and those with no readable date."""
+    """The text records that may belong to a range of dates: those dated within it and those with no readable date.
+
+    As in :func:`type_records`, a generator keeps the date from being parsed once per condition.
+    """
     dated = raw.withColumn("_day", F.explode(F.array(_typed("fecha_corte"))))
     return dated.where(F.isnull("_day") | F.col("_day").between(date_literal(start), date_literal(end))).drop("_day")
 

@@ -33,18 +33,21 @@ class StoredTable:
 
     An upsert writes only its changes, to a new folder, and then publishes a numbered record that lists the live
     folders and the writer's ``progress``. Rows and progress therefore change together, and a stop at any point
-    leaves the earlier table readable. After ``max_folders`` upserts the folders are merged into one. Nothing is
-    ever deleted: folders that the last record does not list can be left to the storage's retention policy.
+    leaves the earlier table readable.
+
+    Every ``merge_every`` upserts their folders are merged into one, and so are that many merged folders in turn, so
+    a row is rewritten only a logarithmic number of times. Nothing is ever deleted: folders that the last record
+    does not list can be left to the storage's retention policy.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], max_folders: int = 32
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], merge_every: int = 16
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = tuple(key)
-        self.max_folders = max_folders
+        self.merge_every = max(merge_every, 2)
 
     @property
     def exists(self) -> bool:
@@ -64,19 +67,25 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows as of now; later upserts do not change the returned frame."""
         folders = self._last_commit().folders
-        return self._current_rows(folders) if folders else literal_table(self.spark, [], self.schema)
+        if not folders:
+            return literal_table(self.spark, [], self.schema)
+        return self._latest(folders).where(f"NOT {RETIRED}").drop(RETIRED)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows of the keys in a staged table. While those are few, this table is filtered but not shuffled."""
+        return join_matching_nulls(self.read(), keys.select(*self.key), self.key, "left_semi")
 
     def upsert(self, changes: DataFrame, progress: Progress = None) -> None:
         """Replace all rows of every key that occurs in ``changes`` by that key's rows in ``changes``."""
         last = self._last_commit()
-        if RETIRED in changes.columns and not last.folders:
-            changes = changes.where(f"{RETIRED} IS NOT TRUE")
-        folders = [*last.folders, self._write(changes, last.number + 1)]
-        if len(folders) > self.max_folders:
-            merged = self._current_rows(folders).sortWithinPartitions(*self.key)
-            folders = [self._write(merged, last.number + 1)]
-        commit = _Commit(last.number + 1, folders, progress)
-        files.publish_text(self.spark, self._record_path(commit.number), json.dumps(asdict(commit)))
+        number, span = last.number + 1, self.merge_every
+        folders = self._append(last.folders, changes, number)
+        while number % span == 0:
+            older, newest = folders[: -self.merge_every], folders[-self.merge_every :]
+            folders = self._append(older, self._latest(newest), number)
+            span *= self.merge_every
+        record = json.dumps(asdict(_Commit(number, folders, progress)))
+        files.publish_text(self.spark, self._record_path(number), record)
 
     def _record_path(self, number: int) -> str:
         return f"{self.path}/commits/{number:010d}.json"
@@ -93,22 +102,23 @@ class StoredTable:
         last = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
         return _Commit(**json.loads(files.read_text(self.spark, self._record_path(last)))) if last else _Commit()
 
-    def _write(self, rows: DataFrame, number: int) -> str:
+    def _append(self, folders: list[str], rows: DataFrame, number: int) -> list[str]:
+        """Write a folder to follow ``folders``. The first of all has nothing to retire."""
         folder = f"data/{number:010d}-{uuid.uuid4().hex}"
         declared = [f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in self.schema]
         retired = f"{RETIRED} IS TRUE" if RETIRED in rows.columns else "false"
         stored = rows.selectExpr(*declared, f"{retired} AS {RETIRED}", f"{number}L AS _commit")
-        stored.write.parquet(f"{self.path}/{folder}")
-        return folder
+        (stored if folders else stored.where(f"NOT {RETIRED}")).write.parquet(f"{self.path}/{folder}")
+        return [*folders, folder]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(RETIRED, "boolean").add("_commit", "long")
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _current_rows(self, folders: Sequence[str]) -> DataFrame:
-        """Only the keys of the later folders are aggregated; the first, the bulk of the table, is just filtered."""
-        rows = self._scan(folders).where(~F.col(RETIRED))
+    def _latest(self, folders: Sequence[str]) -> DataFrame:
+        """Each key's last change. Only the later folders' keys are aggregated; the first, the bulk, is filtered."""
+        rows = self._scan(folders)
         if len(folders) > 1:
             changed = self._scan(folders[1:]).groupBy(*self.key).agg(F.max("_commit").alias("_changed_in"))
             rows = join_matching_nulls(rows, changed, self.key, "left_anti", F.col("_commit") < F.col("_changed_in"))
-        return rows.drop(RETIRED, "_commit")
+        return rows.drop("_commit")

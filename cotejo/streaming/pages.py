@@ -60,7 +60,7 @@ class PageIngest:
 
     def _winners(self, good: DataFrame) -> DataFrame:
         """The responses that nothing stored is later than. On a replay that includes those it stored itself."""
-        standing = self.pages.read().select(*PAGE_KEY, F.struct(*RESPONSE_ORDER).alias("standing"))
+        standing = self.pages.lookup(good).select(*PAGE_KEY, F.struct(*RESPONSE_ORDER).alias("standing"))
         newest = latest_per_key(good, PAGE_KEY, RESPONSE_ORDER).join(standing, list(PAGE_KEY), "left")
         return newest.where(F.isnull("standing") | (F.struct(*RESPONSE_ORDER) >= F.col("standing"))).drop("standing")
 

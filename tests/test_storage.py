@@ -68,8 +68,8 @@ def test_a_rerun_replaces_its_own_day_also_with_nothing(spark, tmp_path):
 
 def test_stored_table_follows_a_dictionary_through_upserts_and_merges(spark, tmp_path):
     random, expected = Random(6), {}
-    for number in range(9):
-        table = StoredTable(spark, str(tmp_path), PAIRS, ["key"], max_folders=3)
+    for number in range(14):
+        table = StoredTable(spark, str(tmp_path), PAIRS, ["key"], merge_every=2)
         assert table.exists == (number > 0) and table.progress == (number - 1 if number else None)
         assert bag(table.read()) == bag((key, value) for key, values in expected.items() for value in values)
         changes = {key: [f"v{number}"] * random.randrange(3) for key in random.sample([None, 1, 2, 3, 4], 3)}
