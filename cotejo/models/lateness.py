@@ -1,8 +1,8 @@
 """Learn whose filings tend to reach the portal after their daily audit, to tell mere delays from losses.
 
-The model is an empirical-Bayes rate. An institution's late share is pulled towards the overall share, the more so
-the fewer filings it has and the more alike institutions turn out to be. Filings of closed days, which queue up
-behind a weekend, get their own rate, pulled towards the institution's.
+The model is a hierarchy of beta-binomial rates. An institution's late share is pulled towards the overall share, the
+more so the fewer filings it has. Its filings of business days and those of closed days, which queue up behind a
+weekend, then each get their own rate, pulled towards the institution's.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from cotejo.plans.portal.records import read_records
 from cotejo.runtime import fresh_folder, stage
 from cotejo.schemas import INSTITUTION
 
-# Prior weights, in filings: the range for the overall share, and that of an institution's share on a kind of day.
-_OVERALL_WEIGHTS = (1.0, 50.0)
+# How many filings each prior is worth: the overall share to an institution, and that one's to a kind of day.
+_OVERALL_WEIGHT = 2
 _INSTITUTION_WEIGHT = 40
 
 _MODEL_SCHEMA = "tipo_entidad int, codigo_entidad int, business_day_rate double, closed_day_rate double"
@@ -40,22 +40,6 @@ def label_filings(records: DataFrame, calendar: BusinessCalendar) -> DataFrame:
     )
 
 
-def _prior(counts: DataFrame) -> tuple[float, float]:
-    """The mean and weight of a beta prior on institutions' late shares, by the method of moments."""
-    institutions, filings, late, squares = counts.selectExpr(
-        "count(*)", "sum(filings)", "sum(late)", "sum(late / filings * late)"
-    ).first()
-    lightest, heaviest = _OVERALL_WEIGHTS
-    if not filings:
-        return 0.0, lightest
-    share = late / filings
-    chance_spread = share * (1 - share)
-    excess_spread = squares - late * share - (institutions - 1) * chance_spread
-    if excess_spread <= 0:
-        return share, heaviest
-    return share, min(max((filings - institutions) * chance_spread / excess_spread - 1, lightest), heaviest)
-
-
 def fit(filings: DataFrame, path: str) -> None:
     """Store the rates of each institution in labelled filings, and a row without institution for all others."""
     counts = filings.groupBy(*INSTITUTION).agg(
@@ -64,8 +48,8 @@ def fit(filings: DataFrame, path: str) -> None:
         F.count_if("es_habil").alias("business_filings"),
         F.count_if(F.col("es_habil") & F.col("is_late")).alias("business_late"),
     )
-    share, weight = _prior(counts)
-    own_share = (F.col("late") + weight * share) / (F.col("filings") + weight)
+    share = filings.agg(F.avg(F.col("is_late").cast("int"))).first()[0] or 0.0
+    own_share = (F.col("late") + _OVERALL_WEIGHT * share) / (F.col("filings") + _OVERALL_WEIGHT)
 
     def rate(late: str, filings: str) -> Column:
         return (F.expr(late) + _INSTITUTION_WEIGHT * own_share) / (F.expr(filings) + _INSTITUTION_WEIGHT)

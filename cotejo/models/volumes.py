@@ -2,7 +2,7 @@
 
 Volumes move in steps, as funds open and close, and dip when a day is lost. A quantile of the last few days follows
 the steps and ignores the dips. Which quantile of how many days is learned from the past: every candidate forecasts
-the two horizons before the real one, and the one with the least absolute error over all institutions is used.
+the two horizons before the real one, and the three with the least absolute error over all institutions are averaged.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from cotejo.schemas import INSTITUTION
 # An institution is forecast if it published in this many days before the forecast starts.
 ACTIVE_DAYS = 28
 _BACKTESTS = 2
+_AVERAGED = 3
 
 # Days looked back and the quantile taken of them; no quantile stands for their mean.
 Candidate = tuple[int, float | None]
@@ -58,8 +59,8 @@ def _forecast(candidate: Candidate, origin: int) -> str:
     return f"double(sort_array({_days_before(origin, days)})[{int(quantile * days)}])"
 
 
-def choose_candidate(volumes: DataFrame, origin: int, horizon: int) -> Candidate:
-    """The candidate that would have done best over the horizons that end at day ``origin``."""
+def best_candidates(volumes: DataFrame, origin: int, horizon: int) -> list[Candidate]:
+    """The candidates that would have done best over the horizons that end at day ``origin``."""
     trials = union_by_name(
         volumes.where(_is_active(start)).selectExpr(
             f"slice(volumes, {start + 1}, {horizon}) AS actuals",
@@ -68,18 +69,18 @@ def choose_candidate(volumes: DataFrame, origin: int, horizon: int) -> Candidate
         for start in range(origin - _BACKTESTS * horizon, origin, horizon)
     )
     error = F.expr("round(sum(aggregate(actuals, 0D, (total, actual) -> total + abs(actual - level))), 3) AS error")
-    best = trials.groupBy("candidate").agg(error).orderBy("error", "candidate").first()
-    return CANDIDATES[best.candidate if best else 0]
+    best = trials.groupBy("candidate").agg(error).orderBy("error", "candidate").take(_AVERAGED)
+    return [CANDIDATES[row.candidate] for row in best] or [CANDIDATES[0]]
 
 
 def forecast_volumes(records: DataFrame, start: date, horizon: int) -> DataFrame:
     """Actual and expected rows per active institution for ``horizon`` days from ``start``."""
     origin = ACTIVE_DAYS + _BACKTESTS * horizon
     volumes = stage(daily_volumes(records, start - timedelta(origin), origin + horizon), "volumes")
-    level = _forecast(choose_candidate(volumes, origin, horizon), origin)
+    levels = [_forecast(candidate, origin) for candidate in best_candidates(volumes, origin, horizon)]
     days = volumes.where(_is_active(origin)).selectExpr(
         *INSTITUTION,
-        f"{level} AS expected_rows",
+        f"({' + '.join(levels)}) / {len(levels)} AS expected_rows",
         f"posexplode(slice(volumes, {origin + 1}, {horizon})) AS (day, actual_rows)",
     )
     fecha_corte = F.date_add(date_literal(start), "day").alias("fecha_corte")

@@ -53,5 +53,6 @@ def read_sides(
     """
     warehouse, raw = Warehouse.read(spark, data_dir), read_table(spark, data_dir, "registros_api")
     if as_of is not None:
-        warehouse, raw = warehouse.loaded_before(as_of), raw.where(F.col("publicado_en") < wall_clock(as_of))
+        warehouse = warehouse.with_facts_where(F.col("cargado_en") < wall_clock(as_of))
+        raw = raw.where(F.col("publicado_en") < wall_clock(as_of))
     return Sides(build_report(warehouse.between(start, end), columns), portal_side(raw, columns, start, end))

@@ -14,7 +14,7 @@ from cotejo.schemas import INSTITUTION, OWN_LINE
 from cotejo.sources.tables import read_table
 
 # An institution as one number that sorts like its type and code.
-_AS_NODE = f"bigint(tipo_entidad) * {2**32} + (codigo_entidad + {2**31})"
+_AS_NODE = f"shiftleft(bigint(tipo_entidad), 32) | (codigo_entidad + {2**31})"
 
 
 def _from_node(node: str, type_name: str, code_name: str) -> list[str]:

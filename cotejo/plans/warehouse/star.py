@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotejo.functions.dates import wall_clock
 from cotejo.operators.frames import within_dates
 from cotejo.schemas import INSTITUTION, REPORT_KIND, REPORT_NUMBER
 from cotejo.sources.tables import read_table
@@ -65,13 +64,9 @@ class Warehouse:
         named = f"tie_id BETWEEN {min(ids)} AND {max(ids)} AND tie_id IN ({', '.join(map(str, ids))})"
         return replace(self, days=days, facts=self.facts.where(named))
 
-    def loaded_before(self, moment: date | datetime) -> Warehouse:
-        """The warehouse as it stood at a past moment."""
-        return replace(self, facts=self.facts.where(F.col("cargado_en") < wall_clock(moment)))
-
-    def loaded_since(self, moment: date | datetime) -> Warehouse:
-        """Only the facts loaded at or after a moment."""
-        return replace(self, facts=self.facts.where(F.col("cargado_en") >= wall_clock(moment)))
+    def with_facts_where(self, condition: Column) -> Warehouse:
+        """Only some facts, such as those loaded by a given time."""
+        return replace(self, facts=self.facts.where(condition))
 
     def report_facts(self, attributes: Collection[int] | None = None) -> DataFrame:
         """The fund report's facts, or those of some attributes, with their cell and day (``fecha_corte``)."""

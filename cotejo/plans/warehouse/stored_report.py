@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotejo.functions.dates import wall_clock
 from cotejo.operators.frames import union_by_name
 from cotejo.operators.ranking import with_global_rank
 from cotejo.plans.warehouse.report import REPORT_SCHEMA, build_report, read_report
@@ -48,15 +49,17 @@ def refresh_report(table: StoredTable, warehouse: Warehouse, until: datetime | N
     touch are therefore rebuilt from all their facts, and replaced even if that leaves them empty. The table
     records the load time it has reached, so repeating an increment does nothing.
     """
+    loaded = F.col("cargado_en")
     if until is None:
-        last_load = warehouse.facts.agg(F.max("cargado_en")).first()[0] or datetime.min
-        until = last_load + timedelta(microseconds=1)
-    target, reached = until.isoformat(timespec="microseconds"), table.progress
-    visible = warehouse.loaded_before(until)
+        through = warehouse.facts.agg(F.max(loaded)).first()[0] or datetime.min
+    else:
+        through = until - timedelta(microseconds=1)
+    target, reached = through.isoformat(timespec="microseconds"), table.progress
+    visible = warehouse.with_facts_where(loaded <= wall_clock(through))
     if reached is None:
         table.upsert(build_report(visible).withColumn("refreshed", F.lit(False)), target)
     elif reached < target:
-        new_facts = visible.loaded_since(datetime.fromisoformat(reached)).report_facts()
+        new_facts = visible.with_facts_where(loaded > wall_clock(datetime.fromisoformat(reached))).report_facts()
         touched = stage(new_facts.select("fecha_corte").distinct(), "dates")
         rebuilt = build_report(visible.on_dates(touched)).withColumn("refreshed", F.lit(True))
         table.upsert(union_by_name([rebuilt, touched.withColumn(RETIRED, F.lit(True))]), target)

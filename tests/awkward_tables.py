@@ -65,6 +65,7 @@ def _registry(random: Random) -> list[dict]:
     listed = [(*holder, fund) for holder, fund in product(dict.fromkeys(INSTITUTIONS.values()), [*FUNDS, None])]
     successors = random.sample(range(-20, 20), 40)
     handed_on = [(20, code, 1000 + place + step) for place, code in enumerate(successors) for step in (0, 1)]
+    extreme = product([-(2**31), 2**31 - 1], [-(2**31), 2**31 - 1], [2**63 - 1])
     return [
         {
             "tipo_entidad": kind,
@@ -76,7 +77,7 @@ def _registry(random: Random) -> list[dict]:
             "cerrado": random.choice([None, 0, 1, 2]),
             "fecha_hasta_trans": random.choice([None, date.max, *DAYS[-12::3]]),
         }
-        for kind, code, fund in listed + handed_on
+        for kind, code, fund in [*listed, *handed_on, *extreme]
         if fund != 13
         for _ in range(random.choice([0, 1, 1, 1, 1, 1, 1, 1, 2, 3]))
     ]

@@ -77,12 +77,12 @@ def test_the_export_is_sorted_within_each_year_and_replaced_by_a_rerun(spark, sa
 
 def test_an_increment_can_empty_a_date_and_is_applied_once(spark, tmp_path):
     def fact(day, attribute, loaded):
-        moment = datetime(2024, 1, loaded)
+        moment = datetime(2024, 1, loaded) if loaded else datetime.max
         return {"inm_id": attribute, "tie_id": day, "ent_id": 1, "valor": Decimal(7), "cargado_en": moment}
 
     holder = {"tipo_entidad": 5, "codigo_entidad": 5}
     tables = {
-        "insumo_entidad": [fact(1, 2, 3), fact(1, 3, 3), fact(2, 2, 3), fact(2, 3, 3), fact(2, 3, 9)],
+        "insumo_entidad": [fact(1, 2, 3), fact(1, 3, 3), fact(2, 2, 3), fact(2, 3, 3), fact(2, 3, 9), fact(2, 3, 0)],
         "insumos": [{"inm_id": code, "tipo_informe": 77, "nivel1": 523, "nivel2": code} for code in (2, 3)],
         "tiempo": [{"tie_id": day, "fecha": date(2024, 1, day)} for day in (1, 2)],
         "entidades": [{"ent_id": 1, **holder}],
