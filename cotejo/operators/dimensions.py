@@ -1,0 +1,23 @@
+"""Join facts to a dimension when one key may hold a large share of them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MOST_ROWS_BROADCAST = 500_000
+SALTS = 32
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The inner join of a table or stream of facts with a dimension table.
+
+    For a table, adaptive execution broadcasts a small dimension and otherwise splits the hot keys. A stateful stream
+    runs without it, so there the dimension is counted, and if it is too large to broadcast every key is salted.
+    """
+    if not facts.isStreaming:
+        return facts.join(dimension, key)
+    if dimension.count() <= MOST_ROWS_BROADCAST:
+        return facts.join(F.broadcast(dimension), key)
+    copies = dimension.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt").hint("merge")
+    return facts.withColumn("_salt", F.spark_partition_id() % SALTS).join(copies, [key, "_salt"]).drop("_salt")

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotejo.operators.dimensions import join_dimension
 from cotejo.operators.frames import within_dates
 from cotejo.schemas import INSTITUTION, REPORT_KIND, REPORT_NUMBER
 from cotejo.sources.tables import read_table
@@ -22,10 +23,9 @@ _MOST_DAYS_NAMED = 1000
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The five warehouse tables. ``facts`` may be a stream.
+    """The five warehouse tables. ``facts`` may be a stream, and ``filings`` is set by :meth:`of_filings`.
 
-    Cells, institutions and the registry grow with the data, so no join here carries a broadcast hint. Spark
-    broadcasts them while their size allows, and otherwise shuffles and splits the hot keys.
+    Cells, institutions and the registry grow with the data, so they are broadcast only while their size allows.
     """
 
     facts: DataFrame
@@ -73,9 +73,10 @@ class Warehouse:
         cells = self.cells.where(REPORT_CELLS)
         if attributes is not None:
             cells = cells.where(F.col("nivel2").isin(sorted(attributes)))
-        return self.facts.join(cells, "inm_id").join(self.days.withColumnRenamed("fecha", "fecha_corte"), "tie_id")
+        days = self.days.withColumnRenamed("fecha", "fecha_corte")
+        return join_dimension(self.facts, cells, "inm_id").join(days, "tie_id")
 
     def line_facts(self, attributes: Collection[int] | None = None) -> DataFrame:
         """:meth:`report_facts` with their institution: the whole star join."""
-        facts = self.report_facts(attributes).join(self.institutions, "ent_id")
+        facts = join_dimension(self.report_facts(attributes), self.institutions, "ent_id")
         return facts if self.filings is None else facts.join(self.filings, ["fecha_corte", *INSTITUTION], "left_semi")

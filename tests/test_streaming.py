@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cotejo import streaming
+from cotejo.operators import dimensions
 from cotejo.sources.stored_table import StoredTable
 from cotejo.streaming.pages import PageIngest
 from cotejo.streaming.upserts import STATE_SETTINGS
@@ -73,3 +74,8 @@ def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward,
     streaming.stream_gap_spells(spark, awkward, str(tmp_path))
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_dimensions_too_large_to_broadcast_are_salted_to_the_same_result(spark, sample, monkeypatch):
+    monkeypatch.setattr(dimensions, "MOST_ROWS_BROADCAST", 0)
+    assert_matches_definition(streaming.stream_report_lines(spark, sample), sample, "stream_report_lines")
