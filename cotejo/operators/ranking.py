@@ -12,19 +12,23 @@ from cotejo.operators.frames import join_matching_nulls
 from cotejo.runtime import stage
 
 
-def with_global_rank(rows: DataFrame, name: str, order: Sequence[str], descending: bool = False) -> DataFrame:
+def with_global_rank(
+    rows: DataFrame, name: str, order: Sequence[str], descending: bool = False, ties: str | None = None
+) -> DataFrame:
     """Add 1 plus the number of rows that sort strictly before the row. Null is the smallest value.
 
+    ``ties`` names a further column for the number of rows that share the rank.
+
     Ties are counted first, so a frequent value weighs one row. The distinct values are cut into ranges and
     ranked within each, starting from the total of the earlier ranges; only those totals, one per range, are
     collected. ``rows`` is read twice, so stage it if it is costly.
     """
     sort = [F.desc(column) if descending else F.asc(column) for column in order]
-    ties = rows.groupBy(*order).agg(F.count("*").alias("_ties"))
-    ranges = stage(ties.repartitionByRange(*sort).withColumn("_range", F.spark_partition_id()), "ranges")
+    counted = rows.groupBy(*order).agg(F.count("*").alias("_ties"))
+    ranges = stage(counted.repartitionByRange(*sort).withColumn("_range", F.spark_partition_id()), "ranges")
     totals = dict(ranges.groupBy("_range").agg(F.sum("_ties")).collect())
     starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[_range]")
     so_far = Window.partitionBy("_range").orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranks = ranges.select(*order, (start + F.sum("_ties").over(so_far) - F.col("_ties")).alias(name))
-    return join_matching_nulls(rows, ranks, order)
+    ranks = ranges.select(*order, (start + F.sum("_ties").over(so_far) - F.col("_ties")).alias(name), "_ties")
+    return join_matching_nulls(rows, ranks.withColumnRenamed("_ties", ties) if ties else ranks.drop("_ties"), order)

@@ -18,17 +18,22 @@ from cotejo.sources.stored_table import RETIRED, StoredTable
 
 REPORT_ORDER = ("fecha_corte", "tipo_entidad", "nombre_tipo_entidad", "codigo_entidad", "tipo_patrimonio")
 
+_ROWS_PER_TASK = 2_000_000
+
 
 def export_report(report: DataFrame, output_dir: str) -> DataFrame:
     """Write ``<output_dir>/fund_report/anho=<year>/``, replacing an earlier export, and read it back.
 
-    A year's files, taken in the order of their names, hold its rows in ``REPORT_ORDER``. Tasks get equal ranges
-    of that order, so neither a large year nor a long run of ties falls to one of them.
+    A year's files, taken in the order of their names, hold its rows in ``REPORT_ORDER``. The ranks deal that order
+    out to tasks in equal runs, without sampling, so neither a large year nor a long run of ties falls to one of them.
     """
     rows = stage(report.withColumn("_row", F.monotonically_increasing_id()), "report")
-    ranked = with_global_rank(rows.withColumn("anho", F.year("fecha_corte")), "sort_rank", REPORT_ORDER)
+    ranked = with_global_rank(rows.withColumn("anho", F.year("fecha_corte")), "sort_rank", REPORT_ORDER, ties="ties")
+    total = rows.count()
+    tasks = max(total // _ROWS_PER_TASK + 1, report.sparkSession.sparkContext.defaultParallelism)
+    task = F.expr(f"int((sort_rank - 1 + pmod(xxhash64(_row), ties)) div {total // tasks + 1})")
     ordered = (
-        ranked.repartitionByRange("sort_rank", "_row")
+        ranked.repartitionById(tasks, task)
         .select(*report.columns, "anho", "sort_rank")
         .sortWithinPartitions("anho", "sort_rank")
     )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import time
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import partial
 from http.client import HTTPException
+from itertools import pairwise
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
@@ -62,12 +64,32 @@ class Pager:
                 failure = error
         raise PortalError(f"No answer for {start} to {end} at offset {offset}: {failure}") from failure
 
-    def pages(self, start: date, end: date) -> Iterator[list[dict]]:
-        """All pages of a date range. A source may send fewer records than asked; only an empty page is the end."""
-        offset = 0
-        while records := self.page(start, end, offset, self.limit):
+    def pages(self, start: date, end: date, offset: int = 0, stop: int | None = None) -> Iterator[list[dict]]:
+        """The pages of a date range from ``offset`` up to the offset ``stop``, or else to the end.
+
+        A source may send fewer records than asked for; only an empty page is the end.
+        """
+        while stop is None or offset < stop:
+            records = self.page(start, end, offset, self.limit if stop is None else min(self.limit, stop - offset))
+            if not records:
+                return
+            yield records if stop is None else records[: stop - offset]
             offset += len(records)
-            yield records
+
+    def offset_ranges(self, start: date, end: date, size: int) -> list[tuple[int, int | None]]:
+        """Cut a date range's records into runs of ``size``, the last of them open-ended.
+
+        Sources do not tell how many records they have, so the end is searched for with requests for one record.
+        """
+
+        def is_empty(run: int) -> bool:
+            return not self.page(start, end, run * size, 1)
+
+        bound = 1
+        while not is_empty(bound):
+            bound *= 2
+        runs = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_empty)
+        return list(pairwise([*range(0, runs * size, size), None]))
 
 
 def field_texts(records: list[dict], fields: list[str]) -> list[list[str | None]]:

@@ -1,4 +1,4 @@
-"""Fetch a date range from a paged JSON portal, with one task per calendar slice."""
+"""Fetch a date range from a paged JSON portal, in parallel."""
 
 from __future__ import annotations
 
@@ -15,27 +15,37 @@ from cotejo.sources import paging
 # Tasks receive the paging code with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(paging)
 
+RECORDS_PER_TASK = 100_000
 _ROWS_PER_BATCH = 10_000
 
 
 def fetch_slices(
-    spark: SparkSession, pager: paging.Pager, fields: Iterable[str], start: date, end: date, unit: Unit = "year"
+    spark: SparkSession,
+    pager: paging.Pager,
+    fields: Iterable[str],
+    start: date,
+    end: date,
+    unit: Unit = "year",
+    records_per_task: int = RECORDS_PER_TASK,
 ) -> DataFrame:
     """The records dated ``start`` through ``end``: ``fields`` as text, ``slice_start`` and ``slice_end``.
 
-    The source is asked for one record at once, so a dead portal fails before any task starts. Offsets only make
-    sense in sequence, so each slice is one task, which holds one page at a time; choose a finer ``unit`` for
-    more tasks. A lost task fetches its slice again from the start. Every action on the result fetches anew.
+    The source is asked for one record at once, so a dead portal fails before any task starts. Each calendar slice is
+    then paged by one task, or by several at different offsets if it has more than ``records_per_task``. A task holds
+    one page at a time, and a lost task just fetches its part again. Every action on the result fetches anew.
     """
     pager.page(start, end, 0, 1)
-    fields = list(fields)
-    slices = [tuple(period) for period in periods_between(start, end, unit)]
-    field_texts = paging.field_texts
-
-    def fetch_slice(first: date, last: date) -> Iterator[pa.RecordBatch]:
-        for page in pager.pages(first, last):
-            for offset in range(0, len(page), _ROWS_PER_BATCH):
-                records = page[offset : offset + _ROWS_PER_BATCH]
+    fields, field_texts = list(fields), paging.field_texts
+    parts = [
+        (*period, *offsets)
+        for period in periods_between(start, end, unit)
+        for offsets in pager.offset_ranges(*period, records_per_task)
+    ]
+
+    def fetch_part(first: date, last: date, offset: int, stop: int | None) -> Iterator[pa.RecordBatch]:
+        for page in pager.pages(first, last, offset, stop):
+            for place in range(0, len(page), _ROWS_PER_BATCH):
+                records = page[place : place + _ROWS_PER_BATCH]
                 texts = [pa.array(column, pa.string()) for column in field_texts(records, fields)]
                 bounds = [pa.repeat(day, len(records)) for day in (first, last)]
                 yield pa.record_batch([*texts, *bounds], names=[*fields, "slice_start", "slice_end"])
@@ -43,7 +53,7 @@ def fetch_slices(
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["id"].to_pylist():
-                yield from fetch_slice(*slices[number])
+                yield from fetch_part(*parts[number])
 
     schema = ", ".join([*(f"`{name}` string" for name in fields), "slice_start date", "slice_end date"])
-    return spark.range(len(slices), numPartitions=max(len(slices), 1)).mapInArrow(fetch, schema)
+    return spark.range(len(parts), numPartitions=max(len(parts), 1)).mapInArrow(fetch, schema)

@@ -13,11 +13,11 @@ from cotejo.sources.jdbc import Database
 from cotejo.sources.paging import PageSource
 
 
-def portal_of(records: list[tuple[date, dict]], largest_page: int, broken_from: int | None = None) -> PageSource:
-    """A page source over dated records that cuts pages short and, from an offset on, refuses to answer."""
+def portal_of(records: list[tuple[date, dict]], largest_page: int, broken_at: int | None = None) -> PageSource:
+    """A page source over dated records that cuts pages short and refuses to answer at one offset."""
 
     def answer(start: date, end: date, offset: int, limit: int) -> str:
-        if broken_from is not None and offset >= broken_from:
+        if offset == broken_at:
             raise ConnectionError("refused")
         matching = [record for day, record in records if start <= day <= end]
         return json.dumps(matching[offset : offset + min(limit, largest_page)])

@@ -29,6 +29,13 @@ def test_short_pages_do_not_end_a_slice_and_every_record_comes_once(spark):
     assert bag(fetched) == bag((str(n), None, *year_slice(day)) for n, day in enumerate(DAYS) if START <= day <= END)
 
 
+@pytest.mark.parametrize(("records_per_task", "tasks"), [(1, 12), (2, 7), (3, 5), (7, 3)])
+def test_a_large_slice_is_shared_among_tasks(spark, records_per_task, tasks):
+    fetched = fetch_slices(spark, Pager(portal_of(RECORDS, 2)), ["id"], START, END, records_per_task=records_per_task)
+    assert fetched.rdd.getNumPartitions() == tasks
+    assert bag(fetched) == bag((str(n), *year_slice(day)) for n, day in enumerate(DAYS) if START <= day <= END)
+
+
 def test_finer_slices_fetch_the_same_records(spark):
     fetched = fetch_slices(spark, Pager(portal_of(RECORDS, 100), limit=1), ["dia"], START, END, unit="month")
     assert bag(fetched.select("dia")) == bag((str(day),) for day in DAYS if START <= day <= END)
@@ -42,11 +49,11 @@ def test_an_empty_fetch_has_its_columns(spark, end):
 
 def test_a_dead_portal_fails_before_any_task(spark):
     with pytest.raises(PortalError, match="offset 0"):
-        fetch_slices(spark, Pager(portal_of(RECORDS, 2, broken_from=0), pause=0), ["id"], START, END)
+        fetch_slices(spark, Pager(portal_of(RECORDS, 2, broken_at=0), pause=0), ["id"], START, END)
 
 
 def test_a_failing_second_page_fails_the_job(spark):
-    fetched = fetch_slices(spark, Pager(portal_of(RECORDS, 2, broken_from=2), pause=0), ["id"], START, END)
+    fetched = fetch_slices(spark, Pager(portal_of(RECORDS, 2, broken_at=2), pause=0), ["id"], START, END)
     with pytest.raises(Exception, match="offset 2: refused"):
         fetched.count()
 
