@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,14 +15,19 @@ LARGER_SIDE = "El campo {larger} tiene mas registros que el {smaller}"
 NO_COUNTS = "evaluar"
 
 
+def _first_label(cases: Iterable[tuple[Column, str]]) -> Column:
+    first, *others = cases
+    return reduce(lambda chain, case: chain.when(*case), others, F.when(*first))
+
+
 def decode(code: Column, labels: Mapping[int, str]) -> Column:
     """The label of a code; null for a code that has none."""
-    return F.coalesce(*[F.when(code == value, label) for value, label in labels.items()])
+    return _first_label((code == value, label) for value, label in labels.items())
 
 
 def band(value: Column, bands: Mapping[tuple[int, int], str], default: str) -> Column:
     """The label of the first inclusive range that holds the value; ``default`` for other values and null."""
-    return F.coalesce(*[F.when(value.between(*bounds), label) for bounds, label in bands.items()], F.lit(default))
+    return _first_label((value.between(*bounds), label) for bounds, label in bands.items()).otherwise(default)
 
 
 def count_verdict(left: str, right: str) -> Column:

@@ -29,9 +29,8 @@ def _typed(field: str) -> Column:
 def quarantine_reason() -> Column:
     """Why a text record cannot be audited; null if it can."""
     no_date, no_fund = (_typed(field).isNull() for field in _REQUIRED)
-    return F.when(no_date, F.when(no_fund, "unreadable_date_and_fund").otherwise("unreadable_date")).when(
-        no_fund, "unreadable_fund"
-    )
+    without_date = F.when(no_fund, "unreadable_date_and_fund").otherwise("unreadable_date")
+    return F.when(no_date, without_date).when(no_fund, "unreadable_fund")
 
 
 def unreadable_records(raw: DataFrame) -> DataFrame:

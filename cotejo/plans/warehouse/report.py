@@ -58,6 +58,8 @@ _CODES = {
     "tipo_participa": "tipo_participa",
 }
 
+_LABEL_COLUMNS = {"descrip_estado", "descrip_cerrado", "estado_real", "descrip_tip_pat"}
+
 # Labels of the registry's status and closed flag, and the investor type of each range of share classes.
 ACTIVE, CLOSED = "Activo", "Cerrado"
 STATUS_LABELS = {1: ACTIVE, 2: "Liquidación", 3: "Inactivo"}
@@ -82,14 +84,6 @@ def status_on(day: Column, last_day: Column) -> Column:
     return F.when(day > last_day, CLOSED).otherwise(ACTIVE)
 
 
-_LABELS = {
-    "descrip_estado": lambda: decode(F.col("estado"), STATUS_LABELS),
-    "descrip_cerrado": lambda: decode(F.col("cerrado"), CLOSED_LABELS),
-    "estado_real": lambda: status_on(F.col("fecha_corte"), F.col("fecha_hasta_trans")),
-    "descrip_tip_pat": lambda: investor_type(F.col("tipo_participa")),
-}
-
-
 def pivot_lines(warehouse: Warehouse, **totals: Column) -> DataFrame:
     """One row per filed line with its 18 attributes, and any further aggregates of its facts."""
     return pivot_sums(warehouse.line_facts(), LINE_KEY, "nivel2", "valor", ATTRIBUTES, **totals)
@@ -120,10 +114,19 @@ def build_report(warehouse: Warehouse, columns: Sequence[str] = REPORT_COLUMNS)
     A line gives one row for each registry row of its fund: none if the fund is not registered, several if it is
     listed more than once. Institutions' own lines are left out.
     """
-    needed = {*columns, *REGISTRY_KEY, *(["tipo_participa"] if "descrip_tip_pat" in columns else [])}
     funds = registered_funds(warehouse).where(f"codigo_neg <> {OWN_LINE}")
-    report = coded_lines(warehouse, needed).join(funds, list(REGISTRY_KEY))
-    return report.select(*[_LABELS[name]().alias(name) if name in _LABELS else name for name in columns])
+    if _LABEL_COLUMNS.isdisjoint(columns):
+        return coded_lines(warehouse, {*columns, *REGISTRY_KEY}).join(funds, list(REGISTRY_KEY)).select(*columns)
+    fund_labels = {
+        "descrip_estado": decode(F.col("estado"), STATUS_LABELS),
+        "descrip_cerrado": decode(F.col("cerrado"), CLOSED_LABELS),
+    }
+    line_labels = {
+        "estado_real": status_on(F.col("fecha_corte"), F.col("fecha_hasta_trans")),
+        "descrip_tip_pat": investor_type(F.col("tipo_participa")),
+    }
+    lines = coded_lines(warehouse, {*columns, *REGISTRY_KEY, "tipo_participa"})
+    return lines.join(funds.withColumns(fund_labels), list(REGISTRY_KEY)).withColumns(line_labels).select(*columns)
 
 
 def read_report(spark: SparkSession, data_dir: str, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:

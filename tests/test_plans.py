@@ -13,6 +13,7 @@ from tests.support import assert_matches_definition, settings, write_tables
 
 SINGLE_PASS_JOBS = [
     "absent_cells",
+    "allowance_false_alarms",
     "audit_totals",
     "calendar_gaps",
     "daily_audit_backfill",
@@ -64,6 +65,12 @@ def test_the_report_takes_one_shuffle(spark, sample):
     assert executed_plan(warehouse.fund_report(spark, sample)).count("Exchange hashpartitioning") == 1
 
 
+def test_the_reports_generated_code_is_small_enough_for_the_jvm_to_compile(spark, sample, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        warehouse.fund_report(spark, sample).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_date_range_reaches_the_scan_of_the_facts(spark, sample):
     plan = executed_plan(warehouse.fund_report(spark, sample, date(2024, 1, 6), date(2024, 1, 9)))
     assert re.search(r"PushedFilters: .*In\(tie_id", scans_of(plan, "insumo_entidad")[0])
