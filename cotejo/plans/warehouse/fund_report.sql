@@ -5,12 +5,13 @@ SELECT l.fecha_corte, l.tipo_entidad, l.nombre_tipo_entidad, l.codigo_entidad, l
        r.cerrado, MAP {0: 'Activo', 1: 'Cerrado'}[r.cerrado] AS descrip_cerrado,
        r.fecha_hasta_trans, if(l.fecha_corte > r.fecha_hasta_trans, 'Cerrado', 'Activo') AS estado_real,
        l.codigo_neg, l.princ_compar, l.tipo_participa,
-       -- The investor type of each hundred of share classes.
-       coalesce(MAP {
-           1: 'Clientes inversionistas', 2: 'Clientes inversionistas', 3: 'Clientes inversionistas',
-           4: 'Inversionistas institucionales y/o profesionales', 5: 'Clientes inversionistas',
-           6: 'Cuentas omnibus', 7: 'Otros inversionistas', 8: 'Otros tipos de participaciones'
-       }[l.tipo_participa // 100], 'NA') AS descrip_tip_pat,
+       -- The investor type of each range of share classes.
+       CASE WHEN tipo_participa BETWEEN 100 AND 399 OR tipo_participa BETWEEN 500 AND 599 THEN 'Clientes inversionistas'
+            WHEN tipo_participa BETWEEN 400 AND 499 THEN 'Inversionistas institucionales y/o profesionales'
+            WHEN tipo_participa BETWEEN 600 AND 699 THEN 'Cuentas omnibus'
+            WHEN tipo_participa BETWEEN 700 AND 799 THEN 'Otros inversionistas'
+            WHEN tipo_participa BETWEEN 800 AND 899 THEN 'Otros tipos de participaciones'
+            ELSE 'NA' END AS descrip_tip_pat,
        rend_abon, precio_cierre, num_unid_d_anterior, vlr_unid, aporte, retiro, anulac, vlr_fondo, num_inver,
        rent_dia, rent_mes, rent_sem, rent_anual
 FROM coded_lines l
