@@ -79,14 +79,17 @@ def star_schema_reader(spark: SparkSession, database: Database, schema: str, uni
         f"WHERE f.inm_id IN (SELECT inm_id FROM {schema}.insumos WHERE {REPORT_CELLS})) dated_facts"
     )
 
-    def copy(table: str) -> DataFrame:
-        types = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(TABLE_SCHEMAS[table])}
-        rows = database.query(spark, f"SELECT {', '.join(types)} FROM {schema}.{table}")
-        return stage(cast_columns(rows, types), table)
+    def copy(table: str, rows: DataFrame) -> DataFrame:
+        declared = [column for column in StructType.fromDDL(TABLE_SCHEMAS[table]) if column.name in rows.columns]
+        return stage(cast_columns(rows, {column.name: column.dataType.simpleString() for column in declared}), table)
+
+    def dimension(table: str) -> DataFrame:
+        columns = ", ".join(StructType.fromDDL(TABLE_SCHEMAS[table]).names)
+        return copy(table, database.query(spark, f"SELECT {columns} FROM {schema}.{table}"))
 
     def read(start: date, end: date) -> ReportSource:
-        facts = stage(database.read_slices(spark, dated_facts, "fecha", start, end, unit), "facts")
-        return PivotedReport(Warehouse(facts, *map(copy, DIMENSION_TABLES)))
+        facts = copy("insumo_entidad", database.read_slices(spark, dated_facts, "fecha", start, end, unit))
+        return PivotedReport(Warehouse(facts, *map(dimension, DIMENSION_TABLES)))
 
     return read
 

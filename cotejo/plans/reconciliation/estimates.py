@@ -42,9 +42,10 @@ def estimate_overlap(sketches: DataFrame) -> DataFrame:
 
 
 def summarise_identities(report: DataFrame, path: str) -> None:
-    """Store a Bloom filter of the report's identities, at two bytes each."""
+    """Store a Bloom filter of the report's identities, at about two bytes each; their number is only estimated."""
     hashes = stage(report.select(row_hash(IDENTITY).alias("identity")), "hashes")
-    BloomTable.build(hashes, "identity", capacity=hashes.count()).save(path)
+    distinct = hashes.agg(F.approx_count_distinct("identity")).first()[0]
+    BloomTable.build(hashes, "identity", capacity=distinct + distinct // 8).save(path)
 
 
 def screen_records(records: DataFrame, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 from datetime import date
+from itertools import product
+from random import Random
 from statistics import fmean
 
 import numpy as np
@@ -10,10 +12,9 @@ from pyspark.sql import functions as F
 
 from cotejo import models
 from cotejo.functions.hashing import uniform_draw
-from cotejo.models import lateness
+from cotejo.models import lateness, linkage
 from cotejo.models.anomalies import rank_anomalies
 from cotejo.models.clusters import SHARES, cluster_patterns
-from cotejo.models.linkage import link_records
 from cotejo.models.volumes import forecast_volumes
 from cotejo.plans.calendars.schedule import read_calendar
 from cotejo.plans.portal.records import read_records
@@ -158,6 +159,32 @@ def test_links_cover_exactly_the_unmatched_records(spark, data_dir):
             assert tuple(row[f"linked_{name}"] for name in IDENTITY) in lacking and 0 < row.link_probability <= 1
 
 
+def test_best_partners_agree_with_scoring_every_pair(spark):
+    random, fields = Random(5), list(linkage.ROUGH_KEYS)
+    weights = {field: sorted(random.uniform(-3, 3) for _ in linkage.LEVELS) for field in fields}
+
+    def rows_of(owner):
+        rows = [{owner: number, **{name: random.choice([None, 1, 2]) for name in IDENTITY}} for number in range(150)]
+        for row, field in product(rows, fields):
+            value = random.choice([None, *range(4)])
+            row |= {f"{field}_exact": value, f"{field}_rough": value and value // 2}
+        return rows, table_of(spark, ", ".join(f"{name} bigint" for name in rows[0]), [row.values() for row in rows])
+
+    def weight(one, other):
+        differing = {name for name in IDENTITY if one[name] != other[name]}
+        if not any(differing <= set(loose) for loose in linkage.FAULTS.values()):
+            return float("-inf")
+        equal = {name for name, value in one.items() if value is not None and value == other.get(name)}
+        return sum(weights[field][len(equal & {f"{field}_exact", f"{field}_rough"})] for field in fields)
+
+    (records, record_table), (rows, row_table) = rows_of("registro_id"), rows_of("partner")
+    found = linkage.best_partners(record_table, row_table, linkage.heavy_patterns(weights, 4.0)).collect()
+    best = {record["registro_id"]: max(weight(record, row) for row in rows) for record in records}
+    assert 20 < len(found) < len(records)
+    assert {link.registro_id: link.rule.weight for link in found} == {n: top for n, top in best.items() if top >= 4.0}
+    assert all(weight(records[link.registro_id], rows[link.partner]) == link.rule.weight for link in found)
+
+
 def test_miscoded_records_are_linked_back_to_their_rows(spark, sample):
     # Errors made up for the test: one part of the identity of about one record in 25 is spoilt.
     spoilt = {"fecha_corte": "N/D", "codigo_negocio": "", "codigo_entidad": "99999", "tipo_participacion": "1"}
@@ -170,6 +197,6 @@ def test_miscoded_records_are_linked_back_to_their_rows(spark, sample):
                                 FROM open_data_normalize) USING ({IDENTITY_SQL})
         WHERE side = 'left' AND left_count = 1 AND right_count = 1"""
     truth = {number: tuple(identity) for number, *identity in bag(run_sql(sample, matched))}
-    links = link_records(read_report(spark, sample), raw).where(fault.isNotNull()).collect()
+    links = linkage.link_records(read_report(spark, sample), raw).where(fault.isNotNull()).collect()
     recovered = [tuple(row[f"linked_{name}"] for name in IDENTITY) == truth[row[0]] for row in links if row[0] in truth]
     assert len(recovered) > 200 and fmean(recovered) >= 0.95

@@ -108,6 +108,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session)
 
 
+def test_a_single_machine_without_the_setting_gets_one_temporary_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert [shared_folder(session)] == [shared_folder(session)] == [str(path) for path in tmp_path.iterdir()]
+
+
 def test_actions_run_together_keep_their_order_and_their_failures(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

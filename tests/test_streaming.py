@@ -8,10 +8,12 @@ from pyspark.errors import StreamingQueryException
 from cotejo import streaming
 from cotejo.operators import dimensions
 from cotejo.sources.stored_table import StoredTable
+from cotejo.sources.tables import stream_table
 from cotejo.streaming.pages import PageIngest
+from cotejo.streaming.portal import track_gap_spells
 from cotejo.streaming.upserts import STATE_SETTINGS
 from tests.awkward_tables import awkward_rows
-from tests.support import assert_matches_definition, bag, run_sql, write_rows
+from tests.support import assert_matches_definition, bag, run_sql, write_rows, write_tables
 
 STREAMED_TABLES = {
     "stream_current_records": ["registros_api"],
@@ -79,3 +81,22 @@ def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward,
 def test_dimensions_too_large_to_broadcast_are_salted_to_the_same_result(spark, sample, monkeypatch):
     monkeypatch.setattr(dimensions, "MOST_ROWS_BROADCAST", 0)
     assert_matches_definition(streaming.stream_report_lines(spark, sample), sample, "stream_report_lines")
+
+
+def test_a_running_stream_works_off_a_backlog_in_batches_and_follows_new_files(spark, tmp_path):
+    tables = awkward_rows(seed=8)
+    late, tables["registros_api"] = tables["registros_api"][::2], tables["registros_api"][1::2]
+    data_dir = write_tables(tmp_path / "in", tables, parts=3)
+    spells = track_gap_spells(stream_table(spark, data_dir, "registros_api", bytes_per_batch=1), f"{tmp_path}/out")
+    query = spells.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert spells.table.progress == 2
+        write_rows(tmp_path / "late.parquet", "registros_api", late)
+        (tmp_path / "in/registros_api.parquet/late.parquet").hardlink_to(tmp_path / "late.parquet")
+        # The first wait may end on a listing that was taken before the file came.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_definition(spells.table.read(), data_dir, "stream_gap_spells")
