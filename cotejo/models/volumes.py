@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.functions.dates import date_literal
@@ -43,45 +43,46 @@ def daily_volumes(records: DataFrame, first: date, days: int) -> DataFrame:
     )
 
 
-def _days_before(origin: int, days: int) -> str:
-    return f"slice(volumes, {origin - days + 1}, {days})"
+def _volumes(first: int, days: int) -> Column:
+    return F.slice("volumes", first + 1, days)
 
 
-def _is_active(origin: int) -> str:
-    return f"array_max({_days_before(origin, ACTIVE_DAYS)}) > 0"
+def _is_active(origin: int) -> Column:
+    return F.array_max(_volumes(origin - ACTIVE_DAYS, ACTIVE_DAYS)) > 0
 
 
-def _forecast(candidate: Candidate, origin: int) -> str:
-    """The level that a candidate expects from day ``origin`` on, using only earlier days."""
+def _level(candidate: Candidate, origin: int) -> Column:
+    """The daily volume that a candidate expects from day ``origin`` on, using only earlier days."""
     days, quantile = candidate
+    recent = _volumes(origin - days, days)
     if quantile is None:
-        return f"aggregate({_days_before(origin, days)}, 0D, (total, volume) -> total + volume) / {days}"
-    return f"double(sort_array({_days_before(origin, days)})[{int(quantile * days)}])"
+        return F.aggregate(recent, F.lit(0.0), lambda total, volume: total + volume) / days
+    return F.sort_array(recent)[int(quantile * days)].cast("double")
 
 
 def best_candidates(volumes: DataFrame, origin: int, horizon: int) -> list[Candidate]:
     """The candidates that would have done best over the horizons that end at day ``origin``."""
     trials = union_by_name(
-        volumes.where(_is_active(start)).selectExpr(
-            f"slice(volumes, {start + 1}, {horizon}) AS actuals",
-            f"posexplode(array({', '.join(_forecast(each, start) for each in CANDIDATES)})) AS (candidate, level)",
+        volumes.where(_is_active(start)).select(
+            _volumes(start, horizon).alias("actuals"),
+            F.posexplode(F.array(*[_level(candidate, start) for candidate in CANDIDATES])).alias("candidate", "level"),
         )
         for start in range(origin - _BACKTESTS * horizon, origin, horizon)
     )
-    error = F.expr("round(sum(aggregate(actuals, 0D, (total, actual) -> total + abs(actual - level))), 3) AS error")
-    best = trials.groupBy("candidate").agg(error).orderBy("error", "candidate").take(_AVERAGED)
-    return [CANDIDATES[row.candidate] for row in best] or [CANDIDATES[0]]
+    error = F.aggregate("actuals", F.lit(0.0), lambda total, actual: total + F.abs(actual - F.col("level")))
+    ranked = trials.groupBy("candidate").agg(F.round(F.sum(error), 3).alias("error")).orderBy("error", "candidate")
+    return [CANDIDATES[row.candidate] for row in ranked.take(_AVERAGED)] or [CANDIDATES[0]]
 
 
 def forecast_volumes(records: DataFrame, start: date, horizon: int) -> DataFrame:
     """Actual and expected rows per active institution for ``horizon`` days from ``start``."""
     origin = ACTIVE_DAYS + _BACKTESTS * horizon
     volumes = stage(daily_volumes(records, start - timedelta(origin), origin + horizon), "volumes")
-    levels = [_forecast(candidate, origin) for candidate in best_candidates(volumes, origin, horizon)]
-    days = volumes.where(_is_active(origin)).selectExpr(
+    levels = [_level(candidate, origin) for candidate in best_candidates(volumes, origin, horizon)]
+    days = volumes.where(_is_active(origin)).select(
         *INSTITUTION,
-        f"({' + '.join(levels)}) / {len(levels)} AS expected_rows",
-        f"posexplode(slice(volumes, {origin + 1}, {horizon})) AS (day, actual_rows)",
+        (sum(levels) / len(levels)).alias("expected_rows"),
+        F.posexplode(_volumes(origin, horizon)).alias("day", "actual_rows"),
     )
     fecha_corte = F.date_add(date_literal(start), "day").alias("fecha_corte")
     return days.select(*INSTITUTION, fecha_corte, "actual_rows", "expected_rows")

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotejo.operators.frames import lowercase_columns
 from cotejo.sources import files
 from cotejo.sources.delimited import read_delimited
 
@@ -38,7 +39,8 @@ def write_summary(spark: SparkSession, folder: str, counts: Sequence[int], paths
 
 def read_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The summary in a run's folder."""
-    return read_delimited(spark, f"{folder}/{SUMMARY_FILE}", "observacion string, cantidad bigint, ruta string")
+    schema = "{} string, {} bigint, {} string".format(*SUMMARY_HEADER)
+    return lowercase_columns(read_delimited(spark, f"{folder}/{SUMMARY_FILE}", schema))
 
 
 def closing_notice(spark: SparkSession, folder: str) -> ClosingNotice:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cotejo.functions.dates import date_literal, date_serial, day_key
 from cotejo.functions.parsing import parse_as
-from cotejo.operators.frames import parse_columns
+from cotejo.operators.frames import named, parse_columns
 from cotejo.runtime import fresh_folder
 from cotejo.schemas import PORTAL_FIELDS
 from cotejo.sources.delimited import read_delimited, write_delimited
@@ -78,25 +78,14 @@ def find_rejects(raw: DataFrame) -> DataFrame:
     """One row per record and typed field whose text gives no value."""
     fields = [name for name, kind in PORTAL_FIELDS.items() if kind != "string"]
     checked = raw.select("registro_id", *fields, *[_typed(name).isNull().alias(f"{name}_fails") for name in fields])
-    failures = [f"if({name}_fails, struct('{name}' AS field_name, {name} AS raw_value), NULL)" for name in fields]
-    return (
-        checked.selectExpr(
-            "registro_id",
-            f"explode(array({', '.join(failures)})) AS failure",
-            f"{' OR '.join(f'{name}_fails' for name in _REQUIRED)} AS quarantined",
-        )
-        .where("failure IS NOT NULL")
-        .select("registro_id", "failure.*", "quarantined")
-        .distinct()
-        .selectExpr(
-            "registro_id",
-            "field_name",
-            "raw_value",
-            "CASE WHEN raw_value IS NULL THEN 'absent' WHEN trim(raw_value) = '' THEN 'blank' "
-            "ELSE 'malformed' END AS reason",
-            "quarantined",
-        )
-    )
+    texts = [F.when(F.col(f"{name}_fails"), F.array(name)).alias(name) for name in fields]
+    quarantined = F.greatest(*[f"{name}_fails" for name in _REQUIRED]).alias("quarantined")
+    failures = checked.unpivot(["registro_id", quarantined], texts, "field_name", "text").where("text IS NOT NULL")
+    # The text travels in an array, so that a null one is still told from a field that did not fail.
+    text = F.col("text")[0]
+    reason = F.when(text.isNull(), "absent").when(F.trim(text) == "", "blank").otherwise("malformed")
+    rejects = failures.select("registro_id", "field_name", *named({"raw_value": text, "reason": reason}), "quarantined")
+    return rejects.distinct()
 
 
 def open_data_normalize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
