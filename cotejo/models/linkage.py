@@ -60,11 +60,10 @@ Weights = dict[str, list[float]]
 
 
 class Pattern(NamedTuple):
-    """A way for two rows to agree: all of the identity but one fault, and each field at least at some level."""
+    """The least level at which each field of two rows agrees, and the weight of that."""
 
     weight: float
     levels: tuple[int, ...]
-    fault: int
 
 
 def comparison_keys(rows: DataFrame) -> DataFrame:
@@ -117,9 +116,8 @@ def learn_weights(left: DataFrame, right: DataFrame) -> Weights:
 def heavy_patterns(weights: Weights, min_weight: float) -> list[Pattern]:
     """The patterns that weigh at least ``min_weight``, the most convincing first."""
     patterns = [
-        Pattern(sum(weights[field][level] for field, level in zip(ROUGH_KEYS, levels)), levels, fault)
+        Pattern(sum(weights[field][level] for field, level in zip(ROUGH_KEYS, levels)), levels)
         for levels in product(reversed(LEVELS), repeat=len(ROUGH_KEYS))
-        for fault in range(len(FAULTS))
     ]
     return sorted((each for each in patterns if each.weight >= min_weight), key=lambda each: -each.weight)
 
@@ -132,21 +130,25 @@ def _loosest(patterns: list[Pattern]) -> list[Pattern]:
 
 def _as_column(patterns: list[Pattern]) -> Column:
     rules = json.dumps([pattern._asdict() for pattern in patterns])
-    return F.from_json(F.lit(rules), "array<struct<weight: double, levels: array<int>, fault: int>>")
+    return F.from_json(F.lit(rules), "array<struct<weight: double, levels: array<int>>>")
+
+
+def _per_fault(rows: DataFrame) -> DataFrame:
+    """Each row once per ``fault``, with a hash of the part of its identity that would then be ``sound``."""
+    sound_parts = [row_hash([name for name in IDENTITY if name not in loose]) for loose in FAULTS.values()]
+    return rows.select("*", F.posexplode(F.array(*sound_parts)).alias("fault", "sound"))
 
 
 def _lookups(rows: DataFrame, owner: str, patterns: list[Pattern]) -> DataFrame:
-    """For each row and each ``pattern`` that it has the values for, the ``key`` that a partner would share."""
-    identity_keys = [row_hash([name for name in IDENTITY if name not in loose]) for loose in FAULTS.values()]
+    """For each row, fault and ``pattern`` that the row has the values for, the ``key`` that a partner would share."""
     parts = [
         f"CASE rule.levels[{place}] WHEN {EXACT} THEN {field}_exact WHEN {ROUGH} THEN {field}_rough ELSE 0 END"
         for place, field in enumerate(ROUGH_KEYS)
     ]
     return (
-        rows.withColumn("identity_keys", F.array(*identity_keys))
-        .select("*", F.posexplode(_as_column(patterns)).alias("pattern", "rule"))
+        rows.select("*", F.posexplode(_as_column(patterns)).alias("pattern", "rule"))
         .where(" AND ".join(f"{part} IS NOT NULL" for part in parts))
-        .selectExpr(owner, "pattern", f"xxhash64(identity_keys[rule.fault], {', '.join(parts)}) AS key")
+        .selectExpr(owner, "fault", "pattern", f"xxhash64(sound, {', '.join(parts)}) AS key")
     )
 
 
@@ -156,20 +158,22 @@ def best_partners(records: DataFrame, rows: DataFrame, patterns: list[Pattern])
     Most unmatched rows have no partner at all. The few loosest patterns weed those out before all are tried.
     Whatever is looked up is staged first, because Spark's size estimates overlook that lookups multiply rows.
     """
-    lookup, screen = ["pattern", "key"], _loosest(patterns)
+    records, rows = _per_fault(records), _per_fault(rows)
+    lookup, screen = ["fault", "pattern", "key"], _loosest(patterns)
     sought, offered = _lookups(records, "registro_id", screen), _lookups(rows, "partner", screen)
     shared = stage(compare_counts(offered, sought, lookup).where("left_count > 0 AND right_count > 0"), "keys")
 
     def linkable(side: DataFrame, owner: str, lookups: DataFrame) -> DataFrame:
-        owners = lookups.join(shared, lookup, "left_semi").select(owner).distinct()
-        return _lookups(side.join(owners, owner, "left_semi"), owner, patterns)
+        passed = lookups.join(shared, lookup, "left_semi").select(owner, "fault").distinct()
+        return _lookups(side.join(passed, [owner, "fault"], "left_semi"), owner, patterns)
 
     offers = linkable(rows, "partner", offered).groupBy(*lookup)
     groups = stage(offers.agg(F.min("partner").alias("partner"), F.count("*").alias("candidates")), "groups")
     hits = linkable(records, "registro_id", sought).join(groups.hint("merge"), lookup)
+    preference = F.col("pattern") * len(FAULTS) + F.col("fault")
     return hits.groupBy("registro_id").agg(
-        F.get(_as_column(patterns), F.min("pattern")).alias("rule"),
-        *[F.min_by(name, "pattern").alias(name) for name in ("partner", "candidates")],
+        F.get(_as_column(patterns), F.min("pattern"))["weight"].alias("weight"),
+        *[F.min_by(name, preference).alias(name) for name in ("fault", "partner", "candidates")],
     )
 
 
@@ -204,9 +208,9 @@ def link_records(report: DataFrame, raw: DataFrame, min_weight: float = 1.0) ->
         *IDENTITY,
         F.expr("fecha_corte IS NULL OR codigo_neg IS NULL").alias("quarantined"),
         *partners.columns[1:],
-        F.get(F.lit(list(FAULTS)), "rule.fault").alias("differs_in"),
-        F.col("rule.weight").alias("link_weight"),
-        F.expr("1 / (candidates + exp(-rule.weight))").alias("link_probability"),
+        F.get(F.lit(list(FAULTS)), "fault").alias("differs_in"),
+        F.col("weight").alias("link_weight"),
+        F.expr("1 / (candidates + exp(-weight))").alias("link_probability"),
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
     )
 

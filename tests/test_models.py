@@ -181,8 +181,8 @@ def test_best_partners_agree_with_scoring_every_pair(spark):
     found = linkage.best_partners(record_table, row_table, linkage.heavy_patterns(weights, 4.0)).collect()
     best = {record["registro_id"]: max(weight(record, row) for row in rows) for record in records}
     assert 20 < len(found) < len(records)
-    assert {link.registro_id: link.rule.weight for link in found} == {n: top for n, top in best.items() if top >= 4.0}
-    assert all(weight(records[link.registro_id], rows[link.partner]) == link.rule.weight for link in found)
+    assert {link.registro_id: link.weight for link in found} == {n: top for n, top in best.items() if top >= 4.0}
+    assert all(weight(records[link.registro_id], rows[link.partner]) == link.weight for link in found)
 
 
 def test_miscoded_records_are_linked_back_to_their_rows(spark, sample):
