@@ -10,7 +10,8 @@ import os
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
-from typing import get_args
+from types import UnionType
+from typing import Literal, get_args, get_origin, get_type_hints
 
 from cotejo.jobs import JOBS
 from cotejo.operators.periods import Unit
@@ -49,16 +50,43 @@ def _audit(options: argparse.Namespace) -> None:
     print(json.dumps(outcome.as_dict(), default=str, indent=2))
 
 
+def _parameters(job: str) -> dict[str, object]:
+    """The types of a job's parameters beyond the session and the input folder."""
+    hints = get_type_hints(JOBS[job])
+    return {name: hints[name] for name in list(inspect.signature(JOBS[job]).parameters)[2:]}
+
+
+def _read_value(text: str, kind: object) -> object:
+    """Text as a parameter's type. Dates are in ISO form, and sequences are separated by commas."""
+    if get_origin(kind) is Sequence:
+        return [_read_value(item, *get_args(kind)) for item in text.split(",")]
+    if get_origin(kind) is UnionType:
+        return _read_value(text, get_args(kind)[0])
+    if get_origin(kind) is Literal:
+        if text not in get_args(kind):
+            raise ValueError(f"{text!r} is none of {get_args(kind)}")
+        return text
+    return kind.fromisoformat(text) if kind in (date, datetime) else kind(text)
+
+
 def _list(_: argparse.Namespace) -> None:
-    print("\n".join(f"{name:30}{job.__doc__.splitlines()[0].replace('``', '')}" for name, job in JOBS.items()))
+    lines = []
+    for name, job in JOBS.items():
+        lines += [f"{name}({', '.join(_parameters(name))})", f"    {job.__doc__.splitlines()[0].replace('``', '')}"]
+    print("\n".join(lines))
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = JOBS[options.job]
-    if options.output_dir and "output_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} writes no files of its own; use --save to keep its result.")
-    outputs = {"output_dir": options.output_dir} if options.output_dir else {}
-    result = job(build_session(), options.data_dir, **outputs)
+    kinds, arguments = _parameters(options.job), {}
+    for setting in options.set:
+        name, _, text = setting.partition("=")
+        if name not in kinds:
+            raise SystemExit(f"{options.job} has no parameter {name!r}. It takes: {', '.join(kinds) or 'none'}.")
+        try:
+            arguments[name] = _read_value(text, kinds[name])
+        except ValueError as error:
+            raise SystemExit(f"Cannot read {name}: {error}") from error
+    result = JOBS[options.job](build_session(), options.data_dir, **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -83,13 +111,13 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--page-size", type=int, default=50_000, help="records asked of the portal at a time")
     audit.add_argument("--slice", choices=get_args(Unit), default="month", help="dates per task of a live source")
 
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+    commands.add_parser("list", help="list the jobs with their parameters").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job and show or save its result")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list")
     run.add_argument("data_dir", help="folder of the input tables")
-    run.add_argument("--output-dir", help="folder for the job's own files, tables and progress")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing it")
     return parser
 

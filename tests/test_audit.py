@@ -161,5 +161,17 @@ def test_the_command_line_audits_lists_and_runs(spark, awkward, tmp_path, capsys
     assert outcome["run_mode"] == "daily" and Path(outcome["folder"], "Summary.txt").exists()
     cli.main(["list"])
     assert "series_gaps" in capsys.readouterr().out
-    cli.main(["run", "series_gaps", awkward, "--output-dir", f"{tmp_path}/files", "--save", f"{tmp_path}/result"])
-    assert spark.read.parquet(f"{tmp_path}/result").count() == len(delimited_rows(tmp_path / "files/gaps")) > 0
+    parameters = ["--set", f"output_dir={tmp_path}/files", "--set", "run_time=2024-02-03T04:05"]
+    cli.main(["run", "series_gaps", awkward, *parameters, "--save", f"{tmp_path}/result"])
+    stamps = [row.fecha_proceso for row in spark.read.parquet(f"{tmp_path}/result").collect()]
+    assert stamps and stamps == [datetime(2024, 2, 3, 4, 5)] * len(delimited_rows(tmp_path / "files/gaps"))
+
+
+def test_the_command_line_reads_lists_of_dates_and_refuses_bad_parameters(spark, awkward, tmp_path):
+    dates = ["--set", "run_dates=2024-01-05,2024-01-09"]
+    cli.main(["run", "findings_ledger", awkward, *dates, "--save", f"{tmp_path}/out"])
+    runs = {row.first_seen for row in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert runs == {date(2024, 1, 5), date(2024, 1, 9)}
+    for setting in ("colour=red", "larger_side=both"):
+        with pytest.raises(SystemExit, match="larger_side"):
+            cli.main(["run", "surplus_report", awkward, "--set", setting])
