@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cotejo.sources import files
 
 T = TypeVar("T")
+Stage = Callable[[DataFrame, str], DataFrame]
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -49,13 +53,40 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     has a known size, so Spark can decide on a broadcast before it shuffles the other side of a join.
     It lasts as long as the application.
     """
+    return _stage_at(rows, fresh_folder(rows.sparkSession, label))
+
+
+def _stage_at(rows: DataFrame, path: str, until_exit: bool = True) -> DataFrame:
     spark = rows.sparkSession
-    path = fresh_folder(spark, label)
     rows.write.parquet(path)
-    files.discard_on_exit(spark, path)
+    if until_exit:
+        files.discard_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A function like ``stage`` whose tables are removed when the block ends.
+
+    Within the block, Spark also frees each step's shuffle files as soon as the step is done, so a job of many steps
+    needs the disk of its largest step and not of all. Write, or ``stage``, whatever must outlast the block.
+    """
+    made: list[str] = []
+
+    def stage_briefly(rows: DataFrame, label: str) -> DataFrame:
+        made.append(path := fresh_folder(spark, label))
+        return _stage_at(rows, path, until_exit=False)
+
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield stage_briefly
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        for path in made:
+            files.discard(spark, path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 6) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -49,6 +49,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application created."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def discard_on_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch folder that this application just created removed when it ends."""
     system, location = _locate(spark, path)
