@@ -10,6 +10,9 @@ from cotejo.sources import files
 # Parquet bytes per micro-batch. A backlog is worked off in several batches, each of them committed.
 BYTES_PER_BATCH = 16 * 2**30
 
+# By default Spark passes over a file that is dated a week before the newest, as a restored backfill would be.
+_ANY_AGE = "36500000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
@@ -17,9 +20,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """One input table as a stream of the files that it has and gains."""
+    """One input table as a stream of the files that it has and gains, however old they are."""
     path = f"{data_dir}/{name}.parquet"
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, but no plain file name.
         path = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE).parquet(path)

@@ -1,5 +1,7 @@
 """Streams end at the same table for any order of arrival, across restarts and crashes."""
 
+import os
+from datetime import datetime
 from random import Random
 
 import pytest
@@ -40,7 +42,7 @@ def crash_on_next_batch(monkeypatch, moment):
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
-def test_shuffled_deliveries_with_crashes_between_them(spark, tmp_path, monkeypatch, name):
+def test_shuffled_and_backdated_deliveries_with_crashes_between_them(spark, tmp_path, monkeypatch, name):
     job, data_dir, output_dir = getattr(streaming, name), tmp_path / "in", str(tmp_path / "out")
     tables = awkward_rows(seed=8)
     for table, rows in tables.items():
@@ -50,7 +52,9 @@ def test_shuffled_deliveries_with_crashes_between_them(spark, tmp_path, monkeypa
 
     for delivery, crash in enumerate(CRASHES):
         for table in STREAMED_TABLES[name]:
-            write_rows(data_dir / f"{table}.parquet/{delivery}.parquet", table, tables[table][delivery :: len(CRASHES)])
+            path = data_dir / f"{table}.parquet/{delivery}.parquet"
+            write_rows(path, table, tables[table][delivery :: len(CRASHES)])
+            os.utime(path, (datetime(2024 - 10 * delivery, 1, 1).timestamp(),) * 2)
         if crash:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
                 crash_on_next_batch(patch, crash)
