@@ -7,18 +7,18 @@ page, which makes it *complete*, or an offset without a page.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotejo.functions.json_pages import field_text, page_field_kinds, page_records, page_size, record_entries
+from cotejo.functions.json_pages import page_field_kinds, page_size
 from cotejo.operators.chains import mark_reached
 from cotejo.operators.frames import latest_per_key
 from cotejo.runtime import fresh_folder, stage
 from cotejo.schemas import PORTAL_FIELDS
 from cotejo.sources.delimited import write_delimited
+from cotejo.sources.portal import unpack_records
 from cotejo.sources.tables import read_table
 
 HTTP_OK = 200
@@ -31,13 +31,6 @@ def response_size() -> Column:
     return F.when(F.col("estado_http") == HTTP_OK, page_size(F.col("cuerpo")))
 
 
-def unpack_records(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record of good responses: ``keep``, the ``record_index`` and the portal's fields as text."""
-    records = F.posexplode(page_records(F.col("cuerpo"), PORTAL_FIELDS)).alias("record_index", "record")
-    entries = pages.select(*keep, records).select(*keep, "record_index", record_entries(F.col("record")))
-    return entries.select(*keep, "record_index", *map(field_text, PORTAL_FIELDS))
-
-
 @dataclass(frozen=True)
 class Pulls:
     """Responses, and one narrow row per pull and offset that says whether the walk from offset 0 reaches it.

@@ -26,6 +26,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts to deal rows whose work is far larger than their size lets adaptive execution suspect."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import json
+import re
 import time
-from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
-from functools import partial
 from http.client import HTTPException
-from itertools import pairwise
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 # Answers (first day, last day, offset, limit) with a JSON array of records, always in the same order.
 PageSource = Callable[[date, date, int, int], str | bytes]
 
+_PUNCTUATION = re.compile(r"[ \t\r\n]*([\[,\]]?)[ \t\r\n]*")
+
 
 class PortalError(RuntimeError):
     """A request to the portal kept failing."""
@@ -50,52 +50,34 @@ class Pager:
     attempts: int = 4
     pause: float = 1.0
 
-    def page(self, start: date, end: date, offset: int, limit: int) -> list[dict]:
-        """The records of one page, with numbers as their exact text. A malformed body counts as a failure."""
+    def page(self, start: date, end: date, offset: int, limit: int) -> list[str]:
+        """The JSON text of each record of one page. A malformed body counts as a failure."""
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.pause * 2 ** (attempt - 1))
             try:
-                records = json.loads(self.source(start, end, offset, limit), parse_int=str, parse_float=str)
-                if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
-                    raise ValueError("the body is not a JSON array of records")
-                return records
+                body = self.source(start, end, offset, limit)
+                return _record_texts(body if isinstance(body, str) else body.decode("utf-8-sig"))
             except (OSError, HTTPException, ValueError) as error:
                 failure = error
         raise PortalError(f"No answer for {start} to {end} at offset {offset}: {failure}") from failure
 
-    def pages(self, start: date, end: date, offset: int = 0, stop: int | None = None) -> Iterator[list[dict]]:
-        """The pages of a date range from ``offset`` up to the offset ``stop``, or else to the end.
-
-        A source may send fewer records than asked for; only an empty page is the end.
-        """
-        while stop is None or offset < stop:
-            records = self.page(start, end, offset, self.limit if stop is None else min(self.limit, stop - offset))
-            if not records:
-                return
-            yield records if stop is None else records[: stop - offset]
+    def pages(self, start: date, end: date) -> Iterator[list[str]]:
+        """The pages of a date range from offset 0. A source may send fewer records than asked for, so only an empty
+        page is the end."""
+        offset = 0
+        while records := self.page(start, end, offset, self.limit):
+            yield records
             offset += len(records)
 
-    def offset_ranges(self, start: date, end: date, size: int) -> list[tuple[int, int | None]]:
-        """Cut a date range's records into runs of ``size``, the last of them open-ended.
-
-        Sources do not tell how many records they have, so the end is searched for with requests for one record.
-        """
-
-        def is_empty(run: int) -> bool:
-            return not self.page(start, end, run * size, 1)
-
-        bound = 1
-        while not is_empty(bound):
-            bound *= 2
-        runs = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_empty)
-        return list(pairwise([*range(0, runs * size, size), None]))
-
 
-def field_texts(records: list[dict], fields: list[str]) -> list[list[str | None]]:
-    """One list of texts per lower-case field name. Names match in any case; an absent field is ``None``."""
-    if any(name != name.lower() for name in set().union(*records)):
-        records = [{name.lower(): value for name, value in record.items()} for record in records]
-    as_json = partial(json.dumps, ensure_ascii=False)
-    columns = ([record.get(name) for record in records] for name in fields)
-    return [[text if text is None or isinstance(text, str) else as_json(text) for text in column] for column in columns]
+def _record_texts(body: str) -> list[str]:
+    """Cut a JSON array of objects into its elements, as they are written."""
+    records, scan, mark = [], json.JSONDecoder().raw_decode, _PUNCTUATION.match(body)
+    while mark[1] == ("," if records else "[") and body.startswith("{", mark.end()):
+        _, end = scan(body, mark.end())
+        records.append(body[mark.end() : end])
+        mark = _PUNCTUATION.match(body, end)
+    if "".join(body[mark.start() :].split()) != ("]" if records else "[]"):
+        raise ValueError("the body is not a JSON array of records")
+    return records

@@ -2,58 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cotejo.functions.json_pages import field_text, page_records, record_entries
 from cotejo.operators.periods import Unit, periods_between
+from cotejo.runtime import shuffle_partitions
+from cotejo.schemas import PORTAL_FIELDS
 from cotejo.sources import paging
 
 # Tasks receive the paging code with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(paging)
 
-RECORDS_PER_TASK = 100_000
-_ROWS_PER_BATCH = 10_000
+_RECORDS_PER_BODY = 500
+
+
+def unpack_records(pages: DataFrame, keep: Sequence[str], fields: Collection[str] = PORTAL_FIELDS) -> DataFrame:
+    """One row per record of each valid body (``cuerpo``): ``keep``, the ``record_index`` and the fields as text."""
+    records = F.posexplode(page_records(F.col("cuerpo"), fields)).alias("record_index", "record")
+    entries = pages.select(*keep, records).select(*keep, "record_index", record_entries(F.col("record")))
+    return entries.select(*keep, "record_index", *map(field_text, fields))
 
 
 def fetch_slices(
-    spark: SparkSession,
-    pager: paging.Pager,
-    fields: Iterable[str],
-    start: date,
-    end: date,
-    unit: Unit = "year",
-    records_per_task: int = RECORDS_PER_TASK,
+    spark: SparkSession, pager: paging.Pager, fields: Collection[str], start: date, end: date, unit: Unit = "year"
 ) -> DataFrame:
     """The records dated ``start`` through ``end``: ``fields`` as text, ``slice_start`` and ``slice_end``.
 
     The source is asked for one record at once, so a dead portal fails before any task starts. Each calendar slice is
-    then paged by one task, or by several at different offsets if it has more than ``records_per_task``. A task holds
-    one page at a time, and a lost task just fetches its part again. Every action on the result fetches anew.
+    then walked by one task from offset 0 to the empty page; a finer ``unit`` gives more walks. A walk holds one page
+    at a time and only cuts it into bodies, which are dealt over the cluster and decoded there. A lost task walks its
+    slice again, and every action on the result fetches anew.
     """
     pager.page(start, end, 0, 1)
-    fields, field_texts = list(fields), paging.field_texts
-    parts = [
-        (*period, *offsets)
-        for period in periods_between(start, end, unit)
-        for offsets in pager.offset_ranges(*period, records_per_task)
-    ]
-
-    def fetch_part(first: date, last: date, offset: int, stop: int | None) -> Iterator[pa.RecordBatch]:
-        for page in pager.pages(first, last, offset, stop):
-            for place in range(0, len(page), _ROWS_PER_BATCH):
-                records = page[place : place + _ROWS_PER_BATCH]
-                texts = [pa.array(column, pa.string()) for column in field_texts(records, fields)]
-                bounds = [pa.repeat(day, len(records)) for day in (first, last)]
-                yield pa.record_batch([*texts, *bounds], names=[*fields, "slice_start", "slice_end"])
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                yield from fetch_part(*parts[number])
-
-    schema = ", ".join([*(f"`{name}` string" for name in fields), "slice_start date", "slice_end date"])
-    return spark.range(len(parts), numPartitions=max(len(parts), 1)).mapInArrow(fetch, schema)
+    periods = [tuple(period) for period in periods_between(start, end, unit)]
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, last in (periods[number] for batch in batches for number in batch["id"].to_pylist()):
+            for page in pager.pages(first, last):
+                for place in range(0, len(page), _RECORDS_PER_BODY):
+                    body = f"[{','.join(page[place : place + _RECORDS_PER_BODY])}]"
+                    yield pa.record_batch({"slice_start": [first], "slice_end": [last], "cuerpo": [body]})
+
+    walks = spark.range(len(periods), numPartitions=max(len(periods), 1))
+    bodies = walks.mapInArrow(walk, "slice_start date, slice_end date, cuerpo string")
+    bounds = ["slice_start", "slice_end"]
+    return unpack_records(bodies.repartition(shuffle_partitions(spark)), bounds, fields).select(*fields, *bounds)

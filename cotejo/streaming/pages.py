@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.operators.frames import latest_per_key, union_by_name
-from cotejo.plans.portal.pulls import HTTP_OK, PAGE_KEY, RESPONSE_ORDER, response_size, unpack_records
+from cotejo.plans.portal.pulls import HTTP_OK, PAGE_KEY, RESPONSE_ORDER, response_size
 from cotejo.plans.portal.records import type_records, unreadable_records
 from cotejo.runtime import fresh_folder, run_together, stage
 from cotejo.schemas import PORTAL_FIELDS, PORTAL_TYPED_SCHEMA
+from cotejo.sources.portal import unpack_records
 from cotejo.sources.stored_table import RETIRED, StoredTable
 from cotejo.sources.tables import stream_table
 from cotejo.streaming.upserts import UpsertStream

@@ -1,11 +1,13 @@
 """The paged portal and the SQL database as sources."""
 
 import io
+import json
 from datetime import date, timedelta
 from decimal import Decimal
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
 from cotejo.sources import paging
 from cotejo.sources.jdbc import Database
@@ -25,15 +27,21 @@ def year_slice(day):
 
 def test_short_pages_do_not_end_a_slice_and_every_record_comes_once(spark):
     fetched = fetch_slices(spark, Pager(portal_of(RECORDS, largest_page=2)), ["id", "absent"], START, END)
-    assert fetched.rdd.getNumPartitions() == 3
     assert bag(fetched) == bag((str(n), None, *year_slice(day)) for n, day in enumerate(DAYS) if START <= day <= END)
 
 
-@pytest.mark.parametrize(("records_per_task", "tasks"), [(1, 12), (2, 7), (3, 5), (7, 3)])
-def test_a_large_slice_is_shared_among_tasks(spark, records_per_task, tasks):
-    fetched = fetch_slices(spark, Pager(portal_of(RECORDS, 2)), ["id"], START, END, records_per_task=records_per_task)
-    assert fetched.rdd.getNumPartitions() == tasks
-    assert bag(fetched) == bag((str(n), *year_slice(day)) for n, day in enumerate(DAYS) if START <= day <= END)
+def test_a_large_slice_is_one_walk_whose_records_are_decoded_by_many_tasks(spark, tmp_path):
+    def answer(start, end, offset, limit):
+        with (tmp_path / ("task" if TaskContext.get() else "caller")).open("a") as log:
+            print(offset, limit, file=log)
+        return json.dumps([{"id": number} for number in range(250_000)[offset : offset + min(limit, 60_000)]])
+
+    fetched = fetch_slices(spark, Pager(answer), ["id"], date(2023, 1, 1), date(2023, 12, 31))
+    rows = fetched.selectExpr("int(id) AS id", "spark_partition_id() AS task").toArrow()
+    assert sorted(rows["id"].to_pylist()) == list(range(250_000)) and len(rows["task"].unique()) == 8
+    assert (tmp_path / "caller").read_text() == "0 1\n"
+    walk = [f"{offset} 10000000" for offset in (0, 60_000, 120_000, 180_000, 240_000, 250_000)]
+    assert (tmp_path / "task").read_text().splitlines() == walk
 
 
 def test_finer_slices_fetch_the_same_records(spark):
@@ -58,11 +66,19 @@ def test_a_failing_second_page_fails_the_job(spark):
         fetched.count()
 
 
-def test_malformed_bodies_are_retried_and_numbers_keep_their_text():
+def test_malformed_bodies_are_retried():
     # Broken bodies made up for the test, then a good one.
-    bodies = iter(['[{"a": ', '{"error": true}', "[1]", '[{"a": 1.50, "A": 12345678901.250, "b": true}]', "[]"])
-    (page,) = Pager(lambda *_: next(bodies), pause=0).pages(START, END)
-    assert paging.field_texts(page, ["a", "b", "c"]) == [["12345678901.250"], ["true"], [None]]
+    broken = ['[{"a": ', '{"error": true}', "[1]", "", "[{},]", "[{}] x", "[{} {}]", "[]]", ",{}]", "[{}, null]"]
+    bodies = iter([*broken, b' [ {"a": "]"} ,\n{}]\n', "[ ]"])
+    assert list(Pager(lambda *_: next(bodies), attempts=11, pause=0).pages(START, END)) == [['{"a": "]"}', "{}"]]
+
+
+def test_numbers_keep_their_text(spark):
+    def answer(start, end, offset, limit):
+        return "[]" if offset else '[{"a": 1.50, "A": 12345678901.250, "b": true}]'
+
+    fetched = fetch_slices(spark, Pager(answer), ["a", "b", "c"], START, START)
+    assert bag(fetched) == bag([("12345678901.250", "true", None, START, START)])
 
 
 def test_http_requests_ask_for_whole_days_in_a_stable_order(monkeypatch):
