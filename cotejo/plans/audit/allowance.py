@@ -1,4 +1,4 @@
-"""How long should the daily audit wait? Replay history under several allowances at once."""
+"""How long should the daily audit wait? Replay history under every allowance at once."""
 
 from __future__ import annotations
 
@@ -19,55 +19,82 @@ from cotejo.sources.tables import read_table
 _COUNTED_BY = {"subtipo_patrimonio": ATTRIBUTES["sbtipo_neg"], "codigo_neg": ATTRIBUTES["codigo_neg"]}
 
 
-def _with_first_sight(rows: DataFrame, arrival: str, calendar: BusinessCalendar, longest: int) -> DataFrame:
-    """Add ``since``: the least allowance whose audit sees the row, or ``longest + 1`` if none tried does."""
+def _with_first_sight(rows: DataFrame, arrival: str, calendar: BusinessCalendar) -> DataFrame:
+    """Add ``since``: the least allowance whose audit sees the row."""
     waited = calendar.with_count(rows, "since", F.col("fecha_corte"), F.date_add(F.to_date(arrival), 1))
-    return waited.withColumn("since", F.expr(f"least(greatest(since, 1), {longest + 1})"))
+    return waited.withColumn("since", F.expr("greatest(since, 1)"))
 
 
-def _report_versions(warehouse: Warehouse, calendar: BusinessCalendar, longest: int) -> DataFrame:
-    """The report's rows, each seen from the allowance ``since`` up to but not at ``until``.
+def _report_versions(warehouse: Warehouse, calendar: BusinessCalendar) -> DataFrame:
+    """The ``rows`` that a line adds to the report, seen from the allowance ``since`` up to but not at ``until``.
 
     A late fact changes a line's sums, so a line has one version for each allowance at which it gains facts.
     """
     facts = warehouse.line_facts(_COUNTED_BY.values()).where("fecha_corte IS NOT NULL")
-    sighted = _with_first_sight(facts, "cargado_en", calendar, longest)
+    sighted = _with_first_sight(facts, "cargado_en", calendar)
     in_order = Window.partitionBy(*LINE_KEY).orderBy("since")
     codes = {name: exact_integer(F.sum(name).over(in_order), REPORT_TYPES[name]) for name in _COUNTED_BY}
     versions = pivot_sums(sighted, [*LINE_KEY, "since"], "nivel2", "valor", _COUNTED_BY).withColumns(
         {**codes, "until": F.lead("since").over(in_order)}
     )
-    return versions.join(registered_funds(warehouse).where(f"codigo_neg <> {OWN_LINE}"), list(REGISTRY_KEY))
-
-
-def replay_allowances(warehouse: Warehouse, raw: DataFrame, calendar: BusinessCalendar, longest: int) -> DataFrame:
-    """Compare each date and fund's difference under every allowance with its final one, in one pass over each side."""
-    left = _report_versions(warehouse, calendar, longest).selectExpr(*COUNT_KEY, "since", "until", "1 AS sign")
-    published = _with_first_sight(portal_side(raw, [*COUNT_KEY, "publicado_en"]), "publicado_en", calendar, longest)
-    right = published.selectExpr(*COUNT_KEY, "since", "int(NULL) AS until", "-1 AS sign")
-    *seen, final = [
-        F.expr(f"sum(if(since <= {days} AND (until IS NULL OR {days} < until), sign, 0)) <> 0")
-        for days in range(1, longest + 2)
-    ]
-    keys = left.unionByName(right).groupBy(*COUNT_KEY).agg(F.array(*seen).alias("seen"), final.alias("lasting"))
-    return (
-        keys.selectExpr("year(fecha_corte) AS anho", "lasting", "posexplode(seen) AS (place, raised)")
-        .groupBy("anho", (F.col("place") + 1).alias("allowance"))
-        .agg(
-            F.count_if("raised").alias("findings"),
-            F.expr("count_if(raised AND NOT lasting) AS false_alarms"),
-            F.expr("count_if(lasting AND NOT raised) AS overlooked"),
-        )
-        .where("findings + overlooked > 0")
+    funds = registered_funds(warehouse).where(f"codigo_neg <> {OWN_LINE}").selectExpr(*REGISTRY_KEY, "1 AS rows")
+    return versions.join(funds, list(REGISTRY_KEY), "left").fillna({"rows": 0})
+
+
+def _count_changes(warehouse: Warehouse, raw: DataFrame, calendar: BusinessCalendar) -> DataFrame:
+    """The ``change`` in each date and fund's count difference at every allowance (``since``) at which rows arrive."""
+    left = _report_versions(warehouse, calendar).selectExpr(
+        *COUNT_KEY, "stack(2, since, rows, until, -rows) AS (since, change)"
+    )
+    published = _with_first_sight(portal_side(raw, [*COUNT_KEY, "publicado_en"]), "publicado_en", calendar)
+    arrivals = left.where("since IS NOT NULL").union(published.selectExpr(*COUNT_KEY, "since", "-1"))
+    return arrivals.groupBy(*COUNT_KEY, "since").agg(F.sum("change").alias("change"))
+
+
+def replay_allowances(warehouse: Warehouse, raw: DataFrame, calendar: BusinessCalendar) -> DataFrame:
+    """Compare each date and fund's difference under every allowance with its final one, in one pass over each side.
+
+    Only the allowances at which a finding opens or closes are worked out, and running sums fill in the rest. The
+    windows hold one row per business day of waiting at most.
+    """
+    changes = _count_changes(warehouse, raw, calendar)
+    longest = changes.agg(F.max(F.struct("since", "change"))["since"]).scalar()
+    of_key = Window.partitionBy(*COUNT_KEY)
+    difference = F.sum("change").over(of_key.orderBy("since"))
+    opened = (difference != 0).cast("int") - (difference != F.col("change")).cast("int")
+    lasting = (F.sum("change").over(of_key) != 0).cast("int")
+    steps = (
+        changes.withColumns({"anho": F.year("fecha_corte"), "opened": opened, "shown": opened * lasting})
+        .groupBy("anho", "since")
+        .agg(F.sum("opened").alias("opened"), F.sum("shown").alias("shown"))
+    )
+    of_year = Window.partitionBy("anho")
+    in_order = of_year.orderBy("since")
+    # Each row stands for the allowances up to the next one. Those before a year's first arrival find nothing.
+    stretches = steps.select(
+        "anho",
+        "since",
+        F.when(F.row_number().over(in_order) == 1, 1).otherwise(F.col("since")).alias("first"),
+        (F.lead("since").over(in_order) - 1).alias("last"),
+        F.sum("opened").over(in_order).alias("opened"),
+        F.sum("shown").over(in_order).alias("shown"),
+        F.sum("shown").over(of_year).alias("lasting"),
+    ).withColumn("last", F.coalesce("last", longest))
+    return stretches.selectExpr("*", "explode(sequence(first, last)) AS allowance").selectExpr(
+        "anho",
+        "allowance",
+        "if(allowance < since, 0, opened) AS findings",
+        "if(allowance < since, 0, opened - shown) AS false_alarms",
+        "if(allowance < since, lasting, lasting - shown) AS overlooked",
     )
 
 
-def allowance_false_alarms(spark: SparkSession, data_dir: str, longest: int = 10) -> DataFrame:
+def allowance_false_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, what daily audits would have found had they waited 1, 2, ... business days after each cut-off.
 
     An audit sees what arrived before its day began. Of its ``findings``, late data later cleared the
-    ``false_alarms``; ``overlooked`` are lasting differences that it did not show yet. Years and allowances with
-    nothing to count have no row.
+    ``false_alarms``; ``overlooked`` are lasting differences that it did not show yet. Every year with data has a row
+    for each allowance through the longest wait of any record, fund code or fund subtype, where both are 0.
     """
     raw = read_table(spark, data_dir, "registros_api")
-    return replay_allowances(Warehouse.read(spark, data_dir), raw, read_calendar(spark, data_dir), longest)
+    return replay_allowances(Warehouse.read(spark, data_dir), raw, read_calendar(spark, data_dir))

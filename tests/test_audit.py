@@ -3,12 +3,13 @@
 import json
 import shutil
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from cotejo import cli
+from cotejo.plans.audit import allowance_false_alarms
 from cotejo.plans.audit.follow_up import ledger_table, merge_findings
 from cotejo.plans.audit.history import YearlyAudit
 from cotejo.plans.audit.inputs import AuditSources, portal_reader, report_view_reader, star_schema_reader
@@ -19,7 +20,7 @@ from cotejo.plans.warehouse.star import DIMENSION_TABLES
 from cotejo.sources.paging import Pager
 from cotejo.sources.tables import read_table
 from tests.fake_sources import database_of, portal_of
-from tests.support import assert_matches_definition, bag, delimited_rows, file_times, run_sql, table_of
+from tests.support import assert_matches_definition, bag, delimited_rows, file_times, run_sql, table_of, write_tables
 
 SATURDAY, THURSDAY, FRIDAY = date(2024, 1, 6), date(2024, 1, 11), date(2024, 1, 12)
 
@@ -175,3 +176,18 @@ def test_the_command_line_reads_lists_of_dates_and_refuses_bad_parameters(spark,
     for setting in ("colour=red", "larger_side=both"):
         with pytest.raises(SystemExit, match="larger_side"):
             cli.main(["run", "surplus_report", awkward, "--set", setting])
+
+
+def test_a_row_published_35_business_days_late_is_a_false_alarm_until_then(spark, tmp_path):
+    institution, monday = {"tipo_entidad": 5, "codigo_entidad": 7}, datetime(2024, 1, 1)
+    record = {"registro_id": 1, "fecha_corte": "2024-01-01", "codigo_negocio": "10"}
+    tables = {
+        "tiempo": [{"tie_id": 1, "fecha": monday.date()}],
+        "entidades": [{"ent_id": 1, **institution}],
+        "insumos": [{"inm_id": code, "tipo_informe": 77, "nivel1": 523, "nivel2": code} for code in (2, 3)],
+        "patrimonios_autonomos": [{**institution, "subtipo_patrimonio": 10, "codigo_patrimonio": 10}],
+        "insumo_entidad": [{"inm_id": n, "tie_id": 1, "ent_id": 1, "valor": 10, "cargado_en": monday} for n in (2, 3)],
+        "registros_api": [{**record, "publicado_en": monday + timedelta(weeks=7)}],
+    }
+    expected = [(2024, allowance, 1, 1, 0) for allowance in range(1, 36)] + [(2024, 36, 0, 0, 0)]
+    assert bag(allowance_false_alarms(spark, write_tables(tmp_path, tables))) == bag(expected)
