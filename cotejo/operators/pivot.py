@@ -16,17 +16,18 @@ def pivot_sums(
     attribute: str,
     value: str,
     columns: Mapping[str, int],
+    kind: str | None = None,
     **totals: Column,
 ) -> DataFrame:
     """One row per key, with the sum of ``value`` for each attribute number in ``columns``.
 
-    Sums keep the type of ``value``; they are null if the attribute has no value or the sum does not fit.
-    ``totals`` are further aggregates over all facts of the key. Works on streams too.
+    Sums have the type ``kind``, by default that of ``value``; they are null if the attribute has no value or the sum
+    does not fit. ``totals`` are further aggregates over all facts of the key.
 
     It takes one shuffle, after a partial aggregation. With ``FILTER`` a fact touches only its own sum, where
     ``sum(when(...))`` would rewrite every wide decimal of the row.
     """
-    kind = facts.schema[value].dataType.simpleString()
+    kind = kind or facts.schema[value].dataType.simpleString()
     sums = [
         F.expr(f"try_cast(try_sum(`{value}`) FILTER (WHERE `{attribute}` = {number:d}) AS {kind}) AS `{name}`")
         for name, number in columns.items()

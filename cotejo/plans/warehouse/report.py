@@ -14,16 +14,18 @@ from cotejo.operators.pivot import pivot_sums
 from cotejo.plans.warehouse.star import Warehouse
 from cotejo.schemas import AMOUNT, ATTRIBUTES, INSTITUTION, MEASURES, OWN_LINE
 
-LINE_KEY = (
-    "fecha_corte",
-    "anno",
-    "nombre_mes",
-    "tipo_entidad",
-    "nombre_tipo_entidad",
-    "codigo_entidad",
-    "nombre_entidad",
-    "nivel4",
-)
+_LINE_KEY_TYPES = {
+    "fecha_corte": "date",
+    "anno": "int",
+    "nombre_mes": "string",
+    "tipo_entidad": "int",
+    "nombre_tipo_entidad": "string",
+    "codigo_entidad": "int",
+    "nombre_entidad": "string",
+    "nivel4": "bigint",
+}
+LINE_KEY = tuple(_LINE_KEY_TYPES)
+LINE_KEY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _LINE_KEY_TYPES.items())
 REGISTRY_KEY = (*INSTITUTION, "subtipo_patrimonio", "codigo_neg")
 REPORT_TYPES = {
     "fecha_corte": "date",
@@ -84,9 +86,9 @@ def status_on(day: Column, last_day: Column) -> Column:
     return F.when(day > last_day, CLOSED).otherwise(ACTIVE)
 
 
-def pivot_lines(warehouse: Warehouse, **totals: Column) -> DataFrame:
-    """One row per filed line with its 18 attributes, and any further aggregates of its facts."""
-    return pivot_sums(warehouse.line_facts(), LINE_KEY, "nivel2", "valor", ATTRIBUTES, **totals)
+def pivot_lines(warehouse: Warehouse) -> DataFrame:
+    """One row per filed line with its 18 attributes."""
+    return pivot_sums(warehouse.line_facts(), LINE_KEY, "nivel2", "valor", ATTRIBUTES)
 
 
 def coded_lines(warehouse: Warehouse, columns: Collection[str], keep_blank: bool = False) -> DataFrame:

@@ -9,21 +9,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotejo.operators.dimensions import join_dimension
 from cotejo.operators.frames import within_dates
+from cotejo.runtime import stage
 from cotejo.schemas import INSTITUTION, REPORT_KIND, REPORT_NUMBER
 from cotejo.sources.tables import read_table
 
 DIMENSION_TABLES = ("insumos", "tiempo", "entidades", "patrimonios_autonomos")
 REPORT_CELLS = f"nivel1 = {REPORT_NUMBER} AND tipo_informe = {REPORT_KIND}"
 
-# Beyond this many days, the join with the time dimension alone selects the facts.
-_MOST_DAYS_NAMED = 1000
-
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The five warehouse tables. ``facts`` may be a stream, and ``filings`` is set by :meth:`of_filings`.
+    """The five warehouse tables.
 
     Cells, institutions and the registry grow with the data, so they are broadcast only while their size allows.
     """
@@ -33,7 +30,6 @@ class Warehouse:
     days: DataFrame
     institutions: DataFrame
     registry: DataFrame
-    filings: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Warehouse:
@@ -51,32 +47,36 @@ class Warehouse:
         return self._with_days(self.days.join(dates.toDF("fecha"), "fecha", "left_semi"))
 
     def of_filings(self, filings: DataFrame) -> Warehouse:
-        """Only the lines filed for the cut-off dates and institutions that occur together in ``filings``."""
-        return replace(self, filings=filings)
+        """Only the lines filed for the cut-off dates and institutions that occur together in ``filings``.
+
+        They are resolved to pairs of ids, so the facts are filtered while they are still narrow.
+        """
+        dated = filings.join(self.days.selectExpr("tie_id", "fecha AS fecha_corte"), "fecha_corte")
+        ids = dated.join(self.institutions, list(INSTITUTION)).select("tie_id", "ent_id").distinct()
+        return replace(self, facts=self.facts.join(stage(ids, "filings"), ids.columns, "left_semi"))
 
     def _with_days(self, days: DataFrame) -> Warehouse:
-        """Facts carry no date. Naming the ids of a few days lets their scan skip partitions and row groups."""
-        ids = [row.tie_id for row in days.select("tie_id").take(_MOST_DAYS_NAMED + 1)]
-        if len(ids) > _MOST_DAYS_NAMED:
-            return replace(self, days=days)
+        """Facts carry no date. Naming the days' ids, which the calendar bounds, lets their scan skip the others."""
+        ids = [row.tie_id for row in days.select("tie_id").collect()]
         if not ids:
             return replace(self, days=days, facts=self.facts.where("false"))
-        named = f"tie_id BETWEEN {min(ids)} AND {max(ids)} AND tie_id IN ({', '.join(map(str, ids))})"
+        named = f"tie_id BETWEEN {min(ids)} AND {max(ids)} AND tie_id IN ({', '.join(f'{each}L' for each in ids)})"
         return replace(self, days=days, facts=self.facts.where(named))
 
     def with_facts_where(self, condition: Column) -> Warehouse:
         """Only some facts, such as those loaded by a given time."""
         return replace(self, facts=self.facts.where(condition))
 
-    def report_facts(self, attributes: Collection[int] | None = None) -> DataFrame:
-        """The fund report's facts, or those of some attributes, with their cell and day (``fecha_corte``)."""
+    def report_cells(self, attributes: Collection[int] | None = None) -> DataFrame:
+        """The cells of the fund report, or those of some attributes."""
         cells = self.cells.where(REPORT_CELLS)
-        if attributes is not None:
-            cells = cells.where(F.col("nivel2").isin(sorted(attributes)))
+        return cells if attributes is None else cells.where(F.col("nivel2").isin(sorted(attributes)))
+
+    def report_facts(self, attributes: Collection[int] | None = None) -> DataFrame:
+        """The facts of :meth:`report_cells`, with their cell and day (``fecha_corte``)."""
         days = self.days.withColumnRenamed("fecha", "fecha_corte")
-        return join_dimension(self.facts, cells, "inm_id").join(days, "tie_id")
+        return self.facts.join(self.report_cells(attributes), "inm_id").join(days, "tie_id")
 
     def line_facts(self, attributes: Collection[int] | None = None) -> DataFrame:
         """:meth:`report_facts` with their institution: the whole star join."""
-        facts = join_dimension(self.report_facts(attributes), self.institutions, "ent_id")
-        return facts if self.filings is None else facts.join(self.filings, ["fecha_corte", *INSTITUTION], "left_semi")
+        return self.report_facts(attributes).join(self.institutions, "ent_id")

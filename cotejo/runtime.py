@@ -51,22 +51,22 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cotejo/{label}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read that table.
 
     The result survives lost executors and has no lineage. Unlike a cached or checkpointed frame it also
     has a known size, so Spark can decide on a broadcast before it shuffles the other side of a join.
     It lasts as long as the application.
     """
-    return _stage_at(rows, fresh_folder(rows.sparkSession, label))
+    path = fresh_folder(rows.sparkSession, label)
+    staged = _write_and_read(rows, path, partition_by)
+    files.discard_on_exit(rows.sparkSession, path)
+    return staged
 
 
-def _stage_at(rows: DataFrame, path: str, until_exit: bool = True) -> DataFrame:
-    spark = rows.sparkSession
-    rows.write.parquet(path)
-    if until_exit:
-        files.discard_on_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -80,7 +80,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
 
     def stage_briefly(rows: DataFrame, label: str) -> DataFrame:
         made.append(path := fresh_folder(spark, label))
-        return _stage_at(rows, path, until_exit=False)
+        return _write_and_read(rows, path)
 
     before = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")

@@ -7,6 +7,7 @@ REPORT_KIND = 77
 OWN_LINE = 1
 
 AMOUNT = "decimal(28,6)"
+TOTAL = "decimal(38,6)"
 
 # Counts are compared per cut-off date and fund; rows are told apart by their identity.
 COUNT_KEY = ("fecha_corte", "codigo_neg")
@@ -33,6 +34,9 @@ MEASURES = (
 )
 ATTRIBUTES = {name: number for number, name in enumerate((*LINE_CODES, *MEASURES), start=1)}
 
+# The measures that move money: yields, contributions, withdrawals and annulments.
+FLOWS = ("rend_abon", "aporte", "retiro", "anulac")
+
 # The measures that the portal publishes too.
 PUBLISHED_MEASURES = ("vlr_unid", "vlr_fondo", "num_inver")
 

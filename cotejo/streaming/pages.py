@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cotejo.operators.frames import latest_per_key, union_by_name
 from cotejo.plans.portal.pulls import HTTP_OK, PAGE_KEY, RESPONSE_ORDER, response_size
 from cotejo.plans.portal.records import type_records, unreadable_records
-from cotejo.runtime import fresh_folder, run_together, stage
+from cotejo.runtime import Stage, fresh_folder, run_together
 from cotejo.schemas import PORTAL_FIELDS, PORTAL_TYPED_SCHEMA
 from cotejo.sources.portal import unpack_records
 from cotejo.sources.stored_table import RETIRED, StoredTable
@@ -46,15 +46,15 @@ class PageIngest:
         """The stream that feeds the tables."""
         return UpsertStream(responses, self.records, self._changes)
 
-    def _changes(self, responses: DataFrame) -> DataFrame:
+    def _changes(self, responses: DataFrame, scratch: Stage) -> DataFrame:
         """Update the two side tables and return the upsert for ``records``, which is committed last.
 
         Both side upserts give the same tables if a stop makes them run again.
         """
-        sizes = stage(responses.select(*PAGE_KEY, *RESPONSE_ORDER, response_size().alias("size")), "sizes")
+        sizes = scratch(responses.select(*PAGE_KEY, *RESPONSE_ORDER, response_size().alias("size")), "sizes")
         winners = self._winners(sizes.where("size IS NOT NULL").drop("size"))
         bodies = responses.join(winners, "pagina_id", "left_semi")
-        texts = stage(unpack_records(bodies, [*PAGE_KEY, "pagina_id"]), "records")
+        texts = scratch(unpack_records(bodies, [*PAGE_KEY, "pagina_id"]), "records")
         rejected = _rejections(responses.join(sizes.where("size IS NULL"), "pagina_id", "left_semi"), texts)
         run_together(self.spark, [lambda: self.quarantine.upsert(rejected), lambda: self.pages.upsert(winners)])
         return union_by_name([type_records(texts), winners.withColumn(RETIRED, F.lit(True))])

@@ -6,39 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.functions.dates import days_spanned
-from cotejo.operators.frames import latest_per_key, union_by_name
+from cotejo.operators.frames import latest_per_key
 from cotejo.plans.portal.records import VERSION_ORDER, type_records
-from cotejo.runtime import fresh_folder
-from cotejo.schemas import PORTAL_IDENTITY
+from cotejo.runtime import Stage, fresh_folder
+from cotejo.schemas import PORTAL_IDENTITY, PORTAL_TYPED_SCHEMA
 from cotejo.sources.stored_table import RETIRED, StoredTable
 from cotejo.sources.tables import stream_table
 from cotejo.streaming.upserts import UpsertStream
 
+_CURRENT_SCHEMA = (
+    f"registro_id bigint, {PORTAL_TYPED_SCHEMA}, publicado_en timestamp_ntz, version_count bigint, "
+    "first_published timestamp_ntz"
+)
 _SPELLS_SCHEMA = "codigo_negocio bigint, fecha_inicio date, fecha_fin date, calendar_days int"
 
 
 def track_current_records(raw: DataFrame, path: str) -> UpsertStream:
     """Keep at ``path`` the newest version of each identity in a stream of text records.
 
-    Copies do not change which record is newest, so full rows go straight to a partial aggregation. Only the count
-    of versions needs each id once. A stream drops duplicates without combining them first, so ids are thinned out
-    per input partition before they meet, lest a record that is delivered endlessly flood one task.
+    The table itself is the state. Beside it, each record id is stored once with the batch that first brought it, so
+    that a later delivery is not counted as a version, while a batch that is replayed after a stop still is.
     """
-    records = type_records(raw)
-    versions = (
-        records.select(*PORTAL_IDENTITY, F.col("registro_id").alias("version"), F.spark_partition_id().alias("origin"))
-        .dropDuplicates(["version", "origin"])
-        .drop("origin")
-        .dropDuplicates(["version"])
-    )
-    newest = latest_per_key(
-        union_by_name([records, versions]),
-        PORTAL_IDENTITY,
-        VERSION_ORDER,
-        version_count=F.count("version"),
-        first_published=F.min("publicado_en"),
-    ).drop("version")
-    return UpsertStream(newest, StoredTable(raw.sparkSession, path, newest.schema, PORTAL_IDENTITY))
+    table = StoredTable(raw.sparkSession, path, _CURRENT_SCHEMA, PORTAL_IDENTITY)
+    ids = StoredTable(raw.sparkSession, f"{path}/ids", "registro_id bigint, batch bigint", ["registro_id"])
+
+    def changes(records: DataFrame, scratch: Stage) -> DataFrame:
+        batch = table.progress + 1 if table.exists else 0
+        counted = ids.read().where(F.col("batch") < batch)
+        new = scratch(records.distinct().join(counted, "registro_id", "left_anti"), "new-records")
+        ids.upsert(new.withColumn("batch", F.lit(batch)))
+        versions = new.selectExpr("*", "1L AS versions", "publicado_en AS first")
+        earlier = table.lookup(new).withColumnsRenamed({"version_count": "versions", "first_published": "first"})
+        totals = {"version_count": F.sum("versions"), "first_published": F.min("first")}
+        return latest_per_key(versions.unionByName(earlier), PORTAL_IDENTITY, VERSION_ORDER, **totals)
+
+    return UpsertStream(type_records(raw), table, changes)
 
 
 def track_gap_spells(raw: DataFrame, path: str) -> UpsertStream:
@@ -49,7 +51,7 @@ def track_gap_spells(raw: DataFrame, path: str) -> UpsertStream:
     """
     days = type_records(raw).groupBy("codigo_negocio").agg(F.sort_array(F.collect_set("fecha_corte")).alias("days"))
 
-    def spells(funds: DataFrame) -> DataFrame:
+    def spells(funds: DataFrame, _: Stage) -> DataFrame:
         between = funds.selectExpr("*", "posexplode(days) AS (place, day)").selectExpr(
             "codigo_negocio", "day + 1 AS fecha_inicio", "get(days, place + 1) - 1 AS fecha_fin"
         )

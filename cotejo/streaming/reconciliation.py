@@ -11,7 +11,7 @@ from cotejo.plans.reconciliation.counts import COUNTS_SCHEMA
 from cotejo.plans.reconciliation.sides import portal_side
 from cotejo.plans.warehouse.report import read_report
 from cotejo.plans.warehouse.star import Warehouse
-from cotejo.runtime import fresh_folder
+from cotejo.runtime import Stage, fresh_folder
 from cotejo.schemas import ATTRIBUTES, COUNT_KEY, OWN_LINE
 from cotejo.sources.stored_table import RETIRED, StoredTable
 from cotejo.sources.tables import stream_table
@@ -21,6 +21,8 @@ from cotejo.streaming.warehouse import stream_warehouse
 
 PUBLICATION_HOURS = 72
 
+_TIMES_SCHEMA = "fecha_corte date, codigo_neg bigint, loaded_at timestamp_ntz, published_at timestamp_ntz"
+
 
 def track_count_differences(report: DataFrame, raw: DataFrame, path: str) -> UpsertStream:
     """Keep under ``path`` the open count differences between a report and a stream of text records.
@@ -46,22 +48,36 @@ def track_count_differences(report: DataFrame, raw: DataFrame, path: str) -> Ups
 def track_timeouts(warehouse: Warehouse, raw: DataFrame, path: str, hours: int = PUBLICATION_HOURS) -> UpsertStream:
     """Keep at ``path`` the fund days that were loaded but not published within ``hours``.
 
-    A join of the two streams would have to keep every row. Their union needs just two minima per date and fund,
-    and an alert is revised or withdrawn whenever either moves.
+    A join of the two streams would have to keep every row. Their union needs just two minima per date and fund, which
+    a second table holds; taking them again in a replayed batch changes nothing. An alert is revised or withdrawn
+    whenever either moves. Dimensions are joined batch by batch, where adaptive execution can split a hot key.
     """
-    loads = warehouse.report_facts([ATTRIBUTES["codigo_neg"]]).select(
-        "fecha_corte", exact_integer(F.col("valor"), "bigint").alias("codigo_neg"), "cargado_en"
-    )
-    events = union_by_name([loads, portal_side(raw, [*COUNT_KEY, "publicado_en"])])
-    alerts = (
-        events.where(f"fecha_corte IS NOT NULL AND codigo_neg <> {OWN_LINE}")
-        .groupBy(*COUNT_KEY)
-        .agg(F.min("cargado_en").alias("loaded_at"), F.min("publicado_en").alias("published_at"))
-        .withColumn("outcome", F.expr("if(published_at IS NULL, 'never', 'late')"))
-    )
-    no_alert = F.expr(f"loaded_at IS NULL OR published_at <= loaded_at + INTERVAL {hours:d} HOURS")
-    table = StoredTable(raw.sparkSession, path, alerts.schema, COUNT_KEY)
-    return UpsertStream(alerts.withColumn(RETIRED, no_alert), table)
+    times = StoredTable(raw.sparkSession, f"{path}/first_times", _TIMES_SCHEMA, COUNT_KEY)
+    fund_cells = warehouse.report_cells([ATTRIBUTES["codigo_neg"]])
+
+    def changes(events: DataFrame, scratch: Stage) -> DataFrame:
+        joined = events.join(fund_cells, "inm_id", "left").join(warehouse.days, "tie_id", "left")
+        keyed = joined.where("nivel2 IS NOT NULL OR publicado_en IS NOT NULL").select(
+            F.coalesce("fecha_corte", "fecha").alias("fecha_corte"),
+            F.coalesce("codigo_neg", exact_integer(F.col("valor"), "bigint")).alias("codigo_neg"),
+            F.col("cargado_en").alias("loaded_at"),
+            F.col("publicado_en").alias("published_at"),
+        )
+        minima = [F.min(name).alias(name) for name in ("loaded_at", "published_at")]
+        funds = keyed.where(f"fecha_corte IS NOT NULL AND codigo_neg <> {OWN_LINE}")
+        first = scratch(funds.groupBy(*COUNT_KEY).agg(*minima), "first-times")
+        if times.exists:
+            first = scratch(first.union(times.lookup(first)).groupBy(*COUNT_KEY).agg(*minima), "first-times")
+        times.upsert(first)
+        return first.selectExpr(
+            "*",
+            "if(published_at IS NULL, 'never', 'late') AS outcome",
+            f"loaded_at IS NULL OR published_at <= loaded_at + INTERVAL {hours:d} HOURS AS {RETIRED}",
+        )
+
+    events = union_by_name([warehouse.facts, portal_side(raw, [*COUNT_KEY, "publicado_en"])])
+    alerts = StoredTable(raw.sparkSession, path, f"{_TIMES_SCHEMA}, outcome string", COUNT_KEY)
+    return UpsertStream(events, alerts, changes)
 
 
 def stream_reconcile_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

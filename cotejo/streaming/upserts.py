@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cotejo.runtime import is_single_machine
+from cotejo.runtime import Stage, is_single_machine, scratch_tables
 from cotejo.sources.stored_table import StoredTable
 
 # Rows come weeks late and none may be dropped, so there is no watermark and state has to live on disk.
@@ -39,14 +39,14 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 class UpsertStream:
     """A stream whose micro-batches keep a table current.
 
-    ``changes`` turns a batch into an upsert; by default the batch is the upsert. The table commits
-    the batch number with its rows, and the stream's checkpoint lies in the table's folder. A batch that is
-    replayed after a stop is therefore recognised and not applied twice.
+    ``changes`` turns a batch into an upsert, and may stage tables that last until that is committed; by default the
+    batch is the upsert. The table commits the batch number with its rows, and the stream's checkpoint lies in the
+    table's folder. A batch that is replayed after a stop is therefore recognised and not applied twice.
     """
 
     source: DataFrame
     table: StoredTable
-    changes: Callable[[DataFrame], DataFrame] | None = None
+    changes: Callable[[DataFrame, Stage], DataFrame] | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream with a Spark trigger, such as ``processingTime="5 minutes"``."""
@@ -71,4 +71,5 @@ class UpsertStream:
             # Spark only advances a stream's state for batches that are computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.upsert(self.changes(batch) if self.changes else batch, number)
+            with scratch_tables(batch.sparkSession) as scratch:
+                self.table.upsert(self.changes(batch, scratch) if self.changes else batch, number)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.operators.frames import union_by_name
+from cotejo.operators.pivot import pivot_sums
 from cotejo.operators.sessions import merge_sessions, session_pieces
-from cotejo.plans.warehouse.report import LINE_KEY, pivot_lines
+from cotejo.plans.warehouse.report import LINE_KEY, LINE_KEY_SCHEMA
 from cotejo.plans.warehouse.star import Warehouse
-from cotejo.runtime import fresh_folder, stage
-from cotejo.schemas import ATTRIBUTES
+from cotejo.runtime import Stage, fresh_folder
+from cotejo.schemas import AMOUNT, ATTRIBUTES, TOTAL
 from cotejo.sources.stored_table import RETIRED, StoredTable
 from cotejo.sources.tables import stream_table
 from cotejo.streaming.upserts import UpsertStream
@@ -20,6 +21,9 @@ from cotejo.streaming.upserts import UpsertStream
 # A pause of more than this many seconds ends a load session.
 SESSION_GAP = 30 * 60
 
+_LINES_SCHEMA = ", ".join(
+    [LINE_KEY_SCHEMA, *(f"{name} {TOTAL}" for name in ATTRIBUTES), "fact_count bigint, last_loaded timestamp_ntz"]
+)
 _SESSIONS_SCHEMA = (
     "ent_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, fact_count bigint, "
     "fecha_minima date, fecha_maxima date"
@@ -32,10 +36,31 @@ def stream_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def track_report_lines(warehouse: Warehouse, path: str) -> UpsertStream:
-    """Keep at ``path`` the wide lines of streamed facts. A batch rewrites only the lines that it adds to."""
-    lines = pivot_lines(warehouse, fact_count=F.count("*"), last_loaded=F.max("cargado_en"))
-    flagged = lines.withColumn("complete", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ATTRIBUTES)))
-    return UpsertStream(flagged, StoredTable(lines.sparkSession, path, flagged.schema, LINE_KEY))
+    """Keep at ``path`` the wide lines of streamed facts. A batch rewrites only the lines that it adds to.
+
+    Each batch is joined to the dimensions as a plain table, where adaptive execution can split a hot key, and its sums
+    are added to the stored ones. Those are kept wider than an amount, since a later fact can undo an overflow.
+    """
+    table = StoredTable(warehouse.facts.sparkSession, path, _LINES_SCHEMA, LINE_KEY)
+
+    def changes(facts: DataFrame, scratch: Stage) -> DataFrame:
+        totals = {"fact_count": F.count("*"), "last_loaded": F.max("cargado_en")}
+        joined = replace(warehouse, facts=facts).line_facts()
+        added = pivot_sums(joined, LINE_KEY, "nivel2", "valor", ATTRIBUTES, TOTAL, **totals)
+        if not table.exists:
+            return added
+        added = scratch(added, "line-increments")
+        sums = [F.sum(name).alias(name) for name in (*ATTRIBUTES, "fact_count")]
+        both = added.unionByName(table.lookup(added))
+        return both.groupBy(*LINE_KEY).agg(*sums, F.max("last_loaded").alias("last_loaded"))
+
+    return UpsertStream(warehouse.facts, table, changes)
+
+
+def finished_lines(stored: DataFrame) -> DataFrame:
+    """Stored lines with their sums as amounts, null if too large for one, and whether each is ``complete``."""
+    lines = stored.withColumns({name: F.col(name).try_cast(AMOUNT) for name in ATTRIBUTES})
+    return lines.withColumn("complete", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ATTRIBUTES)))
 
 
 def track_load_sessions(warehouse: Warehouse, path: str, gap: int = SESSION_GAP) -> UpsertStream:
@@ -48,12 +73,12 @@ def track_load_sessions(warehouse: Warehouse, path: str, gap: int = SESSION_GAP)
     table = StoredTable(warehouse.facts.sparkSession, path, _SESSIONS_SCHEMA, ["ent_id", "session_start"])
     combine = {"fact_count": F.sum, "fecha_minima": F.min, "fecha_maxima": F.max}
 
-    def changes(facts: DataFrame) -> DataFrame:
+    def changes(facts: DataFrame, scratch: Stage) -> DataFrame:
         totals = {"fact_count": F.count("*"), "fecha_minima": F.min("fecha"), "fecha_maxima": F.max("fecha")}
         pieces = session_pieces(facts.join(warehouse.days, "tie_id", "left"), ["ent_id"], "cargado_en", gap, **totals)
         if not table.exists:
             return merge_sessions(pieces, ["ent_id"], gap, combine)
-        pieces = stage(pieces, "pieces")
+        pieces = scratch(pieces, "pieces")
         reach = pieces.groupBy(F.col("ent_id").alias("loader")).agg(
             F.expr(f"min(session_start) - INTERVAL {gap:d} SECONDS AS earliest"),
             F.expr(f"max(session_end) + INTERVAL {gap:d} SECONDS AS latest"),
@@ -68,7 +93,8 @@ def track_load_sessions(warehouse: Warehouse, path: str, gap: int = SESSION_GAP)
 
 def stream_report_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble wide report lines while facts are loaded, also when a line's cells come weeks apart."""
-    return track_report_lines(stream_warehouse(spark, data_dir), output_dir or fresh_folder(spark, "lines")).catch_up()
+    path = output_dir or fresh_folder(spark, "lines")
+    return finished_lines(track_report_lines(stream_warehouse(spark, data_dir), path).catch_up())
 
 
 def stream_load_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

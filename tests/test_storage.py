@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cotejo.runtime import run_together, shared_folder, stage
+from cotejo.runtime import run_together, scratch_tables, shared_folder, stage
 from cotejo.sources import files
 from cotejo.sources.dated_folders import read_runs, write_run
 from cotejo.sources.delimited import read_delimited, write_delimited, write_delimited_if_any
@@ -120,3 +120,11 @@ def test_actions_run_together_keep_their_order_and_their_failures(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_scratch_tables_end_with_their_block_even_if_it_fails(spark):
+    with pytest.raises(ZeroDivisionError), scratch_tables(spark) as scratch:
+        brief = scratch(spark.range(3), "brief")
+        lasting = stage(brief, "lasting")
+        raise ZeroDivisionError
+    assert lasting.count() == 3 and not any(files.exists(spark, path) for path in brief.inputFiles())

@@ -2,20 +2,21 @@
 
 import os
 from datetime import datetime
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cotejo import streaming
-from cotejo.operators import dimensions
+from cotejo.runtime import shared_folder
 from cotejo.sources.stored_table import StoredTable
 from cotejo.sources.tables import stream_table
 from cotejo.streaming.pages import PageIngest
 from cotejo.streaming.portal import track_gap_spells
 from cotejo.streaming.upserts import STATE_SETTINGS
 from tests.awkward_tables import awkward_rows
-from tests.support import assert_matches_definition, bag, run_sql, write_rows, write_tables
+from tests.support import assert_matches_definition, bag, run_sql, settings, write_rows, write_tables
 
 STREAMED_TABLES = {
     "stream_current_records": ["registros_api"],
@@ -50,6 +51,7 @@ def test_shuffled_and_backdated_deliveries_with_crashes_between_them(spark, tmp_
         if table not in STREAMED_TABLES[name]:
             write_rows(data_dir / f"{table}.parquet", table, rows)
 
+    staged = set(Path(shared_folder(spark)).glob("cotejo/*"))
     for delivery, crash in enumerate(CRASHES):
         for table in STREAMED_TABLES[name]:
             path = data_dir / f"{table}.parquet/{delivery}.parquet"
@@ -62,6 +64,7 @@ def test_shuffled_and_backdated_deliveries_with_crashes_between_them(spark, tmp_
         assert_matches_definition(job(spark, str(data_dir), output_dir), str(data_dir), name)
 
     assert_matches_definition(job(spark, str(data_dir), output_dir), str(data_dir), name)
+    assert set(Path(shared_folder(spark)).glob("cotejo/*")) == staged
 
 
 def test_bad_responses_and_unreadable_records_are_quarantined(spark, awkward, tmp_path):
@@ -82,9 +85,23 @@ def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward,
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-def test_dimensions_too_large_to_broadcast_are_salted_to_the_same_result(spark, sample, monkeypatch):
-    monkeypatch.setattr(dimensions, "MOST_ROWS_BROADCAST", 0)
-    assert_matches_definition(streaming.stream_report_lines(spark, sample), sample, "stream_report_lines")
+@pytest.mark.parametrize("name", ["stream_publication_timeouts", "stream_report_lines"])
+def test_dimensions_too_large_to_broadcast_give_the_same_result(spark, sample, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_definition(getattr(streaming, name)(spark, sample), sample, name)
+
+
+def test_a_batch_is_joined_under_adaptive_execution(spark, awkward, monkeypatch):
+    plans = []
+    monkeypatch.setattr(StoredTable, "upsert", lambda _, rows, __: plans.append(rows._jdf.queryExecution().toString()))
+    streaming.stream_report_lines(spark, awkward)
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
+def test_each_record_id_is_kept_once(spark, awkward, tmp_path):
+    streaming.stream_current_records(spark, awkward, str(tmp_path))
+    kept = spark.read.parquet(*map(str, tmp_path.glob("ids/data/*"))).select("registro_id")
+    assert bag(kept) == bag(run_sql(awkward, "SELECT DISTINCT registro_id FROM open_data_normalize"))
 
 
 def test_a_running_stream_works_off_a_backlog_in_batches_and_follows_new_files(spark, tmp_path):
