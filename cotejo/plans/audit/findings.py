@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotejo.operators.reconcile import key_findings, total_findings
-from cotejo.plans.audit.inputs import AuditSources, FinishedReport, ReportSource
+from cotejo.plans.audit.inputs import AuditSources, FinishedReport, ReportSource, record_identities
 from cotejo.plans.calendars.schedule import FULL, AuditScope
-from cotejo.plans.portal.records import possibly_between, type_records, unreadable_records
+from cotejo.plans.portal.parsed import ParsedRecords
 from cotejo.plans.reconciliation import missing
-from cotejo.plans.reconciliation.sides import Sides, portal_side
+from cotejo.plans.reconciliation.sides import Sides
 from cotejo.plans.series.gaps import find_gaps
 from cotejo.runtime import run_together, stage
 from cotejo.schemas import COUNT_KEY, IDENTITY
@@ -37,7 +37,7 @@ class Findings:
 
     report: ReportSource
     identities: DataFrame
-    raw_records: DataFrame
+    records: ParsedRecords
     differences: DataFrame
 
     @classmethod
@@ -56,12 +56,16 @@ class Findings:
             window = FinishedReport(stage(report.rows(), "report"))
             return window, window.identities()
 
-        def read_right() -> DataFrame:
-            raw = possibly_between(sources.records(start, end), start, end)
-            return raw if whole_history else stage(raw, "records")
+        (report, identities), records = run_together(sources.spark, [read_left, lambda: sources.records(start, end)])
+        differences = missing.stage_differences(Sides(identities, record_identities(records)))
+        return cls(report, identities, records, differences)
 
-        (report, identities), raw = run_together(sources.spark, [read_left, read_right])
-        return cls(report, identities, raw, missing.stage_differences(Sides(identities, portal_side(raw, IDENTITY))))
+    def detached(self) -> Findings:
+        """The same findings with all that they still need of the warehouse stored, so that no source can fail them."""
+        if isinstance(self.report, FinishedReport):
+            return self
+        rows = self.report.rows(missing.filings_to_open(self.differences))
+        return replace(self, report=FinishedReport(stage(rows, "report")))
 
     def figures(self) -> Figures:
         """Count the findings. The rows of agreeing identities are counted on the left, as the right has as many."""
@@ -79,7 +83,7 @@ class Findings:
 
     def missing_in_warehouse(self) -> DataFrame:
         """The typed portal records that the warehouse lacks."""
-        return missing.absent_from_warehouse(type_records(self.raw_records), self.differences)
+        return missing.absent_from_warehouse(self.records.typed(), self.differences)
 
     def missing_in_open_data(self) -> DataFrame:
         """The full report rows that the portal lacks."""
@@ -88,7 +92,7 @@ class Findings:
 
     def quarantine(self) -> DataFrame:
         """The text records that could belong to the range but have no readable date or fund."""
-        return unreadable_records(self.raw_records)
+        return self.records.unreadable()
 
     def gaps(self, run_time: datetime) -> DataFrame:
         """The days missing from the funds' series in the warehouse, within the range."""

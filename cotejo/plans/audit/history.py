@@ -12,12 +12,11 @@ from cotejo.operators.business_days import BusinessCalendar
 from cotejo.operators.frames import literal_table
 from cotejo.operators.periods import Period, periods_between
 from cotejo.operators.reconcile import FINDING_FIGURES, compare_counts, key_findings, total_findings
-from cotejo.plans.audit.inputs import AuditSources
+from cotejo.plans.audit.inputs import AuditSources, record_identities
 from cotejo.plans.calendars.schedule import FULL, read_calendar, scope_of, with_audit_date, with_daily_window
-from cotejo.plans.reconciliation.sides import Sides, portal_side, read_sides
+from cotejo.plans.reconciliation.sides import Sides, read_sides
 from cotejo.runtime import fresh_folder, run_together
 from cotejo.schemas import COUNT_KEY, IDENTITY, REPORT_NUMBER
-from cotejo.sources.dated_folders import run_folder
 from cotejo.sources.write_once import WriteOnce
 
 _FINDINGS_SCHEMA = (
@@ -30,12 +29,12 @@ class YearlyAudit:
     """The full-history audit of one run date, done in calendar years that each stay done.
 
     A year's findings are its differing identities with their counts, and for each day one row without a fund
-    that totals the identities that agree.
+    that totals the identities that agree. They lie apart from the dated folders, which a rerun replaces.
     """
 
     def __init__(self, sources: AuditSources, run_date: date, output_dir: str):
         self.sources = sources
-        self.folder = f"{run_folder(output_dir, REPORT_NUMBER, run_date)}/years"
+        self.folder = f"{output_dir}/F-{REPORT_NUMBER}-by-year/{run_date}"
         scope = scope_of(run_date, sources.calendar, FULL)
         self.years = periods_between(scope.fecha_inicio, scope.fecha_fin)
 
@@ -70,7 +69,7 @@ class YearlyAudit:
 
     def _audit(self, year: Period) -> None:
         left = self.sources.report(*year).identities()
-        right = portal_side(self.sources.records(*year), IDENTITY, *year)
+        right = record_identities(self.sources.records(*year))
         where_differing = [f"if(diferencia <> 0, {name}, NULL) AS {name}" for name in IDENTITY[1:]]
         findings = (
             compare_counts(left, right, IDENTITY)
@@ -97,9 +96,11 @@ def full_audit_resume(
 ) -> DataFrame:
     """The full-history audit's figures per year, from a run that stops after a year and is then started again.
 
-    The second start knows nothing of the first but its folder, as after a crash.
+    The second start learns what is finished from the folder alone, as after a crash.
     """
     sources, output_dir = AuditSources.from_tables(spark, data_dir), output_dir or fresh_folder(spark, "audits")
+    scope = scope_of(run_date, sources.calendar, FULL)
+    sources = sources.for_runs_within(scope.fecha_inicio, scope.fecha_fin)
     YearlyAudit(sources, run_date, output_dir).run(through_year=stop_after)
     resumed = YearlyAudit(sources, run_date, output_dir)
     resumed.run()

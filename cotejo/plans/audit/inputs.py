@@ -1,14 +1,14 @@
 """Where an audit gets its two sides from: Parquet tables, a SQL database or the live portal.
 
 A reader is called with the first and last cut-off date of a run. What it returns is a snapshot, so that the run's
-figures and details agree even if the source changes meanwhile: Parquet tables are listed once, and live sources are
-copied to the shared folder.
+figures and details agree even if the source changes meanwhile: the warehouse's Parquet tables are listed once, and all
+other sources are copied to the shared folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Protocol
 
@@ -19,10 +19,11 @@ from cotejo.operators.business_days import BusinessCalendar
 from cotejo.operators.frames import cast_columns
 from cotejo.operators.periods import Unit
 from cotejo.plans.calendars.schedule import read_calendar
+from cotejo.plans.portal.parsed import ParsedRecords
 from cotejo.plans.warehouse.report import REPORT_TYPES, build_report
 from cotejo.plans.warehouse.star import DIMENSION_TABLES, REPORT_CELLS, Warehouse
 from cotejo.runtime import stage
-from cotejo.schemas import IDENTITY, PORTAL_FIELDS, TABLE_SCHEMAS
+from cotejo.schemas import IDENTITY, PORTAL_FIELDS, REPORT_NAMES, TABLE_SCHEMAS
 from cotejo.sources.jdbc import Database
 from cotejo.sources.paging import Pager
 from cotejo.sources.portal import fetch_slices
@@ -66,9 +67,7 @@ class FinishedReport:
 
 
 ReportReader = Callable[[date, date], ReportSource]
-
-# Gives the portal's text records in the range, and may give others too.
-RecordsReader = Callable[[date, date], DataFrame]
+RecordsReader = Callable[[date, date], ParsedRecords]
 
 
 def star_schema_reader(spark: SparkSession, database: Database, schema: str, unit: Unit = "year") -> ReportReader:
@@ -106,7 +105,7 @@ def report_view_reader(spark: SparkSession, database: Database, view: str, unit:
 
 def portal_reader(spark: SparkSession, pager: Pager, unit: Unit = "year") -> RecordsReader:
     """Page through the live portal, in calendar slices."""
-    return lambda start, end: stage(fetch_slices(spark, pager, PORTAL_FIELDS, start, end, unit), "records")
+    return lambda *days: ParsedRecords.store(fetch_slices(spark, pager, PORTAL_FIELDS, *days, unit), *days)
 
 
 @dataclass(frozen=True)
@@ -128,5 +127,14 @@ class AuditSources:
         return cls(
             read_calendar(spark, data_dir),
             lambda start, end: PivotedReport(Warehouse.read(spark, data_dir).between(start, end)),
-            lambda start, end: read_table(spark, data_dir, "registros_api"),
+            lambda start, end: ParsedRecords.store(read_table(spark, data_dir, "registros_api"), start, end),
         )
+
+    def for_runs_within(self, start: date, end: date) -> AuditSources:
+        """Read the portal's side now, once, for several runs that then each pick their months from it."""
+        return replace(self, records=self.records(start, end).between)
+
+
+def record_identities(records: ParsedRecords) -> DataFrame:
+    """The identity of every typed record, under the report's names."""
+    return records.typed().withColumnsRenamed(REPORT_NAMES).select(*IDENTITY)

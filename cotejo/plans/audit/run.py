@@ -13,7 +13,6 @@ A run's folder, such as ``F-523/2024/01_Enero/12``, holds these pipe-delimited o
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, time, timedelta
 from functools import partial
@@ -51,6 +50,7 @@ class AuditOutcome:
     scope: AuditScope
     folder: str | None = None
     figures: Figures | None = None
+    quarantined_rows: int | None = None
     gap_rows: int | None = None
     notice: ClosingNotice | None = None
 
@@ -58,7 +58,8 @@ class AuditOutcome:
         """The outcome as one flat record."""
         if self.figures is None:
             return self.scope._asdict()
-        found = {"folder": self.folder, **self.figures._asdict(), "gap_rows": self.gap_rows, **asdict(self.notice)}
+        sizes = {**self.figures._asdict(), "quarantined_rows": self.quarantined_rows, "gap_rows": self.gap_rows}
+        found = {"folder": self.folder, **sizes, **asdict(self.notice)}
         return {**self.scope._asdict(), **found}
 
 
@@ -67,7 +68,8 @@ def run_audit(
 ) -> AuditOutcome:
     """Do what is due on ``run_date``: nothing, the daily audit or the full one, unless ``mode`` names one.
 
-    A rerun replaces the folder of its own day and no other.
+    A rerun replaces the folder of its own day and no other, and only once it has read all that it needs of both
+    sources. If either fails, what the folder held stays as it is.
     """
     spark = sources.spark
     scope = scope_of(run_date, sources.calendar, mode)
@@ -75,45 +77,30 @@ def run_audit(
     if scope.run_mode == SKIP:
         return AuditOutcome(scope)
 
-    scope_row = literal_table(spark, [scope._asdict()], _SCOPE_SCHEMA)
-    open_folder = partial(write_run, scope_row, output_dir, REPORT_NUMBER, run_date)
-    folder, findings = run_together(spark, [open_folder, partial(Findings.of, sources, scope)])
-    stamp = run_time or datetime.combine(run_date, RUN_HOUR)
-    (figures, paths), gap_rows, _ = run_together(
+    compared, stamp = Findings.of(sources, scope), run_time or datetime.combine(run_date, RUN_HOUR)
+    findings, figures, quarantined_rows, gaps = run_together(
         spark,
         [
-            lambda: _write_exceptions(findings, folder),
-            lambda: _write_gaps(findings.gaps(stamp), folder) if scope.run_mode == FULL else None,
-            lambda: write_delimited(findings.quarantine(), f"{folder}/quarantine"),
+            compared.detached,
+            compared.figures,
+            compared.quarantine().count,
+            lambda: stage(compared.gaps(stamp), "gaps") if scope.run_mode == FULL else None,
         ],
     )
+
+    folder = write_run(literal_table(spark, [scope._asdict()], _SCOPE_SCHEMA), output_dir, REPORT_NUMBER, run_date)
+    exceptions = {
+        f"{folder}/surplus": findings.surplus() if figures.surplus_keys else None,
+        f"{folder}/missing_in_warehouse": findings.missing_in_warehouse() if figures.missing_left else None,
+        f"{folder}/missing_in_open_data": findings.missing_in_open_data() if figures.missing_right else None,
+    }
+    outputs = {**exceptions, f"{folder}/quarantine": findings.quarantine(), f"{folder}/gaps": gaps}
+    run_together(spark, [partial(write_delimited, rows, path) for path, rows in outputs.items() if rows is not None])
+    paths = [None if rows is None else path for path, rows in exceptions.items()]
     write_summary(spark, folder, [figures.mismatched_keys, figures.missing_left, figures.missing_right], paths)
     log.info("Audit finished in %s: %s", folder, figures)
-    return AuditOutcome(scope, folder, figures, gap_rows, closing_notice(spark, folder))
-
-
-def _write_exceptions(findings: Findings, folder: str) -> tuple[Figures, list[str | None]]:
-    """Write those of the three kinds of details that have rows. Returns the figures and each kind's path."""
-
-    def write(name: str, size: int, rows: Callable[[], DataFrame]) -> str | None:
-        if not size:
-            return None
-        write_delimited(rows(), f"{folder}/{name}")
-        return f"{folder}/{name}"
-
-    figures = findings.figures()
-    writes = [
-        partial(write, "surplus", figures.surplus_keys, findings.surplus),
-        partial(write, "missing_in_warehouse", figures.missing_left, findings.missing_in_warehouse),
-        partial(write, "missing_in_open_data", figures.missing_right, findings.missing_in_open_data),
-    ]
-    return figures, run_together(findings.differences.sparkSession, writes)
-
-
-def _write_gaps(gaps: DataFrame, folder: str) -> int:
-    staged = stage(gaps, "gaps")
-    write_delimited(staged, f"{folder}/gaps")
-    return staged.count()
+    gap_rows = None if gaps is None else gaps.count()
+    return AuditOutcome(scope, folder, figures, quarantined_rows, gap_rows, closing_notice(spark, folder))
 
 
 def _summary_with(spark: SparkSession, outcome: AuditOutcome, *figures: str) -> DataFrame:
@@ -148,8 +135,9 @@ def scheduled_audit(
     last_run: date = date(2024, 1, 12),
 ) -> DataFrame:
     """Call :func:`run_audit` for each day of a range, as a scheduler would, and return one outcome per day."""
-    audit = partial(run_audit, AuditSources.from_tables(spark, data_dir))
-    output_dir = output_dir or fresh_folder(spark, "audits")
+    sources, output_dir = AuditSources.from_tables(spark, data_dir), output_dir or fresh_folder(spark, "audits")
     days = [first_run + timedelta(days=offset) for offset in range((last_run - first_run).days + 1)]
-    outcomes = run_together(spark, [partial(audit, day, output_dir) for day in days], at_once=7)
+    if due := [scope for day in days if (scope := scope_of(day, sources.calendar)).run_mode != SKIP]:
+        sources = sources.for_runs_within(min(scope.fecha_inicio for scope in due), due[-1].fecha_fin)
+    outcomes = run_together(spark, [partial(run_audit, sources, day, output_dir) for day in days], at_once=7)
     return literal_table(spark, [outcome.as_dict() for outcome in outcomes], _OUTCOME_SCHEMA)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cotejo.functions.dates import DAY_FIRST
+from cotejo.sources import files
 
 _DIALECT = {
     "sep": "|",
@@ -33,7 +34,12 @@ def write_delimited(rows: DataFrame, path: str, mode: str = "errorifexists") ->
 
 
 def write_delimited_if_any(rows: DataFrame, path: str) -> str | None:
-    """Write the rows and return ``path``; with no rows, write nothing. Stage ``rows`` first if they are costly."""
+    """Write the rows and return ``path``; with no rows, write nothing. Stage ``rows`` first if they are costly.
+
+    Earlier output at ``path`` is an error either way, so that it is never taken for the result of this call.
+    """
+    if files.exists(rows.sparkSession, path):
+        raise FileExistsError(path)
     if rows.isEmpty():
         return None
     write_delimited(rows, path)

@@ -1,6 +1,7 @@
 """What audit runs leave in their folders, and how they fail, rerun and resume."""
 
 import json
+import re
 import shutil
 from dataclasses import replace
 from datetime import date, datetime, timedelta
@@ -9,12 +10,14 @@ from pathlib import Path
 import pytest
 
 from cotejo import cli
-from cotejo.plans.audit import allowance_false_alarms
+from cotejo.plans import audit
 from cotejo.plans.audit.follow_up import ledger_table, merge_findings
 from cotejo.plans.audit.history import YearlyAudit
 from cotejo.plans.audit.inputs import AuditSources, portal_reader, report_view_reader, star_schema_reader
 from cotejo.plans.audit.notices import derive_notices, read_summary_files
 from cotejo.plans.audit.run import run_audit
+from cotejo.plans.portal.parsed import ParsedRecords
+from cotejo.plans.reconciliation import surplus_report
 from cotejo.plans.warehouse import fund_report
 from cotejo.plans.warehouse.star import DIMENSION_TABLES
 from cotejo.sources.paging import Pager
@@ -88,6 +91,46 @@ def live_portal(awkward):
     return portal_of([(row.pop("day"), row) for row in run_sql(awkward, dated).to_pylist()], largest_page=40)
 
 
+@pytest.mark.parametrize("broken_at", [0, 1])
+def test_a_rerun_whose_source_fails_leaves_the_earlier_run_as_it_was(spark, sources, tmp_path, broken_at):
+    run_audit(sources, FRIDAY, str(tmp_path))
+    before = file_times(tmp_path)
+    failing = Pager(portal_of([(SATURDAY, {})] * 2, largest_page=1, broken_at=broken_at), pause=0)
+    with pytest.raises(Exception, match="refused"):
+        run_audit(replace(sources, records=portal_reader(spark, failing)), FRIDAY, str(tmp_path))
+    assert file_times(tmp_path) == before
+
+
+def test_a_run_keeps_the_finished_years_of_its_date(sources, tmp_path):
+    yearly = YearlyAudit(sources, THURSDAY, str(tmp_path))
+    yearly.run(through_year=2017)
+    run_audit(sources, THURSDAY, str(tmp_path))
+    assert yearly.pending()[0].start.year == 2018
+
+
+def test_a_surplus_report_never_succeeds_beside_stale_rows(spark, awkward, empty, tmp_path):
+    surplus_report(spark, awkward, str(tmp_path))
+    for tables in (awkward, empty):
+        with pytest.raises(FileExistsError):
+            surplus_report(spark, tables, str(tmp_path))
+
+
+@pytest.mark.parametrize("job", [audit.scheduled_audit, audit.full_history_audit, audit.full_audit_resume])
+def test_the_raw_records_are_parsed_once(spark, empty, monkeypatch, job):
+    store, calls = ParsedRecords.store, []
+    monkeypatch.setattr(ParsedRecords, "store", lambda *arguments: calls.append(arguments) or store(*arguments))
+    job(spark, empty)
+    assert len(calls) == 1
+
+
+def test_a_daily_window_reads_its_own_month_and_every_undated_record(sources, awkward):
+    window = sources.for_runs_within(date(2016, 1, 1), FRIDAY).records(SATURDAY, THURSDAY)
+    assert re.search(r"PartitionFilters: \[\S*month", window.typed()._jdf.queryExecution().executedPlan().toString())
+    unreadable = f"""SELECT registro_id FROM typed_records WHERE fecha_corte IS NULL
+                     OR (codigo_negocio IS NULL AND fecha_corte BETWEEN '{SATURDAY}' AND '{THURSDAY}')"""
+    assert bag(window.unreadable().select("registro_id")) == bag(run_sql(awkward, unreadable))
+
+
 @pytest.fixture(scope="module")
 def database(spark, awkward):
     star = {name: read_table(spark, awkward, name) for name in ("insumo_entidad", *DIMENSION_TABLES)}
@@ -95,13 +138,17 @@ def database(spark, awkward):
 
 
 @pytest.mark.parametrize(("reader", "name"), [(report_view_reader, "informe"), (star_schema_reader, "app")])
-def test_live_sources_give_the_findings_of_the_tables(spark, sources, database, live_portal, tmp_path, reader, name):
-    def run(chosen):
+def test_live_sources_give_the_findings_of_the_tables(
+    spark, sources, awkward, database, live_portal, tmp_path, reader, name
+):
+    def run(chosen, never_served=0):
         outcome = run_audit(chosen, FRIDAY, str(tmp_path))
+        outcome = replace(outcome, quarantined_rows=outcome.quarantined_rows + never_served)
         return outcome, bag(row.values() for row in delimited_rows(f"{outcome.folder}/missing_in_open_data"))
 
     live = AuditSources(sources.calendar, reader(spark, database, name), portal_reader(spark, Pager(live_portal)))
-    assert run(live) == run(sources)
+    undated = run_sql(awkward, "SELECT 1 FROM typed_records WHERE fecha_corte IS NULL").num_rows
+    assert run(live, never_served=undated) == run(sources)
 
 
 def test_the_command_line_needs_no_tables_for_live_sources(database, live_portal, tmp_path, monkeypatch, capsys):
@@ -190,4 +237,4 @@ def test_a_row_published_35_business_days_late_is_a_false_alarm_until_then(spark
         "registros_api": [{**record, "publicado_en": monday + timedelta(weeks=7)}],
     }
     expected = [(2024, allowance, 1, 1, 0) for allowance in range(1, 36)] + [(2024, 36, 0, 0, 0)]
-    assert bag(allowance_false_alarms(spark, write_tables(tmp_path, tables))) == bag(expected)
+    assert bag(audit.allowance_false_alarms(spark, write_tables(tmp_path, tables))) == bag(expected)
