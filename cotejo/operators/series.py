@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cotejo.functions.dates import days_spanned, each_day
 from cotejo.operators.frames import named
+from cotejo.runtime import shuffle_partitions
 
 COVERAGE = ("fecha_minima", "fecha_maxima", "cantidad", "r_teoricos", "diferencia")
 
@@ -77,7 +78,9 @@ def month_masks(rows: DataFrame, series: Sequence[str], day: str) -> DataFrame:
     observed = masks.groupBy("month").agg(F.bit_or("present").alias("observed"))
     all_months = observed.agg(F.collect_list(F.struct("month", "observed"))).scalar()
     lowest_bit, highest_bit = "bit_count((present & -present) - 1)", "(length(bin(present)) - 1)"
-    per_series = masks.groupBy(*series).agg(
+    # Left to adaptive execution, these few rows would go to one task, which would then build the whole matrix.
+    spread = masks.repartition(shuffle_partitions(rows.sparkSession), *series)
+    per_series = spread.groupBy(*series).agg(
         F.expr(f"min(date_add(month, {lowest_bit} - 1)) AS fecha_minima"),
         F.expr(f"max(date_add(month, {highest_bit} - 1)) AS fecha_maxima"),
         F.expr("map_from_entries(collect_list(struct(month, present))) AS own_months"),
