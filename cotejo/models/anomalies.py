@@ -20,9 +20,7 @@ from cotejo.operators.gaussian import Gaussians
 from cotejo.operators.ranking import with_global_rank
 from cotejo.plans.warehouse.report import read_report
 from cotejo.runtime import fresh_folder, stage
-from cotejo.schemas import IDENTITY, MEASURES, SHARE_CLASS
-
-FLOWS = ("rend_abon", "aporte", "retiro", "anulac")
+from cotejo.schemas import FLOWS, IDENTITY, MEASURES, SHARE_CLASS
 
 # A squared distance beyond this keeps a row out of training. Under the model about 1 row in 10**8 has one.
 WILD_DISTANCE = 65.0
@@ -65,14 +63,13 @@ def score(rows: DataFrame, path: str) -> DataFrame:
     measure that fits the others worst.
     """
     models = rows.sparkSession.read.schema(_MODEL_SCHEMA).parquet(path)
-    fallback = models.where("series IS NULL").select("moments").scalar()
-    distance = _GAUSSIANS.mahalanobis(F.col("features"), F.coalesce("moments", fallback))
-    fitted = rows.join(models, "series", "left").withColumn("fit", distance)
+    fallback = models.where("series IS NULL").first().moments
+    fitted = _GAUSSIANS.with_distances(rows, "series", "features", models.where("series IS NOT NULL"), fallback)
     return fitted.select(
         *IDENTITY,
-        F.expr("round(sqrt(greatest(fit.distance, 0) / greatest(fit.observed, 1)), 6)").alias("anomaly_score"),
-        F.when(F.col("fit.observed") > 0, F.get(F.lit(list(MEASURES)), "fit.culprit")).alias("suspect_measure"),
-        F.col("fit.observed").alias("measures_present"),
+        F.expr("round(sqrt(greatest(distance, 0) / greatest(observed, 1)), 6)").alias("anomaly_score"),
+        F.when(F.col("observed") > 0, F.get(F.lit(list(MEASURES)), "culprit")).alias("suspect_measure"),
+        F.col("observed").alias("measures_present"),
     )
 
 

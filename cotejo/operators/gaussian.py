@@ -16,10 +16,15 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cotejo.runtime import stage
 
 # Tasks receive this code with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ROWS_PER_PART = 100_000
+
 
 @dataclass(frozen=True)
 class Gaussians:
@@ -48,7 +53,7 @@ class Gaussians:
                 values = self._matrix(batch[features])
                 usable = ~np.isnan(values).any(axis=1)
                 if near is not None:
-                    (mean,), (precision,) = self._fit(np.array([near]), np.ones((1, self.width), bool))
+                    mean, (precision,) = self._fit(np.array(near), np.ones((1, self.width), bool))
                     usable &= ((values - mean) @ precision * (values - mean)).sum(axis=1) <= limit
                 if usable.any():
                     groups, starts = np.unique(batch["group"].to_numpy()[usable], return_index=True)
@@ -61,34 +66,48 @@ class Gaussians:
         cells = partials.select("group", F.posexplode("moments")).groupBy("group", "pos").agg(F.sum("col").alias("sum"))
         return cells.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("moments"))
 
-    def mahalanobis(self, features: Column, model: Column) -> Column:
-        """How far each vector lies from the model beside it. Null features are marginalised out.
+    def with_distances(
+        self, rows: DataFrame, group: str, features: str, models: DataFrame, fallback: Sequence[float]
+    ) -> DataFrame:
+        """Replace each staged row's vector by how far it lies from its group's model. Nulls are marginalised out.
 
-        The result is a struct of the squared ``distance``, the number of features ``observed``, and the index of the
-        ``culprit``: the feature that the others predict worst.
+        ``models`` has ``group`` and ``moments``; a group without one gets the ``fallback``. The new columns are the
+        squared ``distance``, the number of features ``observed``, and the index of the ``culprit``: the feature that
+        the others predict worst. A large group is cut into parts. Each part receives the model once, and inverts it
+        once for each pattern of nulls.
         """
 
-        def measure(vectors: pa.Array, models: pa.Array) -> pa.Array:
-            values = self._matrix(vectors)
+        def measure(part: pa.Table, model: pa.Table) -> pa.Table:
+            values = part[features].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, self.width)
             seen = ~np.isnan(values)
-            mean, precision = self._fit(self._matrix(models), seen)
-            offset = np.where(seen, values - mean, 0.0)
-            pull = np.einsum("nij,nj->ni", precision, offset)
-            culprit = np.argmax(pull**2 / np.einsum("nii->ni", precision), axis=1)
-            parts = [(offset * pull).sum(axis=1), seen.sum(axis=1, dtype=np.int32), culprit.astype(np.int32)]
-            return pa.StructArray.from_arrays(parts, ["distance", "observed", "culprit"])
-
-        return F.arrow_udf(measure, "distance double, observed int, culprit int")(features, model)
+            patterns, pattern = np.unique(seen, axis=0, return_inverse=True)
+            mean, precisions = self._fit(np.array(model["moments"][0].as_py() if len(model) else fallback), patterns)
+            offset, pull = np.where(seen, values - mean, 0.0), np.empty_like(values)
+            for number, precision in enumerate(precisions):
+                pull[pattern == number] = offset[pattern == number] @ precision.T
+            culprit = np.argmax(pull**2 / np.einsum("nii->ni", precisions)[pattern], axis=1)
+            added = [(offset * pull).sum(axis=1), seen.sum(axis=1, dtype=np.int32), culprit.astype(np.int32)]
+            return pa.table([*part.select(kept.names).columns, *added], names=schema.names)
+
+        kept = rows.drop(features).schema
+        schema = StructType([*kept, *StructType.fromDDL("distance double, observed int, culprit int")])
+        sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_parts"))
+        large, parts = stage(sizes.where("_parts > 1"), "large-groups"), F.expr("coalesce(_parts, 1)")
+        numbered = rows.withColumn("_part", F.monotonically_increasing_id()).join(large, group, "left")
+        dealt = numbered.withColumn("_part", F.col("_part") % parts).drop("_parts")
+        each_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
+        copies = models.join(large, group, "left").select(group, each_part, "moments")
+        return dealt.groupBy(group, "_part").cogroup(copies.groupBy(group, "_part")).applyInArrow(measure, schema)
 
     @staticmethod
     def _matrix(lists: pa.Array) -> np.ndarray:
         return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
-    def _fit(self, triangles: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The mean of each model, and the inverse covariance among the features that ``seen`` marks for it."""
+    def _fit(self, triangle: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A model's mean, and for each pattern the inverse covariance among the features that it marks."""
         cell = np.zeros((self.width + 1, self.width + 1), dtype=int)
-        cell[np.triu_indices(self.width + 1)] = np.arange(triangles.shape[1])
-        averages = (triangles / triangles[:, :1])[:, np.maximum(cell, cell.T)]
-        mean = averages[:, 0, 1:]
-        covariance = (averages[:, 1:, 1:] - mean[:, :, None] * mean[:, None, :]) * (seen[:, :, None] & seen[:, None, :])
-        return mean, np.linalg.inv(covariance + self.noise**2 * np.eye(self.width))
+        cell[np.triu_indices(self.width + 1)] = np.arange(len(triangle))
+        averages = (triangle / triangle[0])[np.maximum(cell, cell.T)]
+        mean = averages[0, 1:]
+        covariances = (averages[1:, 1:] - np.outer(mean, mean)) * (patterns[:, :, None] & patterns[:, None, :])
+        return mean, np.linalg.inv(covariances + self.noise**2 * np.eye(self.width))

@@ -177,15 +177,18 @@ def test_sessions_agree_with_a_scan(spark):
     assert bag(merged) == Counter((1, session[0], session[-1], len(session)) for session in sessions)
 
 
-def test_mahalanobis_agrees_with_numpy_and_marginalises_nulls(spark):
+def test_mahalanobis_agrees_with_numpy_and_marginalises_nulls(spark, monkeypatch):
+    monkeypatch.setattr("cotejo.operators.gaussian.ROWS_PER_PART", 3)
     points = np.random.default_rng(4).normal(size=(500, 3)) @ np.array([[1, 2, 0], [0, 1, 1], [0, 0, 3]]) + 5
     rows = table_of(spark, "id int, x array<double>", [(0, point) for point in [*points.tolist(), [None, 9e9, 9e9]]])
     gaussians = Gaussians(width=3, noise=0.1)
-    model = F.lit(gaussians.moments(rows.repartition(4), F.col("id"), "x").first().moments)
-    for vector in ([1.0, 2.0, 3.0], [None, 2.0, 3.0]):
+    models = gaussians.moments(rows.repartition(4), F.col("id"), "x")
+    vectors, expected = ([1.0, 2.0, 3.0], [None, 2.0, 3.0]), {(1, 3): 1400, (1, 2): 1300}
+    for vector in vectors:
         seen = [place for place, value in enumerate(vector) if value is not None]
         offset = np.array(vector, dtype=float)[seen] - points[:, seen].mean(axis=0)
-        expected = offset @ np.linalg.solve(np.cov(points[:, seen].T, bias=True) + 0.01 * np.eye(len(seen)), offset)
-        probe = table_of(spark, "x array<double>", [(vector,)])
-        fit = probe.select(gaussians.mahalanobis(F.col("x"), model)).first()[0]
-        assert (fit.distance, fit.observed) == (pytest.approx(expected), len(seen))
+        covariance = np.cov(points[:, seen].T, bias=True) + 0.01 * np.eye(len(seen))
+        expected[0, len(seen)] = offset @ np.linalg.solve(covariance, offset)
+    probes = table_of(spark, "group bigint, x array<double>", [(n // 5, vector) for n in range(6) for vector in vectors])
+    fits = gaussians.with_distances(probes, "group", "x", models, fallback=[1.0] + [0.0] * 9).collect()
+    assert len(fits) == 12 and all(fit.distance == pytest.approx(expected[fit.group, fit.observed]) for fit in fits)
