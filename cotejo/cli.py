@@ -42,7 +42,7 @@ def _sources(options: argparse.Namespace) -> AuditSources:
         live["records"] = portal_reader(spark, Pager(HttpPortal(options.portal), options.page_size), options.slice)
     if options.tables:
         return replace(AuditSources.from_tables(spark, options.tables), **live)
-    return AuditSources(statutory_calendar(spark, options.run_date.year), **live)
+    return AuditSources(statutory_calendar(spark, options.run_date.year - 1, options.run_date.year + 1), **live)
 
 
 def _audit(options: argparse.Namespace) -> None:

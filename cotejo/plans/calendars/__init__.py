@@ -5,6 +5,7 @@ from cotejo.plans.calendars.deadlines import (
     add_business_days,
     deadline_chains,
     deadline_compliance,
+    statutory_due_dates,
     subtract_business_days,
     year_periods,
 )
@@ -17,6 +18,7 @@ __all__ = [
     "deadline_chains",
     "deadline_compliance",
     "holiday_calendar",
+    "statutory_due_dates",
     "subtract_business_days",
     "year_periods",
 ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import MAXYEAR
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from cotejo.functions.dates import days_spanned
 from cotejo.operators.business_days import BusinessCalendar
 from cotejo.operators.chains import trace_to_roots
 from cotejo.operators.periods import split_ranges
-from cotejo.plans.calendars.schedule import read_calendar
+from cotejo.plans.calendars.schedule import read_calendar, statutory_calendar
 from cotejo.sources.tables import read_table
 
+# A year has 260 to 262 weekdays, and the statute closes 18 days at most.
+_FEWEST_OPEN_DAYS, _MOST_OPEN_DAYS = 242, 262
+
 
 def _days_given(at_least: int = 0) -> Column:
     return F.when(F.col("dias") >= at_least, F.col("dias").cast("bigint"))
@@ -22,6 +27,14 @@ def with_due_date(terms: DataFrame, calendar: BusinessCalendar) -> DataFrame:
     return calendar.with_shift(terms, "vencimiento", F.col("fecha"), _days_given())
 
 
+def statutory_calendar_for(terms: DataFrame) -> BusinessCalendar:
+    """The statutory calendar of every year that the terms reach. One that surely outlasts the year 9999 needs none."""
+    year = F.year("fecha")
+    ending = terms.where(_days_given() <= (MAXYEAR + 1 - year) * _MOST_OPEN_DAYS)
+    first, last = ending.agg(F.min(year), F.max(year + F.floor(_days_given() / _FEWEST_OPEN_DAYS) + 1)).first()
+    return statutory_calendar(terms.sparkSession, first or 0, last or 0)
+
+
 def score_compliance(terms: DataFrame, calendar: BusinessCalendar) -> DataFrame:
     """Terms open, met and missed per institution and year due. Delays are business days past the due date."""
     due, closed = F.col("vencimiento"), F.col("fecha_cierre")
@@ -61,6 +74,12 @@ def add_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_due_date(terms, read_calendar(spark, data_dir))
 
 
+def statutory_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every term's due date under the statutory holidays, derived from their rules, instead of the house calendar."""
+    terms = read_table(spark, data_dir, "plazos").select("plazo_id", "fecha", "dias")
+    return with_due_date(terms, statutory_calendar_for(terms))
+
+
 def subtract_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every term, the business day that lies ``dias`` of them, at least one, before its date."""
     terms = read_table(spark, data_dir, "plazos").select("plazo_id", "fecha", "dias")

@@ -6,7 +6,7 @@ that allowance, together with the closed days before it. On Friday it audits all
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import MAXYEAR, MINYEAR, date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,9 +37,10 @@ def read_calendar(spark: SparkSession, data_dir: str) -> BusinessCalendar:
     return BusinessCalendar(read_table(spark, data_dir, "festivos"))
 
 
-def statutory_calendar(spark: SparkSession, year: int) -> BusinessCalendar:
-    """The calendar of the statutory holidays of a year and the two next to it, which is all that a run needs."""
-    return BusinessCalendar(holidays_of(spark.range(year - 1, year + 2).selectExpr("int(id) AS anho"), "anho"))
+def statutory_calendar(spark: SparkSession, first_year: int, last_year: int) -> BusinessCalendar:
+    """The calendar of the statutory holidays of these years and those between."""
+    years = spark.range(max(first_year, MINYEAR), min(last_year, MAXYEAR) + 1)
+    return BusinessCalendar(holidays_of(years.selectExpr("int(id) AS anho"), "anho"))
 
 
 def listed_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from cotejo.plans.reconciliation.missing import (
     missing_in_warehouse,
     missing_row_causes,
 )
+from cotejo.plans.reconciliation.repairs import portal_repair_feed
 from cotejo.plans.reconciliation.values import control_totals, measure_differences, name_differences
 
 __all__ = [
@@ -43,6 +44,7 @@ __all__ = [
     "missing_in_warehouse",
     "missing_row_causes",
     "name_differences",
+    "portal_repair_feed",
     "reconcile_counts",
     "reports_after_closure",
     "sampled_audit",

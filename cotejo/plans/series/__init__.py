@@ -9,12 +9,14 @@ from cotejo.plans.series.gaps import (
     silent_funds,
 )
 from cotejo.plans.series.presence import absent_cells, daily_completeness, presence_matrix
+from cotejo.plans.series.rollforward import fund_value_rollforward
 from cotejo.plans.series.unit_values import gap_filled_series, unit_value_outliers
 
 __all__ = [
     "absent_cells",
     "calendar_gaps",
     "daily_completeness",
+    "fund_value_rollforward",
     "gap_filled_series",
     "gap_spells",
     "presence_matrix",

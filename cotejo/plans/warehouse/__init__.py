@@ -1,5 +1,6 @@
 """The left side: the fund report, and the health of the warehouse that it is built from."""
 
+from cotejo.plans.warehouse.line_history import report_line_history
 from cotejo.plans.warehouse.loads import approx_load_delay_quantiles, late_warehouse_loads
 from cotejo.plans.warehouse.quality import defective_lines, orphan_facts
 from cotejo.plans.warehouse.registry import entity_transfer_groups, registry_duplicates, unregistered_funds
@@ -16,6 +17,7 @@ __all__ = [
     "late_warehouse_loads",
     "orphan_facts",
     "registry_duplicates",
+    "report_line_history",
     "report_lines",
     "unregistered_funds",
 ]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cotejo.operators.business_days import BusinessCalendar
 from cotejo.operators.holidays import holidays_of
 from cotejo.operators.periods import periods_between, split_ranges
+from cotejo.plans.calendars import statutory_due_dates
 from cotejo.plans.calendars.schedule import FULL, AuditScope, plan_audits, scope_of
-from tests.support import bag, table_of
+from tests.support import assert_matches_definition, bag, table_of, write_tables
 
 DAYS = [date(2023, 11, 20) + timedelta(offset) for offset in range(110)]
 OFFSETS = [-300, -11, -2, -1, 0, 1, 2, 5, 300]
@@ -118,3 +119,21 @@ def test_periods_tile_any_range(spark, unit, label):
         assert periods_between(start, end, unit) == expected
         ranges = table_of(spark, "a date, b date", [(start, end), (start, None)])
         assert bag(split_ranges(ranges, F.col("a"), F.col("b"), unit).drop("a", "b")) == bag(expected)
+
+
+def test_statutory_due_dates_worked_by_hand(spark, tmp_path):
+    due = {
+        (date(2024, 3, 27), 1): date(2024, 4, 1),
+        (date(2024, 3, 28), 1): date(2024, 4, 2),
+        (date(2025, 6, 27), 1): date(2025, 7, 1),
+        (date(2025, 6, 30), 0): date(2025, 7, 1),
+        (date(2025, 12, 31), 1): date(2026, 1, 2),
+        (date.min, 0): date(1, 1, 2),
+        (date.max, 0): date.max,
+        (date.max, 1): None,
+    }
+    terms = [{"plazo_id": n, "fecha": day, "dias": days} for n, (day, days) in enumerate([*due, (date.min, 2_000_000)])]
+    tables = write_tables(tmp_path, {"plazos": terms})
+    found = statutory_due_dates(spark, tables)
+    assert due.items() <= {(row.fecha, row.dias): row.vencimiento for row in found.collect()}.items()
+    assert_matches_definition(found, tables, "statutory_due_dates")

@@ -71,9 +71,24 @@ def test_the_reports_generated_code_is_small_enough_for_the_jvm_to_compile(spark
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
-def test_a_date_range_reaches_the_scan_of_the_facts(spark, sample):
-    plan = executed_plan(warehouse.fund_report(spark, sample, date(2024, 1, 6), date(2024, 1, 9)))
-    assert re.search(r"PushedFilters: .*In\(tie_id", scans_of(plan, "insumo_entidad")[0])
+@pytest.mark.parametrize("start", [date(2024, 1, 6), date(2019, 1, 6)])
+def test_a_date_range_of_any_length_reaches_the_scan_of_the_facts(spark, sample, start):
+    scan = scans_of(executed_plan(warehouse.fund_report(spark, sample, start, date(2024, 1, 9))), "insumo_entidad")[0]
+    for condition in ("GreaterThanOrEqual", "LessThanOrEqual", "In"):
+        assert re.search(rf"PushedFilters: .*{condition}\(tie_id", scan)
+
+
+@pytest.mark.parametrize("name", ["absent_cells", "presence_matrix"])
+def test_the_matrix_is_built_by_several_tasks(spark, sample, name):
+    tasks = JOBS[name](spark, sample).selectExpr("spark_partition_id() AS task").toArrow()["task"]
+    assert len(tasks.unique()) == 8
+
+
+def test_a_drill_down_filters_the_facts_before_it_attaches_names(spark, sample):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = executed_plan(reconciliation.missing_in_open_data(spark, sample)).splitlines()
+    above_facts = lines[: lines.index(scans_of("\n".join(lines), "insumo_entidad")[0])]
+    assert re.search(r"\[tie_id\S+ ent_id.*LeftSemi", next(line for line in reversed(above_facts) if "Join" in line))
 
 
 def test_counting_reads_only_what_it_needs(spark, sample):
@@ -129,3 +144,11 @@ def test_a_hot_identity_is_split_over_several_tasks(spark, skewed):
         missing = reconciliation.missing_in_warehouse(spark, skewed)
         assert "skew=true" in executed_plan(missing)
         assert_matches_definition(missing, skewed, "missing_in_warehouse")
+
+
+@pytest.mark.parametrize("name", ["portal_revisions", "report_line_history"])
+def test_long_histories_are_cut_into_blocks_to_the_same_result(spark, skewed, monkeypatch, name):
+    monkeypatch.setattr("cotejo.operators.histories.LONGEST_UNCUT", 2)
+    many_blocks = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_blocks):
+        assert_matches_definition(JOBS[name](spark, skewed), skewed, name)

@@ -4,8 +4,12 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from cotejo.functions.dates import wall_clock
 from cotejo.plans import portal, reconciliation, series, warehouse
+from cotejo.plans.warehouse.line_history import lines_as_of, report_line_history
+from cotejo.plans.warehouse.report import pivot_lines
 from cotejo.plans.warehouse.star import Warehouse
 from cotejo.plans.warehouse.stored_report import refresh_report, report_table
 from tests.support import (
@@ -94,3 +98,9 @@ def test_an_increment_can_empty_a_date_and_is_applied_once(spark, tmp_path):
     before = file_times(tmp_path / "out")
     refresh_report(table, star)
     assert file_times(tmp_path / "out") == before
+
+
+def test_the_line_history_shows_the_lines_of_any_past_moment(spark, awkward):
+    moment = datetime(2024, 1, 3)
+    loaded = Warehouse.read(spark, awkward).with_facts_where(F.col("cargado_en") <= wall_clock(moment))
+    assert bag(lines_as_of(report_line_history(spark, awkward), moment)) == bag(pivot_lines(loaded))
