@@ -48,7 +48,8 @@ class Histories:
 
         A generator hides the condition from the optimiser, which would restate it for every later alias of its parts.
         """
-        return replace(self, rows=self.rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep"))
+        judged = self.rows.withColumn("_keep", F.explode(F.array(condition)))
+        return replace(self, rows=judged.where("_keep").drop("_keep"))
 
     def with_sums_before(self, values: Mapping[str, Column]) -> Histories:
         """Add under each name the sum of a value over the earlier rows of the key; null if they have none."""

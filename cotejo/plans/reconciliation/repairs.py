@@ -45,7 +45,8 @@ def propose_repairs(report: DataFrame, records: DataFrame) -> DataFrame:
     )
     superseding = judged.where("republished AND contradictory IS NOT TRUE").select(*IDENTITY, "latest")
     older = join_matching_nulls(records, superseding, IDENTITY, also=F.expr("registro_id <> latest.registro_id"))
-    return union_by_name([of_latest, older.selectExpr(*IDENTITY, "registro_id", "'delete' AS repair_action").distinct()])
+    of_older = older.selectExpr(*IDENTITY, "registro_id", "'delete' AS repair_action").distinct()
+    return union_by_name([of_latest, of_older])
 
 
 def portal_repair_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

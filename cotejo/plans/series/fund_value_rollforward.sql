@@ -16,7 +16,7 @@ WITH days AS (
     GROUP BY ALL
 )
 SELECT codigo_neg, tipo_participa, anho, mes, day_count, lag(closing_date) OVER by_month AS opening_date,
-       lag(closing_value) OVER by_month AS opening_value, rend_abon, aporte, retiro, anulac, closing_date, closing_value,
-       closing_value - opening_value - rend_abon - aporte + retiro + anulac AS unexplained
+       lag(closing_value) OVER by_month AS opening_value, rend_abon, aporte, retiro, anulac, closing_date,
+       closing_value, closing_value - opening_value - rend_abon - aporte + retiro + anulac AS unexplained
 FROM months
 WINDOW by_month AS (PARTITION BY codigo_neg, tipo_participa ORDER BY anho, mes)

@@ -14,7 +14,8 @@ WITH facts AS (
 ), changes AS (
     SELECT * FROM states QUALIFY sums IS DISTINCT FROM lag(sums) OVER (PARTITION BY line ORDER BY valid_from)
 )
-SELECT line.*, (row_number() OVER in_time)::INT AS version_number, valid_from, lead(valid_from) OVER in_time AS valid_to,
+SELECT line.*, (row_number() OVER in_time)::INT AS version_number, valid_from,
+       lead(valid_from) OVER in_time AS valid_to,
        sums[1] AS tipo_neg, sums[2] AS sbtipo_neg, sums[3] AS codigo_neg, sums[4] AS princ_compar,
        sums[5] AS tipo_participa, sums[6] AS rend_abon, sums[7] AS precio_cierre, sums[8] AS num_unid_d_anterior,
        sums[9] AS vlr_unid, sums[10] AS aporte, sums[11] AS retiro, sums[12] AS anulac, sums[13] AS vlr_fondo,

@@ -189,6 +189,6 @@ def test_mahalanobis_agrees_with_numpy_and_marginalises_nulls(spark, monkeypatch
         offset = np.array(vector, dtype=float)[seen] - points[:, seen].mean(axis=0)
         covariance = np.cov(points[:, seen].T, bias=True) + 0.01 * np.eye(len(seen))
         expected[0, len(seen)] = offset @ np.linalg.solve(covariance, offset)
-    probes = table_of(spark, "group bigint, x array<double>", [(n // 5, vector) for n in range(6) for vector in vectors])
+    probes = table_of(spark, "group bigint, x array<double>", [(n // 5, x) for n in range(6) for x in vectors])
     fits = gaussians.with_distances(probes, "group", "x", models, fallback=[1.0] + [0.0] * 9).collect()
     assert len(fits) == 12 and all(fit.distance == pytest.approx(expected[fit.group, fit.observed]) for fit in fits)
