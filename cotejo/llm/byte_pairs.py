@@ -102,7 +102,7 @@ class Tokenizer:
         return _Memo(follow), [(self._ranks[token], -len(token)) for token in buildable]
 
     def last_tokens(self, data: bytes, known: Sequence[int] = (_START,)) -> list[int]:
-        """At each index, the last token of that many bytes. ``known`` is the table of a prefix, and is only added to."""
+        """At each index, the last token of that many bytes. The table ``known`` of a prefix is only added to."""
         last, fits = list(known), self._fits
         moves, _ = self._states[b""]
         for byte in data[: len(known) - 1]:
@@ -125,14 +125,15 @@ class Tokenizer:
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
-        return array("i", [self._ranks[data]] if data in self._ranks else self.tokens_of(self.last_tokens(data))).tobytes()
+        tokens = [self._ranks[data]] if data in self._ranks else self.tokens_of(self.last_tokens(data))
+        return array("i", tokens).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text, concurrent=False))), np.int32)
 
     def edit(self, text: str, ids: np.ndarray, start: int, end: int, replacement: str) -> np.ndarray:
-        """The ids of an encoded text once ``text[start:end]`` is replaced. Only the words around it are encoded anew."""
+        """The ids of an encoded text once ``text[start:end]`` is replaced. Only nearby words are encoded anew."""
         before = regex.search(_SURE_BOUNDARY, text, regex.REVERSE, endpos=start)
         after = regex.search(_SURE_BOUNDARY, text, pos=end)
         first, last = before.start() + 1 if before else 0, after.start() + 1 if after else len(text)
@@ -182,7 +183,7 @@ def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 
 def apply_edits(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add ``edited_text`` and its ``edited_ids`` to rows of ``text`` and ``token_ids``, without encoding all of it again.
+    """Add ``edited_text`` and its ``edited_ids`` to rows of ``text`` and ``token_ids``, encoding only what changes.
 
     The code points from ``edit_start`` up to ``edit_end`` give way to ``replacement``. A null start is the end of the
     text, which makes the edit an append. Positions are clipped to the text, an end that is null or before the start is

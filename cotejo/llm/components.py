@@ -15,12 +15,12 @@ from cotejo.runtime import Stage
 
 
 def unite(root: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Each node's least connected node, once the edges between ``ones`` and ``others`` are added to such a labelling."""
+    """Add edges between ``ones`` and ``others`` to a labelling of each node by its least connected node."""
     while (apart := root[ones] != root[others]).any():
         ones, others = root[ones[apart]], root[others[apart]]
         np.minimum.at(root, np.maximum(ones, others), np.minimum(ones, others))
-        while (root != (root := root[root])).any():
-            continue
+        while (root != root[root]).any():
+            root = root[root]
     return root
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cotejo.llm.selection import DOCUMENT, versioned
 from cotejo.llm.spans import let, matches, replace_spans, sorted_by, without_values
 from cotejo.operators.frames import join_matching_nulls
 from cotejo.runtime import stage
@@ -36,12 +37,10 @@ _ACCOUNT = rf"(?i:user(?:_?name)?|login|uid|(?:client|account|app|key)_?s?id){_I
 _KEY = rf"(?i:pwd|pass(?:phrase)?|auth|credentials?|key(?<!apikey|api_key)){_IS}[^\s\"',;]{{6,}}"
 _OPAQUE = r"[A-Za-z0-9+/_-]{32,}+={0,2}"
 _URL_PASSWORD = r":(?<=://[^\s:/@]{0,64}:)[^\s:/@]++@"
-_ENDPOINT = rf"://(?:[^\s/@]++@)?+[A-Za-z0-9.-]++(?::[0-9]++)?|(?i:host(?:name)?|server|endpoint){_IS}[A-Za-z0-9.-]{{4,}}+(?!:/)"
+_URL_HOST = r"://(?:[^\s/@]++@)?+[A-Za-z0-9.-]++(?::[0-9]++)?"
+_ENDPOINT = rf"{_URL_HOST}|(?i:host(?:name)?|server|endpoint){_IS}[A-Za-z0-9.-]{{4,}}+(?!:/)"
 _SCOPE_END = r"\n[ \t\r]*+(?:(?=\n)|\[[^\[\]\n]++\])"
 
-# The hash of the whole text tells apart different rows that share an id.
-_DOCUMENT = ["doc_id", "version"]
-
 
 def _candidates(text: Column) -> Column:
     """The spans of all kinds, and of the ends of scopes if there is any other."""
@@ -64,9 +63,11 @@ def _candidates(text: Column) -> Column:
             matches(text, "endpoint", _ENDPOINT, has_sign),
         )
 
+    def with_scope_ends(parts: Column) -> Column:
+        return F.concat(parts, matches(text, "end", _SCOPE_END, F.size(parts) > 1))
+
     hints = F.array(text.contains("=") | text.contains(":"), text.rlike(r"[\w+/-]{20}"))
-    parts = let(hints, lambda hint: find(hint[0], hint[1]))
-    return without_values(let(parts, lambda found: F.concat(found, matches(text, "end", _SCOPE_END, F.size(found) > 1))))
+    return without_values(let(let(hints, lambda hint: find(hint[0], hint[1])), with_scope_ends))
 
 
 def _role(kind: Column) -> Column:
@@ -79,8 +80,8 @@ def _linked_parts(scanned: DataFrame, reach: int) -> DataFrame:
     The interval join is an equi-join on cells of ``reach`` characters. Parts of one kind do not overlap, so a cell
     holds a bounded number of them, however long its scope is.
     """
-    spans = scanned.select(*_DOCUMENT, F.inline("candidates")).distinct()
-    before = Window.partitionBy(*_DOCUMENT).orderBy("start")
+    spans = scanned.select(*DOCUMENT, F.inline("candidates")).distinct()
+    before = Window.partitionBy(*DOCUMENT).orderBy("start")
     scoped = spans.withColumn("scope", F.count_if(F.col("kind") == "end").over(before)).where("kind <> 'end'")
     parts = scoped.withColumn("is_secret", _role(F.col("kind")) == "secret")
 
@@ -88,7 +89,7 @@ def _linked_parts(scanned: DataFrame, reach: int) -> DataFrame:
         return F.explode(F.expr(f"sequence(greatest(start - {margin}, 0) DIV {reach}, (end + {margin}) DIV {reach})"))
 
     partners = parts.select(
-        *_DOCUMENT,
+        *DOCUMENT,
         "scope",
         (~F.col("is_secret")).alias("is_secret"),
         F.col("start").alias("partner_start"),
@@ -96,9 +97,9 @@ def _linked_parts(scanned: DataFrame, reach: int) -> DataFrame:
         cells(0).alias("cell"),
     )
     near = F.expr(f"partner_start <= end + {reach} AND partner_end >= start - {reach}")
-    keys = [*_DOCUMENT, "scope", "is_secret", "cell"]
+    keys = [*DOCUMENT, "scope", "is_secret", "cell"]
     met = join_matching_nulls(parts.withColumn("cell", cells(reach)), partners, keys, "left", near)
-    return met.groupBy(*_DOCUMENT, "kind", "start", "end").agg((F.count("partner_start") > 0).alias("linked"))
+    return met.groupBy(*DOCUMENT, "kind", "start", "end").agg((F.count("partner_start") > 0).alias("linked"))
 
 
 def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
@@ -111,18 +112,17 @@ def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
     Null and empty texts have no spans. Results follow from the text alone, so ids may be null or repeated. Other
     columns are ignored.
     """
-    text = F.col("text")
-    scanned = stage(docs.select("doc_id", F.hash(text).alias("version"), _candidates(text).alias("candidates")), "parts")
+    scanned = stage(versioned(docs).select(*DOCUMENT, _candidates(F.col("text")).alias("candidates")), "parts")
     reported = _linked_parts(scanned, reach).where(F.col("linked") | F.col("kind").isin(*STRONG_KINDS))
-    found = reported.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("kind", "start", "end", "linked")).alias("spans"))
+    found = reported.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("kind", "start", "end", "linked")).alias("spans"))
     kinds = F.array(*map(F.lit, ROLES))
     spans = sorted_by(F.coalesce("spans", F.array()), lambda span: [span.start, F.array_position(kinds, span.kind)])
-    return join_matching_nulls(scanned.select(*_DOCUMENT), found, _DOCUMENT, "left").withColumn("spans", spans)
+    return join_matching_nulls(scanned.select(*DOCUMENT), found, DOCUMENT, "left").withColumn("spans", spans)
 
 
 def mask_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
     """Per row: ``doc_id``, and the ``text`` with each span of ``find_secrets`` replaced by its role."""
-    found = find_secrets(docs, reach).where(F.size("spans") > 0).dropDuplicates(_DOCUMENT)
-    joined = join_matching_nulls(docs.select("doc_id", F.hash("text").alias("version"), "text"), found, _DOCUMENT, "left")
+    found = find_secrets(docs, reach).where(F.size("spans") > 0).dropDuplicates(DOCUMENT)
+    joined = join_matching_nulls(versioned(docs), found, DOCUMENT, "left")
     masked = replace_spans(F.col("text"), F.col("spans"), lambda span: F.format_string("[%S]", _role(span.kind)))
     return joined.select("doc_id", masked.alias("text"))

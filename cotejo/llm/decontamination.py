@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotejo.llm.batches import Columns, map_batches, offsets_of, owners, ranges, slices
-from cotejo.llm.selection import without_ids
+from cotejo.llm.selection import DOCUMENT, versioned, without_ids
 from cotejo.llm.words import Hashes, folded_words, runs_of
 from cotejo.operators.frames import join_matching_nulls
 from cotejo.runtime import scratch_tables, stage
@@ -30,8 +30,6 @@ _BLOCKS = 4
 _BLOCK_VALUES = 2**16
 _WINDOWS_PER_STEP = 2**13
 _CANDIDATES_PER_STEP = 2**21
-# The hash of the whole text tells apart different rows that share an id.
-_DOCUMENT = ["doc_id", "version"]
 
 
 @dataclass(frozen=True)
@@ -185,7 +183,7 @@ def _search(texts: DataFrame, items: pa.Table, shared: dict[int, int], overlap:
         for batch in slices(batches):
             if found := index.search(batch["text"].fill_null("")):
                 rows, *details = map(list, zip(*found))
-                yield [*batch.select(_DOCUMENT).take(rows).columns, *details]
+                yield [*batch.select(DOCUMENT).take(rows).columns, *details]
 
     return map_batches(texts, scan, "doc_id bigint, version int, item_id bigint, first_word int, similarity double")
 
@@ -219,18 +217,17 @@ def find_contamination(
     Null and empty texts are clean, as is everything if the benchmark is empty. Results follow from the text alone, so
     ids may be null or repeated. Other columns are ignored.
     """
-    texts = docs.select("doc_id", F.hash("text").alias("version"), "text")
+    texts = versioned(docs)
     passage = F.struct("item_id", "first_word", "similarity")
-    found = _passages(texts, benchmark, overlap, bytes_per_index).groupBy(*_DOCUMENT)
+    found = _passages(texts, benchmark, overlap, bytes_per_index).groupBy(*DOCUMENT)
     listed = found.agg(F.sort_array(F.collect_set(passage)).alias("passages"))
-    return join_matching_nulls(texts.drop("text"), listed, _DOCUMENT, "left").selectExpr(
+    return join_matching_nulls(texts.drop("text"), listed, DOCUMENT, "left").selectExpr(
         "doc_id", "passages IS NOT NULL AS contaminated", "coalesce(passages, array()) AS passages"
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The documents that repeat no item, with all their columns. Rows that share an id, or lack one, go together."""
-    texts = docs.select("doc_id", F.lit(0).alias("version"), "text")
-    ids = _passages(texts, benchmark, overlap, BYTES_PER_INDEX).select("doc_id")
+    ids = _passages(versioned(docs), benchmark, overlap, BYTES_PER_INDEX).select("doc_id")
     kept = without_ids(docs, ids)
     return kept if ids.where("doc_id IS NULL").isEmpty() else kept.where("doc_id IS NOT NULL")

@@ -123,7 +123,7 @@ class _Comparison:
     threshold: float
 
     def of_tiles(self, rows: pa.Table) -> pa.Table:
-        """For each linked vector of a pair of tiles: its ``links`` there, and the ``root`` of a forest spanning them."""
+        """For each linked vector of a pair of tiles: its ``links`` there, and its ``root`` in a forest of them."""
         first, copies, tile = (rows[name].to_numpy() for name in ("first", "copies", "tile"))
         lower, upper = (np.flatnonzero(tile == rows[side][0].as_py()) for side in ("lower", "upper"))
         links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
@@ -131,7 +131,8 @@ class _Comparison:
             np.add.at(links, ones, copies[others])
             np.add.at(links, others, copies[ones])
             root = unite(root, ones, others)
-        return pa.table({"number": rows["number"], "first": first, "links": links, "root": first[root]}).filter(links > 0)
+        forest = pa.table({"number": rows["number"], "first": first, "links": links, "root": first[root]})
+        return forest.filter(links > 0)
 
     def linked_pairs(
         self, values: np.ndarray, lower: np.ndarray, upper: np.ndarray
@@ -147,9 +148,11 @@ class _Comparison:
             product = 0.0
             for begin, cut in pairwise(cuts):
                 product += points[ones, begin:cut] @ points[others, begin:cut].T
-                alive &= product + np.outer(suffix_norms[cut][ones], suffix_norms[cut][others]) >= self.threshold - _SLACK
-                left = np.ix_(alive.any(axis=1), alive.any(axis=0))
-                ones, others, product, alive = ones[left[0][:, 0]], others[left[1][0]], product[left], alive[left]
+                residual = np.outer(suffix_norms[cut][ones], suffix_norms[cut][others])
+                alive &= product + residual >= self.threshold - _SLACK
+                rows, columns = alive.any(axis=1), alive.any(axis=0)
+                ones, others = ones[rows], others[columns]
+                product, alive = product[rows][:, columns], alive[rows][:, columns]
                 if not alive.size:
                     break
             row, column = np.nonzero(alive)

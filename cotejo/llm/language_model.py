@@ -41,7 +41,7 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
 
 @dataclass(frozen=True)
 class Unigrams:
-    """The ``total`` and ``distinct`` training tokens, and the ``common`` ones with their counts, most frequent first."""
+    """The ``total`` and ``distinct`` training tokens, and the ``common`` ones by falling ``counts``."""
 
     total: int
     distinct: int
@@ -138,7 +138,7 @@ def _train_and_average(
         ordered = rows.sort_by("shard")
         seen, parts = ordered["seen"].to_numpy(), ordered["weights"].to_pylist()
         mean = sum(np.frombuffer(part, np.float32) * (n / seen.sum()) for n, part in zip(seen, parts))
-        return pa.table({"shard": [key[0].as_py()], "seen": [seen.sum()], "weights": [mean.astype(np.float32).tobytes()]})
+        return pa.table({"shard": [key[0].as_py()], "seen": [seen.sum()], "weights": [np.float32(mean).tobytes()]})
 
     schema = "shard bigint, seen bigint, weights binary"
     numbered = map_batches(texts, number, "lot bigint, numbers binary")

@@ -17,15 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotejo.llm.batches import Columns, map_batches, matrix_rows, slices
-from cotejo.llm.selection import keeping_columns, only_ids, sharing
+from cotejo.llm.selection import DOCUMENT, keeping_columns, only_ids, sharing, versioned
 from cotejo.llm.spans import let
 from cotejo.llm.words import mix
 from cotejo.operators.frames import join_matching_nulls
 from cotejo.runtime import Stage, scratch_tables, stage
 
-# The hash of the whole text tells apart different rows that share an id.
-_DOCUMENT = ["doc_id", "version"]
-_PLACE = [*_DOCUMENT, "number"]
+_PLACE = [*DOCUMENT, "number"]
 _VARIANTS_PER_BATCH = 2**18
 
 
@@ -41,7 +39,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_length: int = 20)
     id counts as the earliest. Rows equal in id and text are one document and get the same result; different texts
     under one id are ordered by their hash.
     """
-    texts = docs.select("doc_id", F.hash("text").alias("version"), "text")
+    texts = versioned(docs)
     with scratch_tables(docs.sparkSession) as scratch:
         lines = scratch(_fingerprints(_lines(texts), max_edits, min_fuzzy_length), "lines")
         identity = [name for name in lines.columns if name not in _PLACE]
@@ -52,7 +50,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_length: int = 20)
         similar = _near_earlier(_suspects(texts, distinct, scratch), max_edits, scratch)
         removed = equal.select(*_PLACE, F.lit(True).alias("exact")).union(similar.select("place.*", F.lit(False)))
         removals = stage(
-            removed.groupBy(*_DOCUMENT).agg(
+            removed.groupBy(*DOCUMENT).agg(
                 F.collect_set(F.when(F.col("exact"), F.col("number"))).alias("exact"),
                 F.collect_set(F.when(~F.col("exact"), F.col("number"))).alias("near"),
             ),
@@ -72,7 +70,7 @@ def _content(line: Column) -> Column:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    numbered = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    numbered = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
     return numbered.withColumn("line", _content(F.col("line"))).where("line <> ''")
 
 
@@ -106,15 +104,15 @@ def _suspects(texts: DataFrame, distinct: DataFrame, scratch: Stage) -> DataFram
     """The ``place`` and ``text`` of the distinct lines that share an anchor with another."""
     anchors = F.array(*[name for name in distinct.columns if name.startswith("anchor_")])
     anchored = distinct.select("place.*", F.explode(anchors).alias("anchor")).where("anchor IS NOT NULL")
-    numbers = sharing(anchored, "anchor", scratch).groupBy(*_DOCUMENT).agg(F.collect_set("number").alias("numbers"))
+    numbers = sharing(anchored, "anchor", scratch).groupBy(*DOCUMENT).agg(F.collect_set("number").alias("numbers"))
     wanted = scratch(numbers, "suspect-numbers")
     holders = only_ids(texts, wanted.select("doc_id")).union(texts.where("doc_id IS NULL"))
 
     def pick(lines: Column) -> Column:
         return F.transform("numbers", lambda n: F.struct(n.alias("number"), _content(lines[n]).alias("text")))
 
-    found = join_matching_nulls(holders, wanted, _DOCUMENT)
-    lines = found.select(*_DOCUMENT, F.inline(let(F.split("text", "\n"), pick)))
+    found = join_matching_nulls(holders, wanted, DOCUMENT)
+    lines = found.select(*DOCUMENT, F.inline(let(F.split("text", "\n"), pick)))
     return scratch(lines.select(F.struct(*_PLACE).alias("place"), "text"), "suspects")
 
 

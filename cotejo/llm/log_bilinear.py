@@ -22,7 +22,7 @@ _TOKENS_PER_PRODUCT = 1024
 
 @dataclass(frozen=True)
 class Architecture:
-    """The sizes of a model and the settings of its training."""
+    """The sizes of a model and the settings of its training. ``dimensions`` must be even."""
 
     classes: int = 64
     class_size: int = 128
@@ -79,7 +79,7 @@ class LogBilinear:
             self.weights += ascent * (self.shape.learning_rate / np.sqrt(self._squares))[:, None]
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the log-likelihood of telling targets from noise. Equal runs of targets share a row of noise."""
+        """The gradient of the log-likelihood of telling targets from noise, of which each run of them has a row."""
         of_inputs, of_mixing, of_classes, of_tokens = self.shape.tables(gradient := np.zeros_like(self.weights))
         embedded = self._inputs.take(contexts, axis=0).reshape(len(targets), -1)
         predicted, size = embedded @ self._mixing, self.shape.class_size
@@ -101,7 +101,8 @@ class LogBilinear:
                 embedded = self._inputs.take(contexts.take(chosen, axis=0), axis=0).reshape(len(chosen), -1)
                 predicted = (embedded @ self._mixing).T
                 of_class = _log_softmax(self._class_vectors @ predicted, self._class_bias, group)
-                result[chosen] = of_class + _log_softmax(vectors[group] @ predicted, self._token_bias[group], members[chosen])
+                in_class = _log_softmax(vectors[group] @ predicted, self._token_bias[group], members[chosen])
+                result[chosen] = of_class + in_class
         return result
 
 
@@ -123,8 +124,10 @@ def _contrast(
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values`` where rows may repeat. NumPy is quick at this only on flat arrays, and by the element,
-    so pairs of floats are added as complex numbers."""
+    """``table[rows] += values`` where rows may repeat.
+
+    NumPy is quick at this only on flat arrays, and pays by the element, so pairs of floats go as complex numbers.
+    """
     pairs = table.shape[1] // 2
     cells = (rows.reshape(-1, 1) * pairs + np.arange(pairs)).ravel()
     np.add.at(table.view(np.complex64).reshape(-1), cells, values.view(np.complex64).reshape(-1))

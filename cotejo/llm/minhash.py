@@ -110,7 +110,8 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
         links = copies.union(_confirm(outlined.where(_may_link(method)), texts, method, scratch))
         groups = components(links, scratch).toDF("doc_id", "component_id")
 
-        bridges = scratch(_confirm(_stray_stars(members, groups, sets, method, scratch), texts, method, scratch), "links")
+        further = _stray_stars(members, groups, sets, method, scratch)
+        bridges = scratch(_confirm(further, texts, method, scratch), "bridges")
         if not bridges.isEmpty():
             groups = components(groups.union(bridges), scratch).toDF("doc_id", "component_id")
 

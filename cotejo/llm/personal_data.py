@@ -142,10 +142,11 @@ def _revealing_terms(
         mutual = information + F.log(F.col(joint_docs) / F.col(term_docs))
         return (information > 0) & (mutual >= max_disclosure * information)
 
-    risky = together.where(F.col("support") >= min_support).join(vocabulary, "term").where(discloses("joint_docs", "count"))
+    supported = together.where(F.col("support") >= min_support)
+    risky = supported.join(vocabulary, "term").where(discloses("joint_docs", "count"))
     judged = risky.join(stems, "stem").select("entity", "term", discloses("entity_docs", "stem_docs").alias("remove"))
     hits = beside.join(scratch(judged, "risky-terms"), ["entity", "term"])
-    verdicts = hits.groupBy("digest", "term").agg(F.bool_or("remove").alias("remove"), F.first("places").alias("places"))
+    verdicts = hits.groupBy("digest", "term").agg(F.expr("bool_or(remove) AS remove"), F.expr("first(places) AS places"))
     removed = F.col("remove") | (F.length("term") <= _STEM_LENGTH)
     value = F.when(removed, "[REDACTED]").otherwise(F.concat(stem, F.lit("*"))).alias("value")
     span = F.struct(F.lit("term").alias("kind"), "start", "end", "value")

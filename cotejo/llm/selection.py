@@ -11,6 +11,13 @@ from cotejo.runtime import Stage
 
 MOST_IDS_BROADCAST = 2_000_000
 
+DOCUMENT = ("doc_id", "version")
+
+
+def versioned(docs: DataFrame) -> DataFrame:
+    """The ``DOCUMENT`` key and ``text`` of each row. The version, a hash, tells apart texts that share an id."""
+    return docs.select("doc_id", F.hash("text").alias("version"), "text")
+
 
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     listed = ids.toDF("listed")

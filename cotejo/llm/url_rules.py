@@ -36,7 +36,7 @@ def _key(labels: Column, path: str) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Per row: ``page_id``, the ``host`` and ``path`` of its ``url``, the ``rule`` that decides it, and the ``verdict``.
+    """Per row: ``page_id``, the ``host`` and ``path`` of its ``url``, the deciding ``rule``, and the ``verdict``.
 
     ``rules`` has ``verdict``, ``host`` and ``path``; a path is null, empty or starts with a slash. A rule fits its host
     and all subdomains if the URL's path starts with the rule's. The longest rule wins; among equals the one with the

@@ -55,12 +55,13 @@ def test_the_sample_against_a_search_of_every_shingle(spark, sample):
 @pytest.mark.parametrize("bytes_per_index", [6000, 10**6])
 def test_planted_passages(spark, bytes_per_index):
     items = [(n, prose(n, 12 + n)) for n in range(50)] + [(50, prose(50, 300))]
-    verbatim = [(n, f"{prose(100 + n, n)} «{text.upper().replace(' ', ', ')}» {prose(200 + n, n % 3)}") for n, text in items]
+    shouted = [text.upper().replace(" ", ", ") for _, text in items]
+    verbatim = [(n, f"{prose(100 + n, n)} «{text}» {prose(200 + n, n % 3)}") for n, text in enumerate(shouted)]
     edited = [(100 + n, f"{prose(n + 300, 9)} {with_words_replaced(text, [n // 2])}") for n, text in items[20:]]
     halves = [(200 + n, text[: len(text) // 2] + prose(400 + n, 40)) for n, text in items]
     docs = texts_table(spark, verbatim + edited + halves)
-    found = find_contamination(docs, table_of(spark, ITEMS, items), bytes_per_index=bytes_per_index).where("contaminated")
-    passages = {row.doc_id: list(map(tuple, row.passages)) for row in found.collect()}
+    found = find_contamination(docs, table_of(spark, ITEMS, items), bytes_per_index=bytes_per_index)
+    passages = {row.doc_id: list(map(tuple, row.passages)) for row in found.collect() if row.contaminated}
     assert all(passages[n] == [(n, n, 1.0)] for n, _ in verbatim)
     assert sum(n in passages for n, _ in edited) >= 0.95 * len(edited)
     assert max(passages) < 200
@@ -88,4 +89,4 @@ def test_odd_rows_and_odd_items(spark):
 
 def test_no_rows_or_no_items(spark):
     assert find_contamination(texts_table(spark, []), table_of(spark, ITEMS, [(1, prose(1, 9))])).isEmpty()
-    assert not find_contamination(texts_table(spark, [(1, prose(1, 9))]), table_of(spark, ITEMS, [])).first().contaminated
+    assert drop_contaminated(texts_table(spark, [(1, prose(1, 9))]), table_of(spark, ITEMS, [])).count() == 1

@@ -64,7 +64,7 @@ def test_ids_are_picked_alike_with_and_without_a_broadcast(spark, monkeypatch, m
 def test_spans_count_code_points_and_are_replaced_in_place(spark):
     texts = ["12", "\ufeff😀 1 é22\ufeff333", "none", "", None, "7 " * 1025]
     spans = matches(F.col("text"), "n", "[0-9]+")
-    rows = texts_table(spark, enumerate(texts))
-    for text, found, replaced in rows.select("text", spans, replace_spans(F.col("text"), spans, lambda s: s.kind)).collect():
+    rows = texts_table(spark, enumerate(texts)).select("text", spans)
+    for text, found, replaced in rows.select("*", replace_spans(rows.text, spans, lambda span: span.kind)).collect():
         assert [(span.start, span.end) for span in found] == [m.span() for m in re.finditer("[0-9]+", text or "")]
         assert replaced == (text and re.sub("[0-9]+", "n", text))

@@ -50,7 +50,7 @@ def mutated(chance, line, edits):
 def test_matches_brute_force(spark, max_edits, min_length):
     chance = random.Random(max_edits)
     stems = ["".join(chance.choices("abé😀", k=chance.randint(1, 14))) for _ in range(25)]
-    lines = [mutated(chance, chance.choice(stems), chance.randint(0, 3)) + chance.choice(["", " \r"]) for _ in range(300)]
+    lines = [mutated(chance, chance.choice(stems), chance.randint(0, 3)) + " \r" * (n % 2) for n in range(300)]
     rows = [(40 - number, "\n".join(lines[number::60])) for number in range(60)]
     expected = brute_force(rows, max_edits, min_length)
     assert bag(dedup_lines(texts_table(spark, rows), max_edits, min_length)) == bag(expected)

@@ -32,9 +32,8 @@ def brute_force(rows, width):
 
 def variations(seed, count):
     chance = random.Random(seed)
-    texts = [
-        with_words_replaced(prose(n % 6, 100), chance.sample(range(0, 100, 8), chance.randint(0, 6))) for n in range(count)
-    ]
+    edits = [chance.sample(range(0, 100, 8), chance.randint(0, 6)) for _ in range(count)]
+    texts = [with_words_replaced(prose(n % 6, 100), places) for n, places in enumerate(edits)]
     return list(zip(chance.sample(range(1000), count), texts))
 
 

@@ -42,7 +42,7 @@ def test_identifiers_match_the_plain_patterns(spark):
     chance = random.Random(1)
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(1500)]
     found = sanitise(texts_table(spark, enumerate(texts)), min_support=10_000)
-    assert {row.doc_id: list(map(tuple, row.spans)) for row in found.collect()} == dict(enumerate(map(plain_spans, texts)))
+    assert {row.doc_id: row.spans for row in found.collect()} == dict(enumerate(map(plain_spans, texts)))
     assert not re.search("Python|Pandas|InArrow", plan_of(found))
 
 

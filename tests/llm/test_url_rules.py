@@ -52,7 +52,8 @@ def test_the_sample(spark, sample):
 
 def test_odd_rows_and_odd_rules(spark):
     urls = [None, "", "a.net/x", "://", "x:///a", "HTTP://É.A.NET/X?u=http://b.org/", "http://a.net", "http://anet/"]
-    urls += ["http://a.net:80/", "http://a.net./", "x://.net/\n", "http://a.net/" + "p" * 200_000, "x://" + "a." * 5000 + "org"]
+    urls += ["http://a.net:80/", "http://a.net./", "x://.net/\n"]
+    urls += ["http://a.net/" + "p" * 200_000, "x://" + "a." * 5000 + "org"]
     pages = [*enumerate(urls), (None, "x://net/"), (1, "x://net/"), (1, "x://net/")]
     rules = [("block", "NET", "/"), ("allow", "net", "/"), *[("block", "org", None)] * 2]
     rules += [(None, "a.net", "/"), ("block", None, "/"), ("block", "", ""), ("allow", "net", "a.")]
