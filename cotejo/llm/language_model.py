@@ -178,10 +178,10 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     schema = "doc_id bigint, n_tokens bigint, base_score double, score double, unlisted array<string>"
     drafts = map_batches(docs.select("doc_id", "text"), score, schema)
     drafts = stage(drafts.withColumn("row", F.monotonically_increasing_id()), "draft-scores")
-    known = drafts.select("row", F.explode("unlisted").alias("token")).join(model.vocabulary.hint("shuffle_hash"), "token")
+    known = drafts.select("row", F.explode("unlisted").alias("token")).join(model.vocabulary, "token")
     # Summed in fixed point, so that the order of rows cannot change a score.
     gains = known.groupBy("row").agg(
-        F.count("*").alias("found"), F.expr("sum(CAST(log10(count + 1) * 1e11 + 0.5 AS bigint)) / 1e11").alias("gain")
+        F.count("*").alias("found"), F.expr("sum(CAST(log10(count + 1) * 1e10 + 0.5 AS bigint)) / 1e10").alias("gain")
     )
     return drafts.withColumn("unlisted", F.size("unlisted")).join(gains, "row", "left").selectExpr(
         "doc_id",

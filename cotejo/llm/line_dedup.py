@@ -216,7 +216,7 @@ def _rewrite(docs: DataFrame, removals: DataFrame) -> DataFrame:
 
     lines = F.split(F.coalesce(docs["text"], F.lit("")), "\n")
     text = F.when(removals["version"].isNull(), docs["text"]).otherwise(let(lines, remaining))
-    return docs.join(removals.hint("shuffle_hash"), same, "left").select(
+    return docs.join(removals, same, "left").select(
         *[text.alias(name) if name == "text" else docs[f"`{name}`"] for name in docs.columns],
         F.size(F.filter(lines, lambda line: _content(line) != "")).cast("bigint").alias("n_lines"),
         F.size(exact).cast("bigint").alias("n_exact"),

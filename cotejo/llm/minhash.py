@@ -154,7 +154,7 @@ def _bucket_members(sets: DataFrame, scratch: Stage) -> DataFrame:
     centres = entries.groupBy("bucket").agg(
         F.min_by("doc_id", F.xxhash64("doc_id")).alias("centre"), F.count("*").alias("size")
     )
-    return entries.join(scratch(centres.where("size > 1"), "centres").hint("shuffle_hash"), "bucket")
+    return entries.join(scratch(centres.where("size > 1"), "centres"), "bucket")
 
 
 def _outlines(sets: DataFrame, role: str) -> DataFrame:

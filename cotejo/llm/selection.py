@@ -45,7 +45,7 @@ def sharing(rows: DataFrame, key: str, stage: Stage, among: DataFrame | None = N
     Keys are counted by partial aggregation and staged, so that adaptive execution can split a hot one in the join.
     """
     counts = (rows if among is None else among).groupBy(key).count()
-    return rows.join(stage(counts.where("count > 1").select(key), "shared-keys").hint("shuffle_hash"), key, "left_semi")
+    return rows.join(stage(counts.where("count > 1").select(key), "shared-keys"), key, "left_semi")
 
 
 def keeping_columns(docs: DataFrame, needed: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
