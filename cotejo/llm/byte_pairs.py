@@ -15,6 +15,7 @@ from collections.abc import Callable, Hashable, Mapping, Sequence
 from itertools import pairwise
 from math import inf
 from pathlib import Path
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from cotejo.llm.batches import Columns, lists, offsets_of, with_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Where white space follows anything else, a piece ends, whatever stands further off.
 _SURE_BOUNDARY = r"\S\s"
-_MOST_REMEMBERED = 2**19
+_BYTES_PER_MEMO = 64 * 2**20
 _START = -1
 
 
@@ -39,15 +40,17 @@ def read_ranks(path: str | os.PathLike) -> dict[bytes, int]:
 
 
 class _Memo(dict):
-    """The results of a function, computed on first use. They are forgotten when there are too many."""
+    """The results of a function, computed on first use. All are forgotten when they take too much memory."""
 
     def __init__(self, compute: Callable) -> None:
-        self._compute = compute
+        self._compute, self._bytes = compute, 0
 
     def __missing__(self, key: Hashable) -> object:
-        if len(self) >= _MOST_REMEMBERED:
+        if self._bytes > _BYTES_PER_MEMO:
             self.clear()
+            self._bytes = 0
         value = self[key] = self._compute(key)
+        self._bytes += getsizeof(key) + getsizeof(value)
         return value
 
 
@@ -60,6 +63,7 @@ class Tokenizer:
         self._ranks, self._bytes = ranks, {rank: token for token, rank in ranks.items()}
         self._spellings = pa.array([self._bytes.get(rank) for rank in range(max(self._bytes) + 1)], pa.binary())
         self._beginnings = {token[:end] for token in ranks for end in range(len(token) + 1)}
+        self._longest = max(map(len, ranks))
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._states, self._merges = _Memo(self._state), _Memo(self._merge_history)
         self._fits, self._pieces = _Memo(self._stay_apart), _Memo(self._encode_piece)
@@ -103,11 +107,11 @@ class Tokenizer:
 
     def last_tokens(self, data: bytes, known: Sequence[int] = (_START,)) -> list[int]:
         """At each index, the last token of that many bytes. The table ``known`` of a prefix is only added to."""
-        last, fits = list(known), self._fits
+        last, fits, done = list(known), self._fits, len(known) - 1
         moves, _ = self._states[b""]
-        for byte in data[: len(known) - 1]:
+        for byte in data[max(done - self._longest, 0) : done]:
             moves, _ = moves[byte]
-        for byte in data[len(known) - 1 :]:
+        for byte in data[done:]:
             moves, endings = moves[byte]
             for token, back in endings:
                 if back == -1 or fits[last[back], token]:
