@@ -75,7 +75,7 @@ def _role(kind: Column) -> Column:
 
 
 def _linked_parts(scanned: DataFrame, reach: int) -> DataFrame:
-    """Every part with ``linked``: whether a complementary part lies within ``reach`` of it, in its scope.
+    """Every part with its ``partner``: the start of the nearest complementary part within ``reach`` in its scope.
 
     The interval join is an equi-join on cells of ``reach`` characters. Parts of one kind do not overlap, so a cell
     holds a bounded number of them, however long its scope is.
@@ -99,22 +99,25 @@ def _linked_parts(scanned: DataFrame, reach: int) -> DataFrame:
     near = F.expr(f"partner_start <= end + {reach} AND partner_end >= start - {reach}")
     keys = [*DOCUMENT, "scope", "is_secret", "cell"]
     met = join_matching_nulls(parts.withColumn("cell", cells(reach)), partners, keys, "left", near)
-    return met.groupBy(*DOCUMENT, "kind", "start", "end").agg((F.count("partner_start") > 0).alias("linked"))
+    gap = F.expr("greatest(partner_start - end, start - partner_end)")
+    nearest = F.min_by("partner_start", F.when(gap.isNotNull(), F.struct(gap, "partner_start")))
+    return met.groupBy(*DOCUMENT, "kind", "start", "end").agg(nearest.alias("partner"))
 
 
 def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
     """Per row: ``doc_id``, ``version`` (a hash of the text) and ``spans``, by start and then in the order of ``ROLES``.
 
-    A span has ``kind``, ``start``, ``end`` and ``linked``. A secret is linked if an identifier or an endpoint lies
-    within ``reach`` characters of it, and those are linked if a secret does; blank lines and section headings cut
-    links. Spans of the ``STRONG_KINDS`` are always reported, and others only if they are linked.
+    A span has ``kind``, ``start``, ``end`` and ``partner``. A secret's partner is the nearest identifier or endpoint
+    within ``reach`` characters, and theirs is the nearest secret; it is named by its start, the earlier one on a tie.
+    Blank lines and section headings cut such links. Spans of the ``STRONG_KINDS`` are always reported, and others only
+    if they have a partner.
 
     Null and empty texts have no spans. Results follow from the text alone, so ids may be null or repeated. Other
     columns are ignored.
     """
     scanned = stage(versioned(docs).select(*DOCUMENT, _candidates(F.col("text")).alias("candidates")), "parts")
-    reported = _linked_parts(scanned, reach).where(F.col("linked") | F.col("kind").isin(*STRONG_KINDS))
-    found = reported.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("kind", "start", "end", "linked")).alias("spans"))
+    reported = _linked_parts(scanned, reach).where(F.isnotnull("partner") | F.col("kind").isin(*STRONG_KINDS))
+    found = reported.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("kind", "start", "end", "partner")).alias("spans"))
     kinds = F.array(*map(F.lit, ROLES))
     spans = sorted_by(F.coalesce("spans", F.array()), lambda span: [span.start, F.array_position(kinds, span.kind)])
     return join_matching_nulls(scanned.select(*DOCUMENT), found, DOCUMENT, "left").withColumn("spans", spans)

@@ -23,7 +23,7 @@ def plain_spans(text):
 
 def kinds_found(spark, texts, **options):
     rows = find_secrets(texts_table(spark, enumerate(texts)), **options).orderBy("doc_id").collect()
-    return [[span.kind + "+" * span.linked for span in row.spans] for row in rows]
+    return [[span.kind + "+" * (span.partner is not None) for span in row.spans] for row in rows]
 
 
 def test_strong_spans_match_the_plain_patterns(spark):
@@ -61,6 +61,12 @@ def test_weak_candidates_need_a_complementary_part(spark):
     assert kinds_found(spark, cases) == list(cases.values())
 
 
+def test_each_part_is_linked_to_the_nearest_of_its_complements(spark):
+    text = "user=alice pwd=hunter22, and user=bobby pwd=hunter33"
+    spans = find_secrets(texts_table(spark, [(1, text)])).first().spans
+    assert {span.start: span.partner for span in spans} == {0: 11, 11: 0, 29: 40, 40: 29}
+
+
 def test_reach_is_exact_wherever_the_cells_fall(spark):
     layouts = [(lead, gap, flip) for lead in range(0, 60, 7) for gap in (49, 50, 51) for flip in (1, -1)]
     texts = [" " * lead + (" " * gap).join([ACCESS, OPAQUE][::flip]) for lead, gap, flip in layouts]
