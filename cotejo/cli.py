@@ -41,7 +41,7 @@ def _sources(options: argparse.Namespace) -> AuditSources:
     if options.portal:
         live["records"] = portal_reader(spark, Pager(HttpPortal(options.portal), options.page_size), options.slice)
     if options.tables:
-        return replace(AuditSources.from_tables(spark, options.tables), **live)
+        return replace(AuditSources.from_tables(spark, options.tables, options.parsed), **live)
     return AuditSources(statutory_calendar(spark, options.run_date.year - 1, options.run_date.year + 1), **live)
 
 
@@ -103,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     audit.add_argument("--mode", choices=[DAILY, FULL], help="default: by the calendar")
     audit.add_argument("--tables", metavar="DIR", help="read the holidays, and any side that is not live, from here")
+    audit.add_argument("--parsed", metavar="DIR", help="keep the records of --tables here, and parse only new files")
     audit.add_argument("--jdbc", metavar="URL", help="read the warehouse from a SQL database")
     layout = audit.add_mutually_exclusive_group()
     layout.add_argument("--star-schema", metavar="SCHEMA", help="database schema of the five warehouse tables")

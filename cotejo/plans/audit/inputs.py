@@ -27,7 +27,7 @@ from cotejo.schemas import IDENTITY, PORTAL_FIELDS, REPORT_NAMES, TABLE_SCHEMAS
 from cotejo.sources.jdbc import Database
 from cotejo.sources.paging import Pager
 from cotejo.sources.portal import fetch_slices
-from cotejo.sources.tables import read_table
+from cotejo.sources.tables import read_table, stream_table
 
 
 class ReportSource(Protocol):
@@ -103,6 +103,11 @@ def report_view_reader(spark: SparkSession, database: Database, view: str, unit:
     return read
 
 
+def table_reader(spark: SparkSession, data_dir: str) -> RecordsReader:
+    """Pick a range out of the table of the portal's text records, which takes a scan of all of it."""
+    return lambda *days: ParsedRecords.store(read_table(spark, data_dir, "registros_api"), *days)
+
+
 def portal_reader(spark: SparkSession, pager: Pager, unit: Unit = "year") -> RecordsReader:
     """Page through the live portal, in calendar slices."""
     return lambda *days: ParsedRecords.store(fetch_slices(spark, pager, PORTAL_FIELDS, *days, unit), *days)
@@ -122,13 +127,21 @@ class AuditSources:
         return self.calendar.spark
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> AuditSources:
-        """Both sides and the holidays from the Parquet tables in a folder."""
-        return cls(
-            read_calendar(spark, data_dir),
-            lambda start, end: PivotedReport(Warehouse.read(spark, data_dir).between(start, end)),
-            lambda start, end: ParsedRecords.store(read_table(spark, data_dir, "registros_api"), start, end),
-        )
+    def from_tables(cls, spark: SparkSession, data_dir: str, parsed_dir: str | None = None) -> AuditSources:
+        """Both sides and the holidays from the Parquet tables in a folder.
+
+        With ``parsed_dir``, the portal's records are kept there by month from one day to the next, so that a run
+        scans only the raw files that are new. That requires the raw table to gain files and never to change one.
+        """
+
+        def report(start: date, end: date) -> ReportSource:
+            return PivotedReport(Warehouse.read(spark, data_dir).between(start, end))
+
+        if parsed_dir:
+            records = ParsedRecords.catch_up(stream_table(spark, data_dir, "registros_api"), parsed_dir).between
+        else:
+            records = table_reader(spark, data_dir)
+        return cls(read_calendar(spark, data_dir), report, records)
 
     def for_runs_within(self, start: date, end: date) -> AuditSources:
         """Read the portal's side now, once, for several runs that then each pick their months from it."""

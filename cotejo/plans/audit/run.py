@@ -111,10 +111,17 @@ def _summary_with(spark: SparkSession, outcome: AuditOutcome, *figures: str) ->
 
 
 def daily_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = date(2024, 1, 11)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = date(2024, 1, 11),
+    parsed_dir: str | None = None,
 ) -> DataFrame:
-    """Reconcile the daily window of ``run_date``, write the exception files and return the summary."""
-    sources = AuditSources.from_tables(spark, data_dir)
+    """Reconcile the daily window of ``run_date``, write the exception files and return the summary.
+
+    Given the same ``parsed_dir`` every day, a run reads only the portal's new files and its own month.
+    """
+    sources = AuditSources.from_tables(spark, data_dir, parsed_dir)
     return _summary_with(spark, run_audit(sources, run_date, output_dir or fresh_folder(spark, "audits"), DAILY))
 
 

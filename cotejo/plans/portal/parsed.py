@@ -21,6 +21,13 @@ from cotejo.schemas import PORTAL_FIELDS
 _UNDATED = 0
 
 
+def _parse(raw: DataFrame) -> DataFrame:
+    judged = raw.withColumn("reason", quarantine_reason())
+    kept = judged.withColumn("raw", F.when(F.isnotnull("reason"), F.struct(*raw.columns)))
+    month = F.expr(f"coalesce(year(fecha_corte) * 100 + month(fecha_corte), {_UNDATED})")
+    return parse_columns(kept, PORTAL_FIELDS).withColumn("month", month)
+
+
 @dataclass(frozen=True)
 class ParsedRecords:
     """A table of typed records with their ``month``. One that cannot be audited also has its ``reason`` and ``raw``."""
@@ -30,12 +37,17 @@ class ParsedRecords:
     @classmethod
     def store(cls, raw: DataFrame, start: date, end: date) -> ParsedRecords:
         """Read the text records once, and stage those that may belong to a range of dates."""
-        judged = possibly_between(raw, start, end).withColumn("reason", quarantine_reason())
-        kept = judged.withColumn("raw", F.when(F.isnotnull("reason"), F.struct(*raw.columns)))
-        month = F.expr(f"coalesce(year(fecha_corte) * 100 + month(fecha_corte), {_UNDATED})")
-        typed = parse_columns(kept, PORTAL_FIELDS).withColumn("month", month)
+        typed = _parse(possibly_between(raw, start, end))
         return cls(stage(typed.hint("rebalance", "month"), "records", partition_by="month"))
 
+    @classmethod
+    def catch_up(cls, raw: DataFrame, path: str) -> ParsedRecords:
+        """Add to a lasting table, exactly once, the files that a stream of text records has gained since last time."""
+        typed = _parse(raw)
+        writer = typed.writeStream.partitionBy("month").trigger(availableNow=True)
+        writer.start(f"{path}/records", "parquet", checkpointLocation=f"{path}/checkpoint").awaitTermination()
+        return cls(raw.sparkSession.read.schema(typed.schema).parquet(f"{path}/records"))
+
     def between(self, start: date, end: date) -> ParsedRecords:
         """The records that may belong to a narrower range: those dated within it, and those without a date."""
         month, day = F.col("month"), F.col("fecha_corte")

@@ -62,10 +62,10 @@ def file_times(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def run_statement(data_dir: str, statement: str) -> pa.Table:
+def run_statement(data_dir: str, statement: str, tables: Iterable[str] = TABLE_SCHEMAS) -> pa.Table:
     """Run SQL in DuckDB over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             path = f"{data_dir}/{name}.parquet"
             connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
         return pa.table(connection.sql(statement))

@@ -22,8 +22,18 @@ from cotejo.plans.warehouse import fund_report
 from cotejo.plans.warehouse.star import DIMENSION_TABLES
 from cotejo.sources.paging import Pager
 from cotejo.sources.tables import read_table
+from tests.awkward_tables import awkward_rows
 from tests.fake_sources import database_of, portal_of
-from tests.support import assert_matches_definition, bag, delimited_rows, file_times, run_sql, table_of, write_tables
+from tests.support import (
+    assert_matches_definition,
+    bag,
+    delimited_rows,
+    file_times,
+    run_sql,
+    table_of,
+    write_rows,
+    write_tables,
+)
 
 SATURDAY, THURSDAY, FRIDAY = date(2024, 1, 6), date(2024, 1, 11), date(2024, 1, 12)
 
@@ -131,6 +141,18 @@ def test_a_daily_window_reads_its_own_month_and_every_undated_record(sources, aw
     assert bag(window.unreadable().select("registro_id")) == bag(run_sql(awkward, unreadable))
 
 
+def test_a_lasting_parsed_table_takes_in_only_the_new_files(spark, tmp_path):
+    tables, parsed = awkward_rows(seed=7), tmp_path / "parsed"
+    late, tables["registros_api"] = tables["registros_api"][::2], tables["registros_api"][1::2]
+    data_dir = write_tables(tmp_path / "in", tables, parts=2)
+    AuditSources.from_tables(spark, data_dir, str(parsed))
+    before = file_times(parsed)
+    write_rows(tmp_path / "in/registros_api.parquet/late.parquet", "registros_api", late)
+    summary = audit.daily_audit(spark, data_dir, parsed_dir=str(parsed))
+    assert_matches_definition(summary.drop("ruta"), data_dir, "daily_summary")
+    assert before.items() < file_times(parsed).items()
+
+
 @pytest.fixture(scope="module")
 def database(spark, awkward):
     star = {name: read_table(spark, awkward, name) for name in ("insumo_entidad", *DIMENSION_TABLES)}
