@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
+from cotejo import definitions
 from cotejo.llm.embedding_dedup import similar_vector_groups
 from cotejo.llm.queries import embedding_duplicates
 from tests.llm.support import least_linked, sample_rows, with_extras
-from tests.support import bag, table_of
+from tests.support import assert_same_table, bag, run_statement, table_of
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -34,7 +35,9 @@ def test_matches_brute_force(spark, width, tile_rows):
 
 def test_the_sample(spark, sample):
     rows = [(row["vec_id"], row["embedding"], row["label"]) for row in sample_rows(sample, "embeddings")]
-    assert bag(embedding_duplicates(spark, sample)) == bag(brute_force(rows, 0.93))
+    found = embedding_duplicates(spark, sample)
+    assert bag(found) == bag(brute_force(rows, 0.93))
+    assert_same_table(found, run_statement(sample, definitions.statement("embedding_duplicates"), ["embeddings"]))
 
 
 def test_a_cosine_exactly_on_the_threshold_links(spark):

@@ -5,10 +5,11 @@ import re
 
 import pytest
 
+from cotejo import definitions
 from cotejo.llm.queries import URL_RULES, url_verdicts
 from cotejo.llm.url_rules import judge_urls
 from tests.llm.support import sample_rows, with_extras
-from tests.support import bag, settings, table_of
+from tests.support import assert_same_table, bag, run_statement, settings, table_of
 
 PAGES = "page_id bigint, url string"
 RULES = "verdict string, host string, path string"
@@ -50,6 +51,11 @@ def test_the_sample(spark, sample):
     assert bag(url_verdicts(spark, sample)) == bag(brute_force(pages, [tuple(rule.values()) for rule in URL_RULES]))
 
 
+def test_the_sample_against_sql(spark, sample):
+    expected = run_statement(sample, definitions.statement("url_verdicts"), ["pages"])
+    assert_same_table(url_verdicts(spark, sample), expected)
+
+
 def test_odd_rows_and_odd_rules(spark):
     urls = [None, "", "a.net/x", "://", "x:///a", "HTTP://É.A.NET/X?u=http://b.org/", "http://a.net", "http://anet/"]
     urls += ["http://a.net:80/", "http://a.net./", "x://.net/\n"]
