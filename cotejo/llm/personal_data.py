@@ -87,9 +87,20 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 3)
     return together.select("doc_id", without_values(F.col("spans")).alias("spans"), "text")
 
 
-def _terms_of(text: str) -> Column:
-    spellings = F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0))
-    return F.array_distinct(F.split(F.lower(F.array_join(spellings, " ")), " "))
+def _term_frequencies(texts: DataFrame) -> DataFrame:
+    """Every lower-cased ``term`` of the corpus, with its ``stem`` and the number of documents that have it."""
+    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))
+    terms = F.array_distinct(F.split(F.lower(F.array_join(spellings, " ")), " "))
+    counted = texts.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
+    return counted.withColumn("stem", F.substring("term", 1, _STEM_LENGTH))
+
+
+def _term_places(distinct: DataFrame) -> DataFrame:
+    """For each text's ``digest``, every ``term`` outside its identifiers with the ``places`` where it stands."""
+    blanked = replace_spans(F.col("text"), F.col("spans"), lambda span: F.repeat(F.lit(" "), span.end - span.start))
+    words = distinct.select("digest", "copies", F.inline(let(blanked, lambda text: matches(text, "term", _TERM))))
+    places = F.collect_list(F.struct("start", "end")).alias("places")
+    return words.groupBy("digest", "copies", F.lower("value").alias("term")).agg(places)
 
 
 def _entities(distinct: DataFrame, min_support: int, scratch: Stage) -> DataFrame:
@@ -116,25 +127,6 @@ def _revealing_terms(
     texts: DataFrame, holders: DataFrame, max_disclosure: float, min_support: int, scratch: Stage
 ) -> DataFrame:
     """For each text's ``digest``, the spans of its revealing ``terms``, with what is to replace each as its value."""
-    alike = [F.first(name).alias(name) for name in ("text", "spans")]
-    distinct = scratch(holders.groupBy("digest").agg(F.count("*").alias("copies"), *alike), "distinct-holders")
-    entities = scratch(_entities(distinct, min_support, scratch), "entities")
-    relevant = distinct.join(entities, "digest", "left_semi")
-    blanked = replace_spans(F.col("text"), F.col("spans"), lambda span: F.repeat(F.lit(" "), span.end - span.start))
-    words = relevant.select("digest", "copies", F.inline(let(blanked, lambda text: matches(text, "term", _TERM))))
-    places = words.groupBy("digest", "copies", F.lower("value").alias("term")).agg(
-        F.collect_list(F.struct("start", "end")).alias("places")
-    )
-    beside = scratch(places.join(entities, "digest"), "terms-beside-entities")
-    together = beside.groupBy("entity", "entity_docs", "term").agg(
-        F.sum("copies").alias("joint_docs"), F.count("*").alias("support")
-    )
-
-    frequencies = texts.select(F.explode(_terms_of("text")).alias("term")).groupBy("term").count()
-    stem = F.substring("term", 1, _STEM_LENGTH).alias("stem")
-    vocabulary = scratch(frequencies.where(F.col("count") >= min_support).select("*", stem), "term-frequencies")
-    # A stem is in at least as many documents as its commonest word, so this never understates what it discloses.
-    stems = scratch(vocabulary.groupBy("stem").agg(F.max("count").alias("stem_docs")), "stem-frequencies")
     total = float(texts.count())
 
     def discloses(joint_docs: str, term_docs: str) -> Column:
@@ -142,13 +134,26 @@ def _revealing_terms(
         mutual = information + F.log(F.col(joint_docs) / F.col(term_docs))
         return (information > 0) & (mutual >= max_disclosure * information)
 
-    supported = together.where(F.col("support") >= min_support)
-    risky = supported.join(vocabulary, "term").where(discloses("joint_docs", "count"))
-    judged = risky.join(stems, "stem").select("entity", "term", discloses("entity_docs", "stem_docs").alias("remove"))
-    hits = beside.join(scratch(judged, "risky-terms"), ["entity", "term"])
-    verdicts = hits.groupBy("digest", "term").agg(F.expr("bool_or(remove) AS remove"), F.expr("first(places) AS places"))
-    removed = F.col("remove") | (F.length("term") <= _STEM_LENGTH)
-    value = F.when(removed, "[REDACTED]").otherwise(F.concat(stem, F.lit("*"))).alias("value")
+    alike = [F.first(name).alias(name) for name in ("text", "spans")]
+    distinct = scratch(holders.groupBy("digest").agg(F.count("*").alias("copies"), *alike), "distinct-holders")
+    entities = scratch(_entities(distinct, min_support, scratch), "entities")
+    vocabulary = scratch(_term_frequencies(texts).where(F.col("term_docs") >= min_support), "term-frequencies")
+
+    # A term only meets the entities that it would disclose if it stood in every one of their documents.
+    terms = _term_places(distinct.join(entities, "digest", "left_semi")).join(vocabulary, "term")
+    beside = scratch(terms.join(entities, "digest").where(discloses("entity_docs", "term_docs")), "co-occurrences")
+    together = beside.groupBy("entity", "entity_docs", "term", "term_docs", "stem").agg(
+        F.sum("copies").alias("joint_docs"), F.count("*").alias("support")
+    )
+    risky = together.where((F.col("support") >= min_support) & discloses("joint_docs", "term_docs"))
+
+    # A stem is in at least as many documents as its commonest word, so this never understates what it discloses.
+    stems = scratch(vocabulary.groupBy("stem").agg(F.max("term_docs").alias("stem_docs")), "stem-frequencies")
+    unsafe = (discloses("entity_docs", "stem_docs") | (F.col("stem") == F.col("term"))).alias("unsafe")
+    judged = scratch(risky.join(stems, "stem").select("entity", "term", unsafe), "risky-terms")
+    verdicts = beside.join(judged, ["entity", "term"]).groupBy("digest", "stem", "places").agg(
+        F.expr("if(bool_or(unsafe), '[REDACTED]', stem || '*') AS value")
+    )
     span = F.struct(F.lit("term").alias("kind"), "start", "end", "value")
-    occurrences = verdicts.select("digest", value, F.inline("places"))
+    occurrences = verdicts.select("digest", "value", F.inline("places"))
     return occurrences.groupBy("digest").agg(F.sort_array(F.collect_list(span)).alias("terms"))
