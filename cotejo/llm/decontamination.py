@@ -28,7 +28,9 @@ BYTES_PER_INDEX = 4 * 2**20
 
 _BLOCKS = 4
 _BLOCK_VALUES = 2**16
-_WINDOWS_PER_STEP = 2**13
+_BYTES_PER_SLICE = 2**20
+_WINDOWS_PER_STEP = 2**12
+_WINDOWS_PER_SEARCH = 2**17
 _CANDIDATES_PER_STEP = 2**21
 
 
@@ -75,12 +77,13 @@ class SlidingSimHash:
         return np.packbits(votes > (size - 1) // 2).view(np.uint64)
 
 
-def _fingerprints(words: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """All windows of each size, a few thousand at a time, as their size, first position and fingerprints."""
-    for start in range(0, len(words) if sizes else 0, step := max(_WINDOWS_PER_STEP, *sizes, 1)):
+def _fingerprints(words: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
+    """Those of all windows of each size. They are worked out a few thousand at a time, which fit the cache."""
+    step, parts = max(_WINDOWS_PER_STEP, *sizes), []
+    for start in range(0, len(words), step):
         sliding = SlidingSimHash(words[start : start + step + max(sizes) - 1], max(sizes))
-        for size in sizes:
-            yield size, start, sliding.windows(size)[:step]
+        parts.append([sliding.windows(size)[:step] for size in sizes])
+    return [np.concatenate(of_size) for of_size in zip(*parts)]
 
 
 class HammingIndex:
@@ -104,17 +107,17 @@ class HammingIndex:
     def _blocks(fingerprints: np.ndarray) -> np.ndarray:
         return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
 
-    def near(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions of queries and of stored fingerprints within the radius. A pair may come once per block."""
+    def near(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Positions of queries and of stored fingerprints within the radius, and their distances. Pairs may repeat."""
         for block, (used, counts, starts, listed) in zip(self._blocks(queries), self._tables):
             hopeful = np.flatnonzero(used.take(block))
             for first in range(0, len(hopeful), self._queries_per_step):
                 values = block[asked := hopeful[first : first + self._queries_per_step]].astype(np.intp)
                 sizes = counts.take(values)
                 asked, found = np.repeat(asked, sizes), listed.take(ranges(starts.take(values), sizes))
-                close = np.flatnonzero(np.bitwise_count(queries.take(asked) ^ self._stored.take(found)) <= self._radius)
-                if len(close):
-                    yield asked[close], found[close]
+                distances = np.bitwise_count(queries.take(asked) ^ self._stored.take(found))
+                close = np.flatnonzero(distances <= self._radius)
+                yield asked[close], found[close], distances[close]
 
 
 class _ItemIndex:
@@ -130,18 +133,23 @@ class _ItemIndex:
         for size in np.unique(sizes).tolist():
             chosen = long_enough[sizes == size]
             counts, own_words = lengths[chosen] - size + 1, words.values[ranges(words.offsets[chosen], lengths[chosen])]
-            windows = np.concatenate([part for _, _, part in _fingerprints(own_words, [size])])
+            (windows,) = _fingerprints(own_words, [size])
             index = HammingIndex(windows[ranges(offsets_of(lengths[chosen])[:-1], counts)], overlap.radius)
             self._by_size[size] = index, chosen[owners(counts)], ranges(0, counts)
 
-    def _candidates(self, words: Hashes) -> Iterator[list[int]]:
-        """A text, an item, and the word of the text at which a hit places the item's start."""
-        for size, start, fingerprints in _fingerprints(words.values, list(self._by_size)):
-            index, items, shifts = self._by_size[size]
-            for asked, found in index.near(fingerprints):
-                text = np.searchsorted(words.offsets, start + asked, "right") - 1
-                placed = np.column_stack([text, items[found], start + asked - shifts[found] - words.offsets[text]])
-                yield from np.unique(placed[start + asked + size <= words.offsets[text + 1]], axis=0).tolist()
+    def _candidates(self, words: Hashes) -> Iterator[tuple[int, int, int]]:
+        """A text, an item, and the word of the text at which a hit places the item's start; nearest hits first."""
+        for start in range(0, len(words.values) if self._by_size else 0, _WINDOWS_PER_SEARCH):
+            stretch, hits = words.values[start : start + _WINDOWS_PER_SEARCH + max(self._by_size) - 1], []
+            for size, fingerprints in zip(self._by_size, _fingerprints(stretch, list(self._by_size))):
+                index, items, shifts = self._by_size[size]
+                for asked, found, distances in index.near(fingerprints):
+                    text = np.searchsorted(words.offsets, start + asked, "right") - 1
+                    first_word = start + asked - shifts[found] - words.offsets[text]
+                    inside = start + asked + size <= words.offsets[text + 1]
+                    hits.append(np.column_stack([distances, text, items[found], first_word])[inside])
+            if hits:
+                yield from dict.fromkeys(map(tuple, np.unique(np.concatenate(hits), axis=0)[:, 1:].tolist()))
 
     def _weight(self, shingles: Counter) -> float:
         return sum(count / self._shared.get(shingle, 1) for shingle, count in shingles.items())
@@ -180,7 +188,7 @@ def _item_shingles(items: DataFrame, overlap: Overlap) -> DataFrame:
 def _search(texts: DataFrame, items: pa.Table, shared: dict[int, int], overlap: Overlap) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         index = _ItemIndex(items, shared, overlap)
-        for batch in slices(batches):
+        for batch in slices(batches, _BYTES_PER_SLICE):
             if found := index.search(batch["text"].fill_null("")):
                 rows, *details = map(list, zip(*found))
                 yield [*batch.select(DOCUMENT).take(rows).columns, *details]

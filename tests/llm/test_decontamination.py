@@ -20,7 +20,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     stored = chance.integers(0, 2**64, 200, np.uint64)
     flips = np.packbits(chance.random((4000, 64)) < radius / 64, axis=1).view(np.uint64).ravel()
     queries = np.resize(stored, 4000) ^ flips
-    found = {pair for asked, hit in HammingIndex(stored, radius).near(queries) for pair in zip(asked, hit)}
+    found = {pair for asked, hit, _ in HammingIndex(stored, radius).near(queries) for pair in zip(asked, hit)}
     assert found == set(map(tuple, np.argwhere(np.bitwise_count(queries[:, None] ^ stored) <= radius)))
 
 
