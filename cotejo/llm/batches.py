@@ -43,7 +43,11 @@ def map_batches(
 
 
 def with_columns(
-    rows: DataFrame, inputs: Sequence[str], prepare: Callable[[], Callable[[pa.RecordBatch], Columns]], schema: str
+    rows: DataFrame,
+    inputs: Sequence[str],
+    prepare: Callable[[], Callable[[pa.RecordBatch], Columns]],
+    schema: str,
+    size: int = BYTES_PER_SLICE,
 ) -> DataFrame:
     """Add the columns that a kernel computes from the ``inputs``. Each task gets its kernel from ``prepare``.
 
@@ -55,7 +59,7 @@ def with_columns(
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         kernel = None
-        for batch in slices(batches) if "text" in inputs else batches:
+        for batch in slices(batches, size) if "text" in inputs else batches:
             kernel = kernel or prepare()
             yield [*batch.columns, *kernel(batch)]
 

@@ -12,8 +12,9 @@ import base64
 import os
 from array import array
 from collections.abc import Callable, Hashable, Mapping, Sequence
-from itertools import pairwise
+from itertools import compress, count, pairwise
 from math import inf
+from operator import ne
 from pathlib import Path
 from sys import getsizeof
 
@@ -23,12 +24,15 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from cotejo.llm.batches import Columns, lists, offsets_of, with_columns
+from cotejo.llm.batches import Columns, lists, offsets_of, text_bytes, with_columns
 
 # The pieces that are encoded separately: the split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Where white space follows anything else, a piece ends, whatever stands further off.
 _SURE_BOUNDARY = r"\S\s"
+# The first bytes of all white space beyond ASCII, in sequences of two and of three bytes.
+_TWO_BYTE_BLANKS, _THREE_BYTE_BLANKS = [0xC2], [0xE1, 0xE2, 0xE3]
+_BYTES_PER_SLICE = 4 * 2**20
 _BYTES_PER_MEMO = 64 * 2**20
 _START = -1
 
@@ -64,9 +68,10 @@ class Tokenizer:
         self._spellings = pa.array([self._bytes.get(rank) for rank in range(max(self._bytes) + 1)], pa.binary())
         self._beginnings = {token[:end] for token in ranks for end in range(len(token) + 1)}
         self._longest = max(map(len, ranks))
+        self._recent = b"", [_START]
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._states, self._merges = _Memo(self._state), _Memo(self._merge_history)
-        self._fits, self._pieces = _Memo(self._stay_apart), _Memo(self._encode_piece)
+        self._fits, self._packed = _Memo(self._stay_apart), _Memo(self._packed_ids)
 
     def _merge_history(self, token: int) -> list[tuple[bytes, bytes, float]]:
         """How BPE builds a token from its bytes: at each step the first part, the last part and the next merge."""
@@ -128,13 +133,32 @@ class Tokenizer:
         return tokens[::-1]
 
     def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        tokens = [self._ranks[data]] if data in self._ranks else self.tokens_of(self.last_tokens(data))
-        return array("i", tokens).tobytes()
+        """A piece is treated as an edit of the one before it, whose table holds as far as the two agree."""
+        data, (recent, table) = piece.encode(), self._recent
+        if data in self._ranks:
+            return array("i", [self._ranks[data]]).tobytes()
+        shared = next(compress(count(), map(ne, data, recent)), min(len(data), len(recent)))
+        self._recent = data, (table := self.last_tokens(data, table[: shared + 1]))
+        return array("i", self.tokens_of(table)).tobytes()
+
+    def _packed_ids(self, text: str) -> bytes:
+        if text.removeprefix(" ").isalpha() or len(pieces := self._split(text)) == 1:
+            return self._encode_piece(text)
+        return b"".join(map(self._packed.__getitem__, pieces))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text, concurrent=False))), np.int32)
+        return np.frombuffer(self._packed_ids(text), np.int32)
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of many texts. Each distinct word is encoded once, and in sorted order, so that tables are reused."""
+        words, offsets = _words(texts)
+        numbered = words.dictionary_encode()
+        order = pc.sort_indices(numbered.dictionary)
+        distinct = numbered.dictionary.take(order).to_numpy(zero_copy_only=False)
+        packed = pa.array(map(self._packed.__getitem__, distinct), pa.large_binary())
+        ids, ends = text_bytes(packed.take(np.argsort(order)[numbered.indices]))
+        return lists(np.frombuffer(ids, np.int32), ends[offsets] // 4)
 
     def edit(self, text: str, ids: np.ndarray, start: int, end: int, replacement: str) -> np.ndarray:
         """The ids of an encoded text once ``text[start:end]`` is replaced. Only nearby words are encoded anew."""
@@ -153,8 +177,15 @@ class Tokenizer:
         return pc.if_else(ids.is_valid(), joined, None)
 
 
-def _id_lists(encodings: Sequence[np.ndarray]) -> pa.ListArray:
-    return lists(np.concatenate(encodings), offsets_of([len(ids) for ids in encodings]))
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each space or line feed that surely follows no white space, and where each text starts."""
+    raw, offsets = text_bytes(texts)
+    data = np.frombuffer(raw, np.uint8)
+    blanks = 3 + np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n")))
+    doubtful = np.isin(data[blanks - 2], _TWO_BYTE_BLANKS) | np.isin(data[blanks - 3], _THREE_BYTE_BLANKS)
+    cuts = np.sort(np.concatenate([blanks[(data[blanks - 1] > ord(" ")) & ~doubtful], offsets]))
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw))
+    return words, np.searchsorted(cuts, offsets)
 
 
 def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], round_trip: bool = False) -> DataFrame:
@@ -168,12 +199,13 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], round_trip: bool =
         tokenizer = Tokenizer(ranks)
 
         def encode(batch: pa.RecordBatch) -> Columns:
-            ids = _id_lists([tokenizer.encode(text or "") for text in batch["text"].to_pylist()])
+            ids = tokenizer.encode_all(batch["text"].fill_null(""))
             return [ids, tokenizer.decode(ids)] if round_trip else [ids]
 
         return encode
 
-    return with_columns(docs, ["text"], prepare, "token_ids array<int>" + ", decoded binary" * round_trip)
+    schema = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
+    return with_columns(docs, ["text"], prepare, schema, _BYTES_PER_SLICE)
 
 
 def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -207,7 +239,7 @@ def apply_edits(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
                 known = tokenizer.encode(text) if ids is None else np.array(ids, np.int32)
                 texts.append(text[:start] + replacement + text[end:])
                 encodings.append(tokenizer.edit(text, known, start, end, replacement))
-            return [texts, _id_lists(encodings)]
+            return [texts, lists(np.concatenate(encodings), offsets_of([len(ids) for ids in encodings]))]
 
         return edit
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -38,6 +39,17 @@ def test_any_text_is_encoded_as_the_library_does(encoders, text):
     assert encoders[0].encode(text).tolist() == encoders[1](text)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(AWKWARD, min_size=1, max_size=5))
+def test_a_batch_is_encoded_like_its_texts_one_by_one(encoders, texts):
+    assert encoders[0].encode_all(pa.array(texts)).to_pylist() == list(map(encoders[1], texts))
+
+
+def test_no_run_of_white_space_is_cut_apart(encoders):
+    texts = [f"word{blank}\n\n\nx{blank} \n" for blank in map(chr, range(0x110000)) if blank.isspace()]
+    assert encoders[0].encode_all(pa.array(texts)).to_pylist() == list(map(encoders[1], texts))
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(AWKWARD, AWKWARD, AWKWARD, AWKWARD)
 def test_an_edit_gives_the_encoding_of_the_edited_text(encoders, head, old, tail, new):
