@@ -18,8 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cotejo.runtime import stage
-
 # Tasks receive this code with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -92,7 +90,7 @@ class Gaussians:
         kept = rows.drop(features).schema
         schema = StructType([*kept, *StructType.fromDDL("distance double, observed int, culprit int")])
         sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_parts"))
-        large, parts = stage(sizes.where("_parts > 1"), "large-groups"), F.expr("coalesce(_parts, 1)")
+        large, parts = sizes.where("_parts > 1"), F.expr("coalesce(_parts, 1)")
         numbered = rows.withColumn("_part", F.monotonically_increasing_id()).join(large, group, "left")
         dealt = numbered.withColumn("_part", F.col("_part") % parts).drop("_parts")
         each_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -12,6 +13,11 @@ from http.client import HTTPException
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
+from pyspark import cloudpickle
+
+# Tasks receive this code with their closure, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Answers (first day, last day, offset, limit) with a JSON array of records, always in the same order.
 PageSource = Callable[[date, date, int, int], str | bytes]
 
@@ -63,8 +69,7 @@ class Pager:
         raise PortalError(f"No answer for {start} to {end} at offset {offset}: {failure}") from failure
 
     def pages(self, start: date, end: date) -> Iterator[list[str]]:
-        """The pages of a date range from offset 0. A source may send fewer records than asked for, so only an empty
-        page is the end."""
+        """The pages of a date range from offset 0. A page may be short; only an empty one is the end."""
         offset = 0
         while records := self.page(start, end, offset, self.limit):
             yield records

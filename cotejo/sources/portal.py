@@ -6,7 +6,6 @@ from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +13,7 @@ from cotejo.functions.json_pages import field_text, page_records, record_entries
 from cotejo.operators.periods import Unit, periods_between
 from cotejo.runtime import shuffle_partitions
 from cotejo.schemas import PORTAL_FIELDS
-from cotejo.sources import paging
-
-# Tasks receive the paging code with their closure, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(paging)
+from cotejo.sources.paging import Pager
 
 _RECORDS_PER_BODY = 500
 
@@ -30,7 +26,7 @@ def unpack_records(pages: DataFrame, keep: Sequence[str], fields: Collection[str
 
 
 def fetch_slices(
-    spark: SparkSession, pager: paging.Pager, fields: Collection[str], start: date, end: date, unit: Unit = "year"
+    spark: SparkSession, pager: Pager, fields: Collection[str], start: date, end: date, unit: Unit = "year"
 ) -> DataFrame:
     """The records dated ``start`` through ``end``: ``fields`` as text, ``slice_start`` and ``slice_end``.
 

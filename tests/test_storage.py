@@ -1,17 +1,22 @@
 """Delimited files, dated folders, stored tables and the shared folder."""
 
+import subprocess
+import sys
 from datetime import date, datetime
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from cotejo.operators.gaussian import Gaussians
 from cotejo.runtime import run_together, scratch_tables, shared_folder, stage
 from cotejo.sources import files
 from cotejo.sources.dated_folders import read_runs, write_run
 from cotejo.sources.delimited import read_delimited, write_delimited, write_delimited_if_any
+from cotejo.sources.paging import HttpPortal, Pager
 from cotejo.sources.stored_table import RETIRED, StoredTable
 from tests.support import bag, delimited_rows, file_times, table_of
 
@@ -128,3 +133,9 @@ def test_scratch_tables_end_with_their_block_even_if_it_fails(spark):
         lasting = stage(brief, "lasting")
         raise ZeroDivisionError
     assert lasting.count() == 3 and not any(files.exists(spark, path) for path in brief.inputFiles())
+
+
+@pytest.mark.parametrize("kernel", [Gaussians(width=2, noise=0.1), Pager(HttpPortal("https://portal.invalid"))])
+def test_code_sent_to_tasks_loads_where_the_package_is_not_installed(kernel):
+    load = "import pickle, sys; sys.modules['cotejo'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(kernel), check=True)
