@@ -81,7 +81,7 @@ def train_text_model(
 ) -> TextModel:
     """Count and learn from every token of every ``text``. A null text is an empty one, and a repeated one counts again.
 
-    The weights follow from the texts alone, not from their order or partitioning. Without rows, every token is unknown
+    The weights follow from ``doc_id`` and text, not from order or partitioning. Without rows, every token is unknown
     and has probability 1.
     """
     texts = docs.select("text")
