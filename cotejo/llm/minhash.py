@@ -3,7 +3,8 @@
 A signature takes one pass over a document: its shingle hashes are dealt into bins, each bin keeps its least (Li,
 Owen and Zhang, 2012), and an empty bin borrows from the first filled one in a random sequence of its own
 (Shrivastava, 2017). Documents that agree on a whole band of bins share a bucket, and a bucket yields a star of
-candidate edges around one member instead of all its pairs.
+candidate edges around one member instead of all its pairs. Members that their star leaves out, the strays, get stars
+of their own. A bucket with many strays, such as the pages of one template, is first split by its rarest shingles.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotejo.llm.batches import Columns, map_batches, matrix_rows, offsets_of, owners, slices
+from cotejo.llm.batches import Columns, lists, map_batches, matrix_rows, offsets_of, owners, slices
 from cotejo.llm.components import components
-from cotejo.llm.selection import only_ids, without_ids
+from cotejo.llm.prefix_filter import rare_shingle_buckets
+from cotejo.llm.selection import DOCUMENT, only_ids, versioned, without_ids
 from cotejo.llm.words import SPREAD, Hashes, blank_separated_words, mix
 from cotejo.runtime import Stage, scratch_tables, stage
 
@@ -35,13 +37,15 @@ class MinHash:
     """What counts as a near copy, and how hard to look for one.
 
     A pair of Jaccard similarity ``s`` shares no bucket with probability ``(1 - s ** rows) ** bands``. With the
-    defaults that is 1 in 80,000 at 0.8, and 1 in 100 million at 0.85.
+    defaults that is 1 in 80,000 at 0.8, and 1 in 100 million at 0.85. A bucket with more than ``most_strays`` is split
+    before its strays are compared, which changes the work and loses no link.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 48
     rows: int = 7
+    most_strays: int = 64
 
     @property
     def ratio(self) -> tuple[int, int]:
@@ -104,16 +108,13 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
         originals = sets.where("copies > 1").selectExpr("digest", "doc_id AS centre")
         copies = usable.join(originals, "digest").select("doc_id", "centre")
 
+        graph = _Graph(texts, sets, method, scratch)
         members = scratch(_bucket_members(sets, scratch), "bucket-members")
-        stars = members.where("doc_id <> centre").select("doc_id", "centre").distinct()
-        outlined = stars.join(_outlines(sets, "doc_id"), "doc_id").join(_outlines(sets, "centre"), "centre")
-        links = copies.union(_confirm(outlined.where(_may_link(method)), texts, method, scratch))
-        groups = components(links, scratch).toDF("doc_id", "component_id")
-
-        further = _stray_stars(members, groups, sets, method, scratch)
-        bridges = scratch(_confirm(further, texts, method, scratch), "bridges")
-        if not bridges.isEmpty():
-            groups = components(groups.union(bridges), scratch).toDF("doc_id", "component_id")
+        groups = graph.groups_of(copies.union(graph.confirm(graph.screen(_stars(members)))))
+        divided = _divided(members, groups, scratch)
+        if not divided.where(graph.is_crowded).isEmpty():
+            groups, divided = graph.split_crowds(groups, divided)
+        groups = graph.extend(groups, graph.stray_stars(divided))
 
         component = F.coalesce("component_id", "doc_id")
         result = sketches.join(groups, "doc_id", "left").select(
@@ -148,13 +149,48 @@ def _sketches(texts: DataFrame, method: MinHash) -> DataFrame:
     return map_batches(texts, sketch, schema)
 
 
+def _shingle_lists(texts: DataFrame, method: MinHash) -> DataFrame:
+    """The distinct ``shingles`` of each ``DOCUMENT``, once."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices(batches):
+            sets = method.shingle_sets(batch["text"].fill_null(""))
+            yield [*batch.select(DOCUMENT).columns, lists(sets.values.view(np.int64), sets.offsets)]
+
+    return map_batches(versioned(texts.distinct()), listed, "doc_id bigint, version int, shingles array<bigint>")
+
+
 def _bucket_members(sets: DataFrame, scratch: Stage) -> DataFrame:
-    """The members of all buckets that have several, each with the bucket's ``size`` and a random one as ``centre``."""
+    """The members of all buckets that have several, each with a random one as ``centre``."""
     entries = sets.select("doc_id", F.explode("buckets").alias("bucket"))
     centres = entries.groupBy("bucket").agg(
         F.min_by("doc_id", F.xxhash64("doc_id")).alias("centre"), F.count("*").alias("size")
     )
-    return entries.join(scratch(centres.where("size > 1"), "centres"), "bucket")
+    return entries.join(scratch(centres.where("size > 1").drop("size"), "centres"), "bucket")
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    return members.where("doc_id <> centre").select("doc_id", "centre").distinct()
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, role: str, name: str) -> DataFrame:
+    return rows.join(groups.toDF(role, name), role, "left").withColumn(name, F.coalesce(name, role))
+
+
+def _divided(members: DataFrame, groups: DataFrame, scratch: Stage) -> DataFrame:
+    """The members, but for the centre, of the buckets in which they belong to several groups.
+
+    Each has its ``component_id``, and its bucket's ``size``, ``largest`` group and number of ``strays`` outside that.
+    """
+    others = members.where("doc_id <> centre").select("bucket", "doc_id", "centre")
+    rest = _with_group(others, groups, "doc_id", "component_id")
+    shares = rest.groupBy("bucket", "component_id").count()
+    tallies = shares.groupBy("bucket").agg(
+        F.sum("count").alias("size"),
+        F.max_by("component_id", F.struct("count", "component_id")).alias("largest"),
+        (F.sum("count") - F.max("count")).alias("strays"),
+    )
+    return scratch(rest.join(scratch(tallies.where("strays > 0"), "divided-buckets"), "bucket"), "divided-members")
 
 
 def _outlines(sets: DataFrame, role: str) -> DataFrame:
@@ -169,29 +205,71 @@ def _may_link(method: MinHash) -> Column:
     return unshared * (below + above) <= (F.col("doc_id_size") + F.col("centre_size")) * (below - above)
 
 
-def _stray_stars(members: DataFrame, groups: DataFrame, sets: DataFrame, method: MinHash, scratch: Stage) -> DataFrame:
-    """The candidate edges that one star per bucket cannot see.
+@dataclass(frozen=True)
+class _Graph:
+    """The steps from buckets to groups, over the ``texts`` and the sketches of their distinct ``sets``."""
+
+    texts: DataFrame
+    sets: DataFrame
+    method: MinHash
+    scratch: Stage
 
-    Two members may resemble each other but not their centre. So every member that the first stars left outside the
-    largest group of its bucket becomes a centre itself, for the members of other groups. Large buckets are cut into
-    tiles, and an edge is only formed if the parities allow a link.
-    """
-    rest = members.where("size > 2 AND doc_id <> centre").join(groups, "doc_id", "left")
-    rest = rest.select("bucket", "size", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
-    shares = rest.groupBy("bucket", "component_id").count()
-    tallies = shares.groupBy("bucket").agg(F.max_by("component_id", "count").alias("largest"), F.count("*").alias("n"))
-    divided = rest.join(scratch(tallies.where("n > 1").drop("n"), "divided-buckets"), "bucket")
-    divided = scratch(divided.join(_outlines(sets, "doc_id"), "doc_id"), "divided-members")
-    tiles = F.ceil(F.col("size") / _MEMBERS_PER_TILE)
-    strays = divided.where("component_id <> largest").select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        F.col("component_id").alias("own"),
-        *[F.col(f"doc_id{part}").alias(f"centre{part}") for part in ("", "_size", "_parity")],
-    )
-    met = divided.withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles)).join(strays, ["bucket", "tile"])
-    edges = met.where("component_id = largest OR component_id < own").where(_may_link(method))
-    return edges.select("doc_id", "centre").distinct()
+    @property
+    def is_crowded(self) -> Column:
+        """Whether a divided bucket has too many strays to give each a star."""
+        return F.col("strays") > self.method.most_strays
+
+    def screen(self, edges: DataFrame) -> DataFrame:
+        """The edges whose parities allow a link."""
+        outlined = edges.join(_outlines(self.sets, "doc_id"), "doc_id").join(_outlines(self.sets, "centre"), "centre")
+        return outlined.where(_may_link(self.method))
+
+    def confirm(self, edges: DataFrame) -> DataFrame:
+        """The edges that are links."""
+        return _confirm(edges, self.texts, self.method, self.scratch)
+
+    def groups_of(self, links: DataFrame) -> DataFrame:
+        """The ``component_id`` of every linked ``doc_id``."""
+        return components(links, self.scratch).toDF("doc_id", "component_id")
+
+    def extend(self, groups: DataFrame, edges: DataFrame) -> DataFrame:
+        """The groups after those of the edges that are links have joined them."""
+        bridges = self.scratch(self.confirm(edges), "bridges")
+        return groups if bridges.isEmpty() else self.groups_of(groups.union(bridges))
+
+    def split_crowds(self, groups: DataFrame, divided: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The groups and divided buckets after the members of crowded ones have been bucketed by rare shingles.
+
+        Every link among them lies in one of the new buckets. Only those members whose new bucket is crowded as well,
+        after its own star, remain in their old one.
+        """
+        crowds = divided.where(self.is_crowded)
+        ids = self.scratch(crowds.select("doc_id").distinct(), "crowded-ids")
+        shingles = self.scratch(_shingle_lists(only_ids(self.texts, ids), self.method), "crowded-sets")
+        members = self.scratch(rare_shingle_buckets(shingles, self.method.ratio, self.scratch), "rare-members")
+        stars = _with_group(_with_group(_stars(members), groups, "doc_id", "own"), groups, "centre", "other")
+        groups = self.extend(groups, self.screen(stars.where("own <> other")))
+        finer = _divided(members, groups, self.scratch)
+        remaining = _divided(crowds.join(finer.where(self.is_crowded), "doc_id", "left_semi"), groups, self.scratch)
+        return groups, divided.union(finer).where(~self.is_crowded).union(remaining)
+
+    def stray_stars(self, divided: DataFrame) -> DataFrame:
+        """The candidate edges that one star per bucket cannot see.
+
+        Two members may resemble each other but not their centre. So every stray becomes a centre itself, for the
+        members of other groups. Large buckets are cut into tiles, and an edge is only formed if the parities allow it.
+        """
+        outlined = self.scratch(divided.drop("centre").join(_outlines(self.sets, "doc_id"), "doc_id"), "outlines")
+        tiles = F.ceil(F.col("size") / _MEMBERS_PER_TILE)
+        strays = outlined.where("component_id <> largest").select(
+            "bucket",
+            F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
+            F.col("component_id").alias("own"),
+            *[F.col(f"doc_id{part}").alias(f"centre{part}") for part in ("", "_size", "_parity")],
+        )
+        met = outlined.withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles)).join(strays, ["bucket", "tile"])
+        edges = met.where("component_id = largest OR component_id < own").where(_may_link(self.method))
+        return edges.select("doc_id", "centre").distinct()
 
 
 def _confirm(candidates: DataFrame, texts: DataFrame, method: MinHash, scratch: Stage) -> DataFrame:

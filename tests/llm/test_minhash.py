@@ -7,9 +7,13 @@ import pyarrow as pa
 import pytest
 
 from cotejo.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
+from cotejo.llm.prefix_filter import rare_shingle_buckets
 from cotejo.llm.queries import near_duplicates
+from cotejo.runtime import stage
 from tests.llm.support import least_linked, prose, sample_rows, texts_table, with_extras, with_words_replaced
-from tests.support import bag
+from tests.support import bag, table_of
+
+SETS = "doc_id bigint, version int, shingles array<bigint>"
 
 
 def shingle_set(text, width):
@@ -59,6 +63,32 @@ def test_no_link_inside_a_bucket_is_lost_to_an_unlike_centre(spark):
     assert dict(found.select("doc_id", "component_id").collect()) == expected
 
 
+@pytest.mark.parametrize(("width", "most_strays"), [(2, 0), (5, 8)])
+def test_splitting_crowded_buckets_loses_no_link(spark, width, most_strays):
+    pages = [(2000 + n, f"{prose(9, 100)} {prose(100 + n // 2, 8 + n % 29)}") for n in range(200)]
+    rows = variations(width, 150) + pages
+    odd = [pages[0], (pages[1][0], None)]
+    found = near_duplicate_groups(texts_table(spark, rows + odd), MinHash(width, most_strays=most_strays))
+    assert bag(found.where("n_shingles > 0").distinct()) == bag(brute_force(rows, width))
+
+
+def test_similar_sets_share_a_bucket_of_rare_shingles(spark):
+    chance = random.Random(3)
+    sets = {n: set(chance.sample(range(n % 5, n % 5 + 14), chance.randint(1, 14))) for n in range(400)}
+    placed = rare_shingle_buckets(table_of(spark, SETS, [(n, 0, list(own)) for n, own in sets.items()]), (4, 5), stage)
+    buckets = {n: set() for n in sets}
+    for row in placed.collect():
+        buckets[row.doc_id].add(row.bucket)
+    pairs = list(similar_pairs(sets))
+    assert len(pairs) > 500 and all(buckets[one] & buckets[other] for one, other in pairs)
+
+
+def test_a_template_alone_puts_no_pages_in_one_bucket(spark):
+    pages = [(n, 0, [*range(100), *range(100 * n, 100 * n + 13)]) for n in range(1, 500)]
+    placed = rare_shingle_buckets(table_of(spark, SETS, [*pages, (0, 0, pages[6][2][1:])]), (4, 5), stage)
+    assert {row.doc_id for row in placed.collect()} == {0, 7}
+
+
 @pytest.mark.parametrize("words", [6, 60, 3000])
 def test_densified_signatures_estimate_the_similarity(words):
     method = MinHash(shingle_words=1)
