@@ -2,12 +2,14 @@
 
 A window of about an item's size slides over every text, a word at a time. Its SimHash (Charikar, 2002) is looked up
 among the items' by multi-index hashing (Norouzi, Punjani and Fleet, 2012), which finds every fingerprint within a
-Hamming radius. Each hit is then verified by the exact similarity of weighted shingles.
+Hamming radius. A shortened or edited copy can lie outside any radius, so windows of a single shingle are looked up
+too, and no passage that reaches the threshold escapes those. Around each hit, the span with the highest exact
+similarity of weighted shingles is then sought.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -32,20 +34,27 @@ _BYTES_PER_SLICE = 2**20
 _WINDOWS_PER_STEP = 2**12
 _WINDOWS_PER_SEARCH = 2**17
 _CANDIDATES_PER_STEP = 2**21
+# Bounds on sums of weights are widened by this much, so that rounding rules nothing out.
+_SLACK = 1e-4
 
 
 @dataclass(frozen=True)
 class Overlap:
     """A passage repeats an item if their weighted shingles have a Dice similarity of at least ``threshold``.
 
-    It is examined if the fingerprints of a window of each differ in at most ``radius`` of their 64 bits. Verbatim
-    copies always are. One changed word in thirty moves a fingerprint by about seven bits.
+    A passage is any run of a text's words. It is examined if the fingerprints of a window of each differ in at most
+    ``radius`` of their 64 bits, or if it has one of the item's heaviest shingles, as every such repeat does.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 11
 
+    @property
+    def least_share(self) -> float:
+        """The least part of its own weight that either of a passage and the item it repeats shares with the other."""
+        return self.threshold / (2 - self.threshold)
+
     def window_sizes(self, item_sizes: np.ndarray) -> np.ndarray:
         """Each item's size rounded down to one of a few, by no more than the threshold lets a passage fall short.
 
@@ -124,9 +133,10 @@ class _ItemIndex:
     """Some items of a benchmark, ready to be searched for. ``shared`` counts the items that have a common shingle."""
 
     def __init__(self, items: pa.Table, shared: dict[int, int], overlap: Overlap) -> None:
-        self._ids, self._shared, self._overlap = items["item_id"].to_pylist(), shared, overlap
+        self._ids, self._overlap = items["item_id"].to_pylist(), overlap
+        self._common, self._holders = map(np.array, zip(*sorted(shared.items()), (np.iinfo(np.int64).max, 1)))
         self._words = words = folded_words(items["text"].combine_chunks())
-        self._lengths = lengths = words.lengths
+        lengths = words.lengths
         long_enough = np.flatnonzero(lengths >= max(overlap.shingle_words, 2))
         sizes = overlap.window_sizes(lengths[long_enough])
         self._by_size = {}
@@ -135,40 +145,98 @@ class _ItemIndex:
             counts, own_words = lengths[chosen] - size + 1, words.values[ranges(words.offsets[chosen], lengths[chosen])]
             (windows,) = _fingerprints(own_words, [size])
             index = HammingIndex(windows[ranges(offsets_of(lengths[chosen])[:-1], counts)], overlap.radius)
-            self._by_size[size] = index, chosen[owners(counts)], ranges(0, counts)
-
-    def _candidates(self, words: Hashes) -> Iterator[tuple[int, int, int]]:
-        """A text, an item, and the word of the text at which a hit places the item's start; nearest hits first."""
-        for start in range(0, len(words.values) if self._by_size else 0, _WINDOWS_PER_SEARCH):
-            stretch, hits = words.values[start : start + _WINDOWS_PER_SEARCH + max(self._by_size) - 1], []
-            for size, fingerprints in zip(self._by_size, _fingerprints(stretch, list(self._by_size))):
-                index, items, shifts = self._by_size[size]
-                for asked, found, distances in index.near(fingerprints):
-                    text = np.searchsorted(words.offsets, start + asked, "right") - 1
-                    first_word = start + asked - shifts[found] - words.offsets[text]
-                    inside = start + asked + size <= words.offsets[text + 1]
-                    hits.append(np.column_stack([distances, text, items[found], first_word])[inside])
-            if hits:
-                yield from dict.fromkeys(map(tuple, np.unique(np.concatenate(hits), axis=0)[:, 1:].tolist()))
-
-    def _weight(self, shingles: Counter) -> float:
-        return sum(count / self._shared.get(shingle, 1) for shingle, count in shingles.items())
-
-    def _similarity(self, one: np.ndarray, other: np.ndarray) -> float:
-        ours, theirs = (Counter(_shingles(words, self._overlap).tolist()) for words in (one, other))
-        return 2 * self._weight(ours & theirs) / (self._weight(ours) + self._weight(theirs))
+            self._by_size[size] = index, chosen[owners(counts)]
+        self._by_shingle = self._index_heaviest(long_enough)
+
+    def _weights(self, shingles: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self._common, shingles)
+        return 1 / np.where(self._common[places] == shingles, self._holders[places], 1)
+
+    def _index_heaviest(self, chosen: np.ndarray) -> tuple[HammingIndex, np.ndarray]:
+        """All shingles of these items but each one's lightest, which even together weigh too little for a repeat."""
+        counts = self._words.lengths[chosen] - self._overlap.shingle_words + 1
+        shingles = _shingles(self._words.values, self._overlap)[ranges(self._words.offsets[chosen], counts)]
+        weights, owner = self._weights(shingles), owners(counts)
+        order, totals = np.lexsort((weights, owner)), np.bincount(owner, weights)
+        running = np.concatenate([[0], np.cumsum(weights[order])])
+        so_far = running[1:] - running[offsets_of(counts)[owner]]
+        needed = order[so_far >= self._overlap.least_share * totals[owner] - _SLACK]
+        items, hashes = np.unique([chosen[owner[needed]], shingles[needed]], axis=1)
+        return HammingIndex(hashes.astype(np.uint64), 0), items
+
+    def _hits(self, words: Hashes) -> dict[int, dict[int, list[int]]]:
+        """By text and item, the words of the text at which a window starts that is like one of the item's."""
+        hits, sizes, width = defaultdict(lambda: defaultdict(list)), list(self._by_size), self._overlap.shingle_words
+        for start in range(0, len(words.values) if sizes else 0, _WINDOWS_PER_SEARCH):
+            stretch, pairs = words.values[start : start + _WINDOWS_PER_SEARCH + max(sizes) - 1], [np.empty(0, np.int64)]
+            windows = zip(sizes, _fingerprints(stretch, sizes), self._by_size.values())
+            for size, fingerprints, (index, items) in [*windows, (width, runs_of(stretch, width), self._by_shingle)]:
+                for asked, found, _ in index.near(fingerprints):
+                    ends = words.offsets[np.searchsorted(words.offsets, start + asked, "right")]
+                    pairs.append(((start + asked) * len(self._ids) + items[found])[start + asked + size <= ends])
+            places, items = np.divmod(np.unique(np.concatenate(pairs)), len(self._ids))
+            texts = np.searchsorted(words.offsets, places, "right") - 1
+            for text, item, word in np.column_stack([texts, items, places - words.offsets[texts]]).tolist():
+                hits[text][item].append(word)
+        return hits
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, float]]:
         """For each text and item that it repeats: the text's row, the item's id, the best start and its similarity."""
-        words, best = folded_words(texts), {}
-        for text, item, start in self._candidates(words):
-            if best.get((text, item), ()) < (1.0, -max(start, 0)):
-                whole = words.values[words.offsets[text] : words.offsets[text + 1]]
-                own = self._words.values[self._words.offsets[item] : self._words.offsets[item + 1]]
-                similarity = self._similarity(whole[max(start, 0) : start + len(own)], own)
-                if round(similarity, 12) >= self._overlap.threshold:
-                    best[text, item] = max(best.get((text, item), ()), (similarity, -max(start, 0)))
-        return [(text, self._ids[item], -start, similarity) for (text, item), (similarity, start) in best.items()]
+        words, overlap, found = folded_words(texts), self._overlap, []
+        for text, by_item in self._hits(words).items():
+            shingles = _shingles(words.values[words.offsets[text] : words.offsets[text + 1]], overlap)
+            running = np.cumsum(weights := self._weights(shingles))
+            for item, hits in by_item.items():
+                own = _shingles(self._words.values[self._words.offsets[item] : self._words.offsets[item + 1]], overlap)
+                own_weight, best, first_word = self._weights(own).sum(), 0.0, 0
+                for around in _surroundings(running, np.sort(hits), own_weight / overlap.least_share + _SLACK):
+                    similarity, start = _best_span(shingles[around], weights[around], own, own_weight, overlap)
+                    if similarity > best:
+                        best, first_word = similarity, around.start + start
+                if best >= overlap.threshold:
+                    found.append((text, self._ids[item], first_word, best))
+        return found
+
+
+def _surroundings(running: np.ndarray, hits: np.ndarray, reach: float) -> Iterator[slice]:
+    """The stretches whose ``running`` weight is within ``reach`` of a hit's, joined where they overlap."""
+    starts, stops = np.searchsorted(running, [running[hits] - reach, running[hits] + reach])
+    apart = starts[1:] > stops[:-1]
+    return map(slice, starts[np.append(True, apart)].tolist(), stops[np.append(apart, True)].tolist())
+
+
+def _best_span(
+    shingles: np.ndarray, weights: np.ndarray, item: np.ndarray, item_weight: float, overlap: Overlap
+) -> tuple[float, int]:
+    """The similarity and start of the first span most like the item; exact whenever one reaches the threshold.
+
+    Trimming a span to its matching shingles only improves it, so only those are tried as starts.
+    """
+    distinct, allowed = np.unique(item, return_counts=True)
+    kinds = np.searchsorted(distinct, shingles) % len(distinct)
+    gains = np.where(distinct[kinds] == shingles, weights, 0)
+    if gains.sum() < overlap.least_share * item_weight - _SLACK:
+        return 0.0, 0
+    starts = np.flatnonzero(gains)
+
+    # A shingle that the item has n times counts only in spans that start after its nth previous occurrence.
+    grouped = starts[np.argsort(kinds[starts], kind="stable")]
+    back = np.arange(len(grouped)) - allowed[kinds[grouped]]
+    surplus = back >= np.searchsorted(kinds[grouped], kinds[grouped])
+    counts_after = np.full(len(shingles), -1)
+    counts_after[grouped[surplus]] = grouped[back[surplus]]
+
+    running, gained = np.cumsum(weights), np.append(0, np.cumsum(gains))
+    stops = np.searchsorted(running, running[starts] + item_weight / overlap.least_share + _SLACK)
+    most = np.minimum(gained[stops] - gained[starts] + _SLACK, item_weight)
+    best, first = 0.0, 0
+    for start, stop, bound in zip(starts.tolist(), stops.tolist(), (2 * most / (item_weight + most)).tolist()):
+        if bound >= overlap.threshold and bound > best:
+            common = np.cumsum(gains[start:stop] * (counts_after[start:stop] < start))
+            similarity = round(float(np.max(2 * common / (item_weight + np.cumsum(weights[start:stop])))), 12)
+            if similarity > best:
+                best, first = similarity, start
+    return best, first
 
 
 def _shingles(words: np.ndarray, overlap: Overlap) -> np.ndarray:

@@ -1,11 +1,15 @@
 """Benchmark decontamination: its parts against brute force, and the whole against planted passages."""
 
+import random
 import re
+from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from cotejo.llm.decontamination import HammingIndex, Overlap, SlidingSimHash, drop_contaminated, find_contamination
+from cotejo.llm.line_dedup import drop_repeated_lines
 from cotejo.llm.queries import benchmark_contamination
 from cotejo.llm.words import runs_of
 from tests.llm.support import prose, sample_rows, texts_table, with_extras, with_words_replaced
@@ -67,6 +71,56 @@ def test_planted_passages(spark, bytes_per_index):
     assert max(passages) < 200
 
 
+@pytest.mark.parametrize(("sizes", "lost"), [((10, 20, 18), 0), ((20, 7, 21), 1), ((20, 18, 10), 2)])
+def test_a_leak_is_found_after_line_dedup_took_one_of_its_lines(spark, sizes, lost):
+    # The item and its leak are made up for the test.
+    lines = [prose(n, size) for n, size in enumerate(sizes)]
+    items = table_of(spark, ITEMS, [(7, "\n".join(lines))])
+    leak = "\n".join([prose(8, 30), *lines, prose(9, 30)])
+    docs = drop_repeated_lines(texts_table(spark, [(1, lines[lost]), (2, leak)]))
+    similarity = 2 * 33 / (44 + 37) if lost == 1 else 2 * 34 / (44 + 34)
+    found = find_contamination(docs, items).selectExpr("doc_id", "inline(passages)")
+    assert found.collect() == [(2, 7, 30, pytest.approx(similarity))]
+    assert drop_contaminated(docs, items).collect() == [(1, lines[lost])]
+
+
+def test_the_best_passage_is_that_of_a_search_of_every_span(spark):
+    def shingles(words):
+        return list(zip(*(words[start:] for start in range(5))))
+
+    def garbled(words):
+        for _ in range(chance.randint(0, 2)):
+            place = chance.randrange(len(words) + 1)
+            words = words[:place] + ["x"] * chance.randint(0, 2) + words[max(place + chance.randint(-6, 6), 0) :]
+        return words + ["y"] * chance.choice([0, 1, 70])
+
+    def spans(text, item):
+        for start in (place for place, shingle in enumerate(text) if shingle in item):
+            left, common, total = Counter(item), 0, sum(Fraction(1, holders[shingle]) for shingle in item)
+            for shingle in text[start:]:
+                weight = Fraction(1, holders[shingle] or 1)
+                common, total = common + weight * (left[shingle] > 0), total + weight
+                left[shingle] -= 1
+                yield 2 * common / total, -start
+
+    # Made-up items, plain, templated and repetitive, and deliberately garbled copies of them.
+    chance = random.Random(1)
+    items = [prose(n, 5 + 6 * n).split() for n in range(8)]
+    items += [f"{prose(20, 20)} {prose(21 + n, 4 * n)}".split() for n in range(5)]
+    items += [chance.choices("ab", k=20 + 5 * n) for n in range(3)] + [prose(30, 6).split() * 5]
+    texts = [garbled(item) + garbled(chance.choice([item, *items[::4]])) for item in items * 6]
+    holders, expected = Counter(shingle for item in items for shingle in set(shingles(item))), {}
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            similarity, start = max(spans(shingles(text), shingles(item)), default=(0, 0))
+            if similarity >= Fraction(4, 5):
+                expected[doc_id, item_id] = (-start, pytest.approx(float(similarity)))
+    docs = texts_table(spark, enumerate(map(" ".join, texts)))
+    found = find_contamination(docs, table_of(spark, ITEMS, enumerate(map(" ".join, items))))
+    assert {row[:2]: row[2:] for row in found.selectExpr("doc_id", "inline(passages)").collect()} == expected
+    assert len(expected) > 100
+
+
 def test_a_shared_template_is_no_evidence(spark):
     template = prose(1, 60)
     items = table_of(spark, ITEMS, [(n, f"{template} {prose(10 + n, 10)}") for n in range(30)])
