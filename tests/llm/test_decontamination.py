@@ -121,6 +121,16 @@ def test_the_best_passage_is_that_of_a_search_of_every_span(spark):
     assert len(expected) > 100
 
 
+def test_every_shortened_copy_is_found_down_to_the_threshold(spark):
+    # Made-up items, each with the fewest of its words that still reach a similarity of 0.8.
+    sizes = [(15, 12), (19, 14), (24, 18), (31, 22), (39, 28), (49, 34)] * 20
+    items = [prose(n, size).split() for n, (size, _) in enumerate(sizes)]
+    enough = [(n, " ".join(items[n][:kept])) for n, (_, kept) in enumerate(sizes)]
+    too_few = [(1000 + n, " ".join(items[n][: kept - 1])) for n, (_, kept) in enumerate(sizes)]
+    benchmark = table_of(spark, ITEMS, enumerate(map(" ".join, items)))
+    assert bag(drop_contaminated(texts_table(spark, enough + too_few), benchmark)) == bag(too_few)
+
+
 def test_a_shared_template_is_no_evidence(spark):
     template = prose(1, 60)
     items = table_of(spark, ITEMS, [(n, f"{template} {prose(10 + n, 10)}") for n in range(30)])
