@@ -60,7 +60,7 @@ def identifiers(text: Column) -> Column:
     return let(text.rlike("[0-9]"), find)
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
     """Per row: ``doc_id``, the ``spans`` of personal data, and the ``text`` without them.
 
     An identifier is replaced by its kind. In a document that holds it, a word is a span of kind ``term`` if it

@@ -67,6 +67,13 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert [row.text for row in found[3:]] == ["Quill is at [EMAIL]"] * 5 + crowd
 
 
+def test_a_name_beside_one_address_in_two_texts_is_removed(spark):
+    crowd = [f"note {number}: write to us or ask at the office" for number in range(200)]
+    letters = ["Write to Zyxel at jo@example.org", *["Ask Zyxel at jo@example.org"] * 3]
+    found = sanitise(texts_table(spark, enumerate(letters + crowd))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == ["Write to [REDACTED] at [EMAIL]", *["Ask [REDACTED] at [EMAIL]"] * 3, *crowd]
+
+
 def test_a_lower_threshold_removes_weaker_hints(spark):
     texts = [f"hint{'.' * n} jo@example.org" for n in range(3)] + ["hint"] * 7 + ["other"] * 290
     docs = texts_table(spark, enumerate(texts))
