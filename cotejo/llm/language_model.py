@@ -1,8 +1,9 @@
 """Score texts by a neural language model that is trained on the corpus itself.
 
-The commonest tokens form the network's shortlist. All others share one ``rare`` token, whose probability is divided
-among them by their smoothed counts, so the model is normalised over the whole vocabulary and one unknown word. The
-vocabulary stays a table: only its commonest part is broadcast, and the rest is looked up by a join.
+The commonest tokens form the network's shortlist. All others are hashed into buckets, each with its own vectors as
+context and as target. A bucket's probability is divided among its words by their smoothed counts, so the model is
+normalised over the whole vocabulary and one unknown word per bucket. The vocabulary stays a table: only its commonest
+part is broadcast, and the rest is looked up by a join.
 
 Every training token is learned from once. Shards of the corpus train side by side from the same weights, and their
 results are averaged (McDonald, Hall and Mann, 2010).
@@ -11,7 +12,7 @@ results are averaged (McDonald, Hall and Mann, 2010).
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cotejo.llm.batches import Columns, lists, map_batches, offsets_of, slices, surround
 from cotejo.llm.log_bilinear import Architecture, LogBilinear
+from cotejo.llm.words import blank_separated_words
 from cotejo.runtime import scratch_tables, stage
 
 MOST_TOKENS_BROADCAST = 2**18
@@ -30,7 +32,6 @@ _BYTES_PER_SLICE = 2**22
 _SHARDS_PER_SUM = 16
 # One text in this many is learned from first, so that the shards of the others set out in a common direction.
 _WARM_UP = 8
-_RARE = 0
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
@@ -57,20 +58,32 @@ class Unigrams:
         """Each token's place among the common ones, from 1, or 0."""
         return pc.index_in(tokens, self.common).fill_null(-1).to_numpy() + 1
 
-    def prior(self, size: int) -> np.ndarray:
-        """The probabilities of the rare token and the shortlist, filled up to ``size`` with zeros."""
-        listed = self.counts[: size - 1] + 1
-        return np.pad(np.insert(listed, _RARE, self.mass - listed.sum()), (0, size - 1 - len(listed))) / self.mass
+    def buckets(self, shape: Architecture) -> int:
+        """How many are in use: no more than there are tokens beyond the shortlist, but one at least."""
+        return max(min(self.distinct, shape.tokens) - shape.shortlist, 1)
+
+    def numbers(self, tokens: pa.Array, ranks: np.ndarray, shape: Architecture) -> np.ndarray:
+        """Each token's number in the network: its place on the shortlist, or after that the bucket of its spelling."""
+        numbers, tail = ranks - 1, (ranks == 0) | (ranks > shape.shortlist)
+        if tail.any():
+            # The prefix makes a word of the empty token too.
+            hashes = blank_separated_words(surround(tokens.filter(tail), "#", "")).values
+            numbers[tail] = shape.shortlist + hashes % self.buckets(shape)
+        return numbers
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """A trained model. ``vocabulary`` is the table of every ``token`` with its ``count``."""
+    """A trained model. ``vocabulary`` is the table of every ``token`` with its ``count``.
+
+    ``masses`` has, for each number in the network, the sum of the smoothed counts of the tokens that it stands for.
+    """
 
     vocabulary: DataFrame
     unigrams: Unigrams
     shape: Architecture
     weights: np.ndarray
+    masses: np.ndarray
 
 
 def train_text_model(
@@ -96,13 +109,30 @@ def train_text_model(
         total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         common = _commonest(vocabulary, max(most_broadcast, shape.tokens))
         unigrams = Unigrams(total, distinct, common["token"].combine_chunks(), common["count"].to_numpy())
+        masses = _masses(vocabulary, unigrams, shape)
         weights, shards = shape.initial_weights(), total / tokens_per_shard / _WARM_UP
         # Copies of one text are dealt to different shards by their ids.
         dealt = docs.select(F.xxhash64("doc_id", "text").alias("lot"), "text")
         early = F.pmod("lot", F.lit(_WARM_UP)) == 0
         for part, share in ((dealt.where(early), 1), (dealt.where(~early), _WARM_UP - 1)):
-            weights = _train_and_average(part, unigrams, shape, weights, 1 + int(shards * share))
-    return TextModel(vocabulary, unigrams, shape, weights)
+            weights = _train_and_average(part, unigrams, shape, masses, weights, 1 + int(shards * share))
+    return TextModel(vocabulary, unigrams, shape, weights, masses)
+
+
+def _masses(vocabulary: DataFrame, unigrams: Unigrams, shape: Architecture) -> np.ndarray:
+    """The add-one counts of the whole vocabulary, and of each bucket's unknown word, summed by network number."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        listed = replace(unigrams, common=unigrams.common[: shape.shortlist])
+        for batch in batches:
+            yield [listed.numbers(batch["token"], listed.ranks(batch["token"]), shape), batch["count"]]
+
+    numbered = map_batches(vocabulary, number, "number int, count bigint")
+    sums = numbered.groupBy("number").agg(F.sum(F.col("count") + 1).alias("mass")).toArrow()
+    masses = np.zeros(shape.tokens, np.int64)
+    masses[sums["number"].to_numpy()] = sums["mass"].to_numpy()
+    masses[shape.shortlist : shape.shortlist + unigrams.buckets(shape)] += 1
+    return masses
 
 
 def _commonest(vocabulary: DataFrame, size: int) -> pa.Table:
@@ -114,15 +144,15 @@ def _commonest(vocabulary: DataFrame, size: int) -> pa.Table:
 
 
 def _train_and_average(
-    texts: DataFrame, unigrams: Unigrams, shape: Architecture, weights: np.ndarray, shards: int
+    texts: DataFrame, unigrams: Unigrams, shape: Architecture, masses: np.ndarray, weights: np.ndarray, shards: int
 ) -> np.ndarray:
     """The mean, by tokens seen, of the weights that each shard arrives at. The sum is taken in a tree of tasks."""
-    prior = unigrams.prior(shape.tokens)
+    prior = masses / masses.sum()
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, _BYTES_PER_SLICE):
-            ranks = unigrams.ranks((tokens := _tokens(batch["text"])).flatten())
-            packed = np.where(ranks < shape.tokens, ranks, _RARE).astype(np.min_scalar_type(shape.tokens))
+            words = (tokens := _tokens(batch["text"])).flatten()
+            packed = unigrams.numbers(words, unigrams.ranks(words), shape).astype(np.min_scalar_type(shape.tokens))
             yield [batch["lot"], [text.tobytes() for text in np.split(packed, tokens.offsets.to_numpy()[1:-1])]]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -158,8 +188,8 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     unigram counts; a token is known if training saw it. A null text is an empty one, whose only token is the end. Each
     row is scored by its text alone, so ids may be null or repeated. Other columns are ignored.
     """
-    unigrams, shape, weights = model.unigrams, model.shape, model.weights
-    prior, log_mass = unigrams.prior(shape.tokens), np.log10(unigrams.mass)
+    unigrams, shape, weights, masses = model.unigrams, model.shape, model.weights, model.masses
+    prior, log_mass = masses / masses.sum(), np.log10(unigrams.mass)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Both scores as if the tokens outside the broadcast were unknown, and those tokens."""
@@ -167,10 +197,10 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
         for batch in slices(batches, _BYTES_PER_SLICE):
             words = (tokens := _tokens(batch["text"])).flatten()
             ranks, lengths = unigrams.ranks(words), pc.list_value_length(tokens).to_numpy()
-            numbers = np.where(ranks < shape.tokens, ranks, _RARE)
+            numbers = unigrams.numbers(words, ranks, shape)
             base = log_counts[ranks] - log_mass
             neural = network.log_probabilities(network.contexts(numbers, lengths), numbers) / np.log(10)
-            neural += np.where(numbers == _RARE, base - np.log10(prior[_RARE]), 0)
+            neural += log_counts[ranks] - np.log10(masses[numbers])
             starts, outside = offsets_of(lengths)[:-1], ranks == 0
             unlisted = lists(words.filter(outside), offsets_of(np.add.reduceat(outside, starts, dtype=np.int64)))
             yield [batch["doc_id"], lengths, np.add.reduceat(base, starts), np.add.reduceat(neural, starts), unlisted]

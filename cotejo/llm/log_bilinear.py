@@ -24,7 +24,7 @@ _TOKENS_PER_PRODUCT = 1024
 class Architecture:
     """The sizes of a model and the settings of its training. ``dimensions`` must be even."""
 
-    classes: int = 64
+    classes: int = 128
     class_size: int = 128
     dimensions: int = 16
     context: int = 2
@@ -36,6 +36,11 @@ class Architecture:
         """How many tokens the model tells apart. The next number stands for the time before a text's start."""
         return self.classes * self.class_size
 
+    @property
+    def shortlist(self) -> int:
+        """How many of those tokens stand for a single word. The others are buckets for all remaining words."""
+        return self.tokens // 2
+
     def tables(self, weights: np.ndarray) -> list[np.ndarray]:
         """Views of a weight matrix: input vectors, context matrices, and output vectors of classes and of tokens."""
         return np.split(weights, np.cumsum([self.tokens + 1, self.context * self.dimensions, self.classes]))
@@ -75,8 +80,10 @@ class LogBilinear:
             draws = self._random.random((len(chosen) // _TOKENS_PER_NOISE_DRAW, self.shape.noise_samples))
             noise = np.searchsorted(self._cumulative, draws * self._cumulative[-1], "right")
             ascent = self.gradient(contexts.take(chosen, axis=0), tokens[chosen], noise)
-            self._squares += np.einsum("ij,ij->i", ascent, ascent)
-            self.weights += ascent * (self.shape.learning_rate / np.sqrt(self._squares))[:, None]
+            self._squares += (squares := np.einsum("ij,ij->i", ascent, ascent))
+            moved = np.flatnonzero(squares > 0)
+            rates = self.shape.learning_rate / np.sqrt(self._squares[moved])
+            self.weights[moved] = self.weights.take(moved, axis=0) + ascent.take(moved, axis=0) * rates[:, None]
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the log-likelihood of telling targets from noise, of which each run of them has a row."""

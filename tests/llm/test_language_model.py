@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cotejo.llm.language_model import score_texts, train_text_model
@@ -89,6 +90,22 @@ def test_word_order_is_learned_alike_however_the_rows_are_partitioned(spark):
     assert ordered.score > ordered.base_score / 3 and shuffled.score < shuffled.base_score
 
 
+def test_words_beyond_the_shortlist_are_told_apart_and_stay_normalised(spark):
+    # Made-up words: the filler takes up the whole shortlist, and each rarer word has one partner.
+    filler = " ".join(f"f{n}" for n in range(40))
+    texts = [filler] * 3001 + [f"left{n} right{n}" for n in range(4)] * 3000
+    model = train_text_model(texts_table(spark, enumerate(texts)), SMALL)
+    probes = [(shift, f"left{n} right{(n + shift) % 4}") for shift in range(4) for n in range(4)]
+    scores = dict(score_texts(texts_table(spark, probes), model).groupBy("doc_id").sum("score").collect())
+    assert scores.pop(0) > max(scores.values()) + 1
+
+    counts = Counter(word for text in texts for word in [*text.split(), ""])
+    words = pa.array(list(counts))
+    numbers = model.unigrams.numbers(words, model.unigrams.ranks(words), SMALL)
+    known = np.bincount(numbers, [count + 1 for count in counts.values()], SMALL.tokens)
+    assert np.array_equal(model.masses - known, [0] * 16 + [1] * 16)
+
+
 def test_odd_rows_and_tokens_beyond_the_broadcast(spark):
     rows = [(1, None), (2, ""), (3, " \t\n"), (None, "A a É é\xa0a"), (5, prose(1, 300)), (5, prose(1, 300))]
     training = with_extras(texts_table(spark, rows), "lot count score")
