@@ -27,12 +27,12 @@ _PLACE = [*DOCUMENT, "number"]
 _VARIANTS_PER_BATCH = 2**18
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_length: int = 20) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_length: int = 1) -> DataFrame:
     """Remove from ``text`` every line that lies within ``max_edits`` of an earlier line of any document.
 
     Lines end at line feeds, are ordered by ``doc_id`` and then by position, and are compared by Levenshtein distance
-    over code points, without the spaces, tabs and carriage returns around them. Lines under ``min_fuzzy_length``
-    characters, where one edit changes the meaning, match only exactly. Blank lines always stay.
+    over code points, without the spaces, tabs and carriage returns around them. That holds at every length, unless
+    ``min_fuzzy_length`` is raised to make shorter lines match only exactly. Blank lines always stay.
 
     Every row is returned, with its new ``text``, and with ``n_lines`` (not blank), ``n_exact`` and ``n_near`` (lines
     removed as equal or as similar); columns of those names are replaced. A null or empty text stays as it is. A null

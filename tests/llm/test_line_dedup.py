@@ -89,6 +89,11 @@ def test_thousands_of_lines_with_one_variant_leave_the_first(spark):
     assert bag(kept) == bag([(*rows[0], "n_lines"), (-1, None, "n_lines")])
 
 
+def test_short_lines_within_one_edit_go_too(spark):
+    docs = texts_table(spark, [(1, "Page 1 of 9\n7"), (2, "Page 2 of 9\nown\n17"), (3, "Page 2 of 19\n8")])
+    assert bag(drop_repeated_lines(docs)) == bag([(1, "Page 1 of 9\n7"), (2, "own")])
+
+
 def test_no_rows(spark):
     assert dedup_lines(texts_table(spark, [])).isEmpty()
 
