@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but the last return
 the columns that they were given. ``run`` writes each result to the shared folder and reads it back for the next stage,
-so a lost executor costs no more than the tasks it was running.
+so a lost executor costs no more than the tasks it was running. The shuffles fill the executors' heaps for all later
+stages, so texts go to Python in small batches, which need little memory beside the heap.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotejo.llm.batches import small_batches
 from cotejo.llm.byte_pairs import encode_texts
 from cotejo.llm.decontamination import drop_contaminated
 from cotejo.llm.language import keep_identified, learn_languages
@@ -24,7 +26,9 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts that are null or have no letter go. A null label does not count against its document.
     """
-    return keep_identified(docs, learn_languages(docs))
+    with small_batches(spark):
+        model = learn_languages(docs)
+    return keep_identified(docs, model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,21 +45,24 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts that are null or have no word, and rows without an id, are in no group and stay.
     """
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat an item of the ``benchmark`` table. Null and empty texts stay."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, its ``token_ids``, their number, and digests of them and of the bytes they decode to.
 
-    A null text is an empty one and has no tokens.
+    A null text is an empty one and has no tokens. The texts are encoded at once, into a table in the shared folder.
     """
     encoded = encode_texts(docs.select("doc_id", "text"), default_ranks(), round_trip=True)
-    return encoded.select("doc_id", *token_report(), "token_ids")
+    with small_batches(spark):
+        return stage(encoded.select("doc_id", *token_report(), "token_ids"), "tokens")
 
 
 STAGES = [
@@ -70,8 +77,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in turn, from the ``documents`` table. Only the last result is kept."""
     docs = read_corpus_table(spark, sf_dir)
-    *filters, (last_name, last) = STAGES
-    with scratch_tables(spark) as scratch:
+    *filters, (_, last) = STAGES
+    with small_batches(spark), scratch_tables(spark) as scratch:
         for name, apply in filters:
             docs = scratch(apply(spark, docs, sf_dir), name)
-        return stage(last(spark, docs, sf_dir), last_name)
+        return last(spark, docs, sf_dir)

@@ -50,7 +50,7 @@ class _Memo(dict):
         self._compute, self._bytes = compute, 0
 
     def __missing__(self, key: Hashable) -> object:
-        if self._bytes > _BYTES_PER_MEMO:
+        if self._bytes + getsizeof(self) > _BYTES_PER_MEMO:
             self.clear()
             self._bytes = 0
         value = self[key] = self._compute(key)

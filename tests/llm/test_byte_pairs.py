@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from sys import getsizeof
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cotejo.llm import byte_pairs
 from cotejo.llm.byte_pairs import SPLIT_PATTERN, Tokenizer, apply_edits, decode_tokens, encode_texts, read_ranks
 from cotejo.llm.queries import default_ranks, token_round_trip
 from tests.llm.support import prose, sample_rows, texts_table, with_extras
@@ -78,6 +80,14 @@ def test_the_table_holds_every_prefix_and_can_be_continued(ranks):
         assert tokenizer.tokens_of(continued) == expected(f"{text[:end]}ing")
 
 
+def test_a_memo_stays_near_its_budget_with_its_hash_table_counted(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_BYTES_PER_MEMO", budget := 2**15)
+    memo = byte_pairs._Memo(str.encode)
+    for word in map(str, range(2000)):
+        assert memo[word] == word.encode()
+        assert sum(map(getsizeof, [memo, *memo, *memo.values()])) < 1.2 * budget
+
+
 def test_the_sample(spark, sample, ranks):
     encode, expected = library(ranks), set()
     for doc in sample_rows(sample):

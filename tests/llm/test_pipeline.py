@@ -1,9 +1,12 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cotejo.llm import batches, decontamination, minhash
 from cotejo.llm.byte_pairs import decode_tokens
 from cotejo.llm.queries import default_ranks
 from cotejo.runtime import stage
@@ -52,5 +55,32 @@ def test_the_tokens_spell_the_cleaned_corpus(spark, corpus):
     assert {row.doc_id: row.decoded.decode() for row in found} == {**CLEAN, 41: PLANTED[41], 42: prose(42, 50)}
 
 
+@pytest.mark.parametrize(
+    "name, module", [("minhash_dedup", minhash), ("decontamination", decontamination), ("bpe_encoding", batches)]
+)
+def test_a_large_partition_reaches_python_in_small_batches(spark, corpus, monkeypatch, name, module):
+    limit, slices = "spark.sql.execution.arrow.maxBytesPerBatch", batches.slices
+
+    def slices_of_small_batches(received, *size):
+        for batch in received:
+            if batch.nbytes > 3 * 2**20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes arrived.")
+            yield from slices([batch], *size)
+
+    monkeypatch.setattr(module, "slices", slices_of_small_batches)
+    docs = spark.range(100, 200, numPartitions=1).selectExpr("id AS doc_id", "repeat(' word' || id, 8000) AS text")
+    before = spark.conf.get(limit)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus)
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(100, 200))
+    assert spark.conf.get(limit) == before
+
+
+def test_a_text_larger_than_a_batch_is_encoded_whole(spark, corpus):
+    text = " word" * 500_000
+    docs = table_of(spark, "doc_id bigint, text string", [(1, text)])
+    found = corpus_pipeline.tokenize(spark, docs, corpus).select("n_tokens", "decoded_sha256").collect()
+    assert list(map(tuple, found)) == [(500_000, hashlib.sha256(text.encode()).hexdigest())]
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
